@@ -4,15 +4,16 @@ Members are written before the facts that use them, and facts count only once th
 committed. A run that stops in between leaves nothing but unused members, which its restart adopts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import all_present
-from starcube.loading import members
 from starcube.loading.convert import as_batches, convert
+from starcube.loading.members import MemberLoader, resolve_ids
 from starcube.model import (
     BATCH_TYPES,
     CITY,
@@ -20,21 +21,25 @@ from starcube.model import (
     DIMENSIONS,
     FACT_COLUMNS,
     FACT_IDS,
+    MEASURES,
     REGION,
     REQUIRED_DIMENSIONS,
     REQUIRED_IDS,
+    REQUIRED_KEYS,
     Dimension,
 )
 from starcube.operators.frames import require_columns
 from starcube.operators.joins import lookup, lookup_each, with_known_size
 from starcube.operators.numbering import number_rows
 from starcube.plans.concurrency import run_together
-from starcube.sources import scratch
+from starcube.sources import files, scratch
 from starcube.sources.staged import read_staged_csv
 from starcube.sources.tables import Star
 from starcube.sources.warehouse import Load, Warehouse
 
 MODES = ("append", "overwrite")
+# The order in which facts are numbered when their ids must be repeatable.
+FACT_ORDER = ("batch_id", *REQUIRED_KEYS, *MEASURES)
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class LoadOptions:
     whole_batches: refuse every batch that has a row which is not loadable.
     add_members: if false, leave the dimensions alone and quarantine rows with an unknown member.
     fold_regions: match regions regardless of case and accents when adding members.
+    repeatable_ids: sort before numbering, so that ids do not depend on the layout of the input.
     """
 
     name: str | None = None
@@ -55,6 +61,7 @@ class LoadOptions:
     whole_batches: bool = False
     add_members: bool = True
     fold_regions: bool = False
+    repeatable_ids: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -91,22 +98,22 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
     dimensions = DIMENSIONS if "city_name" in staged.columns else REQUIRED_DIMENSIONS
 
     with scratch.temporary_folder(spark, "load") as folder:
-        # Numbering stores the converted rows, so this is the only pass over the staged text.
+        # Numbering stores the converted rows, so no later step parses the staged text again.
         rows, last_sale_id = number_rows(
             _screen(staged, options),
             "sale_id",
+            order=(*FACT_ORDER, "city_name") if options.repeatable_ids else (),
             after=before.highest_ids.get("sale_id", 0),
             folder=folder,
         )
         if options.whole_batches:
             rows = _refuse_damaged_batches(rows, folder)
         if options.add_members:
+            members = MemberLoader(warehouse, folder, before.highest_ids, options.repeatable_ids)
             accepted = rows.where(F.isnull("reason"))
-            add = partial(_add_members, accepted, warehouse, before, options, folder)
-            ids = run_together(spark, *(partial(add, dimension) for dimension in dimensions))
-            facts = lookup_each(accepted, zip(ids, (d.key for d in dimensions), strict=True), "left")
+            facts = _with_new_members(accepted, members, dimensions, options.fold_regions)
         else:
-            rows = _refuse_unresolved(members.resolve_ids(rows, warehouse, dimensions, folder))
+            rows = _refuse_unresolved(resolve_ids(rows, warehouse, dimensions, folder))
             rows = scratch.materialize(rows, folder)
             facts = rows.where(F.isnull("reason"))
 
@@ -124,7 +131,7 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
 
 def copy_dimensions(source: Star, warehouse: Warehouse, *dimensions: Dimension) -> None:
     """Copy dimensions, ids included, from another star into a warehouse that has none of them."""
-    filled = [each.table for each in dimensions if warehouse.members(each).inputFiles()]
+    filled = [each.table for each in dimensions if files.count_files(warehouse.members(each))]
     if filled:
         raise ValueError(f"{warehouse.database} already has members in {filled}")
 
@@ -146,19 +153,16 @@ def import_star(
     if before.load_no:
         raise ValueError(f"{warehouse.database} already has facts")
 
-    highest = Observation()
+    facts = source.facts().select(*FACT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
     years = source.members(DATE).select(DATE.id, F.year("sale_date").alias("sale_year"))
-    facts = (
-        lookup(source.facts().select(*FACT_COLUMNS), years, [DATE.id], "left")
-        .withColumn("batch_id", F.lit(None).cast("bigint"))
-        .observe(highest, *(F.greatest(F.max(name), F.lit(0)).alias(name) for name in FACT_IDS))
-    )
-    run_together(
+    highest_ids = facts.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in FACT_IDS))
+    highest, *_ = run_together(
         warehouse.spark,
+        highest_ids.first,
         partial(copy_dimensions, source, warehouse, *dimensions),
-        partial(warehouse.write_facts, 1, facts),
+        partial(warehouse.write_facts, 1, lookup(facts, years, [DATE.id], "left")),
     )
-    return warehouse.commit(_next_load(before, DEFAULTS, highest.get))
+    return warehouse.commit(_next_load(before, DEFAULTS, highest.asDict()))
 
 
 def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
@@ -187,19 +191,19 @@ def _refuse_unresolved(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"reason": reason, "staged": F.when(reason.isNotNull(), F.col("staged"))})
 
 
-def _add_members(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    before: Load,
-    options: LoadOptions,
-    folder: str,
-    dimension: Dimension,
+def _with_new_members(
+    rows: DataFrame, members: MemberLoader, dimensions: Sequence[Dimension], fold_regions: bool
 ) -> DataFrame:
-    above = before.highest_ids.get(dimension.id, 0)
-    if dimension == REGION and options.fold_regions:
-        spellings = members.add_regions_folded(rows, warehouse, above, folder)
-        return with_known_size(spellings.select(*REGION.key, REGION.id), folder)
-    return members.add_members(rows, dimension, warehouse, above, folder)
+    """Add the rows' members to all dimensions at once, and their ids to the rows."""
+
+    def add(dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
+        if dimension == REGION and fold_regions:
+            spellings = members.add_regions_folded(rows).select(*REGION.key, REGION.id)
+            return with_known_size(spellings, members.folder), REGION.key
+        return members.add(rows, dimension), dimension.key
+
+    ids = run_together(rows.sparkSession, *(partial(add, dimension) for dimension in dimensions))
+    return lookup_each(rows, ids, "left")
 
 
 def _next_load(before: Load, options: LoadOptions, highest_ids: dict[str, int]) -> Load:

@@ -1,6 +1,7 @@
 """Finding and adding dimension members. A stored member is never updated or deleted."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,71 +35,81 @@ def resolve_ids(
     return lookup_each(rows, [(ids(dimension), dimension.key) for dimension in dimensions], "left")
 
 
-def add_members(
-    rows: DataFrame,
-    dimension: Dimension,
-    warehouse: Warehouse,
-    above: int = 0,
-    folder: str | None = None,
-) -> DataFrame:
-    """Append, once each, the natural keys of `rows` that the dimension lacks. Safe to repeat.
-
-    New ids follow the stored ones and `above`. Returns the id of every distinct key in `rows`,
-    which is all that their facts need, so a load joins the stored dimension only once.
-    """
-    key = dimension.key
-    wanted = rows.select(*key).where(all_present(key))
-    stored = narrow(warehouse.members(dimension), wanted, key, folder)
-    # One aggregation removes repeats and matches stored members, and a hot key shrinks in each task.
-    matched = (
-        union_all([wanted.withColumn("wanted", F.lit(True)), stored])
-        .groupBy(*key)
-        .agg(F.min(dimension.id).alias("stored_id"), F.bool_or("wanted").alias("wanted"))
-        .where("wanted")
-    )
-    members = _append_unmatched(matched, dimension, warehouse, above, folder)
-    return members.select(*key, dimension.id)
-
-
-def add_regions_folded(
-    rows: DataFrame, warehouse: Warehouse, above: int = 0, folder: str | None = None
-) -> DataFrame:
-    """`add_members` for regions, where spellings that differ in case or accents are one member.
-
-    A spelling takes the lowest matching stored id. A new member is named after its spelling in the
-    lowest `batch_id`. Returns each spelling with its `staged_rows`, `member_name`, `stored_id` (null
-    for a new member) and `region_id`.
-    """
-    spellings = rows.groupBy("region_name").agg(
-        F.count("*").alias("staged_rows"), F.min("batch_id").alias("first_batch")
-    )
-    names = union_all([spellings, warehouse.members(REGION)])
-    names = materialize(names.withColumn("folded", fold_name(F.col("region_name"))), folder)
-
-    precedence = F.struct(F.isnull("region_id"), "region_id", "first_batch", "region_name")
-    matched = names.groupBy("folded").agg(
-        F.min("region_id").alias("stored_id"),
-        F.min_by("region_name", precedence).alias("region_name"),
-    )
-    members = _append_unmatched(matched, REGION, warehouse, above, folder)
-    return lookup(
-        names.where(F.isnotnull("staged_rows")).select("folded", "region_name", "staged_rows"),
-        members.select("folded", F.col("region_name").alias("member_name"), "stored_id", "region_id"),
-        ["folded"],
-    ).drop("folded")
-
-
 def highest_id(table: DataFrame, column: str) -> int:
     """The largest value of an id column, 0 for an empty table."""
-    return table.agg(F.zeroifnull(F.max(column))).first()[0]
+    top = table.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else 0
 
 
-def _append_unmatched(
-    matched: DataFrame, dimension: Dimension, warehouse: Warehouse, above: int, folder: str | None
-) -> DataFrame:
-    is_new = F.isnull("stored_id")
-    after = max(above, highest_id(warehouse.members(dimension), dimension.id))
-    members, last = number_rows(matched, dimension.id, after=after, only=is_new, folder=folder)
-    if last > after:
-        warehouse.append_members(dimension, members.where(is_new))
-    return members.withColumn(dimension.id, F.coalesce("stored_id", dimension.id))
+@dataclass(frozen=True)
+class MemberLoader:
+    """Adds the missing members to the dimensions of a warehouse. Doing so again adds nothing.
+
+    New ids are dense. They follow the stored ones and `highest_ids`, which defaults to the ids that
+    the load log has seen in facts. With `repeatable_ids` they rise with the natural key, which
+    costs a sort. Intermediate tables go to the scratch `folder`.
+    """
+
+    warehouse: Warehouse
+    folder: str | None = None
+    highest_ids: Mapping[str, int] | None = None
+    repeatable_ids: bool = False
+
+    def add(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """Add the natural keys of `rows`, and return the id of each distinct one.
+
+        That is all their facts need, so a load joins the stored dimension only once.
+        """
+        key = dimension.key
+        wanted = rows.select(*key).where(all_present(key))
+        stored = narrow(self.warehouse.members(dimension), wanted, key, self.folder)
+        # One aggregation both removes repeats and matches members. A hot key shrinks in each task.
+        matched = (
+            union_all([wanted.withColumn("wanted", F.lit(True)), stored])
+            .groupBy(*key)
+            .agg(F.min(dimension.id).alias("stored_id"), F.bool_or("wanted").alias("wanted"))
+            .where("wanted")
+        )
+        return self._append_unmatched(matched, dimension).select(*key, dimension.id)
+
+    def add_regions_folded(self, rows: DataFrame) -> DataFrame:
+        """Add regions, taking spellings that differ only in case or accents as one member.
+
+        A spelling takes the lowest matching stored id. A new member is named after its spelling in
+        the lowest `batch_id`. Returns each spelling with its `staged_rows`, `member_name`,
+        `stored_id` (null for a new member) and `region_id`.
+        """
+        spellings = rows.groupBy("region_name").agg(
+            F.count("*").alias("staged_rows"), F.min("batch_id").alias("first_batch")
+        )
+        names = union_all([spellings, self.warehouse.members(REGION)])
+        names = names.withColumn("folded", fold_name(F.col("region_name")))
+        names = materialize(names, self.folder)
+
+        precedence = F.struct(F.isnull("region_id"), "region_id", "first_batch", "region_name")
+        matched = names.groupBy("folded").agg(
+            F.min("region_id").alias("stored_id"),
+            F.min_by("region_name", precedence).alias("region_name"),
+        )
+        members = self._append_unmatched(matched, REGION)
+        return lookup(
+            names.where(F.isnotnull("staged_rows")).select("folded", "region_name", "staged_rows"),
+            members.selectExpr("folded", "region_name AS member_name", "stored_id", "region_id"),
+            ["folded"],
+        ).drop("folded")
+
+    def _append_unmatched(self, matched: DataFrame, dimension: Dimension) -> DataFrame:
+        used = self.highest_ids
+        if used is None:
+            used = self.warehouse.last_load().highest_ids
+        stored = highest_id(self.warehouse.members(dimension), dimension.id)
+        after = max(stored, used.get(dimension.id, 0))
+
+        is_new = F.isnull("stored_id")
+        order = dimension.key if self.repeatable_ids else ()
+        members, last = number_rows(
+            matched, dimension.id, order=order, after=after, only=is_new, folder=self.folder
+        )
+        if last > after:
+            self.warehouse.append_members(dimension, members.where(is_new))
+        return members.withColumn(dimension.id, F.coalesce("stored_id", dimension.id))

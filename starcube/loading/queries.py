@@ -3,9 +3,7 @@
 Loads go into a trial warehouse in scratch, so they show their outcome and change nothing.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import all_present
@@ -13,6 +11,13 @@ from starcube.functions.numbers import exact_sum
 from starcube.loading import job, members, preflight
 from starcube.loading.convert import candidate_keys, convert, loadable_rows
 from starcube.loading.job import LoadOptions
+from starcube.loading.trial import (
+    batch_account,
+    merge_into_copies,
+    staged_rows,
+    table_sizes,
+    trial_copy,
+)
 from starcube.model import (
     BAGS,
     DATE,
@@ -24,46 +29,13 @@ from starcube.model import (
     REQUIRED_IDS,
     REQUIRED_KEYS,
     TYPE,
-    Dimension,
 )
 from starcube.operators.frames import union_all
 from starcube.operators.numbering import number_rows
-from starcube.plans.concurrency import run_together
 from starcube.plans.cube import Cube
 from starcube.sources.scratch import materialize
-from starcube.sources.tables import Star, TableFolder, read_table
-from starcube.sources.warehouse import QUARANTINE, Warehouse
-
-
-def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows without the optional city."""
-    return read_table(spark, folder, "staged_sales").drop("city_name")
-
-
-def trial_copy(
-    spark: SparkSession, folder: str, dimensions: tuple[Dimension, ...] = REQUIRED_DIMENSIONS
-) -> Warehouse:
-    """A trial warehouse that starts as a copy of the star in `folder`."""
-    warehouse = Warehouse.for_trial(spark)
-    job.import_star(TableFolder(spark, folder), warehouse, dimensions)
-    return warehouse
-
-
-def loaded_facts(star: Star) -> DataFrame:
-    """The facts read back through their five dimensions, with ids, values and measures."""
-    flat = star.flatten(REQUIRED_DIMENSIONS)
-    return flat.select("sale_id", *REQUIRED_IDS, *REQUIRED_KEYS, *MEASURES)
-
-
-def table_sizes(star: Star) -> DataFrame:
-    """The number of rows in the fact table and its five dimensions, and the facts' volume."""
-
-    def size(name: str, *more: Column) -> DataFrame:
-        count = F.count("*").alias("row_count")
-        return star.table(name).agg(F.lit(name).alias("table_name"), count, *more)
-
-    facts = size(FACT_TABLE, exact_sum("total_volume").alias("total_volume"))
-    return union_all([facts, *(size(dimension.table) for dimension in REQUIRED_DIMENSIONS)])
+from starcube.sources.tables import TableFolder, read_table
+from starcube.sources.warehouse import Warehouse
 
 
 def coerce_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +54,10 @@ def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids above the stored ones for the loadable rows, the same on every run and layout."""
-    order = ("batch_id", *REQUIRED_KEYS, *MEASURES)
     after = members.highest_id(read_table(spark, folder, FACT_TABLE), "sale_id")
     rows = loadable_rows(staged_rows(spark, folder), "batch_id")
-    return number_rows(rows, "sale_id", order=order, after=after).rows.select("sale_id", *order)
+    numbered = number_rows(rows, "sale_id", order=job.FACT_ORDER, after=after)
+    return numbered.rows.select("sale_id", *job.FACT_ORDER)
 
 
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,38 +95,13 @@ def insert_ignore_triples(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_into_copies(
-    spark: SparkSession, folder: str, *dimensions: Dimension
-) -> dict[Dimension, DataFrame]:
-    """Add every staged key that converts to a copy of each dimension, and read the copies back.
-
-    `stored_id` is a member's id before the merge, and null if the merge added it.
-    """
-    source, warehouse = TableFolder(spark, folder), Warehouse.for_trial(spark)
-    staged = staged_rows(spark, folder)
-
-    def merge(dimension: Dimension) -> DataFrame:
-        job.copy_dimensions(source, warehouse, dimension)
-        members.add_members(candidate_keys(staged, dimension), dimension, warehouse)
-        member_id = F.col(dimension.id)
-        last_stored = source.members(dimension).agg(F.max(dimension.id)).scalar()
-        return warehouse.members(dimension).select(
-            F.lit(dimension.table).alias("table_name"),
-            *dimension.key,
-            F.when(member_id <= last_stored, member_id).alias("stored_id"),
-            member_id.alias("member_id"),
-        )
-
-    merged = run_together(spark, *(partial(merge, dimension) for dimension in dimensions))
-    return dict(zip(dimensions, merged, strict=True))
-
-
 def load_regions_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Match staged regions to members regardless of case and accents, adding the missing ones."""
     warehouse = Warehouse.for_trial(spark)
     job.copy_dimensions(TableFolder(spark, folder), warehouse, REGION)
     names = candidate_keys(staged_rows(spark, folder), REGION, "batch_id")
-    return members.add_regions_folded(names, warehouse).withColumnRenamed("region_id", "member_id")
+    spellings = members.MemberLoader(warehouse).add_regions_folded(names)
+    return spellings.withColumnRenamed("region_id", "member_id")
 
 
 def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,21 +194,3 @@ def load_facts_known_members(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_copy(spark, folder)
     done = job.load(staged_rows(spark, folder), warehouse, LoadOptions(add_members=False))
     return batch_account(warehouse, done.load_no)
-
-
-def batch_account(warehouse: Warehouse, load_no: int) -> DataFrame:
-    """What became of each batch's rows in a load, read from the stored facts and the quarantine."""
-    facts = warehouse.facts().select("load_no", "batch_id", "total_volume")
-    rejected = warehouse.table(QUARANTINE).select("load_no", "batch_id", "reason")
-    return (
-        union_all([facts, rejected])
-        .where(F.col("load_no") == load_no)
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(F.col("reason") == "unloadable").alias("unloadable_rows"),
-            F.count_if(F.col("reason") == "unresolved").alias("unresolved_rows"),
-            F.count_if(F.isnull("reason")).alias("appended_rows"),
-            F.zeroifnull(exact_sum("total_volume")).alias("appended_volume"),
-        )
-    )

@@ -10,7 +10,7 @@ from starcube.functions.text import parse_int
 from starcube.loading import job, members
 from starcube.loading.convert import candidate_keys, loadable_rows
 from starcube.loading.preflight import key_as_text
-from starcube.loading.queries import merge_into_copies, staged_rows, table_sizes, trial_copy
+from starcube.loading.trial import merge_into_copies, staged_rows, table_sizes, trial_copy
 from starcube.model import (
     BAGS,
     FACT_TABLE,
@@ -95,7 +95,7 @@ def filled_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.for_trial(spark)
     with scratch.temporary_folder(spark, "load") as work:
         rows = scratch.materialize(typed_rows(spark, folder), work)
-        add = partial(members.add_members, rows, warehouse=warehouse, folder=work)
+        add = partial(members.MemberLoader(warehouse, work).add, rows)
         run_together(spark, *(partial(add, dimension) for dimension in REQUIRED_DIMENSIONS))
     return union_all(
         warehouse.members(dimension).select(F.inline(F.array(key_as_text(dimension))))

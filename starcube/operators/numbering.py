@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import constant
 from starcube.session import shuffle_partitions
+from starcube.sources.files import count_files
 from starcube.sources.scratch import materialize
 
-# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
 COPIES_PER_CHUNK = 10_000
 
+# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
+_POSITION = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 class Numbered(NamedTuple):
     """Numbered rows, and the number that the next numbering should start after."""
@@ -35,29 +37,23 @@ def number_rows(
     """Add the column `name`, which counts from `after` + 1 without gaps or repeats.
 
     With `order` the numbers rise in that order whatever the layout of the input; without it they
-    follow the layout and nothing is shuffled. With `only`, other rows get null. Positions are
-    written to scratch before they are counted, so a lost executor cannot change a number. Only one
-    count per partition is collected.
+    follow the layout and nothing is shuffled. With `only`, other rows get null.
     """
-    skipped = F.lit(False) if only is None else ~only.eqNullSafe(True)
-    rows = rows.withColumn("_skipped", skipped)
+    rows = rows.withColumn("_size", F.lit(1) if only is None else F.when(only, 1).otherwise(0))
     if order:
-        # The input partition breaks ties, so that a long run of equal rows spans several ranges.
-        rows = rows.withColumn("_origin", F.spark_partition_id())
-        rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
+        rows = _in_ranges(rows, order)
     if order or only is not None:
-        rows = rows.sortWithinPartitions("_skipped", *order)
+        rows = rows.sortWithinPartitions(*([] if only is None else [F.desc("_size")]), *order)
+    placed = rows.selectExpr("*", "spark_partition_id() AS _part", f"{_POSITION} AS _position")
+    return _add_offsets(placed, name, after, folder)
 
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = rows.withColumns({"_part": F.spark_partition_id(), "_position": position})
-    placed = materialize(placed, folder)
 
-    sizes = dict(placed.where("NOT _skipped").groupBy("_part").count().collect())
-    parts = range(max(sizes, default=0) + 1)
-    starts = list(accumulate((sizes.get(part, 0) for part in parts), initial=after))
-    number = F.get(constant(starts, "array<bigint>"), "_part") + F.col("_position") + 1
-    numbered = placed.withColumn(name, F.when(~F.col("_skipped"), number))
-    return Numbered(numbered.drop("_skipped", "_part", "_position"), starts[-1])
+def number_runs(rows: DataFrame, name: str, order: Sequence[str], copies: str) -> DataFrame:
+    """Number rows that each stand for `copies` of themselves; `name` is that of the first copy."""
+    parts = _in_ranges(rows, order).selectExpr("*", "spark_partition_id() _part", f"{copies} _size")
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.withColumn("_position", F.sum("_size").over(so_far) - F.col("_size"))
+    return _add_offsets(placed, name, 0, None).rows
 
 
 def repeat_rows(rows: DataFrame, copies: str, order: Sequence[str]) -> DataFrame:
@@ -66,15 +62,36 @@ def repeat_rows(rows: DataFrame, copies: str, order: Sequence[str]) -> DataFrame
     Runs are cut into chunks, and the chunks are sorted and spread before they are expanded. The
     expanded rows are never shuffled, and a very long run is produced by many tasks.
     """
-    last = F.col(copies) - 1
-    chunks = rows.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK)))
-    )
+    firsts = f"explode(IF({copies} > 0, sequence(0L, {copies} - 1, {COPIES_PER_CHUNK}), NULL))"
+    numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {copies}) - 1))"
     # An explicit count keeps adaptive execution from merging the few bytes into one partition.
-    spread = chunks.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_first")
-    numbers = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), last))
     return (
-        spread.sortWithinPartitions(*order, "_first")
-        .withColumn("copy_no", F.explode(numbers))
+        rows.withColumn("_first", F.expr(firsts))
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_first")
+        .sortWithinPartitions(*order, "_first")
+        .withColumn("copy_no", F.expr(numbers))
         .drop("_first", copies)
     )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The input partition breaks ties, so that a long run of equal rows spans several ranges.
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
+def _add_offsets(placed: DataFrame, name: str, after: int, folder: str | None) -> Numbered:
+    """Turn positions within partitions into numbers, collecting one total per partition.
+
+    The positions are written to scratch first, so a lost executor cannot change a number.
+    """
+    placed = materialize(placed, folder)
+    # What fits one file was written by one task, and one task can count it without a shuffle.
+    counted = placed.coalesce(1) if count_files(placed) == 1 else placed
+    sizes = dict(counted.groupBy("_part").sum("_size").collect())
+    parts = range(max(sizes, default=0) + 1)
+    starts = list(accumulate((sizes.get(part, 0) for part in parts), initial=after))
+
+    number = F.get(constant(starts, "array<bigint>"), "_part") + F.expr("_position + 1")
+    numbered = placed.withColumn(name, F.when(F.expr("_size > 0"), number))
+    return Numbered(numbered.drop("_size", "_part", "_position"), starts[-1])

@@ -7,7 +7,7 @@ members are known in those dimensions. Filters apply to a dimension before it is
 """
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
 
@@ -119,8 +119,7 @@ class Cube:
 
     def where(self, condition: Column) -> Self:
         """Keep the facts whose own columns meet the condition."""
-        if self.summary is not None:
-            raise ValueError("single facts cannot be filtered once they are summarised")
+        self._require_facts()
         return replace(self, fact_filters=(*self.fact_filters, condition))
 
     def measured(self, *measures: str) -> Self:
@@ -132,22 +131,33 @@ class Cube:
 
         Many questions about the same dimensions then share a single pass over the facts.
         """
-        totals = self._rows().groupBy(*(dimension.id for dimension in dimensions))
-        summary = materialize(totals.agg(*self._aggregates(ADDITIVE_MEASURES)))
-        return replace(self, summary=summary, fact_filters=())
+        self._require_facts()
+        totals = self._stored_facts().groupBy(*(dimension.id for dimension in dimensions))
+        totals = totals.agg(*self._aggregates(ADDITIVE_MEASURES))
+        members = [(self._members(d, f"true AS known_{d.name}"), [d.id]) for d in dimensions]
+        return replace(self, summary=materialize(lookup_each(totals, members, "left")))
 
     def facts(self) -> DataFrame:
         """One row per fact in view, with a column for each level."""
-        if self.summary is not None:
-            raise ValueError("single facts cannot be listed once they are summarised")
-        return self._joined()
+        self._require_facts()
+
+        def chosen(dimension: Dimension) -> DataFrame:
+            levels = [level for level in self.levels if LEVELS[level].dimension == dimension]
+            return self._filtered(self._members(dimension), dimension).select(dimension.id, *levels)
+
+        return lookup_each(self._stored_facts(), [(chosen(d), [d.id]) for d in self._dimensions()])
 
     def cells(self, *measures: str) -> DataFrame:
         """One row per combination of levels that has facts, with these measures."""
         if not measures:
             raise ValueError(f"name at least one measure from {sorted(CUBE_MEASURES)}")
         aggregates = self._aggregates(measures)
-        return self._joined().groupBy(*self.levels).agg(*aggregates)
+        rows = self.facts() if self.summary is None else self._summary_rows(self.summary)
+        return rows.groupBy(*self.levels).agg(*aggregates)
+
+    def _require_facts(self) -> None:
+        if self.summary is not None:
+            raise ValueError("a summarised cube no longer has single facts")
 
     def _filter(self, level: str, condition: Column, on_years: Column) -> Self:
         _find(LEVELS, level, "level")
@@ -165,29 +175,32 @@ class Cube:
             for name, measure in measures.items()
         ]
 
-    def _rows(self) -> DataFrame:
-        rows = self.star.facts() if self.summary is None else self.summary
+    def _dimensions(self) -> list[Dimension]:
+        """The dimensions in use. Filtered ones come first, so that later joins see fewer facts."""
+        used = [*(level for level, _ in self.level_filters), *self.levels]
+        return list(dict.fromkeys(LEVELS[level].dimension for level in used))
+
+    def _stored_facts(self) -> DataFrame:
+        facts = self.star.facts()
         # A warehouse partitions its facts by year, so calendar filters can skip whole folders.
-        pruning = self.year_filters if "sale_year" in rows.columns else ()
-        for condition in (*pruning, *self.fact_filters):
-            rows = rows.where(condition)
-        return rows.drop("sale_year")
-
-    def _joined(self) -> DataFrame:
-        # Filtered dimensions come first, so that the later joins see fewer facts.
-        used = dict.fromkeys([*(level for level, _ in self.level_filters), *self.levels])
-        dimensions = dict.fromkeys(LEVELS[level].dimension for level in used)
-        return lookup_each(self._rows(), [(self._members(d), [d.id]) for d in dimensions])
-
-    def _members(self, dimension: Dimension) -> DataFrame:
-        own = {name: level for name, level in LEVELS.items() if level.dimension == dimension}
-        members = self.star.members(dimension).selectExpr(
-            dimension.id, *(f"{level.expression} AS {name}" for name, level in own.items())
-        )
-        for level, condition in self.level_filters:
-            if level in own:
-                members = members.where(condition)
-        return members.select(dimension.id, *(level for level in self.levels if level in own))
+        if "sale_year" in facts.columns:
+            facts = _where_all(facts, self.year_filters).drop("sale_year")
+        return _where_all(facts, self.fact_filters)
+
+    def _summary_rows(self, summary: DataFrame) -> DataFrame:
+        for dimension in self._dimensions():
+            if f"known_{dimension.name}" not in summary.columns:
+                raise ValueError(f"the cube was summarised without {dimension.table}")
+            summary = self._filtered(summary.where(f"known_{dimension.name}"), dimension)
+        return summary
+
+    def _members(self, dimension: Dimension, *more: str) -> DataFrame:
+        levels = (f"{sql} AS {name}" for name, (of, sql) in LEVELS.items() if of == dimension)
+        return self.star.members(dimension).selectExpr(dimension.id, *levels, *more)
+
+    def _filtered(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        own = (test for level, test in self.level_filters if LEVELS[level].dimension == dimension)
+        return _where_all(rows, own)
 
 
 Source = str | Star | Cube
@@ -198,6 +211,12 @@ def open_cube(spark: SparkSession, source: Source) -> Cube:
     return source if isinstance(source, Cube) else Cube(open_star(spark, source))
 
 
+def _where_all(rows: DataFrame, conditions: Iterable[Column]) -> DataFrame:
+    for condition in conditions:
+        rows = rows.where(condition)
+    return rows
+
+
 def _year_of(level: str, value: Any) -> Column:
     return F.year(F.lit(value)) if level == "sale_date" else F.lit(value)
 

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from starcube.model import CITY, DATE, REGION
 from starcube.operators.frames import small_table, union_all
-from starcube.operators.numbering import number_rows, repeat_rows
-from starcube.operators.windows import running_total
+from starcube.operators.numbering import number_runs, repeat_rows
 from starcube.plans.cube import Source, open_cube
 from starcube.reporting import standard
 from starcube.sources import files, scratch
 
 TITLE_LINE = " ==== {} ==== "
-_ROWS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,9 +76,8 @@ def report_lines(spark: SparkSession, sections: Sequence[Section]) -> DataFrame:
     entries = union_all([small_table(spark, titles, schema), *(_render(*each) for each in numbered)])
 
     keys = [f"key_{no}" for no, section in numbered if section.order]
-    entries = number_rows(entries, "entry_no", order=["section_no", "is_row", *keys, "line_text"]).rows
-    entries = running_total(entries.drop(*keys), [], "entry_no", F.col("copies"), _ROWS_PER_BLOCK)
-    entries = entries.withColumn("first_line", F.col("running_total") - F.col("copies") + 1)
+    order = ["section_no", "is_row", *keys, "line_text"]
+    entries = number_runs(entries, "first_line", order, "copies")
     return repeat_rows(entries, "copies", ["first_line"]).select(
         (F.col("first_line") + F.col("copy_no")).alias("line_no"), "section_no", "line_text"
     )
@@ -110,12 +107,12 @@ def city_report(spark: SparkSession, source: Source, report_folder: str | None =
 
 def _render(section_no: int, section: Section) -> DataFrame:
     shown = [name for name in section.rows.columns if name != section.copies]
-    values = (F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in shown)
+    values = ", ".join(f"coalesce(CAST(`{name}` AS string), 'NULL')" for name in shown)
     key = [F.struct(*section.order).alias(f"key_{section_no}")] if section.order else []
     return section.rows.select(
-        F.lit(section_no).alias("section_no"),
-        F.lit(True).alias("is_row"),
-        F.concat(F.lit("("), F.concat_ws(", ", *values), F.lit(")")).alias("line_text"),
-        (F.col(section.copies) if section.copies else F.lit(1)).alias("copies"),
+        F.expr(f"{section_no} AS section_no"),
+        F.expr("true AS is_row"),
+        F.expr(f"'(' || concat_ws(', ', {values}) || ')' AS line_text"),
+        F.expr(f"{section.copies or '1L'} AS copies"),
         *key,
     )

@@ -37,6 +37,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(table: DataFrame) -> int:
+    """The number of files behind a table, without fetching each of their names."""
+    return len(table._jdf.inputFiles())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step has finished."""
     system, location = locate(spark, path)

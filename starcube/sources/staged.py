@@ -1,5 +1,7 @@
 """Staged CSV files, the hand-over from cleaning to loading. Every character survives it."""
 
+import csv
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from starcube.operators.frames import require_columns, union_all
 from starcube.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = _DIALECT | {"multiLine": True}
 WRITE_OPTIONS = _DIALECT | {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -18,17 +21,14 @@ WRITE_OPTIONS = _DIALECT | {
     # Values may hold line breaks, so a file cannot be split for reading and has to stay small.
     "maxRecordsPerFile": 1_000_000,
 }
-# Without an enforced schema, a file with another header fails instead of being misread.
-_READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
 
 
 def staged_layout(rows: DataFrame) -> DataFrame:
     """The staged fields under their header names, in file order."""
     require_columns(rows, STAGED_FIELDS)
     doubles = {name: plain_text(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    return rows.select(
-        *(doubles.get(name, F.col(name)).alias(header) for name, header in STAGED_HEADERS.items())
-    )
+    headed = (f"{name} AS `{header}`" for name, header in STAGED_HEADERS.items())
+    return rows.withColumns(doubles).selectExpr(*headed)
 
 
 def write_staged_csv(rows: DataFrame, folder: str) -> None:
@@ -39,36 +39,47 @@ def write_staged_csv(rows: DataFrame, folder: str) -> None:
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the staged fields, and `city_name` if present, as text by header name.
 
-    An empty field is empty text. The files of one Spark job share a header. Any other folder costs
-    an extra scan, because each file may have its own column order and line ending.
+    An empty field is empty text. The files of a Spark job must share their header, or the read
+    fails. In any other folder each file may have its own column order and line ending, and finding
+    those costs an extra scan.
     """
     if files.written_by_spark(spark, folder):
-        return _read_layout(spark, [folder], "\n")
-
-    lines = spark.read.text(folder, lineSep="\n").select(
-        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("place")
+        reader = spark.read.options(**_READ_OPTIONS)
+        return _by_header_name(reader.csv(folder, lineSep="\n", enforceSchema=False))
+
+    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
+    headers = (
+        lines.selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS place")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
     )
-    headers = lines.where(F.input_file_block_start() == 0).groupBy("file_path")
-    headers = headers.agg(F.min_by("value", "place").alias("header"))
     # This collects file names, which Spark has listed already, and no rows.
     layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
     if not layouts:
         raise FileNotFoundError(f"there are no staged files in {folder}")
-    return union_all(
-        _read_layout(spark, [unquote(path) for path in paths], None if header[-1:] == "\r" else "\n")
-        for header, paths in layouts
-    )
+    return union_all(_by_header_name(_read_layout(spark, *layout)) for layout in layouts)
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Read staged files that cleaning wrote, with the types they had before."""
-    typed = (F.col(name).cast(kind) for name, kind in STAGED_TYPES.items())
-    return read_staged_csv(spark, folder).select(*typed)
+    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in STAGED_TYPES.items())
+    return read_staged_csv(spark, folder).selectExpr(*typed)
 
 
-def _read_layout(spark: SparkSession, paths: list[str], line_ending: str | None) -> DataFrame:
-    table = spark.read.options(**_READ_OPTIONS).csv(paths, lineSep=line_ending)
+def _read_layout(spark: SparkSession, header: str, uris: list[str]) -> DataFrame:
+    names = next(csv.reader([header]))
+    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    table = spark.read.options(**_READ_OPTIONS).csv(
+        without_wildcards,
+        schema=", ".join(f"field_{place} string" for place in range(len(names))),
+        lineSep=None if header.endswith("\r") else "\n",
+    )
+    return table.toDF(*names)
+
+
+def _by_header_name(table: DataFrame) -> DataFrame:
     require_columns(table, STAGED_HEADERS.values())
-    fields = [F.col(header).alias(name) for name, header in STAGED_HEADERS.items()]
-    city = ["city_name"] if "city_name" in table.columns else []
-    return table.select(*fields, *city).fillna("")
+    city = {"city_name": "city_name"} if "city_name" in table.columns else {}
+    return table.selectExpr(
+        *(f"coalesce(`{header}`, '') AS {name}" for name, header in (STAGED_HEADERS | city).items())
+    )

@@ -10,6 +10,7 @@ import re
 import uuid
 from dataclasses import asdict, dataclass, field
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,17 @@ class Warehouse(Star):
         self._create_tables()
         self._publish(self.last_load())
 
+    @classmethod
+    def existing(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
+        """Open a warehouse for reading, refusing a wrong name or location rather than creating it."""
+        if location is None:
+            found = spark.catalog.databaseExists(database)
+        else:
+            found = files.exists(spark, f"{location}/{_FACT_LOADS}")
+        if not found:
+            raise FileNotFoundError(f"there is no warehouse in {location or database}")
+        return cls(spark, database, location)
+
     @classmethod
     def for_trial(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in scratch, whose data lasts until the application ends."""
@@ -156,7 +168,8 @@ class Warehouse(Star):
         else:
             location = files.qualified(self.spark, location)
             self.spark.sql(f"{create} LOCATION :location", {"location": location})
-        actual = files.qualified(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)
+        uri = self.spark.catalog.getDatabase(self.database).locationUri
+        actual = files.qualified(self.spark, unquote(uri))
         if location not in (None, actual):
             raise ValueError(f"the database {self.database} lies in {actual}, not in {location}")
         return actual

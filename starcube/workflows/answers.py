@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.loading.job import load
-from starcube.loading.queries import trial_copy
+from starcube.loading.trial import trial_copy
 from starcube.model import CITY, DATE, DIMENSIONS, MEAN_TYPE, REGION, SUM_TYPE
 from starcube.operators.frames import union_all
 from starcube.plans.concurrency import run_together

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.model import BATCH_SCHEMA, RAW_SCHEMA
@@ -120,6 +122,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """Start `check(case)` for each selected test of the module that has a `case` parameter.
+
+    Small queries keep only one core busy, so running a few at a time shortens the suite a lot.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [test.callspec.params["case"] for test in tests if "case" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(check, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start to run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
