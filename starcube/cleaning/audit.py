@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import first_match
 from starcube.functions.csv import unless_missing
-from starcube.functions.text import INTEGER_TEXT, NUMBER_TEXT
+from starcube.functions.text import INTEGER_TEXT, is_number
 from starcube.model import EXTRACT_HEADERS
-from starcube.operators.joins import lookup, with_known_size
+from starcube.operators.joins import lookup, materialize_if_large
 from starcube.operators.windows import running_total
 from starcube.sources.extracts import absent_columns, file_headers, split_records
 from starcube.sources.scratch import materialize
@@ -27,12 +27,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
     fields = (
         split_records(lines, headers)
         .where("NOT malformed")
-        .select("file_id", F.posexplode(F.arrays_zip("header", "fields")).alias("column_no", "pair"))
-        .select("file_id", "column_no", unless_missing(F.col("pair.fields")).alias("value"))
+        .withColumn("pairs", F.arrays_zip("header", "fields"))
+        .select("file_id", F.posexplode("pairs").alias("column_no", "pair"))
+        .select("file_id", "column_no", unless_missing("pair.fields").alias("value"))
     )
     value = F.col("value")
     kind = first_match(
-        [(value.rlike(INTEGER_TEXT), _INTEGER), (value.isNull() | value.rlike(NUMBER_TEXT), _NUMBER)]
+        [(value.rlike(INTEGER_TEXT), _INTEGER), (value.isNull() | is_number(value), _NUMBER)]
     ).otherwise(_TEXT)
     seen = fields.groupBy("file_id", "column_no").agg(
         F.max(kind).alias("widest"), F.count_if(value.isNull()).alias("missing_values")
@@ -54,7 +55,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: its damaged records, the faults of its header, and the file it repeats."""
     headers = file_headers(lines)
-    short = ~F.col("malformed") & (F.array_size("fields") < F.array_size("header"))
+    short = ~F.col("malformed") & (F.array_size("fields") < F.col("width"))
     counts = {
         "records": F.count("*"),
         "malformed_records": F.count_if("malformed"),
@@ -80,10 +81,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def find_copies(lines: DataFrame) -> DataFrame:
-    """The files whose non-empty lines repeat a lower file's, with the lowest such file as `copy_of`."""
+    """The files whose non-empty lines repeat a lower file's; `copy_of` is the lowest such file."""
     prints = materialize(_fingerprints(lines))
     firsts = prints.groupBy("fingerprint").agg(F.min("file_id").alias("copy_of"))
-    matched = lookup(prints, with_known_size(firsts), ["fingerprint"])
+    matched = lookup(prints, materialize_if_large(firsts), ["fingerprint"])
     return matched.where("copy_of < file_id").select("file_id", "copy_of")
 
 

@@ -50,7 +50,7 @@ def extend_codes(rows: DataFrame, saved: SnapshotTable) -> DataFrame:
 
 
 def clean_raw(raw: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR) -> None:
-    """Clean typed raw rows. An input that lacks a raw column is refused before anything is written."""
+    """Clean typed raw rows. An input that lacks a column is refused before anything is written."""
     screened = rules.screen_raw(raw, excluded_year)
     unreadable = rules.rejected_rows(screened).where(rules.is_unreadable())
     _stage(rules.clean_rows(screened), unreadable, staging)

@@ -28,7 +28,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             used = "whole"
         elif isinstance(field.dataType, FractionalType):
             value, used = F.when(~F.isnan(value), value), "real"
-        values = (F.lit(value if slot == used else None).cast(slots[slot]).alias(slot) for slot in slots)
+        values = (
+            F.lit(value if slot == used else None).cast(kind).alias(slot)
+            for slot, kind in slots.items()
+        )
         return F.struct(F.lit(field.name).alias("column_name"), *values)
 
     cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
@@ -88,7 +91,7 @@ def label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The columns `order` of the first `n` rows in that order, nulls last, numbered in `place_no`."""
+    """The `order` columns of the first `n` rows in that order, nulls last, with a `place_no`."""
     keys = [F.asc_nulls_last(name) for name in order]
     first = rows.select(*order).orderBy(*keys).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*keys)).alias("place_no"), *order)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.cleaning import audit, job, profile, rules
-from starcube.model import EXCLUDED_YEAR, TYPE_CODES
+from starcube.model import EXCLUDED_YEAR, RAW_NUMBERS, TYPE_CODES
 from starcube.operators.frames import small_table
 from starcube.operators.labels import CODES_SCHEMA, encode
 from starcube.sources import extracts, files, scratch, staged
@@ -15,7 +15,7 @@ from starcube.sources.tables import read_table
 
 
 def csv_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered files as one typed table, bound by header name, with missing markers as nulls."""
+    """The delivered files as one typed table, bound by header name; missing markers are null."""
     return extracts.typed_records(read_table(spark, folder, "extract_lines"))
 
 
@@ -44,18 +44,16 @@ def clean_sales(spark: SparkSession, folder: str, excluded_year: int = EXCLUDED_
     return staged.read_cleaned(spark, staging.staged)
 
 
-def clean_rejects(spark: SparkSession, folder: str, excluded_year: int = EXCLUDED_YEAR) -> DataFrame:
+def clean_rejects(
+    spark: SparkSession, folder: str, excluded_year: int = EXCLUDED_YEAR
+) -> DataFrame:
     """Quarantine every raw row that cleaning removes, and list them with reason and column."""
     rejects = rules.rejected_rows(
         rules.screen_raw(read_table(spark, folder, "raw_sales"), excluded_year)
     )
     quarantine = scratch.new_folder(spark, "quarantine")
     files.replacing(rejects, quarantine).format("parquet").save()
-    return (
-        spark.read.schema(rejects.schema)
-        .parquet(quarantine)
-        .select("reason", "column_name", "row_no", "sale_date", "type_name", "sale_year", "region_name")
-    )
+    return spark.read.schema(rejects.schema).parquet(quarantine).drop(*RAW_NUMBERS)
 
 
 def staged_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,9 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select("reason", "column_name", *RAW_COLUMNS)
 
 
-def _with_fault(rows: DataFrame, rules: Iterable[tuple[Column, str, Column | str | None]]) -> DataFrame:
+def _with_fault(
+    rows: DataFrame, rules: Iterable[tuple[Column, str, Column | str | None]]
+) -> DataFrame:
     fault = first_match(
         (broken, F.array(F.lit(reason), F.lit(column))) for broken, reason, column in rules
     )

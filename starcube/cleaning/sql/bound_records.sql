@@ -8,7 +8,8 @@ SELECT file_id, line_no, malformed,
        [contents[list_position(header, name)]
         FOR name IN ['AveragePrice', 'Total Volume', '4046', '4225', '4770', 'Total Bags',
                      'Small Bags', 'Large Bags', 'XLarge Bags', 'year']] AS texts,
-       [CASE WHEN regexp_full_match(t, '-?[0-9]+(\.[0-9]+)?') AND length(translate(t, '-.', '')) <= 15
+       [CASE WHEN regexp_full_match(t, '-?[0-9]+(\.[0-9]+)?')
+                  AND length(translate(t, '-.', '')) <= 15
              THEN try_cast(t AS DOUBLE) END
         FOR t IN texts] AS numbers,
        CASE WHEN regexp_full_match(row_text, '-?[0-9]{1,15}') THEN try_cast(row_text AS BIGINT) END

@@ -8,7 +8,8 @@ WITH texts AS (
     FROM {{extract_records}}
     GROUP BY file_id
 )
-SELECT file_id, coalesce(records, 0) AS records, coalesce(malformed_records, 0) AS malformed_records,
+SELECT file_id, coalesce(records, 0) AS records,
+       coalesce(malformed_records, 0) AS malformed_records,
        coalesce(short_records, 0) AS short_records, absent_columns, extra_columns,
        nullif(min(file_id) OVER (PARTITION BY lines), file_id) AS copy_of
 FROM {{extract_files}} JOIN texts USING (file_id) LEFT JOIN tallies USING (file_id)

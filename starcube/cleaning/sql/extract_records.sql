@@ -2,8 +2,8 @@
 SELECT r.file_id, r.line_no, h.fields AS header, r.fields,
        NOT coalesce(len(r.fields) <= len(h.fields), false) AS malformed,
        [CASE WHEN field NOT IN (
-                 '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
-                 '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+                 '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan',
+                 '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
              ) THEN field END
         FOR field IN r.fields] AS contents
 FROM {{split_lines}} r

@@ -1,9 +1,9 @@
 -- Each raw row with the first cleaning rule that it breaks and the column at fault.
 WITH tested AS (
     SELECT *,
-           ['row_no', 'sale_date', 'average_price', 'total_volume', 'plu_code_4046', 'plu_code_4225',
-            'plu_code_4770', 'total_bags', 'small_bags', 'large_bags', 'xlarge_bags', 'type_name',
-            'sale_year', 'region_name'] AS names,
+           ['row_no', 'sale_date', 'average_price', 'total_volume', 'plu_code_4046',
+            'plu_code_4225', 'plu_code_4770', 'total_bags', 'small_bags', 'large_bags',
+            'xlarge_bags', 'type_name', 'sale_year', 'region_name'] AS names,
            [total_volume, plu_code_4046, plu_code_4225, plu_code_4770,
             total_bags, small_bags, large_bags, xlarge_bags] AS volumes,
            list_position([row_no IS NULL, sale_date IS NULL]

@@ -46,6 +46,6 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), unescaped)
 
 
-def unless_missing(field: Column) -> Column:
-    """The field, or null if it is a missing marker."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+def unless_missing(column: str) -> Column:
+    """The text in the column, or null if it is a missing marker."""
+    return F.expr(f"IF({column} IN {MISSING_MARKERS}, NULL, {column})")

@@ -10,7 +10,8 @@ from starcube.model import MEASURE_TYPE
 
 # An optional minus and 1 to 15 digits; a number may have one point between two of them.
 INTEGER_TEXT = r"\A-?[0-9]{1,15}\z"
-NUMBER_TEXT = r"\A-?(?:[0-9]{1,15}+\z|(?=.{3,16}+\z)[0-9]++\.[0-9]++\z)"
+DECIMAL_TEXT = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
+MAX_DIGITS = 15
 
 # yyyy-MM-dd, yyyy/MM/dd and MM/dd/yyyy, with all their digits. The calendar has no year 0.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -18,6 +19,13 @@ YEAR_FIRST_DATE = r"\A(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 MONTH_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is number text."""
+    short = F.octet_length(text) <= MAX_DIGITS
+    few_digits = F.octet_length(F.translate(text, "-.", "")) <= MAX_DIGITS
+    return text.rlike(DECIMAL_TEXT) & (short | few_digits)
+
+
 def parse_bigint(text: Column) -> Column:
     """Integer text as a bigint: '007' is 7, while '48.0' and ' 7' are null."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
@@ -30,12 +38,12 @@ def parse_int(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Number text as a double."""
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def parse_measure(text: Column) -> Column:
     """Number text as a measure, rounded half away from zero; null if it does not fit."""
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(MEASURE_TYPE))
+    return F.when(is_number(text), text.try_cast(MEASURE_TYPE))
 
 
 def parse_iso_date(text: Column) -> Column:

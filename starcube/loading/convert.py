@@ -37,7 +37,7 @@ def as_batches(staged: DataFrame) -> DataFrame:
 
 
 def convert(staged: DataFrame, *kept: Column | str) -> DataFrame:
-    """The `kept` columns, the converted fields, and `bad_columns`, which lists those that failed."""
+    """The `kept` columns, the converted fields, and the names of those that failed to convert."""
     require_columns(staged, LOADED_FIELDS)
     failed = (F.when(F.isnull(field), field) for field in sorted(LOADED_FIELDS))
     rows = select_once(staged, *kept, *map(converted, LOADED_FIELDS))
@@ -51,7 +51,7 @@ def loadable_rows(staged: DataFrame, *kept: Column | str) -> DataFrame:
 
 
 def candidate_keys(staged: DataFrame, dimension: Dimension, *kept: str) -> DataFrame:
-    """A dimension's natural key from every row in which it converts, whatever else the row holds."""
+    """A dimension's natural key from every row in which it converts, whatever else is there."""
     fields = ("type_encoded",) if dimension == TYPE else dimension.key
     keys = select_once(staged, *kept, *map(converted, fields)).toDF(*kept, *dimension.key)
     return keys.where(all_present(dimension.key))

@@ -29,7 +29,7 @@ from starcube.model import (
     Dimension,
 )
 from starcube.operators.frames import require_columns
-from starcube.operators.joins import lookup, lookup_each, with_known_size
+from starcube.operators.joins import lookup, lookup_each, materialize_if_large
 from starcube.operators.numbering import number_rows
 from starcube.plans.concurrency import run_together
 from starcube.sources import files, scratch
@@ -93,8 +93,7 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
     """Write everything of a load but leave its facts invisible until `Warehouse.commit`."""
     if options.whole_batches:
         require_columns(staged, ["batch_id"])
-    spark, before = warehouse.spark, warehouse.last_load()
-    load_no = before.load_no + 1
+    spark, pending = warehouse.spark, warehouse.next_load(options.name)
     dimensions = DIMENSIONS if "city_name" in staged.columns else REQUIRED_DIMENSIONS
 
     with scratch.temporary_folder(spark, "load") as folder:
@@ -103,13 +102,13 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
             _screen(staged, options),
             "sale_id",
             order=(*FACT_ORDER, "city_name") if options.repeatable_ids else (),
-            after=before.highest_ids.get("sale_id", 0),
+            after=pending.highest_ids.get("sale_id", 0),
             folder=folder,
         )
         if options.whole_batches:
             rows = _refuse_damaged_batches(rows, folder)
         if options.add_members:
-            members = MemberLoader(warehouse, folder, before.highest_ids, options.repeatable_ids)
+            members = MemberLoader(warehouse, folder, pending.highest_ids, options.repeatable_ids)
             accepted = rows.where(F.isnull("reason"))
             facts = _with_new_members(accepted, members, dimensions, options.fold_regions)
         else:
@@ -123,10 +122,11 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
         rejected = rows.where(F.isnotnull("reason")).select("staged.*", "reason", "bad_columns")
         run_together(
             spark,
-            partial(warehouse.write_facts, load_no, facts),
-            partial(warehouse.write_quarantine, load_no, rejected),
+            partial(warehouse.write_facts, pending, facts),
+            partial(warehouse.write_quarantine, pending, rejected),
         )
-    return _next_load(before, options, {"sale_id": last_sale_id})
+    pending = replace(pending, highest_ids=pending.highest_ids | {"sale_id": last_sale_id})
+    return pending.replacing(options.year) if options.mode == "overwrite" else pending
 
 
 def copy_dimensions(source: Star, warehouse: Warehouse, *dimensions: Dimension) -> None:
@@ -146,11 +146,11 @@ def import_star(
 ) -> Load:
     """Copy an existing star into an empty warehouse as its first load, keeping every id.
 
-    The facts are partitioned by year on the way. Their highest ids are recorded, so that an id which
-    a fact uses but its dimension lacks is never given to a new member.
+    The facts are partitioned by year on the way. Their highest ids are recorded, so that an id
+    which a fact uses but its dimension lacks is never given to a new member.
     """
-    before = warehouse.last_load()
-    if before.load_no:
+    pending = warehouse.next_load()
+    if pending.follows:
         raise ValueError(f"{warehouse.database} already has facts")
 
     facts = source.facts().select(*FACT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
@@ -160,9 +160,9 @@ def import_star(
         warehouse.spark,
         highest_ids.first,
         partial(copy_dimensions, source, warehouse, *dimensions),
-        partial(warehouse.write_facts, 1, lookup(facts, years, [DATE.id], "left")),
+        partial(warehouse.write_facts, pending, lookup(facts, years, [DATE.id], "left")),
     )
-    return warehouse.commit(_next_load(before, DEFAULTS, highest.asDict()))
+    return warehouse.commit(replace(pending, highest_ids=highest.asDict()))
 
 
 def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
@@ -181,14 +181,15 @@ def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
 
 def _refuse_damaged_batches(rows: DataFrame, folder: str) -> DataFrame:
     damaged = rows.where(F.isnotnull("reason")).select("batch_id").distinct()
-    refusals = with_known_size(damaged.withColumn("refusal", F.lit("refused_batch")), folder)
+    refusals = materialize_if_large(damaged.withColumn("refusal", F.lit("refused_batch")), folder)
     marked = lookup(rows, refusals, ["batch_id"], "left")
     return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
 
 
 def _refuse_unresolved(rows: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(~all_present(REQUIRED_IDS), "unresolved"))
-    return rows.withColumns({"reason": reason, "staged": F.when(reason.isNotNull(), F.col("staged"))})
+    staged = F.when(reason.isNotNull(), F.col("staged"))
+    return rows.withColumns({"reason": reason, "staged": staged})
 
 
 def _with_new_members(
@@ -199,20 +200,8 @@ def _with_new_members(
     def add(dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
         if dimension == REGION and fold_regions:
             spellings = members.add_regions_folded(rows).select(*REGION.key, REGION.id)
-            return with_known_size(spellings, members.folder), REGION.key
+            return materialize_if_large(spellings, members.folder), REGION.key
         return members.add(rows, dimension), dimension.key
 
     ids = run_together(rows.sparkSession, *(partial(add, dimension) for dimension in dimensions))
     return lookup_each(rows, ids, "left")
-
-
-def _next_load(before: Load, options: LoadOptions, highest_ids: dict[str, int]) -> Load:
-    load_no = before.load_no + 1
-    after = replace(
-        before, load_no=load_no, name=options.name, highest_ids=before.highest_ids | highest_ids
-    )
-    if options.mode == "append":
-        return after
-    if options.year is None:
-        return replace(after, first_live_load=load_no, year_reloads={})
-    return replace(after, year_reloads=before.year_reloads | {str(options.year): load_no})

@@ -15,7 +15,7 @@ SKETCH_BITS = 14
 
 
 def key_as_text(dimension: Dimension) -> Column:
-    """A struct of `table_name` and `natural_key`, in which the keys of all dimensions look alike."""
+    """A struct of `table_name` and `natural_key`, which looks alike for all dimensions."""
     values = (F.col(name).cast("string") for name in dimension.key)
     return F.struct(
         F.lit(dimension.table).alias("table_name"), F.concat_ws(",", *values).alias("natural_key")
@@ -23,7 +23,7 @@ def key_as_text(dimension: Dimension) -> Column:
 
 
 def count_new_members(rows: DataFrame, star: Star) -> DataFrame:
-    """Per batch and dimension: its distinct keys, those stored, and those it is the first to bring."""
+    """Per batch and dimension: its distinct keys, those stored, and those it brings first."""
     staged = rows.select("batch_id", F.inline(F.array(*map(key_as_text, REQUIRED_DIMENSIONS))))
     stored = [
         narrow(star.members(each), rows, each.key).select(F.inline(F.array(key_as_text(each))))

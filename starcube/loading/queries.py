@@ -14,6 +14,7 @@ from starcube.loading.job import LoadOptions
 from starcube.loading.trial import (
     batch_account,
     merge_into_copies,
+    parsed_once,
     staged_rows,
     table_sizes,
     trial_copy,
@@ -39,13 +40,13 @@ from starcube.sources.warehouse import Warehouse
 
 
 def coerce_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged row in the star's types, with the names of the fields that would stop its load."""
+    """Every staged row in the star's types, naming the fields that would stop its load."""
     return convert(staged_rows(spark, folder), "batch_id")
 
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The five stored ids of every loadable row, null where the member is missing."""
-    rows = loadable_rows(staged_rows(spark, folder), "batch_id")
+    rows = parsed_once(spark, folder)
     resolved = all_present(REQUIRED_IDS).alias("resolved")
     return members.resolve_ids(rows, TableFolder(spark, folder)).select(
         "batch_id", "sale_date", "region_name", *MEASURES, *REQUIRED_IDS, resolved
@@ -55,20 +56,20 @@ def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids above the stored ones for the loadable rows, the same on every run and layout."""
     after = members.highest_id(read_table(spark, folder, FACT_TABLE), "sale_id")
-    rows = loadable_rows(staged_rows(spark, folder), "batch_id")
+    rows = parsed_once(spark, folder)
     numbered = number_rows(rows, "sale_id", order=job.FACT_ORDER, after=after)
     return numbered.rows.select("sale_id", *job.FACT_ORDER)
 
 
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the load: how many members each batch would add to each dimension."""
-    rows = loadable_rows(staged_rows(spark, folder), "batch_id")
+    rows = parsed_once(spark, folder)
     return preflight.count_new_members(rows, TableFolder(spark, folder))
 
 
 def already_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each batch the star already has, since a load would append them again."""
-    rows = loadable_rows(staged_rows(spark, folder), "batch_id")
+    rows = parsed_once(spark, folder)
     return preflight.reconcile(rows, TableFolder(spark, folder))
 
 
@@ -78,17 +79,17 @@ def approx_dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the staged dates, types and regions into copies of their dimensions; list the members."""
+    """Merge the staged dates, types and regions into copies of their dimensions, and list those."""
     return union_all(
-        merged.select(
-            "table_name", F.col(d.key[0]).cast("string").alias("natural_key"), "stored_id", "member_id"
+        merged.toDF("table_name", "natural_key", "stored_id", "member_id").withColumn(
+            "natural_key", F.col("natural_key").cast("string")
         )
-        for d, merged in merge_into_copies(spark, folder, DATE, TYPE, REGION).items()
+        for merged in merge_into_copies(spark, folder, DATE, TYPE, REGION).values()
     )
 
 
 def insert_ignore_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the staged product and bag triples into copies of their dimensions; list the members."""
+    """Merge the staged product and bag triples into copies of their dimensions, and list those."""
     return union_all(
         merged.toDF("table_name", "value_1", "value_2", "value_3", "stored_id", "member_id")
         for merged in merge_into_copies(spark, folder, PRODUCT, BAGS).values()
@@ -190,7 +191,7 @@ def load_batches_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_facts_known_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Append to a copy of the star only the rows whose members exist, and account for each batch."""
+    """Append to a copy of the star only the rows whose members exist; account for each batch."""
     warehouse = trial_copy(spark, folder)
     done = job.load(staged_rows(spark, folder), warehouse, LoadOptions(add_members=False))
     return batch_account(warehouse, done.load_no)

@@ -4,7 +4,8 @@ WITH reports AS (
     FROM {{flat_facts}}
     GROUP BY ALL
 ), compared AS (
-    SELECT batch_id, total_volume, list_contains(measures, [average_price, total_volume]) AS identical
+    SELECT batch_id, total_volume,
+           list_contains(measures, [average_price, total_volume]) AS identical
     FROM {{loadable_rows}}
     LEFT JOIN reports USING (sale_date, type_name, region_name, plu_code_4046, plu_code_4225,
                              plu_code_4770, small_bags, large_bags, xlarge_bags)

@@ -4,8 +4,8 @@ SELECT batch_id, staged_at, city_name,
             THEN try_cast(sale_date AS DATE) END AS sale_date,
        CASE WHEN length(type_encoded) BETWEEN 1 AND 20 THEN type_encoded END AS type_encoded,
        CASE WHEN length(region_name) BETWEEN 1 AND 50 THEN region_name END AS region_name,
-       try_cast(regexp_extract(COLUMNS('^(plu_code_.*|small_bags|x?large_bags)$'), '^-?[0-9]{1,15}$')
-                AS INT)::BIGINT AS "\0",
+       try_cast(regexp_extract(COLUMNS('^(plu_code_.*|small_bags|x?large_bags)$'),
+                               '^-?[0-9]{1,15}$') AS INT)::BIGINT AS "\0",
        CASE WHEN regexp_full_match(average_price, '-?[0-9]+(\.[0-9]+)?')
                  AND length(translate(average_price, '-.', '')) <= 15
                  AND abs(try_cast(average_price AS DECIMAL(38, 15))) < 99999999.995

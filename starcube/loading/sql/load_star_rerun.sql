@@ -5,7 +5,8 @@ WITH one_load AS (
     GROUP BY ALL
     UNION ALL SELECT 'fact_sales', count(*), sum(total_volume) FROM {{loadable_rows}}
 ), runs AS (
-    SELECT *, unnest([1, 2, 3]) AS run_no, unnest([1, if(table_name = 'fact_sales', 2, 1), 1]) AS times
+    SELECT *, unnest([1, 2, 3]) AS run_no,
+           unnest([1, if(table_name = 'fact_sales', 2, 1), 1]) AS times
     FROM one_load
 )
 SELECT run_no, table_name, row_count * times AS row_count,

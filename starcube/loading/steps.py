@@ -10,7 +10,13 @@ from starcube.functions.text import parse_int
 from starcube.loading import job, members
 from starcube.loading.convert import candidate_keys, loadable_rows
 from starcube.loading.preflight import key_as_text
-from starcube.loading.trial import merge_into_copies, staged_rows, table_sizes, trial_copy
+from starcube.loading.trial import (
+    merge_into_copies,
+    parsed_once,
+    staged_rows,
+    table_sizes,
+    trial_copy,
+)
 from starcube.model import (
     BAGS,
     FACT_TABLE,
@@ -80,7 +86,7 @@ def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and measures of the loadable rows whose five members are all stored."""
-    rows = members.resolve_ids(typed_rows(spark, folder), TableFolder(spark, folder))
+    rows = members.resolve_ids(parsed_once(spark, folder), TableFolder(spark, folder))
     return rows.where(all_present(REQUIRED_IDS)).select("batch_id", *REQUIRED_IDS, *MEASURES)
 
 
@@ -91,7 +97,7 @@ def added_bags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filled_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the five dimensions of a new star from the loadable rows, and list their natural keys."""
+    """Fill the five dimensions of a new star from the loadable rows, and list their keys."""
     warehouse = Warehouse.for_trial(spark)
     with scratch.temporary_folder(spark, "load") as work:
         rows = scratch.materialize(typed_rows(spark, folder), work)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.numbers import exact_sum
 from starcube.loading import job
-from starcube.loading.convert import candidate_keys
+from starcube.loading.convert import candidate_keys, loadable_rows
 from starcube.loading.members import MemberLoader
 from starcube.model import (
     FACT_TABLE,
@@ -18,6 +18,7 @@ from starcube.model import (
     Dimension,
 )
 from starcube.operators.frames import union_all
+from starcube.operators.joins import materialize_if_large
 from starcube.plans.concurrency import run_together
 from starcube.sources.tables import Star, TableFolder, read_table
 from starcube.sources.warehouse import QUARANTINE, Warehouse
@@ -28,6 +29,11 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staged_sales").drop("city_name")
 
 
+def parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The loadable rows with their batch, ready to be read several times."""
+    return materialize_if_large(loadable_rows(staged_rows(spark, folder), "batch_id"))
+
+
 def trial_copy(
     spark: SparkSession, folder: str, dimensions: tuple[Dimension, ...] = REQUIRED_DIMENSIONS
 ) -> Warehouse:

@@ -45,7 +45,7 @@ def region_season_clusters(spark: SparkSession, source: Source, k: int = 4) -> D
     profiles = regions.select(
         "region_name",
         F.array_position("volumes", F.array_max("volumes")).cast("int").alias("peak_month"),
-        F.transform("volumes", lambda part: (part / F.col("total")).cast("double")).alias("profile"),
+        F.transform("volumes", lambda v: (v / F.col("total")).cast("double")).alias("profile"),
     )
     return cluster(materialize(profiles), "profile", k).drop("profile")
 
@@ -72,7 +72,8 @@ def volume_forecast(
         F.bool_or(is_past).alias("has_history"),
         F.sum(F.when(is_past, volume * (F.col("sale_year") - middle))).alias("moment"),
         F.struct(
-            F.sum(F.when(is_past, volume)).alias("past"), F.max(F.when(~is_past, volume)).alias("sold")
+            F.sum(F.when(is_past, volume)).alias("past"),
+            F.max(F.when(~is_past, volume)).alias("sold"),
         ).alias("volumes"),
     )
     regions = months.groupBy("region_name").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcube.models.features import CALENDAR, PRIOR_FACTS, mean_over_facts, with_calendar
-from starcube.operators.joins import lookup, lookup_each, with_known_size
+from starcube.operators.joins import lookup, lookup_each, materialize_if_large
 from starcube.operators.regression import LinearModel, fit_linear
 from starcube.plans.cube import Source, open_cube
 from starcube.sources.scratch import materialize
@@ -34,9 +34,11 @@ def price_forecast(spark: SparkSession, source: Source, first_year: int = 2019)
     overall, lowest, highest = cells.agg(
         mean_over_facts(rest), F.min("log_price"), F.max("log_price")
     ).first()
-    types = with_known_size(cells.groupBy("type_name").agg(mean_over_facts(rest).alias("level")))
+    types = cells.groupBy("type_name").agg(mean_over_facts(rest).alias("level"))
+    types = materialize_if_large(types)
     offset = mean_over_facts(rest - F.col("level"), PRIOR_FACTS).alias("offset")
-    regions = with_known_size(lookup(cells, types, ["type_name"]).groupBy("region_name").agg(offset))
+    regions = lookup(cells, types, ["type_name"]).groupBy("region_name").agg(offset)
+    regions = materialize_if_large(regions)
 
     later = with_calendar(cube.between("sale_year", first_year, None).facts(), first_year)
     later = lookup_each(later, [(types, ["type_name"]), (regions, ["region_name"])], "left")

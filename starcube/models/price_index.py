@@ -1,8 +1,8 @@
 """A monthly price index that does not move when dear or cheap markets start or stop reporting.
 
 The logarithm of the price is fitted with one effect per market (a city and type) and one per month.
-Each market's effect can be eliminated from its own rows alone, so tasks reduce any number of markets
-to one linear system with an equation per month. Only that system is collected and solved.
+Each market's effect can be eliminated from its own rows alone, so tasks reduce any number of
+markets to one linear system with an equation per month. Only that system is collected and solved.
 """
 
 from collections.abc import Iterator

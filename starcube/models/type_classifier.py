@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcube.model import CONVENTIONAL, MEASURES, ORGANIC, REGION, TYPE
 from starcube.models.features import CALENDAR, PRIOR_FACTS, mean_over_facts, with_calendar
-from starcube.operators.joins import lookup, with_known_size
+from starcube.operators.joins import lookup, materialize_if_large
 from starcube.operators.regression import fit_linear
 from starcube.plans.cube import Source, open_cube
 from starcube.sources.scratch import materialize
@@ -37,7 +37,8 @@ def type_classifier(spark: SparkSession, source: Source, first_year: int = 2019)
     model = fit_linear(facts.where(in_training), (*SIZES, *REGIONAL, *CALENDAR), "organic")
 
     predicted = F.when(model.predict() > 0.5, ORGANIC).otherwise(CONVENTIONAL)
-    return facts.where(~in_training).select("sale_id", "type_name", predicted.alias("predicted_type"))
+    others = facts.where(~in_training)
+    return others.select("sale_id", "type_name", predicted.alias("predicted_type"))
 
 
 def _regional_offsets(training: DataFrame) -> DataFrame:
@@ -51,4 +52,5 @@ def _regional_offsets(training: DataFrame) -> DataFrame:
         mean_over_facts(F.col(name) - F.col(f"usual_{name}"), PRIOR_FACTS).alias(regional)
         for name, regional in zip(SIZES, REGIONAL, strict=True)
     )
-    return with_known_size(lookup(cells, usual, ["type_name"]).groupBy(REGION.id).agg(*offsets))
+    regions = lookup(cells, usual, ["type_name"]).groupBy(REGION.id).agg(*offsets)
+    return materialize_if_large(regions)

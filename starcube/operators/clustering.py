@@ -45,7 +45,7 @@ def _add_centres(points: DataFrame, vector: str, centres: Centres, k: int) -> Ce
     while len(centres) < k:
         squared = _nearest(vector, centres)["squared"] if centres else F.lit(1.0)
         candidates = points.withColumn("squared", squared).where("squared > 0")
-        drawn = candidates.orderBy(-F.log(uniform) / F.col("squared"), vector).select(vector).first()
+        drawn = candidates.orderBy(-F.log(uniform) / F.col("squared"), vector).first()
         if drawn is None:
             break
         centres = [*centres, drawn[vector]]

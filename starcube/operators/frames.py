@@ -45,7 +45,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` with its rows replaced by the `changes` of the same key, and the other changes added.
+    """`stored` with the `changes` added, each in place of the row with the same key, if any.
 
     Both have one row per key. `changes` is read only once, as stateful micro-batches should be.
     """

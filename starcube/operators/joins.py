@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.session import shuffle_partitions
@@ -12,6 +12,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A key outside the thousand most frequent has at most a thousandth of the rows. It joins unsalted.
 MAX_HOT_KEYS = 1000
+# A stream cannot be sampled, so all its keys are salted, but only this many ways.
+STREAM_SALTS = 16
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -22,11 +24,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def with_known_size(table: DataFrame, folder: str | None = None) -> DataFrame:
-    """Prepare an aggregate for `lookup`.
+def materialize_if_large(table: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a derived table to scratch, unless it is so small that working it out again is cheaper.
 
-    Spark takes an aggregate to be as large as its input. Writing it out shows its true size, which
-    usually spares the other side of the join a shuffle.
+    This also prepares an aggregate for `lookup`. Spark takes one to be as large as its input, and
+    its true size usually spares the other side of the join a shuffle.
     """
     return table if fits_broadcast(table) else materialize(table, folder)
 
@@ -41,7 +43,7 @@ def narrow(
     wanted = rows.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return materialize(table.join(F.broadcast(wanted), list(keys), "left_semi"), folder)
+    return materialize(table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi"), folder)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,8 +70,10 @@ def lookup_each(
     for is_small, table, keys in steps:
         if is_small:
             joined = joined.join(F.broadcast(table), keys, how)
+        elif rows.isStreaming:
+            joined = _salted_join(joined, table, keys, how, F.lit(STREAM_SALTS))
         elif hot := _hot_key_hashes(rows.select(*keys)):
-            joined = _salted_join(joined, table, keys, how, hot)
+            joined = _salted_join(joined, table, keys, how, _salts_per_key(rows, keys, hot))
         else:
             joined = joined.join(table, keys, how)
     return joined
@@ -88,14 +92,16 @@ def _hot_key_hashes(keys: DataFrame) -> list[int]:
     return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]
-) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
+def _salts_per_key(rows: DataFrame, keys: list[str], hot: list[int]) -> Column:
     # A hash depends on the width of its input, so both sides hash the same types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    ways = F.when(key_hash.isin(hot), salts).otherwise(1)
+    return F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salts: Column
+) -> DataFrame:
     # Unlike a random salt, the input partition of a row is the same when a task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -30,9 +30,9 @@ class Level(NamedTuple):
 
 
 LEVELS = {
-    "sale_year": Level(DATE, "year(sale_date)"),
-    "sale_quarter": Level(DATE, "quarter(sale_date)"),
-    "sale_month": Level(DATE, "month(sale_date)"),
+    "sale_year": Level(DATE, "year(sale_date) AS sale_year"),
+    "sale_quarter": Level(DATE, "quarter(sale_date) AS sale_quarter"),
+    "sale_month": Level(DATE, "month(sale_date) AS sale_month"),
     **{
         name: Level(dimension, name)
         for dimension in (DATE, REGION, CITY, TYPE, PRODUCT, BAGS)
@@ -195,7 +195,7 @@ class Cube:
         return summary
 
     def _members(self, dimension: Dimension, *more: str) -> DataFrame:
-        levels = (f"{sql} AS {name}" for name, (of, sql) in LEVELS.items() if of == dimension)
+        levels = (level.expression for level in LEVELS.values() if level.dimension == dimension)
         return self.star.members(dimension).selectExpr(dimension.id, *levels, *more)
 
     def _filtered(self, rows: DataFrame, dimension: Dimension) -> DataFrame:

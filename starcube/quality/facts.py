@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import add_up
 from starcube.model import BAGS, FACT_COLUMNS, PRODUCT, SUM_TYPE
-from starcube.operators.joins import lookup, lookup_each, with_known_size
+from starcube.operators.joins import lookup, lookup_each, materialize_if_large
 from starcube.sources.tables import Star, open_star
 
 # Each of the six volumes loses less than 1 when cleaning truncates it.
@@ -26,7 +26,7 @@ def repeated_facts(spark: SparkSession, source: str | Star) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        lookup(facts, with_known_size(groups), ["content"])
+        lookup(facts, materialize_if_large(groups), ["content"])
         .where("sale_id > first_sale_id")
         .select("sale_id", "first_sale_id", "copies", "content.total_volume")
     )

@@ -10,7 +10,7 @@ from starcube.sources.tables import Star, open_star
 
 
 def check_constraints(spark: SparkSession, source: str | Star) -> DataFrame:
-    """The number of rows that break each primary key, unique, not-null, length and foreign key rule.
+    """How many rows break each primary key, unique, not-null, length and foreign key rule.
 
     Every rule gets a row, also if nothing breaks it. A null foreign key is no violation.
     """
@@ -59,7 +59,8 @@ def _check_natural_key(star: Star, dimension: Dimension) -> DataFrame:
     broken = {"not_null": ~complete, "unique": complete & (rows > 1)}
     if dimension.max_length:
         broken["length"] = F.length(dimension.key[0]) > dimension.max_length
-    return _tally(keys, {(dimension.table, rule): F.when(test, rows) for rule, test in broken.items()})
+    rules = {(dimension.table, rule): F.when(test, rows) for rule, test in broken.items()}
+    return _tally(keys, rules)
 
 
 def _rows_without_own(id_column: str) -> Column:

@@ -1,5 +1,6 @@
 WITH dimensions (dimension, max_length) AS (
-    VALUES ('date', NULL), ('product', NULL), ('bags', NULL), ('type', 20), ('region', 50), ('city', 50)
+    VALUES ('date', NULL), ('product', NULL), ('bags', NULL),
+           ('type', 20), ('region', 50), ('city', 50)
 ), members AS (
     SELECT *, count(*) OVER (PARTITION BY dimension, member_id) AS same_id,
            count(*) OVER (PARTITION BY dimension, natural_key) AS same_key
@@ -9,7 +10,8 @@ WITH dimensions (dimension, max_length) AS (
            count(same_id) FILTER (member_id IS NULL OR same_id > 1) AS primary_key,
            count(same_id) FILTER (natural_key IS NULL) AS not_null,
            count(natural_key) FILTER (same_key > 1) AS "unique",
-           if(max_length IS NULL, NULL, count(*) FILTER (length(natural_key) > max_length)) AS length
+           if(max_length IS NULL, NULL, count(*) FILTER (length(natural_key) > max_length))
+               AS length
     FROM dimensions LEFT JOIN members USING (dimension)
     GROUP BY dimension, max_length
 ), dangling AS (

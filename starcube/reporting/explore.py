@@ -16,7 +16,7 @@ from starcube.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Request:
-    """Levels to group by, measures to work out, the values to keep, and inclusive ranges to keep."""
+    """Levels to group by, measures to work out, and the values and inclusive ranges to keep."""
 
     levels: Sequence[str] = ()
     measures: Sequence[str] = ("total_volume",)
@@ -41,8 +41,10 @@ DRILL_STEPS = {
 }
 
 
-def cube_request(spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST) -> DataFrame:
-    """Answer a request for cells. An unknown level or measure is refused before any work is done."""
+def cube_request(
+    spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
+) -> DataFrame:
+    """Answer a request for cells. An unknown level or measure is refused before any work starts."""
     cube = open_cube(spark, source).by(*request.levels)
     for level, values in request.slices.items():
         cube = cube.slice(level, *values)
@@ -107,9 +109,10 @@ def drill_path(
 def iceberg_cells(spark: SparkSession, source: Source, times: int = 10) -> DataFrame:
     """The region, city and day cells with at least `times` the mean volume of all such cells."""
     cube = open_cube(spark, source).measured("total_volume")
-    cells = materialize(cube.by("region_name", "city_name", "sale_date").cells("facts", "total_volume"))
-    overall = cells.agg(F.struct(F.count("*").alias("cells"), F.sum("total_volume").alias("volume")))
-    overall = overall.scalar()
+    cells = cube.by("region_name", "city_name", "sale_date").cells("facts", "total_volume")
+    cells = materialize(cells)
+    totals = F.struct(F.count("*").alias("cells"), F.sum("total_volume").alias("volume"))
+    overall = cells.agg(totals).scalar()
     # Multiplying out keeps the comparison exact.
     return cells.where(F.col("total_volume") * overall["cells"] >= overall["volume"] * times)
 

@@ -14,15 +14,16 @@ def product_mix(spark: SparkSession, source: Source) -> DataFrame:
     levels = ("region_name", "sale_year")
     codes = {name.removeprefix("plu_code_"): F.sum(name) for name in PRODUCT.key}
     largest = F.greatest(*codes.values())
+    leading = first_match((volume == largest, code) for code, volume in codes.items())
     facts = open_cube(spark, source).by(*levels, *PRODUCT.key).facts()
     return facts.groupBy(*levels).agg(
         *(volume.alias(f"volume_{code}") for code, volume in codes.items()),
-        first_match((volume == largest, code) for code, volume in codes.items()).alias("leading_code"),
+        leading.alias("leading_code"),
     )
 
 
 def bag_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Volume per bag size, the share sold in bags and the facts without bags, by type and quarter."""
+    """Volume per bag size, the share sold in bags and the bagless facts, by type and quarter."""
     levels = ("type_name", "sale_year", "sale_quarter")
     volume = exact_sum("total_volume")
     facts = open_cube(spark, source).measured("total_volume").by(*levels, *BAGS.key).facts()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.numbers import exact_mean, exact_sum, mean_of, ratio
 from starcube.model import CONVENTIONAL, MEASURES, ORGANIC
-from starcube.operators.joins import lookup, with_known_size
+from starcube.operators.joins import lookup, materialize_if_large
 from starcube.operators.quantiles import exact_quantiles
 from starcube.operators.windows import with_neighbours
 from starcube.plans.cube import Source, open_cube
@@ -37,7 +37,7 @@ def revenue_and_weighted_price(spark: SparkSession, source: Source) -> DataFrame
 
 
 def organic_premium(spark: SparkSession, source: Source) -> DataFrame:
-    """How much dearer organic is than conventional per region and month, and its share of volume."""
+    """How much dearer organic is per region and month, and its share of the volume."""
 
     def of_type(code: str, measure: str) -> Column:
         return F.when(F.col("type_name") == code, F.col(measure))
@@ -83,7 +83,9 @@ def price_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     series = ("region_name", "type_name")
     own = ("sale_id", *series, "sale_date", "average_price")
     facts = open_cube(spark, source).by(*series, "sale_date").facts().select(*own)
-    linked = with_neighbours(facts, series, ["sale_date", "sale_id"], ["sale_date", "average_price"])
+    linked = with_neighbours(
+        facts, group=series, order=["sale_date", "sale_id"], columns=["sale_date", "average_price"]
+    )
     return linked.select(
         *own,
         F.col("previous.average_price").alias("previous_price"),
@@ -100,7 +102,7 @@ def price_outliers(spark: SparkSession, source: Source, spreads: int = 3) -> Dat
     group = ("region_name", "type_name", "sale_year")
     facts = open_cube(spark, source).measured("average_price").by(*group).facts()
     shares = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
-    quartiles = with_known_size(exact_quantiles(facts, group, "average_price", shares))
+    quartiles = materialize_if_large(exact_quantiles(facts, group, "average_price", shares))
 
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     reach = (upper - lower) * spreads

@@ -33,6 +33,7 @@ def region_sections(spark: SparkSession, source: Source) -> list[Section]:
     """The twelve sections of the standing report, which share one pass over the facts."""
     cube = open_cube(spark, source).summarised(DATE, REGION)
     largest_first = (F.isnull("total_volume"), -F.col("total_volume"), "region")
+    months = standard.region_months_of_year(spark, cube)
     running = standard.cumulative_volume_by_day(spark, cube)
     # The titles and order by which readers of the report find its sections.
     return [
@@ -42,7 +43,7 @@ def region_sections(spark: SparkSession, source: Source) -> list[Section]:
         Section("Dice Results 2", standard.dice_region_month(spark, cube)),
         Section("Quarterly Sales Records", standard.quarters_of_year(spark, cube)),
         Section("Region Sales Records", standard.regions_of_year(spark, cube)),
-        Section("Specific Region Sales Records", standard.region_months_of_year(spark, cube), ["Month"]),
+        Section("Specific Region Sales Records", months, ["Month"]),
         Section("Yearly Sales Records", standard.volume_by_year_range(spark, cube)),
         Section("OLAP Results", standard.region_year_slice(spark, cube)),
         Section("Top Regions Records", standard.top_regions(spark, cube), largest_first),
@@ -73,7 +74,8 @@ def report_lines(spark: SparkSession, sections: Sequence[Section]) -> DataFrame:
         for no, s in numbered
     ]
     schema = "section_no int, is_row boolean, line_text string, copies bigint"
-    entries = union_all([small_table(spark, titles, schema), *(_render(*each) for each in numbered)])
+    rows = (_render(no, section) for no, section in numbered)
+    entries = union_all([small_table(spark, titles, schema), *rows])
 
     keys = [f"key_{no}" for no, section in numbered if section.order]
     order = ["section_no", "is_row", *keys, "line_text"]

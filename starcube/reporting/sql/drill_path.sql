@@ -1,7 +1,8 @@
 WITH RECURSIVE facts AS (
     SELECT total_volume,
-           [lpad(sale_year::VARCHAR, 4, '0'), sale_quarter::VARCHAR, lpad(sale_month::VARCHAR, 2, '0'),
-            region_name, type_name, sale_date::VARCHAR] AS members
+           [lpad(sale_year::VARCHAR, 4, '0'), sale_quarter::VARCHAR,
+            lpad(sale_month::VARCHAR, 2, '0'), region_name, type_name, sale_date::VARCHAR]
+               AS members
     FROM {{regional_facts}} JOIN dim_type USING (type_id)
     WHERE total_volume IS NOT NULL
 ), cells AS (

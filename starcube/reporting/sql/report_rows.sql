@@ -1,5 +1,6 @@
 -- The result lines of the standing report, without titles or line numbers.
-SELECT section_no, '(' || array_to_string([coalesce(v, 'NULL') FOR v IN shown], ', ') || ')' AS line_text
+SELECT section_no,
+       '(' || array_to_string([coalesce(v, 'NULL') FOR v IN shown], ', ') || ')' AS line_text
 FROM (
     SELECT 1 AS section_no, [UNPACK(COLUMNS(*)::VARCHAR)] AS shown FROM {{volume_by_quarter}}
     UNION ALL SELECT 2, [UNPACK(COLUMNS(*)::VARCHAR)] FROM {{volume_by_year}}

@@ -5,8 +5,9 @@ WITH cities AS (
     GROUP BY ALL
 )
 SELECT region_name, sale_year,
-       row_number() OVER (PARTITION BY region_name, sale_year ORDER BY total_volume DESC, city_name)::INT
-           AS place_no,
+       row_number() OVER (
+           PARTITION BY region_name, sale_year ORDER BY total_volume DESC, city_name
+       )::INT AS place_no,
        city_name, total_volume
 FROM cities
 QUALIFY place_no <= 3

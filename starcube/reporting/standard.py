@@ -66,7 +66,8 @@ def dice_region_month(
 
 def regions_of_year(spark: SparkSession, source: Source, year: int = 2018) -> DataFrame:
     """The volume of every region in one year."""
-    return _volumes(open_cube(spark, source).slice("sale_year", year).by("region_name", "sale_year"))
+    cube = open_cube(spark, source).slice("sale_year", year)
+    return _volumes(cube.by("region_name", "sale_year"))
 
 
 def region_year_slice(spark: SparkSession, source: Source, year: int = 2016) -> DataFrame:

@@ -78,7 +78,7 @@ def monthly_summary(
 ) -> DataFrame:
     """Write counts and sums by region, type and month to `summary_folder` or scratch; return them.
 
-    They add up exactly to the volume and mean price of any coarser cell. A rerun replaces the table.
+    They add up exactly to the volume and mean price of any coarser cell. A rerun replaces them.
     """
     folder = summary_folder or scratch.new_folder(spark, "summary")
     cube = open_cube(spark, source).by("region_name", "type_name", "sale_year", "sale_month")
@@ -88,7 +88,7 @@ def monthly_summary(
 
 
 def monthly_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise the star in `folder` by region and month, merge in `staged_sales`, and return it."""
+    """Summarise the star by region and month, merge in `staged_sales`, and return the cells."""
     summary = MonthlyVolumes(spark, scratch.new_folder(spark, "summary"))
     summary.rebuild(open_cube(spark, folder))
     summary.merge(read_table(spark, folder, "staged_sales"))

@@ -24,7 +24,7 @@ def region_rank_by_year(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def volume_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Each region's monthly volume, its year to date, and its ratio to that month a year earlier."""
+    """Each region's monthly volume, its year to date, and its ratio to a year earlier."""
     cube = open_cube(spark, source).measured("total_volume")
     months = cube.by("region_name", "sale_year", "sale_month").cells("total_volume")
     this_year = Window.partitionBy("region_name", "sale_year").orderBy("sale_month")
@@ -53,7 +53,7 @@ def reporting_gaps(spark: SparkSession, source: Source, max_days: int = 7) -> Da
 
 
 def restatements(staged: DataFrame) -> DataFrame:
-    """What each batch adds to a region's quarter, the total so far, and whether that is the last."""
+    """What each batch adds to a region's quarter, the total so far, and whether that is final."""
     quarter = ("region_name", "sale_year", "sale_quarter")
     added = (
         loadable_rows(staged, "batch_id")

@@ -110,7 +110,7 @@ def volume_beside_next(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_peaks(spark: SparkSession, source: Source) -> DataFrame:
-    """The years in which a region's mean price was above those of both adjacent years with facts."""
+    """The years in which a region's mean price was above that of both adjacent years with facts."""
     prices = compare_prices(open_cube(spark, source), "sale_year")
     return prices.where("avg_price > previous_price AND avg_price > next_price")
 

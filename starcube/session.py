@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketch aggregates sort their input beyond this many groups; regions times years exceed 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One load or report compiles more than the 100 classes that Spark keeps by default, and each
+    # streaming query would compile them again for a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,10 +12,14 @@ from starcube.functions.csv import split_fields, unless_missing
 from starcube.functions.text import parse_bigint, parse_double, parse_int
 from starcube.model import EXTRACT_HEADERS, RAW_COLUMNS, RAW_NUMBERS
 from starcube.operators.frames import select_once
-from starcube.operators.joins import lookup, with_known_size
+from starcube.operators.joins import lookup, materialize_if_large
 from starcube.sources.scratch import materialize
 
-_PARSERS = {"row_no": parse_bigint, "sale_year": parse_int} | dict.fromkeys(RAW_NUMBERS, parse_double)
+_PARSERS = {
+    "row_no": parse_bigint,
+    "sale_year": parse_int,
+    **dict.fromkeys(RAW_NUMBERS, parse_double),
+}
 
 
 def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = None) -> DataFrame:
@@ -39,7 +43,7 @@ def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = No
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (through_split - F.col("last_place")).alias("shift"))
     )
-    return lookup(scanned, with_known_size(shifts, folder), split).select(
+    return lookup(scanned, materialize_if_large(shifts, folder), split).select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -47,8 +51,9 @@ def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = No
 def file_headers(lines: DataFrame, folder: str | None = None) -> DataFrame:
     """One row per file that describes its header.
 
-    `header_line_no` is null if the file has only empty lines. `header` holds the names, and is null
-    too if they break the quoting. `positions` has the 1-based place of each raw column, 0 if absent.
+    `header_line_no` is null if the file has only empty lines. `header` holds its `width` names, and
+    is also null if they break the quoting. `positions` has the 1-based place of each raw column, or
+    0 if it is absent.
     """
     filled_line_no = F.when(F.col("line_text") != "", F.col("line_no"))
     first = lines.groupBy("file_id").agg(
@@ -60,7 +65,8 @@ def file_headers(lines: DataFrame, folder: str | None = None) -> DataFrame:
         lambda name: F.coalesce(F.array_position("header", name), F.lit(0)).cast("int"),
     )
     headers = first.withColumn("header", split_fields(F.col("line_text"))).drop("line_text")
-    return with_known_size(headers.withColumn("positions", positions), folder)
+    headers = headers.withColumns({"width": F.array_size("header"), "positions": positions})
+    return materialize_if_large(headers, folder)
 
 
 def absent_columns() -> Column:
@@ -77,16 +83,16 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     records = records.where(F.col("line_no") > F.col("header_line_no"))
     # The generator keeps later filters from splitting the line again for each field they test.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    fits = F.array_size("fields") <= F.array_size("header")
+    fits = F.array_size("fields") <= F.col("width")
     return records.withColumn("fields", fields).withColumn("malformed", ~fits.eqNullSafe(True))
 
 
 def bind_fields(records: DataFrame, *kept: str) -> DataFrame:
     """The `kept` columns of `split_records`, and the raw columns as text, null where missing."""
-    bound = F.transform("positions", lambda place: unless_missing(F.get("fields", place - 1)))
-    return select_once(records, *kept, bound.alias("bound")).select(
-        *kept, *(F.get("bound", place).alias(name) for place, name in enumerate(RAW_COLUMNS))
-    )
+    bound = (f"get(fields, positions[{n}] - 1) AS {name}" for n, name in enumerate(RAW_COLUMNS))
+    values = (unless_missing(name).alias(name) for name in RAW_COLUMNS)
+    # This also ends a generated method, which would grow too long for the JVM to compile.
+    return select_once(records.selectExpr(*kept, *bound), *kept, *values)
 
 
 def typed_records(lines: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Dimensions are only ever appended to. Each load writes its facts and its rejected rows to partitions
 of their own, and then adds a row to the load log. `fact_sales` and `quarantine` are views of the
-partitions that the log vouches for, so a load appears all at once, and replacing facts rewrites
-nothing. There must be one writer at a time.
+partitions that the log vouches for. So a load appears all at once, and replacing facts neither
+rewrites nor deletes a file. There must be one writer at a time.
 """
 
+import itertools
 import re
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 from urllib.parse import unquote
 
@@ -32,38 +33,55 @@ QUARANTINE = "quarantine"
 
 _FACT_LOADS = "fact_loads"
 _QUARANTINE_LOADS = "quarantine_loads"
-_TABLES = {
-    **{dimension.table: f"({dimension.schema}) USING parquet" for dimension in DIMENSIONS},
+_BY_LOAD = {
     _FACT_LOADS: f"""({FACT_SCHEMA}, batch_id bigint, load_no int, sale_year int)
         USING parquet PARTITIONED BY (load_no, sale_year)""",
     _QUARANTINE_LOADS: f"""({BATCH_SCHEMA}, reason string, bad_columns string, load_no int)
         USING parquet PARTITIONED BY (load_no)""",
 }
-_LOG_SCHEMA = """load_no int, name string, first_live_load int,
-    year_reloads map<string,int>, highest_ids map<string,bigint>"""
+_TABLES = {each.table: f"({each.schema}) USING parquet" for each in DIMENSIONS} | _BY_LOAD
+_LOG_SCHEMA = """load_no int, follows int, name string, first_live_load int,
+    year_reloads map<string,int>, abandoned array<int>, highest_ids map<string,bigint>"""
 
 
 @dataclass(frozen=True)
 class Load:
     """A row of the load log: a load, and the state of the warehouse once it is committed.
 
-    Facts are visible from `first_live_load` on, but those of a year in `year_reloads` only from the
-    load given there. `highest_ids` has, per id column, a value that new ids must exceed.
+    follows: the committed load on which this one builds.
+    first_live_load: the facts of lower loads have been replaced.
+    year_reloads: the same for the facts of single years.
+    abandoned: the numbers of loads that wrote something but were never committed.
+    highest_ids: per id column, a value that new ids must exceed.
     """
 
     load_no: int = 0
+    follows: int = 0
     name: str | None = None
     first_live_load: int = 1
     year_reloads: dict[str, int] = field(default_factory=dict)
+    abandoned: list[int] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
 
-    def visible_facts(self) -> str:
-        """The SQL condition on partition columns that selects the facts after this load."""
-        replaced = (
+    def replacing(self, year: int | None = None) -> Self:
+        """This load as one that replaces the earlier facts of a year, or of all years."""
+        if year is None:
+            return replace(self, first_live_load=self.load_no, year_reloads={})
+        return replace(self, year_reloads=self.year_reloads | {str(year): self.load_no})
+
+    def committed_rows(self) -> str:
+        """The SQL condition that selects the partitions of this and all earlier committed loads."""
+        skipped = (f"load_no <> {load_no}" for load_no in self.abandoned)
+        return " AND ".join([f"load_no <= {self.load_no}", *skipped])
+
+    def live_facts(self) -> str:
+        """The SQL condition that selects the committed facts which no load has replaced."""
+        reloaded = (
             f"NOT (sale_year <=> {int(year)} AND load_no < {load_no})"
             for year, load_no in self.year_reloads.items()
         )
-        return " AND ".join([f"load_no BETWEEN {self.first_live_load} AND {self.load_no}", *replaced])
+        conditions = [self.committed_rows(), f"load_no >= {self.first_live_load}", *reloaded]
+        return " AND ".join(conditions)
 
 
 class Warehouse(Star):
@@ -85,7 +103,7 @@ class Warehouse(Star):
 
     @classmethod
     def existing(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
-        """Open a warehouse for reading, refusing a wrong name or location rather than creating it."""
+        """Open a warehouse, refusing a wrong name or location rather than creating an empty one."""
         if location is None:
             found = spark.catalog.databaseExists(database)
         else:
@@ -108,58 +126,77 @@ class Warehouse(Star):
 
     def last_load(self) -> Load:
         """The latest committed load, or a load number 0 if there is none."""
-        return self._latest(self.load_log()) or Load()
+        return self._latest_load() or Load()
 
     def find_load(self, name: str) -> Load | None:
         """The committed load of that name, if any."""
-        return self._latest(self.load_log().where(F.col("name") == name))
+        return self._latest_load(name)
+
+    def next_load(self, name: str | None = None) -> Load:
+        """A load that appends to the last one, under a number that no earlier attempt has used.
+
+        Tasks of a stopped run may still be writing, so its partitions are never used again.
+        """
+        last = self.last_load()
+
+        def is_used(load_no: int) -> bool:
+            return any(files.exists(self.spark, self._path(table, load_no)) for table in _BY_LOAD)
+
+        used = list(itertools.takewhile(is_used, itertools.count(last.load_no + 1)))
+        return replace(
+            last,
+            load_no=last.load_no + len(used) + 1,
+            follows=last.load_no,
+            name=name,
+            abandoned=last.abandoned + used,
+        )
 
     def append_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Append rows to a dimension, matching columns by name."""
-        conformed = members.select(
-            F.col(dimension.id).cast("bigint"),
-            *(F.col(name).cast(dimension.key_type) for name in dimension.key),
-        )
+        types = {dimension.id: "bigint"} | dict.fromkeys(dimension.key, dimension.key_type)
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        rows = members.selectExpr(*casts)
         # Hadoop publishes all finished task files of the same attempt number. A number of its own
         # keeps this write from publishing those that a killed run left behind.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        conformed.write.options(**attempt).parquet(self._path(dimension.table), mode="append")
+        rows.write.options(**attempt).parquet(self._path(dimension.table), mode="append")
         self.spark.catalog.refreshTable(f"{self.database}.{dimension.table}")
 
-    def write_facts(self, load_no: int, facts: DataFrame) -> None:
-        """Store the facts of a load that is not yet committed, in place of any earlier attempt."""
+    def write_facts(self, load: Load, facts: DataFrame) -> None:
+        """Store the facts of a load that is not yet committed, in one partition per `sale_year`."""
+        folder = self._path(_FACT_LOADS, load.load_no)
         rows = facts.select(*FACT_COLUMNS, "batch_id", "sale_year")
-        folder = self._write_partition(_FACT_LOADS, load_no, rows, "sale_year")
-        years = [name.partition("=")[2] for name in files.list_names(self.spark, folder)]
-        self._add_partitions(
-            _FACT_LOADS,
-            [
-                f"load_no = {load_no}, sale_year = {'NULL' if year.startswith('_') else year}"
-                for year in years
-                if year
-            ],
-        )
+        rows.write.parquet(folder, partitionBy="sale_year")
 
-    def write_quarantine(self, load_no: int, rejected: DataFrame) -> None:
+        values = (name.partition("=")[2] for name in files.list_names(self.spark, folder))
+        years = (value.replace("__HIVE_DEFAULT_PARTITION__", "NULL") for value in values if value)
+        partitions = [f"load_no = {load.load_no}, sale_year = {year}" for year in years]
+        self._add_partitions(_FACT_LOADS, partitions)
+
+    def write_quarantine(self, load: Load, rejected: DataFrame) -> None:
         """Store the rejected rows of a load that is not yet committed."""
-        self._write_partition(_QUARANTINE_LOADS, load_no, rejected)
-        self._add_partitions(_QUARANTINE_LOADS, [f"load_no = {load_no}"])
+        rejected.write.parquet(self._path(_QUARANTINE_LOADS, load.load_no))
+        self._add_partitions(_QUARANTINE_LOADS, [f"load_no = {load.load_no}"])
 
     def commit(self, load: Load) -> Load:
         """Make a written load visible. The row in the log is the moment at which it counts."""
-        if load.load_no != self.last_load().load_no + 1:
+        if load.follows != self.last_load().load_no:
             raise RuntimeError(f"load {load.load_no} is not the next load of {self.database}")
         entry = small_table(self.spark, [asdict(load)], _LOG_SCHEMA)
-        self._log.write(self.load_log().unionByName(entry).hint("rebalance"))
+        # The log has one short row per load, and stays a single file so that it is quick to read.
+        self._log.write(self.load_log().unionByName(entry).coalesce(1))
         self._publish(load)
         return load
 
-    def _latest(self, log: DataFrame) -> Load | None:
-        found = log.orderBy(F.desc("load_no")).take(1) if self._log.version() else []
-        return Load(**found[0].asDict()) if found else None
+    def _latest_load(self, name: str | None = None) -> Load | None:
+        if not self._log.version():
+            return None
+        log = self.load_log() if name is None else self.load_log().where(F.col("name") == name)
+        found = log.orderBy(F.desc("load_no")).first()
+        return Load(**found.asDict()) if found else None
 
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+    def _path(self, table: str, load_no: int | None = None) -> str:
+        return f"{self.location}/{table}" + (f"/load_no={load_no}" if load_no else "")
 
     def _create_database(self, location: str | None) -> str:
         create = f"CREATE DATABASE IF NOT EXISTS {self.database}"
@@ -182,15 +219,9 @@ class Warehouse(Star):
             has_data = files.exists(self.spark, path)
             files.make_folder(self.spark, path)
             self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION :path", {"path": path})
-            if has_data and table in (_FACT_LOADS, _QUARANTINE_LOADS):
+            if has_data and table in _BY_LOAD:
                 self.spark.catalog.recoverPartitions(name)
 
-    def _write_partition(self, table: str, load_no: int, rows: DataFrame, *by: str) -> str:
-        folder = f"{self._path(table)}/load_no={load_no}"
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*by)
-        writer.parquet(folder, mode="overwrite")
-        return folder
-
     def _add_partitions(self, table: str, partitions: list[str]) -> None:
         name = f"{self.database}.{table}"
         if partitions:
@@ -199,12 +230,14 @@ class Warehouse(Star):
         self.spark.catalog.refreshTable(name)
 
     def _publish(self, load: Load) -> None:
+        """Point the views at a load, unless they show it already."""
+        catalog, comment = self.spark.catalog, f"as of load {load.load_no}"
         views = {
-            QUARANTINE: f"{_QUARANTINE_LOADS} WHERE load_no <= {load.load_no}",
-            FACT_TABLE: f"{_FACT_LOADS} WHERE {load.visible_facts()}",
+            QUARANTINE: f"{_QUARANTINE_LOADS} WHERE {load.committed_rows()}",
+            FACT_TABLE: f"{_FACT_LOADS} WHERE {load.live_facts()}",
         }
         for view, rows in views.items():
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.database}.{view} "
-                f"AS SELECT * FROM {self.database}.{rows}"
-            )
+            name = f"{self.database}.{view}"
+            if not catalog.tableExists(name) or catalog.getTable(name).description != comment:
+                query = f"SELECT * FROM {self.database}.{rows}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {query}")

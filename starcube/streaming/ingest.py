@@ -33,7 +33,7 @@ def clean_stream(
     clean = staged_layout(rules.clean_rows(screened).withColumn("type_encoded", code))
     unreadable = rules.rejected_rows(screened).where(rules.is_unreadable())
     return (
-        schedule.writer(clean, "staged").format("csv").options(**WRITE_OPTIONS).start(staging.staged),
+        schedule.writer(clean, "staged").format("csv").start(staging.staged, **WRITE_OPTIONS),
         schedule.writer(unreadable, "quarantine").format("parquet").start(staging.quarantine),
     )
 

@@ -16,7 +16,8 @@ from starcube.plans.concurrency import run_together
 from starcube.sources import files, scratch
 from starcube.streaming.arrivals import Schedule
 
-_SCHEMAS = {"passed": BATCH_SCHEMA, "held": BATCH_SCHEMA, "seen": "digest binary, first_batch bigint"}
+_SEEN_SCHEMA = "digest binary, first_batch bigint"
+_SCHEMAS = {"passed": BATCH_SCHEMA, "held": BATCH_SCHEMA, "seen": _SEEN_SCHEMA}
 
 
 class ResendFilter:
@@ -74,7 +75,7 @@ class ResendFilter:
             )
             self._write("seen", arrival_no, firsts)
 
-            firsts = self.spark.read.schema(_SCHEMAS["seen"]).parquet(self._part("seen", arrival_no))
+            firsts = self.spark.read.schema(_SEEN_SCHEMA).parquet(self._part("seen", arrival_no))
             rows = lookup(rows, firsts, ["digest"])
             outputs = {"passed": "batch_id = first_batch", "held": "batch_id > first_batch"}
             run_together(

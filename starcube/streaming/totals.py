@@ -5,8 +5,6 @@ which the calendar bounds. The state store holds absolute totals and each arriva
 snapshot table, so replaying an arrival after a stop writes the same values again.
 """
 
-from abc import ABC
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +13,14 @@ from starcube.functions.numbers import exact_mean, exact_sum
 from starcube.loading.convert import loadable_rows
 from starcube.model import DATE, MEAN_TYPE, REGION, SUM_TYPE
 from starcube.operators.frames import upsert
+from starcube.operators.joins import lookup_each
 from starcube.operators.windows import top_per_group
 from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.tables import Star
 from starcube.streaming.arrivals import Schedule
 
 
-class LiveTable(ABC):
+class LiveTable:
     """A table in `folder` that a streaming query keeps current."""
 
     schema: str
@@ -63,8 +62,10 @@ class LiveTopRegions(LiveTable):
 
     schema = f"sale_year int, place_no int, region_name string, total_volume {SUM_TYPE}"
 
-    def start(self, facts: DataFrame, star: Star, schedule: Schedule, k: int = 10) -> StreamingQuery:
-        """Follow a stream of facts. Returns can lower a total, so all regions are ranked each time."""
+    def start(
+        self, facts: DataFrame, star: Star, schedule: Schedule, k: int = 10
+    ) -> StreamingQuery:
+        """Follow a stream of facts. Returns can lower a total, so every region is ranked anew."""
 
         def rank(totals: DataFrame, _: int) -> None:
             top = top_per_group(totals, ["sale_year"], [F.desc("total_volume"), "region_name"], k)
@@ -72,16 +73,18 @@ class LiveTopRegions(LiveTable):
 
         years = _located(facts, star).groupBy(F.year("sale_date").alias("sale_year"), "region_name")
         totals = years.agg(exact_sum("total_volume").alias("total_volume"))
-        return schedule.writer(totals, "top_regions").outputMode("complete").foreachBatch(rank).start()
+        writer = schedule.writer(totals, "top_regions").outputMode("complete")
+        return writer.foreachBatch(rank).start()
 
 
 class LiveCumulativeVolume(LiveTable):
     """Each region's volume per day, and its running total."""
 
-    schema = f"region_name string, sale_date date, day_volume {SUM_TYPE}, cumulative_volume {SUM_TYPE}"
+    schema = f"""region_name string, sale_date date,
+        day_volume {SUM_TYPE}, cumulative_volume {SUM_TYPE}"""
 
     def start(self, facts: DataFrame, star: Star, schedule: Schedule) -> StreamingQuery:
-        """Follow a stream of facts. A late fact corrects its own day and all later running totals."""
+        """Follow a stream of facts. A late one corrects its day and all later running totals."""
         cell = ("region_name", "sale_date")
         so_far = F.sum("day_volume").over(Window.partitionBy("region_name").orderBy("sale_date"))
 
@@ -89,12 +92,13 @@ class LiveCumulativeVolume(LiveTable):
             days = upsert(self.table.read().drop("cumulative_volume"), changes, cell)
             self.table.write(days.withColumn("cumulative_volume", so_far.cast(SUM_TYPE)))
 
-        days = _located(facts, star).groupBy(*cell).agg(exact_sum("total_volume").alias("day_volume"))
+        day_volume = exact_sum("total_volume").alias("day_volume")
+        days = _located(facts, star).groupBy(*cell).agg(day_volume)
         writer = schedule.writer(days, "cumulative_volume").outputMode("update")
         return writer.foreachBatch(restate).start()
 
 
 def _located(facts: DataFrame, star: Star) -> DataFrame:
-    """The facts with a volume and a known date and region. Spark broadcasts what is small enough."""
-    measured = facts.where(F.isnotnull("total_volume"))
-    return measured.join(star.members(DATE), DATE.id).join(star.members(REGION), REGION.id)
+    """The facts with a volume and a known date and region."""
+    members = [(star.members(dimension), [dimension.id]) for dimension in (DATE, REGION)]
+    return lookup_each(facts.where(F.isnotnull("total_volume")), members)

@@ -4,7 +4,8 @@ WITH afterwards AS MATERIALIZED (
            if(city_id IN (SELECT city_id FROM dim_city), [city_name], NULL) AS city
     FROM {{flat_facts}}
     UNION ALL
-    SELECT sale_date, region_name, average_price, total_volume, if(city_name <> '', [city_name], NULL)
+    SELECT sale_date, region_name, average_price, total_volume,
+           if(city_name <> '', [city_name], NULL)
     FROM {{loadable_rows}}
 )
 FROM (

@@ -14,5 +14,6 @@ FROM (
     UNION ALL BY NAME SELECT 'region_year_slice' AS query_name, * FROM {{region_year_slice}}
     UNION ALL BY NAME SELECT 'top_regions' AS query_name, * FROM {{top_regions}}
     UNION ALL BY NAME SELECT 'cumulative_volume' AS query_name, * FROM {{cumulative_volume}}
-    UNION ALL BY NAME SELECT 'price_vs_adjacent_years' AS query_name, * FROM {{price_vs_adjacent_years}}
+    UNION ALL BY NAME SELECT 'price_vs_adjacent_years' AS query_name, *
+                      FROM {{price_vs_adjacent_years}}
 )

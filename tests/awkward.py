@@ -13,7 +13,7 @@ from tests.support import HEADER, raw_row, staged_row
 
 INF, NAN = float("inf"), float("nan")
 REGIONS = ["Boston", "California", "boston", "Boston ", "Vélmor", 'The "Old", Quay', "Ａ", "😀", "NA"]
-NEW_REGIONS = ["Vélmor", "VELMOR", "Drá", "dra", "a\nb", "c\r\nd", "e\\", " ", "😀" * 50]
+NEW_REGIONS = ["Ve\u0301lmor", "VELMOR", "Drá", "dra", "a\nb", "c\r\nd", "e\\", " ", "😀" * 50]
 BAD_NAMES = [None, "", "x" * 51, "😀" * 51]
 CITIES = ["Chicago", "Chicago", "New York", "Los Angeles", None, None, "", "y" * 60]
 DAYS = [
@@ -23,7 +23,8 @@ DAYS = [
 ]
 ODD_DATES = [None, "", "2017-02-30", "2017-1-01", "2017-01-01 ", "2017-01-01\n", "0000-01-01"]
 ODD_DATES += ["2017/03/04", "03/04/2017", "13/01/2017", "2017/03-04", "1500-06-15", "2020-02-29"]
-ODD_NUMBERS = ["", " 1", "1\n", "+1", "1e3", ".5", "5.", "1.2.3", "٣", "NaN", "1d", "-", "-0", "007"]
+ODD_NUMBERS = ["", " 1", "1\n", "+1", "1e3", ".5", "5.", "1.2.3", "٣", "NaN", "1d", "-"]
+ODD_NUMBERS += ["-0", "007"]
 ODD_NUMBERS += ["48.0", "1.005", "-1.005", "99999999.994", "99999999.995", "0.00000000000001"]
 ODD_NUMBERS += ["2147483647", "2147483648", "-2147483648", "0" * 14 + "1", "0" * 15 + "1"]
 ODD_NUMBERS += ["1.000000000000001", "999999999999999"]
@@ -34,8 +35,8 @@ ODD_DOUBLES += [0.1 + 0.2, 1.005, 1e300, 5e-324]
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     """The rows of every table."""
     rng = random.Random(seed)
-    deliveries = {"extract_lines": _lines(rng), "raw_sales": _raw(rng), "staged_sales": _staged(rng)}
-    return deliveries | _star(rng)
+    lines, raw, staged = _lines(rng), _raw(rng), _staged(rng)
+    return {"extract_lines": lines, "raw_sales": raw, "staged_sales": staged} | _star(rng)
 
 
 def _star(rng: random.Random) -> dict[str, list]:
@@ -53,7 +54,8 @@ def _star(rng: random.Random) -> dict[str, list]:
 
     def fact() -> tuple:
         # The second id of each dimension is popular, and one beyond the last has no member.
-        ids = [rng.choice([None, 4, 4, *range(2, 2 * len(rows) + 3, 2)]) for rows in members.values()]
+        sizes = (len(rows) for rows in members.values())
+        ids = [rng.choice([None, 4, 4, *range(2, 2 * size + 3, 2)]) for size in sizes]
         return *ids, *(text and Decimal(text) for text in (rng.choice(prices), rng.choice(volumes)))
 
     popular = (2 * DAYS.index(date(2017, 1, 1)) + 2, 2, 2, 2, 4, None, Decimal("1.5"), Decimal(100))
@@ -61,7 +63,9 @@ def _star(rng: random.Random) -> dict[str, list]:
     facts += facts[:200] + [popular] * 2600
     rng.shuffle(facts)
 
-    tables = {name: [(2 * n + 2, *row) for n, row in enumerate(rows)] for name, rows in members.items()}
+    tables = {
+        name: [(2 * n + 2, *row) for n, row in enumerate(rows)] for name, rows in members.items()
+    }
     tables["dim_bags"].append((-5, 9, 9, 9))
     tables["dim_region"].append((3, "Unused"))
     return tables | {"fact_sales": [(3 * n - 50, *row) for n, row in enumerate(facts)]}
@@ -84,7 +88,8 @@ def _staged(rng: random.Random) -> list[dict]:
             city_name=rng.choice([*CITIES, "Newtown"]),
         )
         if batch > 0 and rng.random() < 0.6:
-            row |= {name: rng.choice(odd[name]) for name in rng.sample(sorted(odd), rng.randint(1, 2))}
+            spoilt = rng.sample(sorted(odd), rng.randint(1, 2))
+            row |= {name: rng.choice(odd[name]) for name in spoilt}
         rows.append(row)
     hopeless = staged_row(batch_id=41, sale_date=None)
     return rows + [staged_row(batch_id=rng.choice([0, 7])) for _ in range(3000)] + [hopeless]
@@ -102,21 +107,23 @@ def _raw(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(1500):
         day = rng.choice(DAYS[:28])
+        rare_type = "early" if day.year == 2015 else "bulk"
         row = raw_row(
             row_no=rng.randrange(3),
             sale_date=day.strftime(rng.choice(["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y"])),
             sale_year=day.year,
-            type_name=rng.choice(["organic", "conventional", "early" if day.year == 2015 else "bulk"]),
+            type_name=rng.choice(["organic", "conventional", rare_type]),
             region_name=rng.choice(REGIONS + NEW_REGIONS),
         )
-        rows.append(row | {n: rng.choice(odd[n]) for n in rng.sample(RAW_COLUMNS, rng.randrange(3))})
+        spoilt = rng.sample(RAW_COLUMNS, rng.randrange(3))
+        rows.append(row | {name: rng.choice(odd[name]) for name in spoilt})
     return rows + [raw_row()] * 700 + [raw_row(average_price=price) for price in ODD_DOUBLES]
 
 
 def _lines(rng: random.Random) -> list[tuple]:
     names = HEADER.split(",")
     good = dict(zip(names, map(str, raw_row().values()), strict=True))
-    odd = [text for text in ODD_NUMBERS + ODD_DATES + REGIONS if text is not None and "\n" not in text]
+    odd = [t for t in ODD_NUMBERS + ODD_DATES + REGIONS if t is not None and "\n" not in t]
     odd += ["#N/A N/A", "null", "na", "2015", "2015.0", "02015", '"', '""', ",", '",', "w" * 20_000]
 
     def line(fields: list[str]) -> str:
@@ -131,7 +138,8 @@ def _lines(rng: random.Random) -> list[tuple]:
         text = record(header, **{rng.choice(header): rng.choice(odd)})
         return rng.choice([text] * 12 + ["", " ", text + ",", text + '"', '"a"b' + text, text[:25]])
 
-    headers = [names, names[::-1], [*names, "note", "Date"], names[1:], ["region", *names], ["", ""]]
+    headers = [names, names[::-1], [*names, "note", "Date"]]
+    headers += [names[1:], ["region", *names], ["", ""]]
     files = [[line(header), *(damaged(header) for _ in range(250))] for header in headers]
     one, two = record(names), record(names, type="conventional", region='A, "B"')
     files += [[HEADER, one, two], ["", HEADER, "", one, two, ""], [HEADER, two, one], [HEADER, one]]
@@ -148,6 +156,6 @@ def _lines(rng: random.Random) -> list[tuple]:
         )
     ]
     files += [[HEADER, *[one] * 3000]]
-    rows = [(5 * f, 7 * n - 3, text) for f, texts in enumerate(files) for n, text in enumerate(texts)]
+    rows = [(5 * f, 7 * n - 3, t) for f, texts in enumerate(files) for n, t in enumerate(texts)]
     rng.shuffle(rows)
     return rows

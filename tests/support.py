@@ -91,7 +91,8 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         described = database.execute(f"DESCRIBE {sql}").fetchall()
         rows = database.execute(sql).fetchall()
-    return [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described], rows
+    columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+    return columns, rows
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
@@ -143,7 +144,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float) and not math.isnan(value)], repr(row)
+    doubles = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return exact, doubles, repr(row)
 
 
 def _same(got: object, wanted: object) -> bool:

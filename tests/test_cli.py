@@ -21,7 +21,8 @@ def run(spark, capsys):
 
 
 def test_clean_load_report_and_query(run, tmp_path):
-    records = [f"0,{year}-01-01,1.5,{year}.9,1,2,3,15,4,5,6,organic,{year},Salem" for year in (2015, 2016)]
+    record = "0,{0}-01-01,1.5,{0}.9,1,2,3,15,4,5,6,organic,{0},Salem"
+    records = [record.format(year) for year in (2015, 2016)]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "sales.csv").write_text("\n".join([HEADER, *records]))
     star = f"--database from_command_line --location {tmp_path}/star"
@@ -50,7 +51,8 @@ def test_a_stream_takes_its_files_in_several_micro_batches(spark, run, tmp_path)
     (tmp_path / "landing").mkdir()
     for name in ("a", "b"):
         pq.write_table(arrow_table("staged_sales", [staged_row()]), tmp_path / "landing" / name)
-    run(f"stream-monthly {tmp_path}/landing {tmp_path}/live --checkpoint {tmp_path}/c --max-files 1")
+    schedule = f"--checkpoint {tmp_path}/progress --max-files 1"
+    run(f"stream-monthly {tmp_path}/landing {tmp_path}/live {schedule}")
     live = LiveMonthlyVolume(spark, f"{tmp_path}/live")
     assert (live.table.version(), live.read().first().facts) == (2, 2)
 

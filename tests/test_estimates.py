@@ -52,7 +52,7 @@ def assert_frequent_members(spark, folder):
              FROM fact_sales UNPIVOT (id FOR column_name IN (product_id, bags_id)) GROUP BY ALL"""
     exact = {(column, member): count for column, member, count in run_sql(folder, sql)[1]}
     facts = run_sql(folder, "SELECT count(*) FROM fact_sales")[1][0][0]
-    found = {row[:2]: row.estimated_facts for row in approx_frequent_members(spark, folder).collect()}
+    found = {row[:2]: row[2] for row in approx_frequent_members(spark, folder).collect()}
     assert {member for member, count in exact.items() if count >= 0.005 * facts} <= set(found)
     for member, estimate in found.items():
         assert exact[member] >= 0.004 * facts

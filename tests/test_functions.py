@@ -60,7 +60,7 @@ def test_text_is_read_strictly(spark, function, readable, unreadable):
 
 
 def test_names_fold_case_and_accents_but_nothing_else(spark):
-    names = ["Vélmor", "Vélmor", "VELMOR", "velmor ", "İz", "Straße", "ø", None]
+    names = ["Vélmor", "Ve\u0301lmor", "VELMOR", "velmor ", "İz", "Straße", "ø", None]
     folded = ["velmor", "velmor", "velmor", "velmor ", "iz", "straße", "ø", None]
     assert apply(spark, text.fold_name, names) == folded
 

@@ -119,7 +119,8 @@ def test_repeatable_ids_do_not_depend_on_the_layout_of_the_input(spark, small_sa
 
 
 def test_an_id_that_only_a_fact_uses_is_never_given_to_a_new_member(spark, warehouse, tmp_path):
-    folder = write_tables(tmp_path, fact_sales=[{"sale_id": 5, "region_id": 2}], dim_region=[(1, "A")])
+    dangling = {"sale_id": 5, "region_id": 2}
+    folder = write_tables(tmp_path, fact_sales=[dangling], dim_region=[(1, "A")])
     job.import_star(TableFolder(spark, folder), warehouse)
     job.load(batch(spark, staged_row()), warehouse)
     assert tuples(warehouse.members(REGION)) == {(1, "A"): 1, (3, "Boston"): 1}
@@ -177,13 +178,15 @@ def test_a_year_is_replaced_without_touching_the_others(spark, warehouse):
 def test_a_stopped_load_is_invisible_and_its_restart_keeps_its_members(spark, warehouse):
     rows = batch(spark, staged_row(), staged_row(), staged_row(sale_date=None))
     options = LoadOptions(name="january")
-    job.prepare_load(rows.union(batch(spark, staged_row(sale_date="2016-01-01"))), warehouse, options)
+    only_in_first_attempt = batch(spark, staged_row(sale_date="2016-01-01"))
+    job.prepare_load(rows.union(only_in_first_attempt), warehouse, options)
     written = all_members(warehouse)
     assert warehouse.facts().isEmpty() and warehouse.table(QUARANTINE).isEmpty()
 
     for _ in range(2):
         restarted = Warehouse(spark, warehouse.database)
-        assert job.load(rows, restarted, options).load_no == 1
+        done = job.load(rows, restarted, options)
+        assert (done.load_no, done.abandoned) == (2, [1])
         assert (restarted.facts().count(), restarted.table(QUARANTINE).count()) == (2, 1)
     assert all_members(warehouse) == written
 

@@ -48,11 +48,12 @@ def test_the_price_index_equals_a_full_least_squares_fit(spark, request, tables)
 def test_the_price_index_follows_chains_of_markets_and_nothing_else(spark, tmp_path):
     reports = [(1, 1, 1), (1, 2, 2), (2, 2, 50), (2, 3, 75), (3, 4, 9), (3, 5, 9), (1, 5, 0)]
     facts = [
-        {"sale_id": n, "city_id": city, "type_id": 1, "date_id": month, "average_price": Decimal(price)}
+        {"sale_id": n, "city_id": city, "type_id": 1, "date_id": month, "average_price": price}
         for n, (city, month, price) in enumerate(reports)
     ]
     days = [(month, date(2017, month, 1)) for month in range(1, 6)]
-    index = sorted(price_index(spark, write_tables(tmp_path, fact_sales=facts, dim_date=days)).collect())
+    folder = write_tables(tmp_path, fact_sales=facts, dim_date=days)
+    index = sorted(price_index(spark, folder).collect())
     assert [row.price_index for row in index] == pytest.approx([100, 200, 300, None, None])
 
 
@@ -117,8 +118,8 @@ def test_every_later_fact_gets_a_finite_price(spark, awkward):
 
 def test_later_prices_change_no_prediction(spark, small_sample, tmp_path):
     changed = with_later_facts_changed(small_sample, tmp_path, average_price=Decimal(99))
-    before, after = (price_forecast(spark, f).drop("average_price") for f in (small_sample, changed))
-    assert tuples(before) == tuples(after)
+    before, after = (price_forecast(spark, folder) for folder in (small_sample, changed))
+    assert tuples(before.drop("average_price")) == tuples(after.drop("average_price"))
 
 
 @pytest.mark.parametrize("tables", ["small_sample", "sample"])
@@ -145,6 +146,8 @@ def test_later_labels_change_no_prediction(spark, small_sample, tmp_path):
     assert tuples(before) == tuples(after)
 
 
-@pytest.mark.parametrize("model", [price_index, region_season_clusters, price_forecast, type_classifier])
+@pytest.mark.parametrize(
+    "model", [price_index, region_season_clusters, price_forecast, type_classifier]
+)
 def test_no_facts_give_no_rows(spark, empty, model):
     assert model(spark, empty).collect() == []

@@ -91,7 +91,8 @@ def test_runs_are_numbered_and_expanded_in_order_by_many_tasks(spark):
     with settings(spark, AS_IF_LARGE):
         firsts = numbering.number_runs(runs, "first", ["id"], "copies")
         repeated = numbering.repeat_rows(firsts, "copies", ["id"])
-        rows = repeated.selectExpr("id", "first + copy_no AS n", "spark_partition_id() task").collect()
+        shown = ("id", "first + copy_no AS n", "spark_partition_id() AS task")
+        rows = repeated.selectExpr(*shown).collect()
     assert [row.id for row in rows] == [run.id for run in runs.collect() for _ in range(run.copies)]
     assert [row.n for row in rows] == list(range(1, len(rows) + 1))
     assert len({row.task for row in rows if row.id == 9}) > 1
@@ -126,7 +127,8 @@ def test_quantiles_are_exact_across_blocks(spark):
 
 
 def test_saved_codes_are_kept_and_extended(spark):
-    rows = frames.small_table(spark, [{"kind": k} for k in ["b", "a", "Z", None, "a"]], "kind string")
+    kinds = ["b", "a", "Z", None, "a"]
+    rows = frames.small_table(spark, [{"kind": kind} for kind in kinds], "kind string")
     saved = frames.small_table(spark, [{"label": "b", "code": 4}], CODES_SCHEMA)
     assert dict(fit_codes(rows, "kind").collect()) == {"Z": 0, "a": 1, "b": 2}
     assert dict(fit_codes(rows, "kind", saved).collect()) == {"b": 4, "Z": 5, "a": 6}

@@ -40,10 +40,18 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample):
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["drill_path", "volume_cube", "cumulative_volume", "volume_forecast"])
+@pytest.mark.parametrize(
+    "name", ["drill_path", "volume_cube", "cumulative_volume", "volume_forecast"]
+)
 def test_the_facts_are_read_once(spark, sample, name):
     assert len(fact_scans(physical_plan(QUERIES[name](spark, sample)))) == 1
 
 
+def test_both_halves_of_the_neighbour_search_share_one_shuffle(spark, small_sample):
+    result = QUERIES["price_neighbours"](spark, small_sample)
+    result.collect()
+    assert len(fact_scans(physical_plan(result).partition("== Initial Plan ==")[0])) == 1
+
+
 def test_staged_text_is_parsed_once(spark, sample):
     assert physical_plan(QUERIES["typed_rows"](spark, sample)).count("RLIKE") == 9

@@ -52,7 +52,8 @@ def test_a_summarised_cube_gives_the_same_cells(spark, awkward):
         lambda each: each.by("sale_quarter"),
         lambda each: each.between("sale_date", date(2017, 1, 8), None).by("region_name"),
     ):
-        assert tuples(view(summary).cells(*CUBE_MEASURES)) == tuples(view(cube).cells(*CUBE_MEASURES))
+        expected = view(cube).cells(*CUBE_MEASURES)
+        assert tuples(view(summary).cells(*CUBE_MEASURES)) == tuples(expected)
     with pytest.raises(ValueError, match="without dim_type"):
         summary.by("type_name").cells("facts")
     with pytest.raises(ValueError, match="no longer has single facts"):
@@ -87,13 +88,15 @@ def test_the_report_has_every_row_in_order(spark, request, tmp_path, tables):
     assert sum(sections, []) == [line.line_text for line in lines]
     assert all(section[0].startswith(" ==== ") for section in sections)
     for no, name in ((10, "top_regions"), (11, "cumulative_volume")):
-        shown = [["NULL" if v is None else str(v) for v in r] for r in run_sql(folder, statement(name))[1]]
+        _, ordered = run_sql(folder, statement(name))
+        shown = [["NULL" if value is None else str(value) for value in row] for row in ordered]
         assert sections[no - 1][1:] == [f"({', '.join(values)})" for values in shown]
 
 
 def test_the_city_report_has_a_line_per_result_row(spark, awkward):
     names = ["dice_city_year", "dice_city_month", "cities_of_year", "city_months_of_year"]
-    sizes = {(no,): len(run_sql(awkward, statement(n))[1]) + 1 for no, n in enumerate(names, start=1)}
+    results = [run_sql(awkward, statement(name))[1] for name in names]
+    sizes = {(no,): len(rows) + 1 for no, rows in enumerate(results, start=1)}
     assert tuples(report.city_report(spark, awkward).select("section_no")) == sizes
 
 

@@ -19,7 +19,7 @@ from tests.support import frame, settings, staged_row, tuples
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"long.csv": [f"line {n}" * (n % 4) for n in range(1, 2000)], "short.csv": ["", "a"]}
     for name, lines in texts.items():
-        (tmp_path / name).write_bytes(("﻿" + "\r\n".join(lines) + "\r\n").encode())
+        (tmp_path / name).write_bytes(("\ufeff" + "\r\n".join(lines) + "\r\n").encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         found = read_lines(spark, str(tmp_path)).collect()
     assert sorted((Path(file).name, no, line) for file, no, line in found) == [
@@ -29,7 +29,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_every_character_survives_staged_csv(spark, tmp_path):
     # Made-up values: every short mix of the characters that CSV tools tend to mangle.
-    values = ["".join(chars) for chars in itertools.product('",\\\n\r #\0é﻿', repeat=3)]
+    values = ["".join(chars) for chars in itertools.product('",\\\n\r #\0é\ufeff', repeat=3)]
     rows = [staged_row(sale_date=v, region_name=v, type_encoded=v) for v in [*values, "", "NA"]]
     write_staged_csv(frame(spark, "staged_sales", rows), str(tmp_path))
     expected = Counter(tuple(row[name] for name in STAGED_FIELDS) for row in rows)

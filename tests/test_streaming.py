@@ -16,7 +16,15 @@ from starcube.sources.warehouse import QUARANTINE
 from starcube.streaming import ingest, totals
 from starcube.streaming.arrivals import Schedule, read_arrivals, wait_for
 from starcube.streaming.resent import ResendFilter
-from tests.support import arrow_table, raw_row, staged_row, tuples, write_tables
+from tests.support import (
+    NO_BROADCASTS,
+    arrow_table,
+    raw_row,
+    settings,
+    staged_row,
+    tuples,
+    write_tables,
+)
 
 
 class Landing:
@@ -56,7 +64,7 @@ def listed(rows, *columns):
 
 
 def fact(day, region, volume):
-    return {"sale_id": 1, "date_id": day, "region_id": region, "total_volume": volume and Decimal(volume)}
+    return {"sale_id": 1, "date_id": day, "region_id": region, "total_volume": volume}
 
 
 @pytest.fixture
@@ -128,7 +136,8 @@ def test_a_return_can_cost_a_region_its_place(spark, star, tmp_path):
     landing = Landing(spark, tmp_path, "fact_sales")
     live = totals.LiveTopRegions(spark, str(tmp_path / "live"))
     landing.land(fact(1, 1, 30), fact(1, 3, 20), fact(1, 2, 20), fact(9, 3, 99), fact(1, None, 99))
-    wait_for(live.start(landing.stream, star, landing.schedule, k=2))
+    with settings(spark, NO_BROADCASTS):
+        wait_for(live.start(landing.stream, star, landing.schedule, k=2))
     assert listed(live.read()) == [(2017, 1, "A", 30), (2017, 2, "B", 20)]
 
     landing.land(fact(2, 1, -15))
