@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starcube.cleaning import rules
 from starcube.functions.columns import first_match
-from starcube.model import EXCLUDED_YEAR
+from starcube.model import EXCLUDED_YEAR, TYPE_CODES
+from starcube.operators.frames import small_table
 from starcube.operators.joins import lookup
 from starcube.operators.labels import CODES_SCHEMA, encode, fit_codes
 from starcube.plans.concurrency import run_together
@@ -33,14 +34,18 @@ class Staging:
     codes: str | None = None
 
     @classmethod
-    def inside(cls, folder: str) -> Self:
+    def inside(cls, folder: str, codes: str | None = None) -> Self:
         """The usual layout within one work folder."""
-        return cls(f"{folder}/staged", f"{folder}/quarantine")
+        return cls(f"{folder}/staged", f"{folder}/quarantine", codes)
 
 
 def saved_codes(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table of type codes kept in `folder`."""
-    return SnapshotTable(spark, folder, CODES_SCHEMA)
+    """The table of type codes kept in `folder`. A new one starts with the two regular types."""
+    saved = SnapshotTable(spark, folder, CODES_SCHEMA)
+    if not saved.version():
+        regular = [{"label": label, "code": code} for label, code in TYPE_CODES.items()]
+        saved.write(small_table(spark, regular, CODES_SCHEMA))
+    return saved
 
 
 def extend_codes(rows: DataFrame, saved: SnapshotTable) -> DataFrame:

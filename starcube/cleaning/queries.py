@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.cleaning import audit, job, profile, rules
-from starcube.model import EXCLUDED_YEAR, RAW_NUMBERS, TYPE_CODES
-from starcube.operators.frames import small_table
-from starcube.operators.labels import CODES_SCHEMA, encode
+from starcube.model import EXCLUDED_YEAR, RAW_NUMBERS
+from starcube.operators.labels import encode
 from starcube.sources import extracts, files, scratch, staged
 from starcube.sources.tables import read_table
 
@@ -90,9 +89,6 @@ def label_encode_saved(
     whose type was not saved before.
     """
     saved = job.saved_codes(spark, codes_folder or scratch.new_folder(spark, "codes"))
-    if not saved.version():
-        regular = [{"label": label, "code": code} for label, code in TYPE_CODES.items()]
-        saved.write(small_table(spark, regular, CODES_SCHEMA))
     highest_saved = saved.read().agg(F.coalesce(F.max("code"), F.lit(-1))).scalar()
 
     shown = ("row_no", "sale_date", "region_name", "type_name")

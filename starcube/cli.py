@@ -56,6 +56,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         whole_batches=options.whole_batches,
         add_members=not options.known_members,
         fold_regions=options.fold_regions,
+        repeatable_ids=options.repeatable_ids,
     )
     staged = read(options.staged)
     warehouse = Warehouse(spark, options.database, options.location)
@@ -78,7 +79,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, load and report one delivery, resuming at the first unfinished stage."""
     raw = spark.read.parquet(options.raw) if options.parquet else options.raw
     warehouse = Warehouse(spark, options.database, options.location)
-    Delivery(raw, warehouse, options.work, options.excluded_year).run(options.stage)
+    Delivery(raw, warehouse, options.work, options.excluded_year, options.codes).run(options.stage)
 
 
 def _cube(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -203,12 +204,12 @@ def _raw_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("raw", help="the folder of the delivery")
     parser.add_argument("--parquet", action="store_true", help="it holds typed raw rows, not CSV")
     parser.add_argument("--excluded-year", type=int, default=EXCLUDED_YEAR)
+    parser.add_argument("--codes", help="a folder that keeps the type codes between runs")
 
 
 def _clean_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("staged", help="the folder for the staged files")
     parser.add_argument("--quarantine", help="the folder for unreadable rows [STAGED-quarantine]")
-    parser.add_argument("--codes", help="a folder that keeps the type codes between runs")
     parser.add_argument("--whole-files", action="store_true", help="take CSV files all or nothing")
 
 
@@ -226,6 +227,7 @@ def _load_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--whole-batches", action="store_true", help="take batches all or nothing")
     parser.add_argument("--known-members", action="store_true", help="add no dimension members")
     parser.add_argument("--fold-regions", action="store_true", help="ignore case and accents")
+    parser.add_argument("--repeatable-ids", action="store_true", help="sort before numbering")
 
 
 def _warehouse_arguments(parser: argparse.ArgumentParser) -> None:

@@ -110,7 +110,8 @@ def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
     `stored_sale_id` is an old fact's unchanged id, and null for a new fact.
     """
-    warehouse = trial_copy(spark, folder)
+    # Opening the copy anew is what any later run of the loader does. It leaves the data alone.
+    warehouse = Warehouse(spark, trial_copy(spark, folder).database)
     done = job.load(staged_rows(spark, folder), warehouse)
     stored_id = F.when(F.col("load_no") < done.load_no, F.col("sale_id")).alias("stored_sale_id")
     flat = warehouse.flatten(REQUIRED_DIMENSIONS)

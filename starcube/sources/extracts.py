@@ -28,11 +28,13 @@ def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = No
     Large files are read in splits. A line's number is its place in its split plus the sizes of the
     file's earlier splits. The places are fixed in the scratch `folder` before they are counted.
     """
-    scanned = spark.read.text(extract_folder, recursiveFileLookup=True).select(
+    line = F.col("value")
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    scanned = spark.read.text(extract_folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+        without_ending.alias("line_text"),
     )
     scanned = materialize(scanned, folder)
 

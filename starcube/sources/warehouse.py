@@ -27,7 +27,7 @@ from starcube.model import (
 from starcube.operators.frames import small_table
 from starcube.sources import files, scratch
 from starcube.sources.snapshots import SnapshotTable
-from starcube.sources.tables import Star
+from starcube.sources.tables import STAR_SCHEMAS, Star
 
 QUARANTINE = "quarantine"
 
@@ -40,6 +40,7 @@ _BY_LOAD = {
         USING parquet PARTITIONED BY (load_no)""",
 }
 _TABLES = {each.table: f"({each.schema}) USING parquet" for each in DIMENSIONS} | _BY_LOAD
+_VIEW_COMMENT = "as of load {}"
 _LOG_SCHEMA = """load_no int, follows int, name string, first_live_load int,
     year_reloads map<string,int>, abandoned array<int>, highest_ids map<string,bigint>"""
 
@@ -99,7 +100,7 @@ class Warehouse(Star):
         self.location = self._create_database(location)
         self._log = SnapshotTable(spark, f"{self.location}/load_log", _LOG_SCHEMA)
         self._create_tables()
-        self._publish(self.last_load())
+        self.catch_up()
 
     @classmethod
     def existing(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
@@ -118,8 +119,26 @@ class Warehouse(Star):
         return cls(spark, f"starcube_trial_{uuid.uuid4().hex}", scratch.new_folder(spark, "star"))
 
     def table(self, name: str) -> DataFrame:
+        # The catalog may remember old files or sizes, and new ids must not be based on those.
+        if name in STAR_SCHEMAS and name != FACT_TABLE:
+            return self.spark.read.schema(STAR_SCHEMAS[name]).parquet(self._path(name))
         return self.spark.table(f"{self.database}.{name}")
 
+    def catch_up(self) -> Load:
+        """Bring the catalog up to the last load in the log, and return that load.
+
+        It lags if a run stopped just after its commit, or loaded through another catalog.
+        """
+        last = self.last_load()
+        if not self._is_published(last):
+            if last.load_no:
+                for table in _BY_LOAD:
+                    self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
+                for dimension in DIMENSIONS:
+                    self.spark.catalog.refreshTable(f"{self.database}.{dimension.table}")
+            self._publish(last)
+        return last
+
     def load_log(self) -> DataFrame:
         """One row per committed load."""
         return self._log.read()
@@ -180,7 +199,7 @@ class Warehouse(Star):
 
     def commit(self, load: Load) -> Load:
         """Make a written load visible. The row in the log is the moment at which it counts."""
-        if load.follows != self.last_load().load_no:
+        if load.follows != self.catch_up().load_no:
             raise RuntimeError(f"load {load.load_no} is not the next load of {self.database}")
         entry = small_table(self.spark, [asdict(load)], _LOG_SCHEMA)
         # The log has one short row per load, and stays a single file so that it is quick to read.
@@ -213,14 +232,9 @@ class Warehouse(Star):
 
     def _create_tables(self) -> None:
         for table, definition in _TABLES.items():
-            name, path = f"{self.database}.{table}", self._path(table)
-            if self.spark.catalog.tableExists(name):
-                continue
-            has_data = files.exists(self.spark, path)
-            files.make_folder(self.spark, path)
-            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION :path", {"path": path})
-            if has_data and table in _BY_LOAD:
-                self.spark.catalog.recoverPartitions(name)
+            files.make_folder(self.spark, self._path(table))
+            create = f"CREATE TABLE IF NOT EXISTS {self.database}.{table} {definition}"
+            self.spark.sql(f"{create} LOCATION :path", {"path": self._path(table)})
 
     def _add_partitions(self, table: str, partitions: list[str]) -> None:
         name = f"{self.database}.{table}"
@@ -229,15 +243,19 @@ class Warehouse(Star):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
 
+    def _is_published(self, load: Load) -> bool:
+        catalog, view = self.spark.catalog, f"{self.database}.{FACT_TABLE}"
+        comment = _VIEW_COMMENT.format(load.load_no)
+        return catalog.tableExists(view) and catalog.getTable(view).description == comment
+
     def _publish(self, load: Load) -> None:
-        """Point the views at a load, unless they show it already."""
-        catalog, comment = self.spark.catalog, f"as of load {load.load_no}"
         views = {
             QUARANTINE: f"{_QUARANTINE_LOADS} WHERE {load.committed_rows()}",
             FACT_TABLE: f"{_FACT_LOADS} WHERE {load.live_facts()}",
         }
         for view, rows in views.items():
-            name = f"{self.database}.{view}"
-            if not catalog.tableExists(name) or catalog.getTable(name).description != comment:
-                query = f"SELECT * FROM {self.database}.{rows}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {query}")
+            self.spark.sql(
+                f"""CREATE OR REPLACE VIEW {self.database}.{view}
+                    COMMENT '{_VIEW_COMMENT.format(load.load_no)}'
+                    AS SELECT * FROM {self.database}.{rows}"""
+            )

@@ -25,12 +25,14 @@ class Delivery:
 
     `work_folder` belongs to this one delivery. It receives `staged`, `quarantine` and `report`, and
     a marker for each finished stage. The load is named after it, so its facts are never doubled.
+    Deliveries to the same warehouse should share a `codes_folder`, so that type codes agree.
     """
 
     raw: DataFrame | str
     warehouse: Warehouse
     work_folder: str
     excluded_year: int = EXCLUDED_YEAR
+    codes_folder: str | None = None
 
     def run(self, stages: Sequence[str] | None = None) -> None:
         """Run the chosen stages, or else all that have not finished yet."""
@@ -51,7 +53,7 @@ class Delivery:
         return f"{self.work_folder}/progress/{stage}"
 
     def _clean(self) -> None:
-        staging = Staging.inside(self.work_folder)
+        staging = Staging.inside(self.work_folder, self.codes_folder)
         if isinstance(self.raw, str):
             clean_extract_folder(self.warehouse.spark, self.raw, staging, self.excluded_year)
             return

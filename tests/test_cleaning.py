@@ -55,11 +55,11 @@ def test_an_input_without_a_column_is_refused_before_anything_is_written(spark,
 
 def test_saved_codes_keep_their_meaning_between_deliveries(spark, tmp_path):
     staging = job.Staging(*(str(tmp_path / name) for name in ("staged", "quarantine", "codes")))
-    for kinds in (["conventional", "organic"], ["organic", "bulk"]):
+    for kinds in (["organic", "wild"], ["organic", "wild", "bulk"]):
         rows = [raw_row(type_name=kind, region_name=kind) for kind in kinds]
         job.clean_raw(frame(spark, "raw_sales", rows), staging)
     codes = read_cleaned(spark, staging.staged).select("region_name", "type_encoded")
-    assert dict(codes.collect()) == {"organic": 1, "bulk": 2}
+    assert dict(codes.collect()) == {"organic": 1, "wild": 2, "bulk": 3}
 
 
 def test_encoding_again_with_the_extended_mapping_changes_no_code(spark, tmp_path):

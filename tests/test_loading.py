@@ -223,6 +223,14 @@ def test_a_warehouse_is_found_again_without_a_metastore_and_answers_sql(spark, t
     assert tuples(total) == {("Boston", Decimal(200)): 1}
 
 
+def test_writers_with_separate_catalogs_can_take_turns(spark, tmp_path):
+    one, other = (Warehouse(spark, name, str(tmp_path)) for name in ("one_writer", "other_writer"))
+    for writer, region in ((one, "A"), (other, "B"), (one, "C")):
+        job.load(batch(spark, staged_row(region_name=region)), writer)
+    found = loaded_facts(one).select("sale_id", "region_id", "region_name")
+    assert sorted(tuples(found).elements()) == [(1, 1, "A"), (2, 2, "B"), (3, 3, "C")]
+
+
 def test_wrong_names_locations_and_options_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="not a valid database name"):
         Warehouse(spark, "two words")

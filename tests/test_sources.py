@@ -17,14 +17,14 @@ from tests.support import frame, settings, staged_row, tuples
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    texts = {"long.csv": [f"line {n}" * (n % 4) for n in range(1, 2000)], "short.csv": ["", "a"]}
+    texts = {"long.csv": [f"line {n}" * (n % 4) for n in range(1, 2000)], "b.csv": ["", "a\rb"]}
     for name, lines in texts.items():
         (tmp_path / name).write_bytes(("\ufeff" + "\r\n".join(lines) + "\r\n").encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         found = read_lines(spark, str(tmp_path)).collect()
-    assert sorted((Path(file).name, no, line) for file, no, line in found) == [
+    assert sorted((Path(file).name, no, line) for file, no, line in found) == sorted(
         (name, no, line) for name, lines in texts.items() for no, line in enumerate(lines, start=1)
-    ]
+    )
 
 
 def test_every_character_survives_staged_csv(spark, tmp_path):
