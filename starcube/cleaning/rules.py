@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.functions.columns import any_of, first_match
+from starcube.functions.columns import any_of, constant, first_match
 from starcube.functions.numbers import truncate
 from starcube.functions.text import parse_date, parse_double, parse_int
 from starcube.model import EXCLUDED_YEAR, RAW_COLUMNS, RAW_NUMBERS, VOLUMES
@@ -22,7 +22,7 @@ DROPPED = ("excluded_year", "incomplete")
 
 def is_missing(name: str) -> Column:
     """Whether a raw column is null or NaN."""
-    return F.isnull(name) | F.isnan(name) if name in RAW_NUMBERS else F.isnull(name)
+    return F.expr(f"{name} IS NULL OR isnan({name})" if name in RAW_NUMBERS else f"{name} IS NULL")
 
 
 def is_unreadable() -> Column:
@@ -78,7 +78,7 @@ def screen_records(records: DataFrame, excluded_year: int = EXCLUDED_YEAR) -> Da
         [
             (F.col("malformed"), "malformed", None),
             (F.col("year_number") == excluded_year, "excluded_year", "sale_year"),
-            (F.isnotnull("first_missing"), "incomplete", F.col("first_missing")),
+            *((F.col("first_missing") == name, "incomplete", name) for name in RAW_COLUMNS),
             (F.isnull("day"), "bad_date", "sale_date"),
             *((F.isnull(name), "bad_number", name) for name in (*RAW_NUMBERS, "sale_year")),
         ],
@@ -104,14 +104,12 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select("reason", "column_name", *RAW_COLUMNS)
 
 
-def _with_fault(
-    rows: DataFrame, rules: Iterable[tuple[Column, str, Column | str | None]]
-) -> DataFrame:
-    fault = first_match(
-        (broken, F.array(F.lit(reason), F.lit(column))) for broken, reason, column in rules
-    )
+def _with_fault(rows: DataFrame, rules: Iterable[tuple[Column, str, str | None]]) -> DataFrame:
+    conditions, reasons, columns = zip(*rules, strict=True)
+    first_broken = first_match((broken, number) for number, broken in enumerate(conditions))
     return (
-        select_once(rows, "*", fault.alias("fault"))
-        .withColumns({"reason": F.get("fault", 0), "column_name": F.get("fault", 1)})
-        .drop("fault")
+        select_once(rows, "*", first_broken.alias("rule_no"))
+        .withColumn("reason", F.get(constant(reasons, "array<string>"), "rule_no"))
+        .withColumn("column_name", F.get(constant(columns, "array<string>"), "rule_no"))
+        .drop("rule_no")
     )

@@ -1,17 +1,24 @@
-"""Many-to-one joins whose plan follows from the size of the table and the skew of the keys."""
+"""Many-to-one joins whose plan follows from the size of the table and the skew of the keys.
 
+No broadcast is ever forced. Spark broadcasts a table that is within the session's threshold, and
+these functions make the same check to decide whether anything more is needed.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcube.functions.columns import first_match
 from starcube.session import shuffle_partitions
 from starcube.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-# A key outside the thousand most frequent has at most a thousandth of the rows. It joins unsalted.
-MAX_HOT_KEYS = 1000
+# A hot key is cut into pieces so small that this many of them make up one task's share of the rows.
+PIECES_PER_TASK = 4
 # A stream cannot be sampled, so all its keys are salted, but only this many ways.
 STREAM_SALTS = 16
 
@@ -43,15 +50,15 @@ def narrow(
     wanted = rows.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return materialize(table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi"), folder)
+    return materialize(table.join(wanted.distinct(), list(keys), "left_semi"), folder)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however many rows share a key.
 
-    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and the
-    keys that a sample shows to be frequent, null included, are salted over all tasks. The sample
-    only affects the balance of the work, never the result.
+    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and each
+    key with more than one task's share of the rows, null included, is salted in proportion. Shares
+    come from a sample, which only affects the balance of the work and never the result.
     """
     return lookup_each(rows, [(table, keys)], how)
 
@@ -68,34 +75,44 @@ def lookup_each(
 
     joined = rows
     for is_small, table, keys in steps:
-        if is_small:
-            joined = joined.join(F.broadcast(table), keys, how)
-        elif rows.isStreaming:
-            joined = _salted_join(joined, table, keys, how, F.lit(STREAM_SALTS))
-        elif hot := _hot_key_hashes(rows.select(*keys)):
-            joined = _salted_join(joined, table, keys, how, _salts_per_key(rows, keys, hot))
-        else:
+        salts = None if is_small else _salts_per_key(rows.select(*keys))
+        if salts is None:
             joined = joined.join(table, keys, how)
+        else:
+            joined = _salted_join(joined, table, keys, how, salts)
     return joined
 
 
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
+def _salts_per_key(keys: DataFrame) -> Column | None:
+    """Into how many pieces the rows of a key are cut, or None if no key needs cutting."""
+    if keys.isStreaming:
+        return F.lit(STREAM_SALTS)
     if fits_broadcast(keys):
-        return []
-    frequent = (
-        keys.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys.columns).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
-
-
-def _salts_per_key(rows: DataFrame, keys: list[str], hot: list[int]) -> Column:
-    # A hash depends on the width of its input, so both sides hash the same types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    return F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+        return None
+
+    # A hash depends on the width of its input, so both sides of the join hash the same types.
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+    tasks = shuffle_partitions(keys.sparkSession)
+    # Rounding up to powers of two leaves only a few sets of keys to test each row against.
+    hashes_by_salts = defaultdict(list)
+    for value, share in _frequent_values(keys.select(key_hash.alias("value")), tasks).items():
+        hashes_by_salts[2 ** math.ceil(math.log2(share * tasks * PIECES_PER_TASK))].append(value)
+    if not hashes_by_salts:
+        return None
+    cases = ((key_hash.isin(values), salts) for salts, values in hashes_by_salts.items())
+    return first_match(cases).otherwise(1)
+
+
+def _frequent_values(values: DataFrame, parts: int) -> dict[int, float]:
+    """The values with a share above one in `parts`, of which there are fewer than `parts`."""
+    counts = values.sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
+    top = dict(counts.orderBy(F.desc("count"), "value").take(parts))
+    total = top.pop(None, 0)
+    return {
+        value: count / total
+        for value, count in top.items()
+        if count >= MIN_SAMPLED_ROWS and count * parts > total
+    }
 
 
 def _salted_join(

@@ -47,6 +47,11 @@ def test_hot_and_null_keys_are_joined_by_many_tasks(spark, skewed):
     assert tasks[7] > 3 and tasks[None] > 3 and tasks[8] == 1
 
 
+def test_even_keys_are_not_salted(spark, skewed):
+    even = skewed.selectExpr("id % 10 AS id").union(spark.range(10, 100_000))
+    assert "_salt" not in physical_plan(joins.lookup(even, spark.range(500), ["id"]))
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     rows = spark.range(100_000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
