@@ -5,6 +5,9 @@ which the calendar bounds. The state store holds absolute totals and each arriva
 snapshot table, so replaying an arrival after a stop writes the same values again.
 """
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,23 +22,51 @@ from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.tables import Star
 from starcube.streaming.arrivals import Schedule
 
+MIN_STATE_PARTITIONS = 8
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class LiveTable:
-    """A table in `folder` that a streaming query keeps current."""
+    """A table in `folder` that a streaming aggregation keeps current.
 
+    Every state partition writes files for every arrival, so by default there is one per core rather
+    than one per shuffle partition. Their number is fixed when a checkpoint is first used.
+    """
+
+    name: str
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.table = SnapshotTable(spark, folder, self.schema)
+        cores = spark.sparkContext.defaultParallelism
+        self.state_partitions = state_partitions or max(cores, MIN_STATE_PARTITIONS)
 
     def read(self) -> DataFrame:
         """The result as of the latest arrival."""
         return self.table.read()
 
+    def _follow(
+        self, totals: DataFrame, mode: str, store: Callable[[DataFrame], None], schedule: Schedule
+    ) -> StreamingQuery:
+        writer = schedule.writer(totals, self.name).outputMode(mode)
+        writer = writer.foreachBatch(lambda rows, _: store(rows))
+        # A query copies its session's settings as it starts, and has no option for this one.
+        settings = totals.sparkSession.conf
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, self.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
+
 
 class LiveMonthlyVolume(LiveTable):
     """The loadable rows, volume, mean price and latest delivery of each region and month."""
 
+    name = "monthly_volume"
     schema = f"""region_name string, sale_year int, sale_month int, facts bigint,
         total_volume {SUM_TYPE}, avg_price {MEAN_TYPE}, last_staged_at timestamp_ntz"""
 
@@ -53,13 +84,13 @@ class LiveMonthlyVolume(LiveTable):
                 F.max("staged_at").alias("last_staged_at"),
             )
         )
-        writer = schedule.writer(months, "monthly_volume").outputMode("update")
-        return writer.foreachBatch(lambda changes, _: self.table.upsert(changes, cell)).start()
+        return self._follow(months, "update", lambda rows: self.table.upsert(rows, cell), schedule)
 
 
 class LiveTopRegions(LiveTable):
     """Each year's largest regions by volume; ties go by name."""
 
+    name = "top_regions"
     schema = f"sale_year int, place_no int, region_name string, total_volume {SUM_TYPE}"
 
     def start(
@@ -67,19 +98,19 @@ class LiveTopRegions(LiveTable):
     ) -> StreamingQuery:
         """Follow a stream of facts. Returns can lower a total, so every region is ranked anew."""
 
-        def rank(totals: DataFrame, _: int) -> None:
+        def rank(totals: DataFrame) -> None:
             top = top_per_group(totals, ["sale_year"], [F.desc("total_volume"), "region_name"], k)
             self.table.write(top.select("sale_year", "place_no", "region_name", "total_volume"))
 
         years = _located(facts, star).groupBy(F.year("sale_date").alias("sale_year"), "region_name")
         totals = years.agg(exact_sum("total_volume").alias("total_volume"))
-        writer = schedule.writer(totals, "top_regions").outputMode("complete")
-        return writer.foreachBatch(rank).start()
+        return self._follow(totals, "complete", rank, schedule)
 
 
 class LiveCumulativeVolume(LiveTable):
     """Each region's volume per day, and its running total."""
 
+    name = "cumulative_volume"
     schema = f"""region_name string, sale_date date,
         day_volume {SUM_TYPE}, cumulative_volume {SUM_TYPE}"""
 
@@ -88,14 +119,13 @@ class LiveCumulativeVolume(LiveTable):
         cell = ("region_name", "sale_date")
         so_far = F.sum("day_volume").over(Window.partitionBy("region_name").orderBy("sale_date"))
 
-        def restate(changes: DataFrame, _: int) -> None:
+        def restate(changes: DataFrame) -> None:
             days = upsert(self.table.read().drop("cumulative_volume"), changes, cell)
             self.table.write(days.withColumn("cumulative_volume", so_far.cast(SUM_TYPE)))
 
         day_volume = exact_sum("total_volume").alias("day_volume")
         days = _located(facts, star).groupBy(*cell).agg(day_volume)
-        writer = schedule.writer(days, "cumulative_volume").outputMode("update")
-        return writer.foreachBatch(restate).start()
+        return self._follow(days, "update", restate, schedule)
 
 
 def _located(facts: DataFrame, star: Star) -> DataFrame:

@@ -132,6 +132,16 @@ def test_monthly_totals_take_in_late_rows(spark, tmp_path):
     ]
 
 
+def test_state_has_its_own_number_of_partitions(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "staged_sales")
+    landing.land(staged_row())
+    live = totals.LiveMonthlyVolume(spark, str(tmp_path / "live"), state_partitions=2)
+    query = live.start(landing.stream, landing.schedule)
+    wait_for(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_return_can_cost_a_region_its_place(spark, star, tmp_path):
     landing = Landing(spark, tmp_path, "fact_sales")
     live = totals.LiveTopRegions(spark, str(tmp_path / "live"))
