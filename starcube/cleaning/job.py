@@ -134,5 +134,4 @@ def _stage(clean: DataFrame, unreadable: DataFrame, staging: Staging) -> None:
             codes = fit_codes(clean, "type_name")
         write_staged_csv(encode(clean, "type_name", codes, "type_encoded"), staging.staged)
 
-    quarantine = files.replacing(unreadable, staging.quarantine).format("parquet")
-    run_together(spark, write_staged, quarantine.save)
+    run_together(spark, write_staged, lambda: files.write_output(unreadable, staging.quarantine))

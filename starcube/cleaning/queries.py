@@ -51,7 +51,7 @@ def clean_rejects(
         rules.screen_raw(read_table(spark, folder, "raw_sales"), excluded_year)
     )
     quarantine = scratch.new_folder(spark, "quarantine")
-    files.replacing(rejects, quarantine).format("parquet").save()
+    files.write_output(rejects, quarantine)
     return spark.read.schema(rejects.schema).parquet(quarantine).drop(*RAW_NUMBERS)
 
 

@@ -156,7 +156,7 @@ def _arrivals(
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        files.replacing(result, options.output).format("parquet").save()
+        files.write_output(result, options.output)
     else:
         result.show(options.rows, truncate=False)
 

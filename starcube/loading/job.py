@@ -1,7 +1,7 @@
 """The loading job: convert staged rows, add their members, and commit their facts.
 
 Members are written before the facts that use them, and facts count only once their load is
-committed. A run that stops in between leaves nothing but unused members, which its restart adopts.
+committed. Of a run that stops in between, readers see only unused members. A restart adopts them.
 """
 
 from collections.abc import Sequence

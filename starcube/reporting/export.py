@@ -21,7 +21,7 @@ def star_export(
     year = F.year("sale_date").alias("sale_year")
     flat = open_star(spark, source).flatten(DIMENSIONS)
     wide = flat.select("sale_id", *REQUIRED_KEYS, *MEASURES, "city_name", year)
-    files.replacing(wide, folder).format("parquet").partitionBy("sale_year").save()
+    files.write_output(wide, folder, partitionBy="sale_year")
     return spark.read.schema(wide.schema).parquet(folder)
 
 

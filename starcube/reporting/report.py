@@ -13,6 +13,7 @@ from starcube.plans.cube import Source, open_cube
 from starcube.reporting import standard
 from starcube.sources import files, scratch
 
+# The line that opens a section, outer spaces included.
 TITLE_LINE = " ==== {} ==== "
 
 
@@ -91,7 +92,7 @@ def write_report(spark: SparkSession, sections: Sequence[Section], folder: str)
     The part files, joined in the order of their names, are the text of the report.
     """
     lines = report_lines(spark, sections)
-    files.replacing(lines.select("line_text"), folder).format("text").save()
+    files.write_output(lines.select("line_text"), folder, "text")
     return lines
 
 

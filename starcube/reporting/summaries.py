@@ -83,7 +83,7 @@ def monthly_summary(
     folder = summary_folder or scratch.new_folder(spark, "summary")
     cube = open_cube(spark, source).by("region_name", "type_name", "sale_year", "sale_month")
     cells = cube.cells(*ADDITIVE_MEASURES)
-    files.replacing(cells, folder).format("parquet").save()
+    files.write_output(cells, folder)
     return spark.read.schema(cells.schema).parquet(folder)
 
 

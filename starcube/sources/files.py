@@ -2,7 +2,9 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+OUTPUT_MARKER = "_STARCUBE_OUTPUT"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -54,13 +56,16 @@ def written_by_spark(spark: SparkSession, folder: str) -> bool:
     return any(exists(spark, f"{folder}/{sign}") for sign in signs)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer whose `save()` replaces the output that an earlier run left in `folder`.
+def write_output(rows: DataFrame, folder: str, kind: str = "parquet", **options: Any) -> None:
+    """Write a job's output to `folder`, in place of what an earlier run wrote there.
 
-    Overwriting clears the target, so a file, or a folder with content that Spark did not write, is
-    refused: a mistyped argument must not cost a delivery or a warehouse.
+    Spark clears a folder that it overwrites, so one with any other content is refused: a mistyped
+    argument must not cost a delivery, an input table or a warehouse.
     """
     spark = rows.sparkSession
-    if not written_by_spark(spark, folder) and list_names(spark, folder):
+    # A run that stopped while writing has left Spark's working folder instead of the marker.
+    is_output = any(exists(spark, f"{folder}/{sign}") for sign in (OUTPUT_MARKER, "_temporary"))
+    if not is_output and list_names(spark, folder):
         raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
-    return rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")
+    rows.write.save(folder, kind, "overwrite", partitionOverwriteMode="static", **options)
+    create_marker(spark, f"{folder}/{OUTPUT_MARKER}")

@@ -33,7 +33,7 @@ def staged_layout(rows: DataFrame) -> DataFrame:
 
 def write_staged_csv(rows: DataFrame, folder: str) -> None:
     """Write the staged fields as headed CSV files, replacing those of an earlier run."""
-    files.replacing(staged_layout(rows), folder).format("csv").options(**WRITE_OPTIONS).save()
+    files.write_output(staged_layout(rows), folder, "csv", **WRITE_OPTIONS)
 
 
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:

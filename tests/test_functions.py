@@ -1,4 +1,7 @@
-"""Text forms, CSV fields and exact arithmetic, against plain Python."""
+"""Text forms, CSV fields and exact arithmetic, against plain Python.
+
+The malformed text is made up for the tests.
+"""
 
 import itertools
 from datetime import date

@@ -1,4 +1,7 @@
-"""The loading job: ids, modes, quarantine, and recovery from a stop at any point."""
+"""The loading job: ids, modes, quarantine, and recovery from a stop at any point.
+
+The rows built here, damaged ones included, are made up for the tests.
+"""
 
 import shutil
 from decimal import Decimal
@@ -10,13 +13,7 @@ from starcube.loading import job, queries
 from starcube.loading.job import LoadOptions
 from starcube.loading.members import MemberLoader
 from starcube.loading.trial import loaded_facts, staged_rows
-from starcube.model import (
-    CITY,
-    DIMENSIONS,
-    REGION,
-    REQUIRED_DIMENSIONS,
-    REQUIRED_IDS,
-)
+from starcube.model import CITY, DIMENSIONS, REGION, REQUIRED_DIMENSIONS, REQUIRED_IDS
 from starcube.quality.integrity import check_constraints, unused_members
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE, Warehouse

@@ -58,10 +58,12 @@ def test_a_staged_file_without_a_field_is_refused(spark, tmp_path):
 
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "delivery.csv").write_text("precious")
-    for target in (tmp_path, tmp_path / "delivery.csv"):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    for target in (tmp_path, tmp_path / "delivery.csv", tmp_path / "input"):
         with pytest.raises(FileExistsError):
-            files.replacing(spark.range(1), str(target))
+            files.write_output(spark.range(1), str(target))
     assert (tmp_path / "delivery.csv").read_text() == "precious"
+    assert spark.read.parquet(str(tmp_path / "input")).count() == 3
 
 
 def test_scratch_lies_in_the_shared_folder_and_takes_only_itself_away(spark):
