@@ -80,7 +80,7 @@ def lookup_each(
             joined = joined.join(table, keys, how)
         else:
             joined = _salted_join(joined, table, keys, how, salts)
-    return joined
+    return joined.drop("_origin")
 
 
 def _salts_per_key(keys: DataFrame) -> Column | None:
@@ -119,6 +119,9 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salts: Column
 ) -> DataFrame:
     # Unlike a random salt, the input partition of a row is the same when a task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    # It is kept for the next join, which could not otherwise part pieces that met in this one.
+    if "_origin" not in rows.columns:
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+    salted = rows.withColumn("_salt", F.pmod("_origin", salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
