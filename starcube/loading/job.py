@@ -204,4 +204,5 @@ def _with_new_members(
         return members.add(rows, dimension), dimension.key
 
     ids = run_together(rows.sparkSession, *(partial(add, dimension) for dimension in dimensions))
-    return lookup_each(rows, ids, "left")
+    # Equal rows compress so well that one input partition may hold most of them.
+    return lookup_each(rows, ids, "left", row_id="sale_id")

@@ -64,9 +64,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def lookup_each(
-    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+    rows: DataFrame,
+    tables: Iterable[tuple[DataFrame, Sequence[str]]],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """`lookup` in several tables, each on its own columns of `rows`."""
+    """`lookup` in several tables, each on its own columns of `rows`.
+
+    A row's salt comes from its input partition or, more finely, from a unique column `row_id`.
+    Unlike a random salt, either is the same when a task is run again.
+    """
     if how not in _JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; choose from {_JOIN_TYPES}")
     steps = [(fits_broadcast(table), table, list(keys)) for table, keys in tables]
@@ -78,8 +85,12 @@ def lookup_each(
         salts = None if is_small else _salts_per_key(rows.select(*keys))
         if salts is None:
             joined = joined.join(table, keys, how)
-        else:
-            joined = _salted_join(joined, table, keys, how, salts)
+            continue
+        # All joins share one origin, so pieces that meet in a task can be parted again later.
+        if "_origin" not in joined.columns:
+            origin = F.hash(row_id) if row_id else F.spark_partition_id()
+            joined = joined.withColumn("_origin", origin)
+        joined = _salted_join(joined, table, keys, how, salts)
     return joined.drop("_origin")
 
 
@@ -118,10 +129,6 @@ def _frequent_values(values: DataFrame, parts: int) -> dict[int, float]:
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salts: Column
 ) -> DataFrame:
-    # Unlike a random salt, the input partition of a row is the same when a task is run again.
-    # It is kept for the next join, which could not otherwise part pieces that met in this one.
-    if "_origin" not in rows.columns:
-        rows = rows.withColumn("_origin", F.spark_partition_id())
     salted = rows.withColumn("_salt", F.pmod("_origin", salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

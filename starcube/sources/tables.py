@@ -31,7 +31,8 @@ class Star(ABC):
 
     def flatten(self, dimensions: Sequence[Dimension], how: str = "left") -> DataFrame:
         """The facts beside the values of their members; "inner" keeps only facts that have all."""
-        return lookup_each(self.facts(), [(self.members(d), [d.id]) for d in dimensions], how)
+        members = [(self.members(dimension), [dimension.id]) for dimension in dimensions]
+        return lookup_each(self.facts(), members, how, row_id="sale_id")
 
 
 class TableFolder(Star):

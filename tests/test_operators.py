@@ -47,6 +47,14 @@ def test_hot_and_null_keys_are_joined_by_many_tasks(spark, skewed):
     assert tasks[7] > 3 and tasks[None] > 3 and tasks[8] == 1
 
 
+def test_a_row_id_spreads_a_hot_key_that_comes_in_one_partition(spark, skewed):
+    tables = [(spark.range(500).toDF("key"), ["key"])]
+    found = joins.lookup_each(materialize(skewed.coalesce(1)), tables, "left", row_id="id")
+    tasks = Counter(key for key, _ in tuples(found.select("key", F.spark_partition_id())))
+    assert tasks[7] > 3
+    assert tuples(found.select("id", "key")) == tuples(skewed)
+
+
 def test_even_keys_are_not_salted(spark, skewed):
     even = skewed.selectExpr("id % 10 AS id").union(spark.range(10, 100_000))
     assert "_salt" not in physical_plan(joins.lookup(even, spark.range(500), ["id"]))
