@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import first_match
 from starcube.session import shuffle_partitions
-from starcube.sources.scratch import materialize
+from starcube.sources.scratch import materialize, shared_folder
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
+# Fewer rows than this never hold up a task, whatever their share.
+MIN_HOT_ROWS = 200
 # A hot key is cut into pieces so small that this many of them make up one task's share of the rows.
 PIECES_PER_TASK = 4
 # A stream cannot be sampled, so all its keys are salted, but only this many ways.
@@ -37,6 +39,8 @@ def materialize_if_large(table: DataFrame, folder: str | None = None) -> DataFra
     This also prepares an aggregate for `lookup`. Spark takes one to be as large as its input, and
     its true size usually spares the other side of the join a shuffle.
     """
+    # A cluster without a scratch folder must fail on a small trial, not first on a large input.
+    shared_folder(table.sparkSession)
     return table if fits_broadcast(table) else materialize(table, folder)
 
 
@@ -47,6 +51,7 @@ def narrow(
 
     A large table is then scanned, but not shuffled, for the sake of a small batch.
     """
+    shared_folder(table.sparkSession)
     wanted = rows.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
@@ -94,6 +99,35 @@ def lookup_each(
     return joined.drop("_origin")
 
 
+def lookup_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    row_id: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """`lookup` in a stored aggregate of `rows`, whose column `count` has the rows of each key.
+
+    The hot keys are read from those counts, so `rows` is not sampled. The rows of a hot key are
+    spread by their `row_id` columns.
+    """
+    salts = None if fits_broadcast(table) else _salts_from_counts(table, keys, count)
+    if salts is None:
+        return rows.join(table, list(keys), how)
+    marked = rows.withColumn("_origin", F.hash(*row_id))
+    return _salted_join(marked, table, list(keys), how, salts).drop("_origin")
+
+
+def _salts_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> Column | None:
+    key_hash = _key_hash(table.select(*keys))
+    tasks = shuffle_partitions(table.sparkSession)
+    large = table.where(F.col(count) >= MIN_HOT_ROWS).select(key_hash, count)
+    top = large.orderBy(F.desc(count)).take(tasks)
+    total = table.agg(F.sum(count)).first()[0] if top else 0
+    return _salts(key_hash, {value: n / total for value, n in top if n * tasks > total}, tasks)
+
+
 def _salts_per_key(keys: DataFrame) -> Column | None:
     """Into how many pieces the rows of a key are cut, or None if no key needs cutting."""
     if keys.isStreaming:
@@ -101,12 +135,21 @@ def _salts_per_key(keys: DataFrame) -> Column | None:
     if fits_broadcast(keys):
         return None
 
-    # A hash depends on the width of its input, so both sides of the join hash the same types.
-    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+    key_hash = _key_hash(keys)
     tasks = shuffle_partitions(keys.sparkSession)
+    return _salts(key_hash, _frequent_values(keys.select(key_hash.alias("value")), tasks), tasks)
+
+
+def _key_hash(keys: DataFrame) -> Column:
+    # A hash depends on the width of its input, so both sides of the join hash the same types.
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+
+
+def _salts(key_hash: Column, shares: dict[int, float], tasks: int) -> Column | None:
+    """The pieces per key, given the share of the rows that each hot key's hash has."""
     # Rounding up to powers of two leaves only a few sets of keys to test each row against.
     hashes_by_salts = defaultdict(list)
-    for value, share in _frequent_values(keys.select(key_hash.alias("value")), tasks).items():
+    for value, share in shares.items():
         hashes_by_salts[2 ** math.ceil(math.log2(share * tasks * PIECES_PER_TASK))].append(value)
     if not hashes_by_salts:
         return None

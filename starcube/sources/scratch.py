@@ -8,11 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcube.session import shuffle_partitions
 from starcube.sources import files
 
+_TO_RELEASE: ContextVar[list[str] | None] = ContextVar("scratch_to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -22,16 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcube-"))
+    own_folder = Path(tempfile.mkdtemp(prefix="starcube-")).as_uri()
+    system, location = files.locate(spark, own_folder)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty scratch folder that lasts until the application ends."""
+    """Make an empty scratch folder that lasts until the application or `released_scratch` ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/starcube-{purpose}-{uuid.uuid4().hex}"
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if (to_release := _TO_RELEASE.get()) is not None:
+        to_release.append(folder)
     return folder
 
 
@@ -42,9 +52,24 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _remove(spark, folder)
+
+
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it.
+
+    The result of a query may read from scratch. Storing it inside such a block keeps that scratch
+    from piling up in a long session.
+    """
+    made: list[str] = []
+    token = _TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in made:
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -57,3 +82,25 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by_key(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
+    """`materialize` in buckets of `key`, so that later joins on it shuffle only their other side.
+
+    `rows` should be grouped or partitioned by `key` already, to give one file per bucket. Only a
+    catalog table can carry buckets. Its entry is dropped at once; the DataFrame keeps them.
+    """
+    spark = rows.sparkSession
+    name = f"starcube_scratch_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.write.bucketBy(buckets, key).format("parquet")
+    writer.saveAsTable(name, path=f"{folder or new_folder(spark, 'table')}/{name}")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

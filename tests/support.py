@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -107,22 +106,6 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool =
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
     """Start `check(case)` for each selected test of the module that has a `case` parameter.
 

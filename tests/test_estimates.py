@@ -9,8 +9,9 @@ from starcube.loading.queries import approx_dimension_growth
 from starcube.model import BAGS, PRODUCT
 from starcube.quality.skew import approx_frequent_members
 from starcube.reporting.prices import approx_price_quantiles
+from starcube.session import settings
 from starcube.statements import expand, statement
-from tests.support import run_sql, settings, tuples, write_tables
+from tests.support import run_sql, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -15,10 +15,11 @@ from starcube.loading.members import MemberLoader
 from starcube.loading.trial import loaded_facts, staged_rows
 from starcube.model import CITY, DIMENSIONS, REGION, REQUIRED_DIMENSIONS, REQUIRED_IDS
 from starcube.quality.integrity import check_constraints, unused_members
+from starcube.session import settings
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE, Warehouse
 from starcube.statements import statement
-from tests.support import assert_matches_sql, frame, settings, staged_row, tuples, write_tables
+from tests.support import assert_matches_sql, frame, staged_row, tuples, write_tables
 
 TABLES = ["sample", "awkward", "empty"]
 

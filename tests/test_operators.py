@@ -14,8 +14,9 @@ from starcube.operators.clustering import cluster
 from starcube.operators.labels import CODES_SCHEMA, fit_codes
 from starcube.operators.quantiles import exact_quantiles
 from starcube.operators.regression import fit_linear
+from starcube.session import settings
 from starcube.sources.scratch import materialize
-from tests.support import NO_BROADCASTS, physical_plan, settings, tuples
+from tests.support import NO_BROADCASTS, physical_plan, tuples
 
 AS_IF_LARGE = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

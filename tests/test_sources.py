@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.model import STAGED_FIELDS, STAGED_HEADERS
+from starcube.session import settings
 from starcube.sources import files, scratch
 from starcube.sources.extracts import read_lines
 from starcube.sources.snapshots import KEPT_VERSIONS, SnapshotTable
 from starcube.sources.staged import read_staged_csv, write_staged_csv
-from tests.support import frame, settings, staged_row, tuples
+from tests.support import frame, staged_row, tuples
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starcube.cleaning.job import Staging
 from starcube.model import REGION
+from starcube.session import settings
 from starcube.sources.staged import read_cleaned
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE
@@ -20,7 +21,6 @@ from tests.support import (
     NO_BROADCASTS,
     arrow_table,
     raw_row,
-    settings,
     staged_row,
     tuples,
     write_tables,
