@@ -83,12 +83,15 @@ class Lattice:
 
     def filter_forward(self, log_weights: np.ndarray) -> np.ndarray:
         """For each edge, the probability that a path to its end comes by it."""
-        sizes = np.diff(self.cuts)
-        starts = self.cuts[np.argsort(-sizes)]
+        # No edge ends within a character that is a piece.
+        reachable = np.flatnonzero(np.diff(self.firsts))
+        section_starts = np.searchsorted(reachable, self.cuts, "right")
+        sizes = np.diff(section_starts)
+        starts = section_starts[np.argsort(-sizes)]
         n_longer = len(sizes) - np.cumsum(np.bincount(sizes))
         log_totals, chances = np.zeros(len(self.firsts)), np.zeros(len(self.ids))
         for depth, count in enumerate(n_longer[:-1], start=1):
-            ends = starts[:count] + depth
+            ends = reachable[starts[:count] + (depth - 1)]
             n_edges = self.firsts[ends + 1] - self.firsts[ends]
             edges, heads = ranges(self.firsts[ends], n_edges), n_edges.cumsum() - n_edges
             scores = log_totals[ends.repeat(n_edges) - self.lengths[edges]]
