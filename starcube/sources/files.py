@@ -1,6 +1,9 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers find the file at `uri`, and read no wildcard into it."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = locate(spark, path)
@@ -56,16 +64,36 @@ def written_by_spark(spark: SparkSession, folder: str) -> bool:
     return any(exists(spark, f"{folder}/{sign}") for sign in signs)
 
 
+def move(spark: SparkSession, own_file: str, target: str) -> None:
+    """Give a file that this job wrote its final name."""
+    system, location = locate(spark, own_file)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{own_file} could not be moved to {target}")
+
+
+def own_attempt() -> dict[str, int]:
+    """Options for an append that must not publish the task files which a killed run left behind.
+
+    Hadoop publishes all finished task files of the same attempt number, so each append has its own.
+    """
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+
+
 def write_output(rows: DataFrame, folder: str, kind: str = "parquet", **options: Any) -> None:
     """Write a job's output to `folder`, in place of what an earlier run wrote there.
 
     Spark clears a folder that it overwrites, so one with any other content is refused: a mistyped
-    argument must not cost a delivery, an input table or a warehouse.
+    argument must not cost a delivery, an input table or a warehouse. A finished output holds a
+    marker. While it is being written, a claim beside the folder stands in for that marker, so a run
+    can be repeated wherever it stopped.
     """
     spark = rows.sparkSession
-    # A run that stopped while writing has left Spark's working folder instead of the marker.
-    is_output = any(exists(spark, f"{folder}/{sign}") for sign in (OUTPUT_MARKER, "_temporary"))
-    if not is_output and list_names(spark, folder):
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    marker, claim = f"{folder}/{OUTPUT_MARKER}", f"{parent}/{OUTPUT_MARKER}.{name}"
+    if list_names(spark, folder) and not (exists(spark, marker) or exists(spark, claim)):
         raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
+    system, own_claim = locate(spark, claim)
+    system.create(own_claim, True).close()
     rows.write.save(folder, kind, "overwrite", partitionOverwriteMode="static", **options)
-    create_marker(spark, f"{folder}/{OUTPUT_MARKER}")
+    create_marker(spark, marker)
+    system.delete(own_claim, False)
