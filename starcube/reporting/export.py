@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import add_up
-from starcube.model import BAGS, DIMENSIONS, MEASURES, REQUIRED_DIMENSIONS, REQUIRED_KEYS
+from starcube.model import BAGS, DIMENSIONS, MEASURES, REQUIRED_KEYS
 from starcube.sources import files, scratch
 from starcube.sources.staged import read_staged_csv, write_staged_csv
 from starcube.sources.tables import Star, open_star
@@ -30,7 +30,8 @@ def unload_facts(
 ) -> DataFrame:
     """Write the facts as staged CSV that another warehouse can load, and read the text back.
 
-    Unknown members and missing measures become empty fields. A rerun replaces the files.
+    Cities travel in the extra field `city_name`. Unknown members and missing measures become empty
+    fields. A rerun replaces the files.
     """
     folder = staged_folder or scratch.new_folder(spark, "staged")
     derived = {
@@ -38,6 +39,6 @@ def unload_facts(
         "sale_year": F.year("sale_date"),
         "type_encoded": F.col("type_name"),
     }
-    flat = open_star(spark, source).flatten(REQUIRED_DIMENSIONS)
-    write_staged_csv(flat.withColumns(derived), folder)
+    flat = open_star(spark, source).flatten(DIMENSIONS)
+    write_staged_csv(flat.withColumns(derived), folder, {"city_name": F.col("city_name")})
     return read_staged_csv(spark, folder)

@@ -1,10 +1,10 @@
 """Staged CSV files, the hand-over from cleaning to loading. Every character survives it."""
 
 import csv
-import re
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.functions.text import plain_text
@@ -23,41 +23,46 @@ WRITE_OPTIONS = _DIALECT | {
 }
 
 
-def staged_layout(rows: DataFrame) -> DataFrame:
-    """The staged fields under their header names, in file order."""
+def staged_layout(rows: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """The staged fields under their header names; any `extra` ones go before the type's code."""
     require_columns(rows, STAGED_FIELDS)
     doubles = {name: plain_text(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    headed = (f"{name} AS `{header}`" for name, header in STAGED_HEADERS.items())
-    return rows.withColumns(doubles).selectExpr(*headed)
+    *fields, code = (F.col(name).alias(header) for name, header in STAGED_HEADERS.items())
+    others = (value.alias(header) for header, value in (extra or {}).items())
+    return rows.withColumns(doubles).select(*fields, *others, code)
 
 
-def write_staged_csv(rows: DataFrame, folder: str) -> None:
-    """Write the staged fields as headed CSV files, replacing those of an earlier run."""
-    files.write_output(staged_layout(rows), folder, "csv", **WRITE_OPTIONS)
+def write_staged_csv(
+    rows: DataFrame, folder: str, extra: Mapping[str, Column] | None = None
+) -> None:
+    """Write the staged and `extra` fields as headed CSV files, replacing an earlier run's."""
+    files.write_output(staged_layout(rows, extra), folder, "csv", **WRITE_OPTIONS)
 
 
-def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_staged_csv(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """Read the staged fields, and `city_name` if present, as text by header name.
 
-    An empty field is empty text. The files of a Spark job must share their header, or the read
-    fails. In any other folder each file may have its own column order and line ending, and finding
-    those costs an extra scan.
+    `source` is a folder or a list of files. An empty field is empty text. The files of a Spark
+    job's folder must share their header, or the read fails. Otherwise each file may have its own
+    column order and line ending, and finding those costs an extra scan.
     """
-    if files.written_by_spark(spark, folder):
+    if isinstance(source, str) and files.written_by_spark(spark, source):
         reader = spark.read.options(**_READ_OPTIONS)
-        return _by_header_name(reader.csv(folder, lineSep="\n", enforceSchema=False))
+        return _by_header_name(reader.csv(source, lineSep="\n", enforceSchema=False))
 
-    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = spark.read.text(source, lineSep="\n").where("_metadata.file_block_start = 0")
     headers = (
         lines.selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS place")
         .groupBy("file_path")
         .agg(F.min_by("value", "place").alias("header"))
     )
-    # This collects file names, which Spark has listed already, and no rows.
-    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    # This fetches the names of files, which Spark has listed here already, and none of their rows.
+    layouts = defaultdict(list)
+    for uri, header in headers.toLocalIterator():
+        layouts[header].append(files.literal_path(uri))
     if not layouts:
-        raise FileNotFoundError(f"there are no staged files in {folder}")
-    return union_all(_by_header_name(_read_layout(spark, *layout)) for layout in layouts)
+        raise FileNotFoundError(f"there are no staged files in {source}")
+    return union_all(_by_header_name(_read_layout(spark, *layout)) for layout in layouts.items())
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +71,10 @@ def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return read_staged_csv(spark, folder).selectExpr(*typed)
 
 
-def _read_layout(spark: SparkSession, header: str, uris: list[str]) -> DataFrame:
+def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
     names = next(csv.reader([header]))
-    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
     table = spark.read.options(**_READ_OPTIONS).csv(
-        without_wildcards,
+        paths,
         schema=", ".join(f"field_{place} string" for place in range(len(names))),
         lineSep=None if header.endswith("\r") else "\n",
     )
