@@ -83,7 +83,8 @@ def clean_whole_files(
     """Clean each delivered file all or nothing, and return what became of each.
 
     A file is refused for an incomplete header or any unreadable record. Bad values in records that
-    are dropped anyway do not count, and a refused file does not hold up the others.
+    are dropped anyway do not count, and a refused file does not hold up the others. A staged file's
+    volume is exact, or null if it is itself beyond 64 bits.
     """
     headers = extracts.file_headers(lines)
     with scratch.temporary_folder(lines.sparkSession, "clean") as folder:
@@ -91,17 +92,19 @@ def clean_whole_files(
         screened = scratch.materialize(rules.screen_records(records, excluded_year), folder)
         outcomes = scratch.materialize(_file_outcomes(headers, screened))
         accepted = outcomes.where("outcome = 'staged'").select("file_id")
-        kept = lookup(screened, accepted, ["file_id"], "left_semi")
+        kept = lookup(screened, accepted, ["file_id"], "left_semi", row_id="line_no")
         _stage(rules.clean_rows(kept), _unreadable_records(screened), staging)
     return outcomes
 
 
 def _file_outcomes(headers: DataFrame, screened: DataFrame) -> DataFrame:
     clean = F.isnull("reason")
+    # Partial sums may pass 64 bits even where the total does not.
+    volume = F.col("total_volume").cast("bigint").cast("decimal(28,0)")
     tallies = screened.groupBy("file_id").agg(
         *(F.bool_or(F.col("reason") == fault).alias(fault) for fault in _FILE_FAULTS),
         F.count_if(clean).alias("staged_rows"),
-        F.try_sum(F.when(clean, F.col("total_volume").cast("bigint"))).alias("total_volume"),
+        F.sum(F.when(clean, volume).otherwise(0)).alias("total_volume"),
     )
     outcome = first_match(
         [
@@ -113,7 +116,7 @@ def _file_outcomes(headers: DataFrame, screened: DataFrame) -> DataFrame:
         "file_id",
         outcome.alias("outcome"),
         *(
-            F.zeroifnull(F.when(outcome == "staged", F.col(name))).alias(name)
+            F.zeroifnull(F.when(outcome == "staged", F.col(name))).try_cast("bigint").alias(name)
             for name in ("staged_rows", "total_volume")
         ),
     )
