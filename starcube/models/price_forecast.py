@@ -41,7 +41,8 @@ def price_forecast(spark: SparkSession, source: Source, first_year: int = 2019)
     regions = materialize_if_large(regions)
 
     later = with_calendar(cube.between("sale_year", first_year, None).facts(), first_year)
-    later = lookup_each(later, [(types, ["type_name"]), (regions, ["region_name"])], "left")
+    levels = [(types, ["type_name"]), (regions, ["region_name"])]
+    later = lookup_each(later, levels, "left", row_id="sale_id")
     if overall is None:
         predicted = F.lit(0.0)
     else:

@@ -28,11 +28,12 @@ def type_classifier(spark: SparkSession, source: Source, first_year: int = 2019)
     cube = open_cube(spark, source).measured(*MEASURES).by("sale_year", "sale_month")
     labels = cube.star.members(TYPE).where(F.col("type_name").isin(CONVENTIONAL, ORGANIC))
     sizes = {name: F.log1p(F.abs(measure)) for name, measure in zip(SIZES, MEASURES, strict=True)}
-    facts = with_calendar(lookup(cube.facts(), labels, [TYPE.id], "left"), first_year)
+    facts = with_calendar(lookup(cube.facts(), labels, [TYPE.id], "left", "sale_id"), first_year)
     facts = facts.withColumns(sizes | {"organic": (F.col("type_name") == ORGANIC).cast("double")})
 
     in_training = (F.col("sale_year") < first_year) & F.isnotnull("type_name")
-    facts = lookup(facts, _regional_offsets(facts.where(in_training)), [REGION.id], "left")
+    offsets = _regional_offsets(facts.where(in_training))
+    facts = lookup(facts, offsets, [REGION.id], "left", "sale_id")
     facts = facts.fillna(0.0, list(REGIONAL))
     model = fit_linear(facts.where(in_training), (*SIZES, *REGIONAL, *CALENDAR), "organic")
 

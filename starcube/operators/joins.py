@@ -47,25 +47,32 @@ def materialize_if_large(table: DataFrame, folder: str | None = None) -> DataFra
 def narrow(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], folder: str | None = None
 ) -> DataFrame:
-    """The part of `table` that a join with `rows` needs, or all of it if that is as cheap.
+    """The part of `table` that a join with `rows` needs, or all of it if it can be broadcast.
 
-    A large table is then scanned, but not shuffled, for the sake of a small batch.
+    All later work then follows the size of `rows`. The table itself is scanned but not shuffled if
+    it is stored in buckets of `keys`, or if the distinct keys of `rows` can be broadcast.
     """
     shared_folder(table.sparkSession)
-    wanted = rows.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(wanted):
+    if fits_broadcast(table):
         return table
-    return materialize(table.join(wanted.distinct(), list(keys), "left_semi"), folder)
+    wanted = materialize_if_large(rows.select(*keys).distinct(), folder)
+    return materialize(table.join(wanted, list(keys), "left_semi"), folder)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
+) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however many rows share a key.
 
     A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and each
     key with more than one task's share of the rows, null included, is salted in proportion. Shares
     come from a sample, which only affects the balance of the work and never the result.
     """
-    return lookup_each(rows, [(table, keys)], how)
+    return lookup_each(rows, [(table, keys)], how, row_id)
 
 
 def lookup_each(
@@ -84,10 +91,11 @@ def lookup_each(
     steps = [(fits_broadcast(table), table, list(keys)) for table, keys in tables]
     # Broadcast joins come before the shuffles if they drop rows, and after if they only widen them.
     steps.sort(key=lambda step: step[0], reverse=how != "left")
+    sampled = iter(_sampled_salts(rows, [keys for is_small, _, keys in steps if not is_small]))
 
     joined = rows
     for is_small, table, keys in steps:
-        salts = None if is_small else _salts_per_key(rows.select(*keys))
+        salts = None if is_small else next(sampled)
         if salts is None:
             joined = joined.join(table, keys, how)
             continue
@@ -128,16 +136,27 @@ def _salts_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> Col
     return _salts(key_hash, {value: n / total for value, n in top if n * tasks > total}, tasks)
 
 
-def _salts_per_key(keys: DataFrame) -> Column | None:
-    """Into how many pieces the rows of a key are cut, or None if no key needs cutting."""
-    if keys.isStreaming:
-        return F.lit(STREAM_SALTS)
-    if fits_broadcast(keys):
-        return None
+def _sampled_salts(rows: DataFrame, joins: list[list[str]]) -> list[Column | None]:
+    """For the keys of each join: into how many pieces a key's rows are cut, or None if none is.
 
-    key_hash = _key_hash(keys)
-    tasks = shuffle_partitions(keys.sparkSession)
-    return _salts(key_hash, _frequent_values(keys.select(key_hash.alias("value")), tasks), tasks)
+    All joins share one sample. Fewer values than there are tasks can be hot in each of them.
+    """
+    if rows.isStreaming:
+        return [F.lit(STREAM_SALTS)] * len(joins)
+    if all(fits_broadcast(rows.select(*keys)) for keys in joins):
+        return [None] * len(joins)
+
+    tasks = shuffle_partitions(rows.sparkSession)
+    hashes = [_key_hash(rows.select(*keys)) for keys in joins]
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(F.array(*hashes)))
+    counts = sample.groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+    top = counts.orderBy(F.desc("count"), "col", "pos").take(tasks * len(joins))
+    total = max((count for *_, count in top), default=0)
+    shares: list[dict[int, float]] = [{} for _ in joins]
+    for join, value, count in top:
+        if value is not None and count >= MIN_SAMPLED_ROWS and count * tasks > total:
+            shares[join][value] = count / total
+    return [_salts(key_hash, hot, tasks) for key_hash, hot in zip(hashes, shares, strict=True)]
 
 
 def _key_hash(keys: DataFrame) -> Column:
@@ -157,18 +176,6 @@ def _salts(key_hash: Column, shares: dict[int, float], tasks: int) -> Column | N
     return first_match(cases).otherwise(1)
 
 
-def _frequent_values(values: DataFrame, parts: int) -> dict[int, float]:
-    """The values with a share above one in `parts`, of which there are fewer than `parts`."""
-    counts = values.sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
-    top = dict(counts.orderBy(F.desc("count"), "value").take(parts))
-    total = top.pop(None, 0)
-    return {
-        value: count / total
-        for value, count in top.items()
-        if count >= MIN_SAMPLED_ROWS and count * parts > total
-    }
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salts: Column
 ) -> DataFrame:

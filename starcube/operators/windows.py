@@ -13,6 +13,8 @@ from starcube.session import shuffle_partitions
 
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 16
+# More than a stored row takes, so a guess of the rows from their bytes gives enough samples.
+STORED_ROW_BYTES = 64
 
 
 def top_per_group(
@@ -89,7 +91,8 @@ def _with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     key = F.struct(*order)
     samples = shuffle_partitions(rows.sparkSession) * BLOCKS_PER_TASK * SAMPLES_PER_BLOCK
-    sample = rows.sample(min(1.0, samples / max(rows.count(), 1)), seed=0)
+    fraction = min(1.0, samples * STORED_ROW_BYTES / max(_largest_input_bytes(rows), 1))
+    sample = rows.select(*order).sample(fraction, seed=0).orderBy(F.xxhash64(key)).limit(samples)
     spaced = F.filter(
         F.sort_array(F.collect_list(key)),
         lambda _, place: F.pmod(place + 1, SAMPLES_PER_BLOCK) == 0,
@@ -105,3 +108,11 @@ def _with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         passed = F.get(splits, block + (step - 1)) <= F.col("_key")
         rows = rows.withColumn("_block", block + F.when(passed, step).otherwise(0))
     return rows.drop("_key")
+
+
+def _largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that `rows` is read from, which takes no pass over the rows."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    # Spark gives an unknown size as the largest long.
+    return max((size for size in sizes if size < 2**63 - 1), default=0)

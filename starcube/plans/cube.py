@@ -145,7 +145,8 @@ class Cube:
             levels = [level for level in self.levels if LEVELS[level].dimension == dimension]
             return self._filtered(self._members(dimension), dimension).select(dimension.id, *levels)
 
-        return lookup_each(self._stored_facts(), [(chosen(d), [d.id]) for d in self._dimensions()])
+        members = [(chosen(dimension), [dimension.id]) for dimension in self._dimensions()]
+        return lookup_each(self._stored_facts(), members, row_id="sale_id")
 
     def cells(self, *measures: str) -> DataFrame:
         """One row per combination of levels that has facts, with these measures."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import add_up
 from starcube.model import BAGS, FACT_COLUMNS, PRODUCT, SUM_TYPE
-from starcube.operators.joins import lookup, lookup_each, materialize_if_large
+from starcube.operators.joins import lookup_counted, lookup_each, materialize_if_large
 from starcube.sources.tables import Star, open_star
 
 # Each of the six volumes loses less than 1 when cleaning truncates it.
@@ -26,7 +26,7 @@ def repeated_facts(spark: SparkSession, source: str | Star) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        lookup(facts, materialize_if_large(groups), ["content"])
+        lookup_counted(facts, materialize_if_large(groups), ["content"], "copies", ["sale_id"])
         .where("sale_id > first_sale_id")
         .select("sale_id", "first_sale_id", "copies", "content.total_volume")
     )
@@ -43,7 +43,7 @@ def volume_balance(
     ]
     difference = F.col("total_volume") - (F.col("loose_volume") + F.col("bagged_volume"))
     return (
-        lookup_each(star.facts().where(F.isnotnull("total_volume")), parts)
+        lookup_each(star.facts().where(F.isnotnull("total_volume")), parts, row_id="sale_id")
         .withColumn("difference", difference.cast(SUM_TYPE))
         .where(F.abs("difference") >= tolerance)
         .select("sale_id", "total_volume", "loose_volume", "bagged_volume", "difference")

@@ -108,7 +108,7 @@ def price_outliers(spark: SparkSession, source: Source, spreads: int = 3) -> Dat
     reach = (upper - lower) * spreads
     fences = quartiles.withColumns({"lowest": lower - reach, "highest": upper + reach})
     return (
-        lookup(facts, fences, group)
+        lookup(facts, fences, group, row_id="sale_id")
         .where("average_price NOT BETWEEN lowest AND highest")
         .select("sale_id", *group, "average_price", *shares)
     )

@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = No
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (through_split - F.col("last_place")).alias("shift"))
     )
-    return lookup(scanned, materialize_if_large(shifts, folder), split).select(
+    return lookup(scanned, materialize_if_large(shifts, folder), split, row_id="place").select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -81,7 +81,7 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     A record is malformed if it or its header breaks the quoting, or if it has too many fields.
     """
-    records = lookup(lines.where(F.col("line_text") != ""), headers, ["file_id"])
+    records = lookup(lines.where(F.col("line_text") != ""), headers, ["file_id"], row_id="line_no")
     records = records.where(F.col("line_no") > F.col("header_line_no"))
     # The generator keeps later filters from splitting the line again for each field they test.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))

@@ -131,4 +131,4 @@ class LiveCumulativeVolume(LiveTable):
 def _located(facts: DataFrame, star: Star) -> DataFrame:
     """The facts with a volume and a known date and region."""
     members = [(star.members(dimension), [dimension.id]) for dimension in (DATE, REGION)]
-    return lookup_each(facts.where(F.isnotnull("total_volume")), members)
+    return lookup_each(facts.where(F.isnotnull("total_volume")), members, row_id="sale_id")

@@ -68,10 +68,10 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
         assert "Broadcast" not in physical_plan(joins.lookup(rows, spark.range(1000), ["id"]))
 
 
-def test_a_large_table_is_narrowed_to_a_small_batch(spark):
+def test_a_large_table_is_narrowed_to_a_batch_of_any_size(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert joins.narrow(spark.range(10_000), spark.range(5), ["id"]).count() == 5
-        assert joins.narrow(spark.range(10_000), spark.range(5000), ["id"]).count() == 10_000
+        assert joins.narrow(spark.range(10_000), spark.range(5000), ["id"]).count() == 5000
 
 
 def test_joins_that_would_repeat_salted_rows_are_refused(spark):
