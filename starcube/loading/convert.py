@@ -50,8 +50,12 @@ def loadable_rows(staged: DataFrame, *kept: Column | str) -> DataFrame:
     return rows.withColumnRenamed("type_encoded", "type_name")
 
 
+def converted_keys(staged: DataFrame, dimension: Dimension, *kept: str) -> DataFrame:
+    """A dimension's natural key from every row, with a null for each field that does not fit."""
+    fields = ("type_encoded",) if dimension == TYPE else dimension.key
+    return select_once(staged, *kept, *map(converted, fields)).toDF(*kept, *dimension.key)
+
+
 def candidate_keys(staged: DataFrame, dimension: Dimension, *kept: str) -> DataFrame:
     """A dimension's natural key from every row in which it converts, whatever else is there."""
-    fields = ("type_encoded",) if dimension == TYPE else dimension.key
-    keys = select_once(staged, *kept, *map(converted, fields)).toDF(*kept, *dimension.key)
-    return keys.where(all_present(dimension.key))
+    return converted_keys(staged, dimension, *kept).where(all_present(dimension.key))

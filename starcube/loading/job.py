@@ -111,8 +111,9 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
             members = MemberLoader(warehouse, folder, pending.highest_ids, options.repeatable_ids)
             accepted = rows.where(F.isnull("reason"))
             facts = _with_new_members(accepted, members, dimensions, options.fold_regions)
+            pending = pending.with_ids(members.last_ids)
         else:
-            rows = _refuse_unresolved(resolve_ids(rows, warehouse, dimensions, folder))
+            rows = _refuse_unresolved(resolve_ids(rows, warehouse, dimensions, folder, "sale_id"))
             rows = scratch.materialize(rows, folder)
             facts = rows.where(F.isnull("reason"))
 
@@ -125,7 +126,7 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
             partial(warehouse.write_facts, pending, facts),
             partial(warehouse.write_quarantine, pending, rejected),
         )
-    pending = replace(pending, highest_ids=pending.highest_ids | {"sale_id": last_sale_id})
+    pending = pending.with_ids({"sale_id": last_sale_id})
     return pending.replacing(options.year) if options.mode == "overwrite" else pending
 
 
@@ -156,13 +157,14 @@ def import_star(
     facts = source.facts().select(*FACT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
     years = source.members(DATE).select(DATE.id, F.year("sale_date").alias("sale_year"))
     highest_ids = facts.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in FACT_IDS))
+    dated = lookup(facts, years, [DATE.id], "left", row_id="sale_id")
     highest, *_ = run_together(
         warehouse.spark,
         highest_ids.first,
         partial(copy_dimensions, source, warehouse, *dimensions),
-        partial(warehouse.write_facts, pending, lookup(facts, years, [DATE.id], "left")),
+        partial(warehouse.write_facts, pending, dated),
     )
-    return warehouse.commit(replace(pending, highest_ids=highest.asDict()))
+    return warehouse.commit(pending.with_ids(highest.asDict()))
 
 
 def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
@@ -182,7 +184,7 @@ def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
 def _refuse_damaged_batches(rows: DataFrame, folder: str) -> DataFrame:
     damaged = rows.where(F.isnotnull("reason")).select("batch_id").distinct()
     refusals = materialize_if_large(damaged.withColumn("refusal", F.lit("refused_batch")), folder)
-    marked = lookup(rows, refusals, ["batch_id"], "left")
+    marked = lookup(rows, refusals, ["batch_id"], "left", row_id="sale_id")
     return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
 
 

@@ -1,16 +1,16 @@
 """Finding and adding dimension members. A stored member is never updated or deleted."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import all_present
 from starcube.functions.text import fold_name
-from starcube.model import REGION, REQUIRED_DIMENSIONS, Dimension
+from starcube.model import REGION, REQUIRED_DIMENSIONS, REQUIRED_IDS, REQUIRED_KEYS, Dimension
 from starcube.operators.frames import union_all
-from starcube.operators.joins import lookup, lookup_each, narrow
+from starcube.operators.joins import lookup, lookup_each, materialize_if_large, narrow
 from starcube.operators.numbering import number_rows
 from starcube.sources.scratch import materialize
 from starcube.sources.tables import Star
@@ -22,23 +22,44 @@ def resolve_ids(
     star: Star,
     dimensions: Sequence[Dimension] = REQUIRED_DIMENSIONS,
     folder: str | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add each dimension's id for the row's natural key, null if the star has no such member.
 
-    Should several members share a key, the lowest id stands for them, so no row is doubled.
+    Should several members share a key, the lowest id stands for them, so no row is doubled. A
+    unique column `row_id` lets equal rows be spread over tasks even if they lie in one file.
     """
 
     def ids(dimension: Dimension) -> DataFrame:
         stored = narrow(star.members(dimension), rows, dimension.key, folder)
         return stored.groupBy(*dimension.key).agg(F.min(dimension.id).alias(dimension.id))
 
-    return lookup_each(rows, [(ids(dimension), dimension.key) for dimension in dimensions], "left")
+    return lookup_each(rows, [(ids(each), each.key) for each in dimensions], "left", row_id)
 
 
-def highest_id(table: DataFrame, column: str) -> int:
-    """The largest value of an id column, 0 for an empty table."""
-    top = table.select(column).orderBy(F.desc(column)).first()
-    return top[0] if top else 0
+def facts_matching(
+    facts: DataFrame, rows: DataFrame, star: Star, folder: str | None = None
+) -> DataFrame:
+    """The `facts` whose five members have the natural keys of one of the `rows`, beside those keys.
+
+    The keys are turned into ids first, so the facts are joined once and never with a dimension.
+    """
+    keys = rows.select(*REQUIRED_KEYS).distinct()
+    keys = materialize_if_large(keys.withColumn("key_hash", F.xxhash64(*REQUIRED_KEYS)), folder)
+    stored = [(narrow(star.members(d), keys, d.key, folder), d.key) for d in REQUIRED_DIMENSIONS]
+    wanted = materialize(lookup_each(keys, stored, row_id="key_hash").drop("key_hash"), folder)
+    return lookup(facts, wanted, REQUIRED_IDS, row_id="sale_id")
+
+
+def highest_id(table: DataFrame, column: str, at_least: int | None = None) -> int:
+    """The largest value of an id column, 0 for an empty table, and never below `at_least`.
+
+    Parquet's statistics let the scan skip every row group that stays within `at_least`.
+    """
+    ids = table.select(column)
+    top = ids if at_least is None else ids.where(F.col(column) > at_least)
+    found = top.orderBy(F.desc(column)).first()
+    return found[0] if found else at_least or 0
 
 
 @dataclass(frozen=True)
@@ -47,13 +68,15 @@ class MemberLoader:
 
     New ids are dense. They follow the stored ones and `highest_ids`, which defaults to the ids that
     the load log has seen in facts. With `repeatable_ids` they rise with the natural key, which
-    costs a sort. Intermediate tables go to the scratch `folder`.
+    costs a sort. Intermediate tables go to the scratch `folder`. `last_ids` gains the highest id of
+    each dimension that is added to.
     """
 
     warehouse: Warehouse
     folder: str | None = None
     highest_ids: Mapping[str, int] | None = None
     repeatable_ids: bool = False
+    last_ids: dict[str, int] = field(default_factory=dict, init=False)
 
     def add(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """Add the natural keys of `rows`, and return the id of each distinct one.
@@ -102,14 +125,15 @@ class MemberLoader:
         used = self.highest_ids
         if used is None:
             used = self.warehouse.last_load().highest_ids
-        stored = highest_id(self.warehouse.members(dimension), dimension.id)
-        after = max(stored, used.get(dimension.id, 0))
+        members = self.warehouse.members(dimension)
+        after = highest_id(members, dimension.id, at_least=used.get(dimension.id, 0))
 
         is_new = F.isnull("stored_id")
         order = dimension.key if self.repeatable_ids else ()
         members, last = number_rows(
             matched, dimension.id, order=order, after=after, only=is_new, folder=self.folder
         )
+        self.last_ids[dimension.id] = last
         if last > after:
             self.warehouse.append_members(dimension, members.where(is_new))
         return members.withColumn(dimension.id, F.coalesce("stored_id", dimension.id))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.numbers import exact_sum
+from starcube.loading.members import facts_matching
 from starcube.model import BAGS, MEASURES, PRODUCT, REQUIRED_DIMENSIONS, REQUIRED_KEYS, Dimension
 from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup_each, narrow
@@ -48,12 +49,14 @@ def count_new_members(rows: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def reconcile(rows: DataFrame, star: Star) -> DataFrame:
-    """Per batch, the rows that the star has already, has with other measures, or does not have."""
+def reconcile(rows: DataFrame, star: Star, folder: str | None = None) -> DataFrame:
+    """Per batch, the rows that the star has already, has with other measures, or does not have.
+
+    The rows need a unique `row_id`.
+    """
     content = (*REQUIRED_KEYS, *MEASURES)
-    members = [(narrow(star.members(d), rows, d.key), [d.id]) for d in REQUIRED_DIMENSIONS]
-    stored = lookup_each(star.facts(), members).select(*content)
-    stored = materialize(narrow(stored, rows, REQUIRED_KEYS).distinct())
+    stored = facts_matching(star.facts(), rows, star, folder).select(*content)
+    stored = materialize(stored.distinct(), folder)
 
     reports = stored.select(*REQUIRED_KEYS).distinct()
     marked = lookup_each(
@@ -63,6 +66,7 @@ def reconcile(rows: DataFrame, star: Star) -> DataFrame:
             (stored.withColumn("identical", F.lit(True)), content),
         ],
         "left",
+        row_id="row_id",
     )
     identical_volume = exact_sum(F.when(F.col("identical"), F.col("total_volume")))
     return marked.groupBy("batch_id").agg(

@@ -34,7 +34,7 @@ from starcube.model import (
 from starcube.operators.frames import union_all
 from starcube.operators.numbering import number_rows
 from starcube.plans.cube import Cube
-from starcube.sources.scratch import materialize
+from starcube.sources.scratch import materialize, temporary_folder
 from starcube.sources.tables import TableFolder, read_table
 from starcube.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The five stored ids of every loadable row, null where the member is missing."""
     rows = parsed_once(spark, folder)
     resolved = all_present(REQUIRED_IDS).alias("resolved")
-    return members.resolve_ids(rows, TableFolder(spark, folder)).select(
+    return members.resolve_ids(rows, TableFolder(spark, folder), row_id="row_id").select(
         "batch_id", "sale_date", "region_name", *MEASURES, *REQUIRED_IDS, resolved
     )
 
@@ -69,8 +69,9 @@ def new_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def already_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each batch the star already has, since a load would append them again."""
-    rows = parsed_once(spark, folder)
-    return preflight.reconcile(rows, TableFolder(spark, folder))
+    with temporary_folder(spark, "reconcile") as work:
+        rows = parsed_once(spark, folder, work)
+        return materialize(preflight.reconcile(rows, TableFolder(spark, folder), work))
 
 
 def approx_dimension_growth(spark: SparkSession, folder: str) -> DataFrame:

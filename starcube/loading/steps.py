@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starcube.functions.columns import all_present
 from starcube.functions.text import parse_int
 from starcube.loading import job, members
-from starcube.loading.convert import candidate_keys, loadable_rows
+from starcube.loading.convert import candidate_keys, converted_keys, loadable_rows
 from starcube.loading.preflight import key_as_text
 from starcube.loading.trial import (
+    identified_rows,
     merge_into_copies,
     parsed_once,
     staged_rows,
@@ -25,6 +26,7 @@ from starcube.model import (
     REGION,
     REQUIRED_DIMENSIONS,
     REQUIRED_IDS,
+    Dimension,
 )
 from starcube.operators.frames import union_all
 from starcube.operators.joins import narrow
@@ -65,16 +67,16 @@ def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The stored id of every staged row's region, looked up by name; null on a miss."""
-    names = candidate_keys(staged_rows(spark, folder), REGION, "batch_id")
-    found = members.resolve_ids(names, TableFolder(spark, folder), [REGION])
-    return found.select("batch_id", *REGION.key, REGION.id)
+    return _stored_ids(identified_rows(spark, folder), TableFolder(spark, folder), REGION)
 
 
 def product_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored id of every staged row's product, looked up by its triple; null on a miss."""
-    triples = candidate_keys(staged_rows(spark, folder), PRODUCT, "batch_id")
-    found = members.resolve_ids(triples, TableFolder(spark, folder), [PRODUCT])
-    return found.select("batch_id", *PRODUCT.key, PRODUCT.id)
+    """The stored id of every staged row's product, looked up by its triple; null on a miss.
+
+    A value that is not a 32-bit integer is shown as null, and its row is a miss.
+    """
+    triples = converted_keys(identified_rows(spark, folder), PRODUCT, "batch_id", "row_id")
+    return _stored_ids(triples, TableFolder(spark, folder), PRODUCT)
 
 
 def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +88,8 @@ def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and measures of the loadable rows whose five members are all stored."""
-    rows = members.resolve_ids(parsed_once(spark, folder), TableFolder(spark, folder))
+    star = TableFolder(spark, folder)
+    rows = members.resolve_ids(parsed_once(spark, folder), star, row_id="row_id")
     return rows.where(all_present(REQUIRED_IDS)).select("batch_id", *REQUIRED_IDS, *MEASURES)
 
 
@@ -115,3 +118,8 @@ def facts_of_known_members(spark: SparkSession, folder: str) -> DataFrame:
     job.copy_dimensions(TableFolder(spark, folder), warehouse, *REQUIRED_DIMENSIONS)
     job.load(staged_rows(spark, folder), warehouse, job.LoadOptions(add_members=False))
     return warehouse.facts().select(*REQUIRED_IDS, *MEASURES, "sale_year")
+
+
+def _stored_ids(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
+    found = members.resolve_ids(rows, star, [dimension], row_id="row_id")
+    return found.select("batch_id", *dimension.key, dimension.id)

@@ -29,9 +29,15 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staged_sales").drop("city_name")
 
 
-def parsed_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The loadable rows with their batch, ready to be read several times."""
-    return materialize_if_large(loadable_rows(staged_rows(spark, folder), "batch_id"))
+def identified_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows with a `row_id`: their place in the scan, which a retried task repeats."""
+    return staged_rows(spark, folder).withColumn("row_id", F.monotonically_increasing_id())
+
+
+def parsed_once(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The loadable rows with their batch and `row_id`, ready to be read several times."""
+    rows = loadable_rows(identified_rows(spark, folder), "batch_id", "row_id")
+    return materialize_if_large(rows, work)
 
 
 def trial_copy(

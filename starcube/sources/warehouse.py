@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.model import (
+    BAGS,
     BATCH_SCHEMA,
     DIMENSIONS,
     FACT_COLUMNS,
     FACT_SCHEMA,
     FACT_TABLE,
+    PRODUCT,
     Dimension,
 )
 from starcube.operators.frames import small_table
 from starcube.sources import files, scratch
+from starcube.sources.buckets import BucketedTable
 from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.tables import STAR_SCHEMAS, Star
 
@@ -40,6 +43,7 @@ _BY_LOAD = {
         USING parquet PARTITIONED BY (load_no)""",
 }
 _TABLES = {each.table: f"({each.schema}) USING parquet" for each in DIMENSIONS} | _BY_LOAD
+_BUCKETED = {each.table: each for each in (PRODUCT, BAGS)}
 _VIEW_COMMENT = "as of load {}"
 _LOG_SCHEMA = """load_no int, follows int, name string, first_live_load int,
     year_reloads map<string,int>, abandoned array<int>, highest_ids map<string,bigint>"""
@@ -64,6 +68,10 @@ class Load:
     abandoned: list[int] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
 
+    def with_ids(self, highest_ids: dict[str, int]) -> Self:
+        """This load as one that has given out ids up to these."""
+        return replace(self, highest_ids=self.highest_ids | highest_ids)
+
     def replacing(self, year: int | None = None) -> Self:
         """This load as one that replaces the earlier facts of a year, or of all years."""
         if year is None:
@@ -90,13 +98,23 @@ class Warehouse(Star):
 
     Opening a warehouse creates whatever the catalog lacks and leaves stored data alone. With a
     metastore, `location` is needed only the first time.
+
+    The two dimensions that grow with the facts are stored in buckets of their natural keys, so a
+    load shuffles its own rows but not theirs. `buckets` counts only until they have members.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        buckets: int | None = None,
+    ):
         if not re.fullmatch(r"[A-Za-z]\w*", database, re.ASCII):
             raise ValueError(f"{database!r} is not a valid database name")
         super().__init__(spark)
         self.database = database
+        self._buckets = buckets
         self.location = self._create_database(location)
         self._log = SnapshotTable(spark, f"{self.location}/load_log", _LOG_SCHEMA)
         self._create_tables()
@@ -120,6 +138,8 @@ class Warehouse(Star):
 
     def table(self, name: str) -> DataFrame:
         # The catalog may remember old files or sizes, and new ids must not be based on those.
+        if name in _BUCKETED:
+            return self._bucketed(_BUCKETED[name]).read()
         if name in STAR_SCHEMAS and name != FACT_TABLE:
             return self.spark.read.schema(STAR_SCHEMAS[name]).parquet(self._path(name))
         return self.spark.table(f"{self.database}.{name}")
@@ -175,10 +195,10 @@ class Warehouse(Star):
         types = {dimension.id: "bigint"} | dict.fromkeys(dimension.key, dimension.key_type)
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
         rows = members.selectExpr(*casts)
-        # Hadoop publishes all finished task files of the same attempt number. A number of its own
-        # keeps this write from publishing those that a killed run left behind.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        rows.write.options(**attempt).parquet(self._path(dimension.table), mode="append")
+        if dimension.table in _BUCKETED:
+            self._bucketed(dimension).append(rows)
+        else:
+            rows.write.options(**files.own_attempt()).parquet(self._path(dimension.table), "append")
         self.spark.catalog.refreshTable(f"{self.database}.{dimension.table}")
 
     def write_facts(self, load: Load, facts: DataFrame) -> None:
@@ -214,6 +234,10 @@ class Warehouse(Star):
         found = log.orderBy(F.desc("load_no")).first()
         return Load(**found.asDict()) if found else None
 
+    def _bucketed(self, dimension: Dimension) -> BucketedTable:
+        folder = self._path(dimension.table)
+        return BucketedTable(self.spark, folder, dimension.schema, dimension.key, self._buckets)
+
     def _path(self, table: str, load_no: int | None = None) -> str:
         return f"{self.location}/{table}" + (f"/load_no={load_no}" if load_no else "")
 

@@ -1,7 +1,8 @@
 """Holding back staged rows that an earlier batch has delivered already.
 
 Rows can be sent again after any time, so no watermark could bound a state store. The memory is a
-Parquet table of SHA-256 digests instead, which each arrival reads and then extends.
+table of SHA-256 digests instead, which each arrival reads and then extends. It is stored in
+buckets, so an arrival shuffles only its own rows.
 """
 
 from functools import partial
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcube.model import BATCH_SCHEMA, BATCH_TYPES, STAGED_FIELDS
+from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup, narrow
 from starcube.plans.concurrency import run_together
 from starcube.sources import files, scratch
+from starcube.sources.buckets import BucketedTable
 from starcube.streaming.arrivals import Schedule
 
 _SEEN_SCHEMA = "digest binary, first_batch bigint"
-_SCHEMAS = {"passed": BATCH_SCHEMA, "held": BATCH_SCHEMA, "seen": _SEEN_SCHEMA}
+_OUTPUTS = ("passed", "held", "unbatched")
 
 
 class ResendFilter:
@@ -25,13 +28,15 @@ class ResendFilter:
 
     Rows are the same if all their fields are, as exact text; a null equals only a null. A row is
     held if the same one came in a lower batch, so repeats within its first batch all pass. Batches
-    must arrive in ascending order.
+    must arrive in ascending order. A row with a null `batch_id` has no place in that order, and is
+    set aside in the folder `unbatched`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        for name in _SCHEMAS:
+        self._seen = BucketedTable(spark, f"{folder}/digests", _SEEN_SCHEMA, ["digest"])
+        for name in _OUTPUTS:
             files.make_folder(spark, f"{folder}/{name}")
 
     def start(self, staged: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -46,6 +51,10 @@ class ResendFilter:
         """The rows held back so far."""
         return self._read("held").select(*BATCH_TYPES)
 
+    def unbatched(self) -> DataFrame:
+        """The rows set aside so far for having no batch."""
+        return self._read("unbatched").select(*BATCH_TYPES)
+
     def account(self) -> DataFrame:
         """The numbers of passed and held rows of each batch."""
         passed = self.passed().select("batch_id", F.lit(True).alias("passed"))
@@ -63,37 +72,41 @@ class ResendFilter:
         """Filter one micro-batch. A replay rewrites only what was left unfinished."""
         digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGED_FIELDS, "city_name")), 256))
         with scratch.temporary_folder(self.spark, "resent") as work:
-            rows = scratch.materialize(rows.withColumn("digest", digest), work)
-            earlier = self._read("seen").where(F.col("arrival_no") < arrival_no).drop("arrival_no")
-            firsts = (
-                rows.select("digest", "batch_id")
-                .unionByName(narrow(earlier, rows, ["digest"], work), allowMissingColumns=True)
-                .groupBy("digest")
-                .agg(F.min("batch_id").alias("batch_id"), F.min("first_batch").alias("first_batch"))
-                .where(F.isnotnull("batch_id"))
-                .select("digest", F.least("batch_id", "first_batch").alias("first_batch"))
-            )
-            self._write("seen", arrival_no, firsts)
-
-            firsts = self.spark.read.schema(_SEEN_SCHEMA).parquet(self._part("seen", arrival_no))
-            rows = lookup(rows, firsts, ["digest"])
-            outputs = {"passed": "batch_id = first_batch", "held": "batch_id > first_batch"}
+            marks = {"digest": digest, "row_id": F.monotonically_increasing_id()}
+            rows = scratch.materialize(rows.withColumns(marks), work)
+            marked = lookup(rows, self._first_batches(rows, work), ["digest"], row_id="row_id")
+            outputs = {
+                "passed": marked.where("batch_id = first_batch"),
+                "held": marked.where("batch_id > first_batch"),
+                "unbatched": rows.where(F.isnull("batch_id")),
+            }
             run_together(
                 self.spark,
-                *(
-                    partial(self._write, name, arrival_no, rows.where(test).select(*BATCH_TYPES))
-                    for name, test in outputs.items()
-                ),
+                *(partial(self._write, name, arrival_no, part) for name, part in outputs.items()),
             )
 
+    def _first_batches(self, rows: DataFrame, work: str) -> DataFrame:
+        """The lowest batch of each digest of `rows`. Only what is news is added to the memory."""
+        known = narrow(self._seen.read().select("digest", "first_batch"), rows, ["digest"], work)
+        firsts = scratch.materialize(
+            union_all([rows.select("digest", "batch_id"), known])
+            .groupBy("digest")
+            .agg(F.min("batch_id").alias("batch_id"), F.min("first_batch").alias("first_batch"))
+            .where(F.isnotnull("batch_id")),
+            work,
+        )
+        news = firsts.where("first_batch IS NULL OR batch_id < first_batch")
+        self._seen.append(news.select("digest", F.col("batch_id").alias("first_batch")))
+        return firsts.select("digest", F.least("batch_id", "first_batch").alias("first_batch"))
+
     def _part(self, name: str, arrival_no: int) -> str:
         return f"{self.folder}/{name}/arrival_no={arrival_no}"
 
     def _read(self, name: str) -> DataFrame:
-        schema = f"{_SCHEMAS[name]}, arrival_no bigint"
+        schema = f"{BATCH_SCHEMA}, arrival_no bigint"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _write(self, name: str, arrival_no: int, rows: DataFrame) -> None:
         part = self._part(name, arrival_no)
         if not files.exists(self.spark, f"{part}/_SUCCESS"):
-            rows.write.parquet(part, mode="overwrite")
+            rows.select(*BATCH_TYPES).write.parquet(part, mode="overwrite")
