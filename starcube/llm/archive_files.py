@@ -84,11 +84,10 @@ def write_archives(
 
     members = records.select("record").mapInArrow(pack, "member binary")
     members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
-    system, _ = files.locate(records.sparkSession, folder)
     for name in files.list_names(records.sparkSession, folder):
         if name.endswith(".txt"):
-            names = (name, name.removesuffix(".txt") + suffix)
-            system.rename(*(files.locate(records.sparkSession, f"{folder}/{n}")[1] for n in names))
+            written = f"{folder}/{name}"
+            files.move(records.sparkSession, written, written.removesuffix(".txt") + suffix)
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
