@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.cleaning import rules
+from starcube.cleaning.rules import STRICT, Forms
 from starcube.functions.columns import first_match
 from starcube.model import EXCLUDED_YEAR, TYPE_CODES
 from starcube.operators.frames import small_table
@@ -17,6 +18,7 @@ from starcube.sources import extracts, files, scratch
 from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.staged import write_staged_csv
 
+MAX_EXTRA_COLUMNS = 1000
 # The faults that refuse a whole file, most serious first.
 _FILE_FAULTS = ("malformed", "bad_date", "bad_number")
 
@@ -54,31 +56,42 @@ def extend_codes(rows: DataFrame, saved: SnapshotTable) -> DataFrame:
     return saved.read()
 
 
-def clean_raw(raw: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR) -> None:
+def clean_raw(
+    raw: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR, forms: Forms = STRICT
+) -> None:
     """Clean typed raw rows. An input that lacks a column is refused before anything is written."""
-    screened = rules.screen_raw(raw, excluded_year)
-    unreadable = rules.rejected_rows(screened).where(rules.is_unreadable())
-    _stage(rules.clean_rows(screened), unreadable, staging)
+    screened = rules.screen_raw(raw, excluded_year, forms)
+    with scratch.temporary_folder(raw.sparkSession, "clean") as folder:
+        wanted = screened.where(F.isnull("reason") | rules.is_unreadable())
+        screened = scratch.materialize(wanted, folder)
+        unreadable = rules.rejected_rows(screened)
+        _stage(rules.clean_rows(screened, forms), unreadable, staging)
 
 
-def clean_extracts(lines: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR) -> None:
+def clean_extracts(
+    lines: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR, forms: Forms = STRICT
+) -> None:
     """Clean the lines of delivered files record by record."""
     with scratch.temporary_folder(lines.sparkSession, "clean") as folder:
-        records = extracts.split_records(lines, extracts.file_headers(lines, folder))
-        screened = scratch.materialize(rules.screen_records(records, excluded_year), folder)
-        _stage(rules.clean_rows(screened), _unreadable_records(screened), staging)
+        screened = screen_lines(lines, excluded_year, forms, folder)
+        _stage(rules.clean_rows(screened, forms), unreadable_records(screened), staging)
 
 
 def clean_extract_folder(
-    spark: SparkSession, extract_folder: str, staging: Staging, excluded_year: int = EXCLUDED_YEAR
+    spark: SparkSession,
+    extract_folder: str,
+    staging: Staging,
+    excluded_year: int = EXCLUDED_YEAR,
+    forms: Forms = STRICT,
 ) -> None:
     """Clean the CSV files in `extract_folder` record by record."""
     with scratch.temporary_folder(spark, "lines") as folder:
-        clean_extracts(extracts.read_lines(spark, extract_folder, folder), staging, excluded_year)
+        lines = extracts.read_lines(spark, extract_folder, folder)
+        clean_extracts(lines, staging, excluded_year, forms)
 
 
 def clean_whole_files(
-    lines: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR
+    lines: DataFrame, staging: Staging, excluded_year: int = EXCLUDED_YEAR, forms: Forms = STRICT
 ) -> DataFrame:
     """Clean each delivered file all or nothing, and return what became of each.
 
@@ -89,14 +102,36 @@ def clean_whole_files(
     headers = extracts.file_headers(lines)
     with scratch.temporary_folder(lines.sparkSession, "clean") as folder:
         records = extracts.split_records(lines, headers)
-        screened = scratch.materialize(rules.screen_records(records, excluded_year), folder)
+        screened = scratch.materialize(rules.screen_records(records, excluded_year, forms), folder)
         outcomes = scratch.materialize(_file_outcomes(headers, screened))
         accepted = outcomes.where("outcome = 'staged'").select("file_id")
         kept = lookup(screened, accepted, ["file_id"], "left_semi", row_id="line_no")
-        _stage(rules.clean_rows(kept), _unreadable_records(screened), staging)
+        _stage(rules.clean_rows(kept, forms), unreadable_records(screened), staging)
     return outcomes
 
 
+def screen_lines(lines: DataFrame, excluded_year: int, forms: Forms, folder: str) -> DataFrame:
+    """Split and screen the lines of delivered files once, into the scratch `folder`."""
+    records = extracts.split_records(lines, extracts.file_headers(lines, folder))
+    return scratch.materialize(rules.screen_records(records, excluded_year, forms), folder)
+
+
+def unreadable_records(screened: DataFrame) -> DataFrame:
+    """The screened records that belong in quarantine, with their place, reason and text."""
+    unreadable = screened.where(rules.is_unreadable())
+    return unreadable.select("file_id", "line_no", "reason", "column_name", "line_text")
+
+
+def extra_fields(clean: DataFrame) -> dict[str, Column]:
+    """The extra columns that any of the clean rows carries, in the order of their names."""
+    if "extra" not in clean.columns:
+        return {}
+    names = clean.select(F.explode(F.map_keys("extra"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(names) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the delivery has over {MAX_EXTRA_COLUMNS} different extra columns")
+    return {name: F.col("extra")[name] for (name,) in sorted(names)}
+
+
 def _file_outcomes(headers: DataFrame, screened: DataFrame) -> DataFrame:
     clean = F.isnull("reason")
     # Partial sums may pass 64 bits even where the total does not.
@@ -122,11 +157,6 @@ def _file_outcomes(headers: DataFrame, screened: DataFrame) -> DataFrame:
     )
 
 
-def _unreadable_records(screened: DataFrame) -> DataFrame:
-    unreadable = screened.where(rules.is_unreadable())
-    return unreadable.select("file_id", "line_no", "reason", "column_name", "line_text")
-
-
 def _stage(clean: DataFrame, unreadable: DataFrame, staging: Staging) -> None:
     spark = clean.sparkSession
 
@@ -135,6 +165,7 @@ def _stage(clean: DataFrame, unreadable: DataFrame, staging: Staging) -> None:
             codes = extend_codes(clean, saved_codes(spark, staging.codes))
         else:
             codes = fit_codes(clean, "type_name")
-        write_staged_csv(encode(clean, "type_name", codes, "type_encoded"), staging.staged)
+        encoded = encode(clean, "type_name", codes, "type_encoded")
+        write_staged_csv(encoded, staging.staged, extra_fields(clean))
 
     run_together(spark, write_staged, lambda: files.write_output(unreadable, staging.quarantine))

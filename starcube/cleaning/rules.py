@@ -6,19 +6,43 @@ of course. Rows with any other reason are unreadable and belong in quarantine.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import any_of, constant, first_match
 from starcube.functions.numbers import truncate
-from starcube.functions.text import parse_date, parse_double, parse_int
-from starcube.model import EXCLUDED_YEAR, RAW_COLUMNS, RAW_NUMBERS, VOLUMES
+from starcube.functions.text import parse_any_double, parse_date, parse_double, parse_int
+from starcube.model import EXCLUDED_YEAR, RAW_COLUMNS, RAW_NUMBERS, TYPE_CODES, VOLUMES
 from starcube.operators.frames import require_columns, select_once
-from starcube.sources.extracts import bind_fields
+from starcube.sources.extracts import bind_fields, extra_values
 
 DROPPED = ("excluded_year", "incomplete")
 
+Rule = tuple[Column, str, str | None]
+
+
+@dataclass(frozen=True)
+class Forms:
+    """What cleaning accepts and keeps beyond the regular layout and its strict text forms.
+
+    date_formats: further Spark datetime patterns, such as "M/d/yyyy". They are tried first.
+    any_number: accept exponents, a plus sign and any number of digits in prices and volumes.
+    extra_columns: stage all other columns too, such as `city_name`. Like any other, a row that
+        misses a value in one of its own file's extra columns is incomplete.
+    prices_in_cents: round prices as the star will, since a double can have more digits than
+        loading accepts.
+    """
+
+    date_formats: tuple[str, ...] = ()
+    any_number: bool = False
+    extra_columns: bool = False
+    prices_in_cents: bool = False
+
+
+STRICT = Forms()
+
 
 def is_missing(name: str) -> Column:
     """Whether a raw column is null or NaN."""
@@ -40,33 +64,54 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(~any_of(is_missing(name) for name in RAW_COLUMNS))
 
 
-def screen_raw(raw: DataFrame, excluded_year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Screen typed raw rows. They keep their values and gain `day`, the parsed date."""
+def extra_names(raw: DataFrame) -> list[str]:
+    """The columns of typed raw rows beyond the regular ones."""
+    return [name for name in raw.columns if name not in RAW_COLUMNS]
+
+
+def screen_raw(
+    raw: DataFrame, excluded_year: int = EXCLUDED_YEAR, forms: Forms = STRICT
+) -> DataFrame:
+    """Screen typed raw rows. They keep their values and gain `day`, the parsed date.
+
+    If extra columns are to be kept, they travel as text in the map `extra`.
+    """
     require_columns(raw, RAW_COLUMNS)
-    dated = raw.select(*RAW_COLUMNS, parse_date(F.col("sale_date")).alias("day"))
+    added = [parse_date(F.col("sale_date"), forms.date_formats).alias("day")]
+    if forms.extra_columns:
+        names = extra_names(raw)
+        texts = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names)
+        values = F.array(*texts).cast("array<string>")
+        added.append(F.map_from_arrays(constant(names, "array<string>"), values).alias("extra"))
+    dated = raw.select(*RAW_COLUMNS, *added)
     return _with_fault(
         dated,
         [
             (F.col("sale_year") == excluded_year, "excluded_year", "sale_year"),
             *((is_missing(name), "incomplete", name) for name in RAW_COLUMNS),
+            *_extra_column_rules(forms),
             (F.isnull("day"), "bad_date", "sale_date"),
             *((truncate(F.col(name)).isNull(), "bad_volume", name) for name in VOLUMES),
         ],
     )
 
 
-def screen_records(records: DataFrame, excluded_year: int = EXCLUDED_YEAR) -> DataFrame:
+def screen_records(
+    records: DataFrame, excluded_year: int = EXCLUDED_YEAR, forms: Forms = STRICT
+) -> DataFrame:
     """Screen the records of delivered files, giving them the columns that `screen_raw` gives.
 
-    They keep `file_id` and `line_no`, and unreadable ones keep their `line_text` too.
+    They keep `file_id` and `line_no`, and their `line_text` if they may be quarantined.
     """
     origin = ("file_id", "line_no", "line_text", "malformed")
+    if forms.extra_columns:
+        records, origin = records.withColumn("extra", extra_values()), (*origin, "extra")
     parsed = select_once(
         bind_fields(records, *origin),
         *origin,
         first_match((F.isnull(name), name) for name in RAW_COLUMNS).alias("first_missing"),
-        parse_date(F.col("sale_date")).alias("day"),
-        *(parse_double(F.col(name)).alias(name) for name in RAW_NUMBERS),
+        parse_date(F.col("sale_date"), forms.date_formats).alias("day"),
+        *(_number(name, forms).alias(name) for name in RAW_NUMBERS),
         # '2015.0' is the excluded year, although it is not a readable one.
         parse_double(F.col("sale_year")).alias("year_number"),
         parse_int(F.col("sale_year")).alias("sale_year"),
@@ -79,23 +124,27 @@ def screen_records(records: DataFrame, excluded_year: int = EXCLUDED_YEAR) -> Da
             (F.col("malformed"), "malformed", None),
             (F.col("year_number") == excluded_year, "excluded_year", "sale_year"),
             *((F.col("first_missing") == name, "incomplete", name) for name in RAW_COLUMNS),
+            *_extra_column_rules(forms),
             (F.isnull("day"), "bad_date", "sale_date"),
             *((F.isnull(name), "bad_number", name) for name in (*RAW_NUMBERS, "sale_year")),
         ],
     )
-    screened = screened.withColumn("line_text", F.when(is_unreadable(), F.col("line_text")))
+    is_doubtful = is_unreadable() | ~F.col("type_name").isin(*TYPE_CODES)
+    screened = screened.withColumn("line_text", F.when(is_doubtful, F.col("line_text")))
     return screened.drop("malformed", "first_missing", "year_number")
 
 
-def clean_rows(screened: DataFrame) -> DataFrame:
+def clean_rows(screened: DataFrame, forms: Forms = STRICT) -> DataFrame:
     """The rows that passed screening, with staged types but with `type_name` not yet encoded."""
+    price = F.col("average_price")
     return screened.where(F.isnull("reason")).select(
         F.col("day").alias("sale_date"),
-        "average_price",
+        (F.round(price, 2) if forms.prices_in_cents else price).alias("average_price"),
         *(F.col(name).cast("bigint") for name in VOLUMES),
         "sale_year",
         F.col("region_name").cast("string"),
         "type_name",
+        *(["extra"] if forms.extra_columns else []),
     )
 
 
@@ -104,7 +153,20 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select("reason", "column_name", *RAW_COLUMNS)
 
 
-def _with_fault(rows: DataFrame, rules: Iterable[tuple[Column, str, str | None]]) -> DataFrame:
+def _number(name: str, forms: Forms) -> Column:
+    if not forms.any_number:
+        return parse_double(F.col(name))
+    number = parse_any_double(F.col(name))
+    return F.when(truncate(number).isNotNull(), number) if name in VOLUMES else number
+
+
+def _extra_column_rules(forms: Forms) -> list[Rule]:
+    if not forms.extra_columns:
+        return []
+    return [(F.exists(F.map_values("extra"), lambda value: value.isNull()), "incomplete", None)]
+
+
+def _with_fault(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     conditions, reasons, columns = zip(*rules, strict=True)
     first_broken = first_match((broken, number) for number, broken in enumerate(conditions))
     return (

@@ -1,6 +1,7 @@
 """Strict readings of text. Nothing is trimmed, and text in any other form gives null."""
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ from starcube.model import MEASURE_TYPE
 INTEGER_TEXT = r"\A-?[0-9]{1,15}\z"
 DECIMAL_TEXT = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
 MAX_DIGITS = 15
+# Any number of digits, either sign, a point at either end, and an exponent.
+ANY_NUMBER_TEXT = r"\A[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+\z"
 
 # yyyy-MM-dd, yyyy/MM/dd and MM/dd/yyyy, with all their digits. The calendar has no year 0.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -41,6 +44,12 @@ def parse_double(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
+def parse_any_double(text: Column) -> Column:
+    """A finite number as a spreadsheet may write it, such as '1e6' or '1.1000000000000001'."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(ANY_NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
+
+
 def parse_measure(text: Column) -> Column:
     """Number text as a measure, rounded half away from zero; null if it does not fit."""
     return F.when(is_number(text), text.try_cast(MEASURE_TYPE))
@@ -51,14 +60,17 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy."""
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real day written yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy.
+
+    Further `formats`, as Spark's datetime patterns, are tried first and in order.
+    """
     iso = (
         F.when(text.rlike(ISO_DATE), text)
         .when(text.rlike(YEAR_FIRST_DATE), F.translate(text, "/", "-"))
         .when(text.rlike(MONTH_FIRST_DATE), F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2"))
     )
-    return iso.try_cast("date")
+    return F.coalesce(*(F.try_to_date(text, form) for form in formats), iso.try_cast("date"))
 
 
 def parse_name(text: Column, max_length: int) -> Column:
@@ -82,4 +94,13 @@ def fold_name(name: Column) -> Column:
     def decompose(names: pd.Series) -> pd.Series:
         return names.map(lambda text: unicodedata.normalize("NFD", text), na_action="ignore")
 
-    return F.lower(F.regexp_replace(decompose(name), r"\p{M}", ""))
+    return _without_case_and_marks(decompose(name))
+
+
+def folded_literal(name: str) -> Column:
+    """What `fold_name` gives for one known name."""
+    return _without_case_and_marks(F.lit(unicodedata.normalize("NFD", name)))
+
+
+def _without_case_and_marks(decomposed: Column) -> Column:
+    return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))

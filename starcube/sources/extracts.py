@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import constant
-from starcube.functions.csv import split_fields, unless_missing
+from starcube.functions.csv import MISSING_MARKERS, split_fields, unless_missing
 from starcube.functions.text import parse_bigint, parse_double, parse_int
 from starcube.model import EXTRACT_HEADERS, RAW_COLUMNS, RAW_NUMBERS
 from starcube.operators.frames import select_once
@@ -22,15 +22,17 @@ _PARSERS = {
 }
 
 
-def read_lines(spark: SparkSession, extract_folder: str, folder: str | None = None) -> DataFrame:
-    """The lines of every file in `extract_folder`; `file_id` is the path, `line_no` counts from 1.
+def read_lines(
+    spark: SparkSession, source: str | list[str], folder: str | None = None
+) -> DataFrame:
+    """The lines of a folder or a list of files; `file_id` is the path, `line_no` counts from 1.
 
     Large files are read in splits. A line's number is its place in its split plus the sizes of the
     file's earlier splits. The places are fixed in the scratch `folder` before they are counted.
     """
     line = F.col("value")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    scanned = spark.read.text(extract_folder, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
@@ -97,6 +99,17 @@ def bind_fields(records: DataFrame, *kept: str) -> DataFrame:
     return select_once(records.selectExpr(*kept, *bound), *kept, *values)
 
 
+def extra_values() -> Column:
+    """For a row of `split_records`, a map of the header's other names to their text or null."""
+
+    def value_of(name: Column) -> Column:
+        text = F.try_element_at("fields", F.array_position("header", name).cast("int"))
+        return F.when(~text.isin(*MISSING_MARKERS), text)
+
+    names = F.array_except("header", constant(list(EXTRACT_HEADERS.values()), "array<string>"))
+    return F.map_from_arrays(names, F.transform(names, value_of))
+
+
 def typed_records(lines: DataFrame) -> DataFrame:
     """The records that are not malformed, in the raw layout.
 
