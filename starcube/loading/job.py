@@ -4,7 +4,6 @@ Members are written before the facts that use them, and facts count only once th
 committed. Of a run that stops in between, readers see only unused members. A restart adopts them.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,14 +21,13 @@ from starcube.model import (
     FACT_COLUMNS,
     FACT_IDS,
     MEASURES,
-    REGION,
     REQUIRED_DIMENSIONS,
     REQUIRED_IDS,
     REQUIRED_KEYS,
     Dimension,
 )
 from starcube.operators.frames import require_columns
-from starcube.operators.joins import lookup, lookup_each, materialize_if_large
+from starcube.operators.joins import lookup, materialize_if_large
 from starcube.operators.numbering import number_rows
 from starcube.plans.concurrency import run_together
 from starcube.sources import files, scratch
@@ -46,7 +44,8 @@ FACT_ORDER = ("batch_id", *REQUIRED_KEYS, *MEASURES)
 class LoadOptions:
     """How a load treats its rows and the stored facts.
 
-    name: a load of this name is committed at most once, which makes retries safe.
+    name: a load of this name is committed at most once, which makes retries safe. Other rows
+        under the name of a committed load are refused.
     mode: "append" adds the facts even if equal ones exist; "overwrite" replaces the stored ones.
     year: take only the rows dated in this year, and overwrite only that year's facts.
     whole_batches: refuse every batch that has a row which is not loadable.
@@ -78,8 +77,15 @@ def load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions = DEFAULT
 
     Facts get a city if the rows have a non-empty `city_name`.
     """
-    committed = warehouse.find_load(options.name) if options.name else None
-    return committed or warehouse.commit(prepare_load(staged, warehouse, options))
+    if not options.name:
+        return warehouse.commit(prepare_load(staged, warehouse, options))
+    fingerprint, committed = _fingerprint(staged), warehouse.find_load(options.name)
+    if committed is None:
+        pending = prepare_load(staged, warehouse, options)
+        return warehouse.commit(replace(pending, fingerprint=fingerprint))
+    if committed.fingerprint not in (None, fingerprint):
+        raise ValueError(f"{options.name!r} was loaded with other rows; these need a new name")
+    return committed
 
 
 def load_staged_folder(
@@ -94,12 +100,12 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
     if options.whole_batches:
         require_columns(staged, ["batch_id"])
     spark, pending = warehouse.spark, warehouse.next_load(options.name)
-    dimensions = DIMENSIONS if "city_name" in staged.columns else REQUIRED_DIMENSIONS
+    dimensions = dimensions_of(staged)
 
     with scratch.temporary_folder(spark, "load") as folder:
         # Numbering stores the converted rows, so no later step parses the staged text again.
         rows, last_sale_id = number_rows(
-            _screen(staged, options),
+            screen(staged, options),
             "sale_id",
             order=(*FACT_ORDER, "city_name") if options.repeatable_ids else (),
             after=pending.highest_ids.get("sale_id", 0),
@@ -110,22 +116,13 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
         if options.add_members:
             members = MemberLoader(warehouse, folder, pending.highest_ids, options.repeatable_ids)
             accepted = rows.where(F.isnull("reason"))
-            facts = _with_new_members(accepted, members, dimensions, options.fold_regions)
+            facts = members.with_ids(accepted, dimensions, options.fold_regions)
             pending = pending.with_ids(members.last_ids)
         else:
             rows = _refuse_unresolved(resolve_ids(rows, warehouse, dimensions, folder, "sale_id"))
             rows = scratch.materialize(rows, folder)
             facts = rows.where(F.isnull("reason"))
-
-        if CITY not in dimensions:
-            facts = facts.withColumn(CITY.id, F.lit(None).cast("bigint"))
-        facts = facts.withColumn("sale_year", F.year("sale_date"))
-        rejected = rows.where(F.isnotnull("reason")).select("staged.*", "reason", "bad_columns")
-        run_together(
-            spark,
-            partial(warehouse.write_facts, pending, facts),
-            partial(warehouse.write_quarantine, pending, rejected),
-        )
+        write_load(warehouse, pending, as_facts(facts), rows)
     pending = pending.with_ids({"sale_id": last_sale_id})
     return pending.replacing(options.year) if options.mode == "overwrite" else pending
 
@@ -167,7 +164,7 @@ def import_star(
     return warehouse.commit(pending.with_ids(highest.asDict()))
 
 
-def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
+def screen(staged: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
     """Convert the rows. `reason` marks rejects, and `staged` keeps the text of possible rejects."""
     city = F.nullif("city_name", F.lit("")).alias("city_name")
     rows = convert(as_batches(staged), "batch_id", city, F.struct(*BATCH_TYPES).alias("staged"))
@@ -181,6 +178,35 @@ def _screen(staged: DataFrame, options: LoadOptions) -> DataFrame:
     return rows.withColumnRenamed("type_encoded", "type_name")
 
 
+def dimensions_of(staged: DataFrame) -> tuple[Dimension, ...]:
+    """The dimensions that staged rows fill: the city only if they have a column for it."""
+    return DIMENSIONS if "city_name" in staged.columns else REQUIRED_DIMENSIONS
+
+
+def as_facts(resolved: DataFrame) -> DataFrame:
+    """Rows that have their ids, with their year and at least a null city."""
+    if CITY.id not in resolved.columns:
+        resolved = resolved.withColumn(CITY.id, F.lit(None).cast("bigint"))
+    return resolved.withColumn("sale_year", F.year("sale_date"))
+
+
+def write_load(warehouse: Warehouse, pending: Load, facts: DataFrame, screened: DataFrame) -> None:
+    """Write the facts of a load, and those of its screened rows that were rejected."""
+    rejected = screened.where(F.isnotnull("reason")).select("staged.*", "reason", "bad_columns")
+    run_together(
+        warehouse.spark,
+        partial(warehouse.write_facts, pending, facts),
+        partial(warehouse.write_quarantine, pending, rejected),
+    )
+
+
+def _fingerprint(staged: DataFrame) -> str:
+    """The number of the rows and the sum of their hashes, which their order cannot change."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*BATCH_TYPES))).cast("decimal(28,0)")
+    count, total = as_batches(staged).agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}:{total or 0}"
+
+
 def _refuse_damaged_batches(rows: DataFrame, folder: str) -> DataFrame:
     damaged = rows.where(F.isnotnull("reason")).select("batch_id").distinct()
     refusals = materialize_if_large(damaged.withColumn("refusal", F.lit("refused_batch")), folder)
@@ -192,19 +218,3 @@ def _refuse_unresolved(rows: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(~all_present(REQUIRED_IDS), "unresolved"))
     staged = F.when(reason.isNotNull(), F.col("staged"))
     return rows.withColumns({"reason": reason, "staged": staged})
-
-
-def _with_new_members(
-    rows: DataFrame, members: MemberLoader, dimensions: Sequence[Dimension], fold_regions: bool
-) -> DataFrame:
-    """Add the rows' members to all dimensions at once, and their ids to the rows."""
-
-    def add(dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
-        if dimension == REGION and fold_regions:
-            spellings = members.add_regions_folded(rows).select(*REGION.key, REGION.id)
-            return materialize_if_large(spellings, members.folder), REGION.key
-        return members.add(rows, dimension), dimension.key
-
-    ids = run_together(rows.sparkSession, *(partial(add, dimension) for dimension in dimensions))
-    # Equal rows compress so well that one input partition may hold most of them.
-    return lookup_each(rows, ids, "left", row_id="sale_id")

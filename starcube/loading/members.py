@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starcube.model import REGION, REQUIRED_DIMENSIONS, REQUIRED_IDS, REQUIRED_K
 from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup, lookup_each, materialize_if_large, narrow
 from starcube.operators.numbering import number_rows
+from starcube.plans.concurrency import run_together
 from starcube.sources.scratch import materialize
 from starcube.sources.tables import Star
 from starcube.sources.warehouse import Warehouse
@@ -95,6 +97,21 @@ class MemberLoader:
         )
         return self._append_unmatched(matched, dimension).select(*key, dimension.id)
 
+    def with_ids(
+        self, rows: DataFrame, dimensions: Sequence[Dimension], fold_regions: bool = False
+    ) -> DataFrame:
+        """Add the members of rows with a `sale_id` to all dimensions at once; give them the ids."""
+
+        def add(dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
+            if dimension == REGION and fold_regions:
+                spellings = self.add_regions_folded(rows).select(*REGION.key, REGION.id)
+                return materialize_if_large(spellings, self.folder), REGION.key
+            return self.add(rows, dimension), dimension.key
+
+        ids = run_together(rows.sparkSession, *(partial(add, each) for each in dimensions))
+        # Equal rows compress so well that one input partition may hold most of them.
+        return lookup_each(rows, ids, "left", row_id="sale_id")
+
     def add_regions_folded(self, rows: DataFrame) -> DataFrame:
         """Add regions, taking spellings that differ only in case or accents as one member.
 

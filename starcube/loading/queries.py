@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import all_present
 from starcube.functions.numbers import exact_sum
-from starcube.loading import job, members, preflight
+from starcube.loading import job, members, preflight, revise
 from starcube.loading.convert import candidate_keys, convert, loadable_rows
 from starcube.loading.job import LoadOptions
 from starcube.loading.trial import (
@@ -36,7 +36,7 @@ from starcube.operators.numbering import number_rows
 from starcube.plans.cube import Cube
 from starcube.sources.scratch import materialize, temporary_folder
 from starcube.sources.tables import TableFolder, read_table
-from starcube.sources.warehouse import Warehouse
+from starcube.sources.warehouse import QUARANTINE, Warehouse
 
 
 def coerce_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +197,42 @@ def load_facts_known_members(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_copy(spark, folder)
     done = job.load(staged_rows(spark, folder), warehouse, LoadOptions(add_members=False))
     return batch_account(warehouse, done.load_no)
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a controlled load on a copy of the star: members are admitted first, then rows.
+
+    Run 1 loads the rows whose members exist. Run 2 replays the quarantine once the missing dates
+    and triples are added, run 3 once the regions are, and run 4 must find nothing. Returns every
+    loadable row with its `sale_id` and `run_no`, both null if an unknown type keeps it quarantined.
+    """
+    warehouse, staged = trial_copy(spark, folder), staged_rows(spark, folder)
+    first = job.load(staged, warehouse, LoadOptions(add_members=False))
+    with temporary_folder(spark, "members") as work:
+        rows = parsed_once(spark, folder, work)
+        for admitted in ((DATE, PRODUCT, BAGS), (REGION,), ()):
+            for dimension in admitted:
+                members.MemberLoader(warehouse, work).add(rows, dimension)
+            revise.replay(warehouse)
+    facts = warehouse.flatten(REQUIRED_DIMENSIONS).where(F.col("load_no") >= first.load_no)
+    loaded = facts.withColumn("run_no", F.col("load_no") - first.follows)
+    waiting = loadable_rows(warehouse.table(QUARANTINE))
+    return union_all([loaded, waiting]).select("sale_id", "run_no", *REQUIRED_KEYS, *MEASURES)
+
+
+def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the staged rows to a copy of the star as corrections; say what became of every fact."""
+    warehouse = trial_copy(spark, folder)
+    revise.upsert(staged_rows(spark, folder), warehouse)
+    measures = F.struct(*MEASURES)
+    stored = read_table(spark, folder, FACT_TABLE).select("sale_id", measures.alias("stored"))
+    is_old = F.isnotnull("stored")
+    outcome = F.when(~is_old, "inserted").when(F.col("stored") != measures, "updated")
+    facts = warehouse.flatten(REQUIRED_DIMENSIONS).join(stored, "sale_id", "left")
+    return facts.select(
+        "sale_id",
+        F.when(is_old, F.col("sale_id")).alias("stored_sale_id"),
+        outcome.otherwise("unchanged").alias("outcome"),
+        *REQUIRED_KEYS,
+        *MEASURES,
+    )

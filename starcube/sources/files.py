@@ -79,6 +79,26 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
 
 
+def append_once(
+    rows: DataFrame, folder: str, name: str, kind: str = "parquet", **options: Any
+) -> None:
+    """Add `rows` to `folder` as new files, however often this is tried under the same `name`.
+
+    They are written to a hidden folder and then moved up one by one. A second try writes nothing if
+    the first finished writing, and only publishes the files that it left.
+    """
+    spark, tries = rows.sparkSession, f"{folder}/_appends/{name}"
+    written = (f"{tries}/{each}" for each in list_names(spark, tries))
+    hidden = next((each for each in written if exists(spark, f"{each}/{OUTPUT_MARKER}")), None)
+    if hidden is None:
+        hidden = f"{tries}/{uuid.uuid4().hex}"
+        rows.write.save(hidden, kind, **options)
+        create_marker(spark, f"{hidden}/{OUTPUT_MARKER}")
+    for part in list_names(spark, hidden):
+        if part.startswith("part-"):
+            move(spark, f"{hidden}/{part}", f"{folder}/{part}")
+
+
 def write_output(rows: DataFrame, folder: str, kind: str = "parquet", **options: Any) -> None:
     """Write a job's output to `folder`, in place of what an earlier run wrote there.
 

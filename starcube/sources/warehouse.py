@@ -9,6 +9,7 @@ rewrites nor deletes a file. There must be one writer at a time.
 import itertools
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 from urllib.parse import unquote
@@ -46,7 +47,8 @@ _TABLES = {each.table: f"({each.schema}) USING parquet" for each in DIMENSIONS}
 _BUCKETED = {each.table: each for each in (PRODUCT, BAGS)}
 _VIEW_COMMENT = "as of load {}"
 _LOG_SCHEMA = """load_no int, follows int, name string, first_live_load int,
-    year_reloads map<string,int>, abandoned array<int>, highest_ids map<string,bigint>"""
+    year_reloads map<string,int>, abandoned array<int>, highest_ids map<string,bigint>,
+    fingerprint string, year_rewrites map<string,int>, last_replay int"""
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,9 @@ class Load:
     year_reloads: the same for the facts of single years.
     abandoned: the numbers of loads that wrote something but were never committed.
     highest_ids: per id column, a value that new ids must exceed.
+    fingerprint: stands for the rows of a named load.
+    year_rewrites: per year, the load that last wrote all its facts again with some revised.
+    last_replay: the load that took over the unresolved rows which lower loads had quarantined.
     """
 
     load_no: int = 0
@@ -67,6 +72,9 @@ class Load:
     year_reloads: dict[str, int] = field(default_factory=dict)
     abandoned: list[int] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
+    fingerprint: str | None = None
+    year_rewrites: dict[str, int] = field(default_factory=dict)
+    last_replay: int = 0
 
     def with_ids(self, highest_ids: dict[str, int]) -> Self:
         """This load as one that has given out ids up to these."""
@@ -78,19 +86,33 @@ class Load:
             return replace(self, first_live_load=self.load_no, year_reloads={})
         return replace(self, year_reloads=self.year_reloads | {str(year): self.load_no})
 
+    def rewriting(self, years: Iterable[int]) -> Self:
+        """This load as one that holds the earlier facts of these years too."""
+        rewrites = {str(year): self.load_no for year in years}
+        return replace(self, year_rewrites=self.year_rewrites | rewrites)
+
     def committed_rows(self) -> str:
         """The SQL condition that selects the partitions of this and all earlier committed loads."""
         skipped = (f"load_no <> {load_no}" for load_no in self.abandoned)
         return " AND ".join([f"load_no <= {self.load_no}", *skipped])
 
+    def current_rows(self) -> str:
+        """The SQL condition that selects the committed rows which no load has replaced."""
+        conditions = [self.committed_rows(), f"load_no >= {self.first_live_load}"]
+        return " AND ".join([*conditions, *_not_before(self.year_reloads)])
+
     def live_facts(self) -> str:
-        """The SQL condition that selects the committed facts which no load has replaced."""
-        reloaded = (
-            f"NOT (sale_year <=> {int(year)} AND load_no < {load_no})"
-            for year, load_no in self.year_reloads.items()
-        )
-        conditions = [self.committed_rows(), f"load_no >= {self.first_live_load}", *reloaded]
-        return " AND ".join(conditions)
+        """The SQL condition that selects the latest copy of each current fact."""
+        return " AND ".join([self.current_rows(), *_not_before(self.year_rewrites)])
+
+    def live_quarantine(self) -> str:
+        """The SQL condition that selects the committed rejects which no replay has taken over."""
+        replayed = f"reason = 'unresolved' AND load_no < {self.last_replay}"
+        return f"{self.committed_rows()} AND NOT ({replayed})"
+
+
+def _not_before(loads_by_year: dict[str, int]) -> list[str]:
+    return [f"NOT (sale_year <=> {int(y)} AND load_no < {n})" for y, n in loads_by_year.items()]
 
 
 class Warehouse(Star):
@@ -116,6 +138,7 @@ class Warehouse(Star):
         self.database = database
         self._buckets = buckets
         self.location = self._create_database(location)
+        self.codes_folder = f"{self.location}/type_codes"
         self._log = SnapshotTable(spark, f"{self.location}/load_log", _LOG_SCHEMA)
         self._create_tables()
         self.catch_up()
@@ -232,7 +255,7 @@ class Warehouse(Star):
             return None
         log = self.load_log() if name is None else self.load_log().where(F.col("name") == name)
         found = log.orderBy(F.desc("load_no")).first()
-        return Load(**found.asDict()) if found else None
+        return found and Load(**{k: v for k, v in found.asDict().items() if v is not None})
 
     def _bucketed(self, dimension: Dimension) -> BucketedTable:
         folder = self._path(dimension.table)
@@ -274,7 +297,7 @@ class Warehouse(Star):
 
     def _publish(self, load: Load) -> None:
         views = {
-            QUARANTINE: f"{_QUARANTINE_LOADS} WHERE {load.committed_rows()}",
+            QUARANTINE: f"{_QUARANTINE_LOADS} WHERE {load.live_quarantine()}",
             FACT_TABLE: f"{_FACT_LOADS} WHERE {load.live_facts()}",
         }
         for view, rows in views.items():

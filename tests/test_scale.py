@@ -9,12 +9,17 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.cleaning.job import Staging, clean_raw
 from starcube.loading import job
+from starcube.loading.convert import loadable_rows
+from starcube.loading.preflight import reconcile
 from starcube.model import BAGS, PRODUCT
 from starcube.queries import QUERIES
+from starcube.sources.scratch import materialize
+from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import Warehouse
 from starcube.streaming.resent import ResendFilter
-from tests.support import frame, staged_row, write_tables
+from tests.support import frame, raw_row, staged_row, write_tables
 
 TASKS = 16
 ROWS = 90_000
@@ -127,6 +132,26 @@ def test_rows_read_stay_within_a_few_passes(session, skewed, name, passes):
     assert measure(session, lambda: QUERIES[name](session, skewed)).rows_read <= passes * ROWS
 
 
+def test_reconciling_a_small_batch_shuffles_the_facts_once_and_no_dimension(session, skewed):
+    rows = loadable_rows(staged(session, "sequence(1, 100)"), "batch_id")
+    rows = materialize(rows.withColumn("row_id", F.col("small_bags")))
+    work = measure(session, lambda: reconcile(rows, TableFolder(session, skewed)))
+    assert work.rows_shuffled <= 1.1 * ROWS and work.rows_read <= 4.1 * ROWS
+
+
+def test_cleaning_screens_each_raw_row_once(spark, tmp_path):
+    screenings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            screenings.add(len(batch))
+            yield batch
+
+    raw = frame(spark, "raw_sales", [raw_row()] * 10)
+    clean_raw(raw.mapInArrow(counted, raw.schema), Staging.inside(str(tmp_path)))
+    assert screenings.value == 10
+
+
 @pytest.mark.parametrize("add_members", [True, False])
 def test_the_shuffle_of_a_load_does_not_grow_with_the_warehouse(session, add_members):
     def shuffled(history):

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.model import STAGED_FIELDS, STAGED_HEADERS
+from starcube.operators.joins import materialize_if_large, narrow
 from starcube.session import settings
 from starcube.sources import files, scratch
+from starcube.sources.buckets import BucketedTable
 from starcube.sources.extracts import read_lines
 from starcube.sources.snapshots import KEPT_VERSIONS, SnapshotTable
 from starcube.sources.staged import read_staged_csv, write_staged_csv
-from tests.support import frame, staged_row, tuples
+from tests.support import NO_BROADCASTS, frame, physical_plan, staged_row, tuples
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -67,6 +69,59 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "input")).count() == 3
 
 
+def test_the_working_folder_of_another_job_is_refused_and_left_intact(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-0").write_text("precious")
+    with pytest.raises(FileExistsError):
+        files.write_output(spark.range(1), str(tmp_path))
+    assert (tmp_path / "part-0").read_text() == "precious"
+
+
+def test_an_output_can_be_written_again_after_a_stop_halfway(spark, tmp_path):
+    output = tmp_path / "output"
+    files.write_output(spark.range(1), str(output))
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("n"))
+        files.write_output(failing, str(output))
+    (output / "part-left-by-a-killed-task").write_text("made up")
+    files.write_output(spark.range(3), str(output))
+    assert spark.read.parquet(str(output)).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["output"]
+
+
+def test_scratch_made_within_a_block_can_be_released(spark):
+    before = scratch.new_folder(spark, "test")
+    with scratch.released_scratch(spark):
+        within = scratch.new_folder(spark, "test")
+    assert files.exists(spark, before) and not files.exists(spark, within)
+
+
+def test_a_missing_shared_folder_fails_for_small_tables_too(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    for step in (materialize_if_large, lambda table: narrow(table, table, ["id"])):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            step(spark.range(1))
+
+
+@pytest.mark.parametrize("has_plain_files", [False, True])
+def test_buckets_keep_their_layout_and_hide_killed_appends(spark, tmp_path, has_plain_files):
+    def table(buckets):
+        return BucketedTable(spark, str(tmp_path), "id bigint", ["id"], buckets)
+
+    if has_plain_files:
+        spark.range(10).write.parquet(str(tmp_path), mode="append")
+    else:
+        table(3).append(spark.range(10))
+    spark.range(5).write.parquet(f"{tmp_path}/_temporary/0/task_202001010000_0001_m_000000")
+    table(5).append(spark.range(10, 20))
+    with settings(spark, NO_BROADCASTS):
+        joined = table(7).read().join(spark.range(30), "id")
+        assert sorted(joined.collect()) == [(n,) for n in range(20)]
+        assert ("3 out of 3" in physical_plan(joined)) != has_plain_files
+
+
 def test_scratch_lies_in_the_shared_folder_and_takes_only_itself_away(spark):
     lasting = scratch.new_folder(spark, "test")
     with scratch.temporary_folder(spark, "test") as folder:
