@@ -1,15 +1,16 @@
 """One delivery from raw rows to the report: clean, load, report."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcube.cleaning.job import Staging, clean_extract_folder, clean_raw
+from starcube.cleaning.job import Staging, clean_extract_folder, clean_raw, saved_codes
+from starcube.cleaning.rules import STRICT, Forms
 from starcube.loading.job import LoadOptions, load_staged_folder
-from starcube.model import EXCLUDED_YEAR, RAW_COLUMNS
-from starcube.operators.frames import require_columns
+from starcube.model import EXCLUDED_YEAR
+from starcube.operators.joins import lookup
+from starcube.plans.cube import CUBE_MEASURES, Cube
 from starcube.reporting.report import olap_report
 from starcube.reporting.standard import top_regions
 from starcube.sources import files, scratch
@@ -24,8 +25,9 @@ class Delivery:
     """Typed raw rows, or a folder of CSV extracts, on their way into a warehouse.
 
     `work_folder` belongs to this one delivery. It receives `staged`, `quarantine` and `report`, and
-    a marker for each finished stage. The load is named after it, so its facts are never doubled.
-    Deliveries to the same warehouse should share a `codes_folder`, so that type codes agree.
+    a marker for each finished stage. The load is named after it, so its facts are never doubled,
+    and once they are loaded any other rows are refused under that name. The type codes are kept
+    with the warehouse, or in `codes_folder`, so they mean the same in every delivery.
     """
 
     raw: DataFrame | str
@@ -33,14 +35,19 @@ class Delivery:
     work_folder: str
     excluded_year: int = EXCLUDED_YEAR
     codes_folder: str | None = None
+    forms: Forms = STRICT
 
     def run(self, stages: Sequence[str] | None = None) -> None:
-        """Run the chosen stages, or else all that have not finished yet."""
+        """Run the chosen stages, or else all that have not finished yet.
+
+        If all have finished, it only makes sure that the rows are still those that were loaded.
+        """
         steps = dict(zip(STAGES, (self._clean, self._load, self._report), strict=True))
         if unknown := set(stages or ()) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+        chosen = (self.unfinished() or ["clean"]) if stages is None else stages
         for stage, step in steps.items():
-            if stage in (self.unfinished() if stages is None else stages):
+            if stage in chosen:
                 step()
                 files.create_marker(self.warehouse.spark, self._marker(stage))
 
@@ -49,28 +56,51 @@ class Delivery:
         done = [files.exists(self.warehouse.spark, self._marker(stage)) for stage in STAGES]
         return () if all(done) else STAGES[done.index(False) :]
 
+    @property
+    def _name(self) -> str:
+        return f"delivery {files.qualified(self.warehouse.spark, self.work_folder)}"
+
     def _marker(self, stage: str) -> str:
         return f"{self.work_folder}/progress/{stage}"
 
     def _clean(self) -> None:
-        staging = Staging.inside(self.work_folder, self.codes_folder)
-        if isinstance(self.raw, str):
-            clean_extract_folder(self.warehouse.spark, self.raw, staging, self.excluded_year)
+        spark, codes = self.warehouse.spark, self.codes_folder or self.warehouse.codes_folder
+        if not self.warehouse.find_load(self._name):
+            self._clean_into(Staging.inside(self.work_folder, codes))
             return
-        require_columns(self.raw, RAW_COLUMNS)
-        # The star keeps cents, and a double can have more digits than a staged number may.
-        in_cents = self.raw.withColumn("average_price", F.round("average_price", 2))
-        clean_raw(in_cents, staging, self.excluded_year)
+        # What was loaded stays as it is. The rows are staged aside, for the load to compare them.
+        with scratch.temporary_folder(spark, "recheck") as folder:
+            aside = Staging.inside(folder, f"{folder}/codes")
+            saved_codes(spark, aside.codes).write(saved_codes(spark, codes).read())
+            self._clean_into(aside)
+            self._load(aside)
+
+    def _clean_into(self, staging: Staging) -> None:
+        forms = replace(self.forms, prices_in_cents=True)
+        if isinstance(self.raw, str):
+            clean_extract_folder(self.warehouse.spark, self.raw, staging, self.excluded_year, forms)
+        else:
+            clean_raw(self.raw, staging, self.excluded_year, forms)
 
-    def _load(self) -> None:
-        spark = self.warehouse.spark
-        options = LoadOptions(name=f"delivery {files.qualified(spark, self.work_folder)}")
-        load_staged_folder(spark, Staging.inside(self.work_folder).staged, self.warehouse, options)
+    def _load(self, staging: Staging | None = None) -> None:
+        staged = (staging or Staging.inside(self.work_folder)).staged
+        load_staged_folder(self.warehouse.spark, staged, self.warehouse, LoadOptions(self._name))
 
     def _report(self) -> None:
         olap_report(self.warehouse.spark, self.warehouse, f"{self.work_folder}/report")
 
 
+def delivered_totals(warehouse: Warehouse) -> DataFrame:
+    """The facts, volume and price sum of each load, type and region, with the type's raw label."""
+    levels, measures = ("region_name", "type_name"), ("facts", "total_volume", "price_sum")
+    facts = Cube(warehouse).by(*levels).facts().groupBy("load_no", *levels)
+    cells = facts.agg(*(CUBE_MEASURES[name].from_facts().alias(name) for name in measures))
+    codes = saved_codes(warehouse.spark, warehouse.codes_folder).read()
+    labels = codes.selectExpr("CAST(code AS string) AS type_name", "label AS type_label")
+    labelled = lookup(cells, labels, ["type_name"], "left")
+    return labelled.select("load_no", "type_label", *levels, *measures)
+
+
 def raw_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clean `raw_sales`, load a trial warehouse and write its report; return the top regions."""
     warehouse = Warehouse.for_trial(spark)

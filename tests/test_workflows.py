@@ -1,8 +1,10 @@
 """A delivery resumes where it stopped, and a load outlives a failing question."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcube.sources import files
+from starcube.sources.staged import read_staged_csv
 from starcube.workflows import answers, delivery
 from tests.support import frame, raw_row, staged_row, write_tables
 
@@ -37,6 +39,45 @@ def test_a_delivery_resumes_without_doubling_facts(spark, warehouse, tmp_path, m
     assert (tmp_path / "report" / "_SUCCESS").exists()
 
 
+def test_a_delivery_resumes_after_a_stop_just_behind_each_write(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    save, stopped = DataFrameWriter.save, set()
+
+    def save_then_stop_once(writer, path, *arguments, **options):
+        save(writer, path, *arguments, **options)
+        if path not in stopped:
+            stopped.add(path)
+            stop()
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_then_stop_once)
+    work = delivery.Delivery(frame(spark, "raw_sales", [raw_row()]), warehouse, str(tmp_path))
+    for unfinished in (delivery.STAGES, ("report",)):
+        with pytest.raises(MadeUpStop):
+            work.run()
+        assert work.unfinished() == unfinished
+    work.run()
+    assert len(stopped) == 3 and work.unfinished() == () and warehouse.facts().count() == 1
+
+
+def test_later_deliveries_keep_the_codes_and_cannot_reuse_a_name(spark, warehouse, tmp_path):
+    def deliver(name, *rows):
+        raw = frame(spark, "raw_sales", rows).coalesce(1)
+        delivery.Delivery(raw, warehouse, f"{tmp_path}/{name}").run(["clean", "load"])
+
+    conventional = raw_row(total_volume=10.0, type_name="conventional")
+    deliver("first", raw_row(total_volume=1.0), conventional)
+    for _ in range(2):
+        deliver("second", raw_row(total_volume=500.0))
+    with pytest.raises(ValueError, match="other rows"):
+        deliver("second", raw_row(total_volume=501.0))
+
+    totals = delivery.delivered_totals(warehouse).select("type_label", "type_name", "total_volume")
+    expected = [("conventional", "0", 10), ("organic", "1", 1), ("organic", "1", 500)]
+    assert sorted(totals.collect()) == expected
+    assert read_staged_csv(spark, f"{tmp_path}/second/staged").first().total_volume == "500"
+
+
 def test_an_unknown_stage_is_refused(warehouse, tmp_path):
     with pytest.raises(ValueError, match="polish"):
         delivery.Delivery("anywhere", warehouse, str(tmp_path)).run(["polish"])
