@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcube.model import BATCH_SCHEMA, FACT_SCHEMA, FACT_TABLE, RAW_SCHEMA
+from starcube.sources import files
 
 SCHEMAS = {"raw_sales": RAW_SCHEMA, "staged_sales": BATCH_SCHEMA, FACT_TABLE: FACT_SCHEMA}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _POLL_SECONDS = 5
 
 
@@ -37,6 +39,18 @@ def read_arrivals(
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
+def arriving_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The names of the files that land in or under `folder`, oldest first. None is opened."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    reader = spark.readStream.options(recursiveFileLookup=True, **limit)
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA).select("_metadata.file_path")
+
+
+def arrived_paths(names: DataFrame) -> list[str]:
+    """The paths in a micro-batch of `arriving_files`, which Spark has listed here already."""
+    return [files.literal_path(uri) for (uri,) in names.collect()]
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all the queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,43 +1,75 @@
-"""Cleaning and loading rows as they arrive. Each row is written exactly once, also across stops."""
+"""Cleaning and loading rows as they arrive. Each row is written exactly once, also across stops.
 
-from pyspark.sql import DataFrame
+Codes cannot be fitted to rows that are yet to come, so the cleaners stage only the two regular
+types, under their fixed codes. Any other type is quarantined as 'unknown_type'.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcube.cleaning import rules
+from starcube.cleaning import job, rules
 from starcube.cleaning.job import Staging
+from starcube.cleaning.rules import STRICT, Forms
 from starcube.functions.columns import first_match
-from starcube.loading.job import LoadOptions, load
-from starcube.model import EXCLUDED_YEAR, TYPE_CODES
-from starcube.sources.staged import WRITE_OPTIONS, staged_layout
+from starcube.loading.job import LoadOptions, prepare_load
+from starcube.model import BATCH_SCHEMA, EXCLUDED_YEAR, TYPE_CODES
+from starcube.operators.frames import union_all
+from starcube.sources import extracts, files, scratch
+from starcube.sources.staged import WRITE_OPTIONS, read_staged_csv, staged_layout
 from starcube.sources.warehouse import Warehouse
-from starcube.streaming.arrivals import Schedule
+from starcube.streaming.arrivals import Schedule, arrived_paths
 
 
 def clean_stream(
-    raw: DataFrame, staging: Staging, schedule: Schedule, excluded_year: int = EXCLUDED_YEAR
+    raw: DataFrame,
+    staging: Staging,
+    schedule: Schedule,
+    excluded_year: int = EXCLUDED_YEAR,
+    forms: Forms = STRICT,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append clean rows to the staged folder and unreadable ones to the quarantine.
-
-    Codes cannot be fitted to rows that are yet to come, so only the two regular types are staged,
-    under their fixed codes. Any other type is quarantined as 'unknown_type'.
-    """
-    unknown = F.isnull("reason") & ~F.col("type_name").isin(*TYPE_CODES)
-    screened = rules.screen_raw(raw, excluded_year).withColumns(
-        {
-            "reason": F.when(unknown, "unknown_type").otherwise(F.col("reason")),
-            "column_name": F.when(unknown, "type_name").otherwise(F.col("column_name")),
-        }
-    )
-    code = first_match((F.col("type_name") == label, code) for label, code in TYPE_CODES.items())
-    clean = staged_layout(rules.clean_rows(screened).withColumn("type_encoded", code))
+    """Append clean typed rows to the staged folder and unreadable ones to the quarantine."""
+    screened = _refuse_other_types(rules.screen_raw(raw, excluded_year, forms))
+    clean = _with_codes(rules.clean_rows(screened, forms))
+    extra = rules.extra_names(raw) if forms.extra_columns else []
+    staged = staged_layout(clean, {name: F.col("extra")[name] for name in extra})
     unreadable = rules.rejected_rows(screened).where(rules.is_unreadable())
     return (
-        schedule.writer(clean, "staged").format("csv").start(staging.staged, **WRITE_OPTIONS),
+        schedule.writer(staged, "staged").format("csv").start(staging.staged, **WRITE_OPTIONS),
         schedule.writer(unreadable, "quarantine").format("parquet").start(staging.quarantine),
     )
 
 
+def clean_extract_stream(
+    landed: DataFrame,
+    staging: Staging,
+    schedule: Schedule,
+    excluded_year: int = EXCLUDED_YEAR,
+    forms: Forms = STRICT,
+) -> StreamingQuery:
+    """Clean the CSV extracts of `arriving_files`, each by its own header, and append the outcome.
+
+    The stream carries only the names of the files, so a large one is still read by many tasks.
+    """
+
+    def clean_arrival(names: DataFrame, arrival_no: int) -> None:
+        spark, paths = names.sparkSession, arrived_paths(names)
+        if not paths:
+            return
+        with scratch.temporary_folder(spark, "clean") as folder:
+            lines = extracts.read_lines(spark, paths, folder)
+            screened = _refuse_other_types(job.screen_lines(lines, excluded_year, forms, folder))
+            clean = _with_codes(rules.clean_rows(screened, forms))
+            staged = staged_layout(clean, job.extra_fields(clean))
+            name = f"{_query_id(spark)}-{arrival_no}"
+            files.append_once(job.unreadable_records(screened), staging.quarantine, name)
+            files.append_once(staged, staging.staged, name, "csv", **WRITE_OPTIONS)
+
+    for folder in (staging.staged, staging.quarantine):
+        files.make_folder(landed.sparkSession, folder)
+    return schedule.writer(landed, "extracts").foreachBatch(clean_arrival).start()
+
+
 def load_stream(staged: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Load each arrival of staged rows into the warehouse as a load of its own.
 
@@ -46,7 +78,49 @@ def load_stream(staged: DataFrame, warehouse: Warehouse, schedule: Schedule) ->
     """
 
     def load_arrival(rows: DataFrame, arrival_no: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(rows, warehouse, LoadOptions(name=f"stream {query_id}, arrival {arrival_no}"))
+        _load_once(rows, warehouse, arrival_no)
 
     return schedule.writer(staged, "load").foreachBatch(load_arrival).start()
+
+
+def load_file_stream(landed: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+    """`load_stream` for `arriving_files`, such as a cleaner's own.
+
+    A file named *.csv is staged CSV and is read by its header names. Any other is Parquet.
+    """
+
+    def load_arrival(names: DataFrame, arrival_no: int) -> None:
+        spark, paths = names.sparkSession, arrived_paths(names)
+        texts = [path for path in paths if path.endswith(".csv")]
+        tables = [path for path in paths if not path.endswith(".csv")]
+        parts = [read_staged_csv(spark, texts)] if texts else []
+        parts += [spark.read.schema(BATCH_SCHEMA).parquet(*tables)] if tables else []
+        if parts:
+            _load_once(union_all(parts), warehouse, arrival_no)
+
+    return schedule.writer(landed, "load").foreachBatch(load_arrival).start()
+
+
+def _load_once(rows: DataFrame, warehouse: Warehouse, arrival_no: int) -> None:
+    name = f"stream {_query_id(rows.sparkSession)}, arrival {arrival_no}"
+    if not warehouse.find_load(name):
+        warehouse.commit(prepare_load(rows, warehouse, LoadOptions(name)))
+
+
+def _query_id(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _refuse_other_types(screened: DataFrame) -> DataFrame:
+    unknown = F.isnull("reason") & ~F.col("type_name").isin(*TYPE_CODES)
+    return screened.withColumns(
+        {
+            "reason": F.when(unknown, "unknown_type").otherwise(F.col("reason")),
+            "column_name": F.when(unknown, "type_name").otherwise(F.col("column_name")),
+        }
+    )
+
+
+def _with_codes(clean: DataFrame) -> DataFrame:
+    code = first_match((F.col("type_name") == label, code) for label, code in TYPE_CODES.items())
+    return clean.withColumn("type_encoded", code)

@@ -15,9 +15,10 @@ from starcube.sources.staged import read_cleaned
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE
 from starcube.streaming import ingest, totals
-from starcube.streaming.arrivals import Schedule, read_arrivals, wait_for
+from starcube.streaming.arrivals import Schedule, arriving_files, read_arrivals, wait_for
 from starcube.streaming.resent import ResendFilter
 from tests.support import (
+    HEADER,
     NO_BROADCASTS,
     arrow_table,
     raw_row,
@@ -117,6 +118,37 @@ def test_resent_rows_are_held_across_stops(spark, tmp_path):
     assert listed(resends.account()) == [(1, 2, 0), (2, 0, 1), (3, 2, 1)]
 
 
+def test_rows_without_a_batch_are_set_aside_and_hold_nothing_back(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "staged_sales")
+    landing.land(staged_row(batch_id=None), staged_row(batch_id=None, sale_year="1"), staged_row())
+    resends = ResendFilter(spark, str(tmp_path / "out"))
+    wait_for(resends.start(landing.stream, landing.schedule))
+    assert listed(resends.account()) == [(1, 1, 0)] and resends.unbatched().count() == 2
+
+
+def test_extracts_reach_the_star_once_though_both_streams_stop(spark, warehouse, tmp_path):
+    landing, staging = tmp_path / "landing", Staging.inside(str(tmp_path))
+    schedule = Schedule(str(tmp_path / "checkpoint"))
+    landing.mkdir()
+
+    def clean():
+        return ingest.clean_extract_stream(arriving_files(spark, str(landing)), staging, schedule)
+
+    def load():
+        return ingest.load_file_stream(arriving_files(spark, staging.staged), warehouse, schedule)
+
+    record = "0,2017-01-01,1.5,{},1,2,3,15,4,5,6,{},2017,Salem"
+    for volume, order in ((10, 1), (20, -1)):
+        lines = [HEADER, record.format(volume, "organic"), record.format(volume, "wild")]
+        text = "\n".join(",".join(line.split(",")[::order]) for line in lines)
+        (landing / f"week {volume} [1].csv").write_text(text)
+        crash_then_resume(clean)
+        crash_then_resume(load)
+    assert listed(warehouse.facts(), "total_volume") == [(10,), (20,)]
+    set_aside = spark.read.parquet(staging.quarantine).where("line_text LIKE '%wild%'")
+    assert listed(set_aside, "reason") == [("unknown_type",)] * 2
+
+
 def test_monthly_totals_take_in_late_rows(spark, tmp_path):
     landing = Landing(spark, tmp_path, "staged_sales")
     live = totals.LiveMonthlyVolume(spark, str(tmp_path / "live"))
