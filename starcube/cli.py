@@ -8,9 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.cleaning.job import Staging, clean_extract_folder, clean_raw, clean_whole_files
+from starcube.cleaning.rules import Forms
+from starcube.loading import revise
+from starcube.loading.convert import loadable_rows
 from starcube.loading.job import MODES, LoadOptions, import_star, load
-from starcube.model import EXCLUDED_YEAR, FACT_TABLE
+from starcube.loading.members import MemberLoader
+from starcube.model import EXCLUDED_YEAR, FACT_TABLE, REQUIRED_DIMENSIONS
 from starcube.plans.cube import CUBE_MEASURES, LEVELS
+from starcube.quality.repair import repair
 from starcube.queries import QUERIES, input_name
 from starcube.reporting.explore import Request, cube_request
 from starcube.reporting.report import olap_report
@@ -19,9 +24,9 @@ from starcube.sources import files
 from starcube.sources.extracts import read_lines
 from starcube.sources.staged import read_staged_csv
 from starcube.sources.tables import Star, TableFolder
-from starcube.sources.warehouse import Warehouse
+from starcube.sources.warehouse import Load, Warehouse
 from starcube.streaming import ingest, resent, totals
-from starcube.streaming.arrivals import Schedule, read_arrivals, wait_for
+from starcube.streaming.arrivals import Schedule, arriving_files, read_arrivals, wait_for
 from starcube.workflows.delivery import STAGES, Delivery
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -35,20 +40,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a folder of CSV extracts, or of typed raw rows, into staged CSV."""
-    quarantine = options.quarantine or f"{options.staged.rstrip('/')}-quarantine"
-    staging = Staging(options.staged, quarantine, options.codes)
+    beside = options.staged.rstrip("/")
+    quarantine = options.quarantine or f"{beside}-quarantine"
+    staging = Staging(options.staged, quarantine, options.codes or f"{beside}-codes")
+    settings = (staging, options.excluded_year, _forms(options))
     if options.parquet:
-        clean_raw(spark.read.parquet(options.raw), staging, options.excluded_year)
+        clean_raw(spark.read.parquet(options.raw), *settings)
     elif options.whole_files:
-        outcomes = clean_whole_files(read_lines(spark, options.raw), staging, options.excluded_year)
+        outcomes = clean_whole_files(read_lines(spark, options.raw), *settings)
         outcomes.groupBy("outcome").count().show()
     else:
-        clean_extract_folder(spark, options.raw, staging, options.excluded_year)
+        clean_extract_folder(spark, options.raw, *settings)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of staged rows into a warehouse, which is created if it is missing."""
-    read = spark.read.parquet if options.parquet else lambda path: read_staged_csv(spark, path)
     settings = LoadOptions(
         name=options.name,
         mode=options.mode,
@@ -58,10 +64,30 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         fold_regions=options.fold_regions,
         repeatable_ids=options.repeatable_ids,
     )
-    staged = read(options.staged)
+    staged = _staged(spark, options)
     warehouse = Warehouse(spark, options.database, options.location)
-    done = load(staged, warehouse, settings)
-    print(f"load {done.load_no} of {warehouse.database} is committed")
+    _announce(load(staged, warehouse, settings), warehouse)
+
+
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply resent and corrected reports: revise the facts that they match, and insert the rest."""
+    warehouse = Warehouse.existing(spark, options.database, options.location)
+    _announce(revise.upsert(_staged(spark, options), warehouse), warehouse)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the rows in a warehouse's quarantine whose missing members exist by now."""
+    warehouse = Warehouse.existing(spark, options.database, options.location)
+    _announce(revise.replay(warehouse), warehouse)
+
+
+def _add_members(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the members of staged rows to some dimensions, without loading any facts."""
+    warehouse = Warehouse.existing(spark, options.database, options.location)
+    rows = loadable_rows(_staged(spark, options))
+    for dimension in REQUIRED_DIMENSIONS:
+        if dimension.name in options.to:
+            MemberLoader(warehouse).add(rows, dimension)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,6 +96,12 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_star(TableFolder(spark, options.tables), warehouse)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a star into an empty warehouse without its damage, and count the changes."""
+    repaired = Warehouse(spark, options.into, options.into_location)
+    repair(_star(spark, options), repaired).groupBy("table_name", "action").count().show()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the twelve-section text report."""
     olap_report(spark, _star(spark, options), options.report)
@@ -79,7 +111,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, load and report one delivery, resuming at the first unfinished stage."""
     raw = spark.read.parquet(options.raw) if options.parquet else options.raw
     warehouse = Warehouse(spark, options.database, options.location)
-    Delivery(raw, warehouse, options.work, options.excluded_year, options.codes).run(options.stage)
+    settings = (options.excluded_year, options.codes, _forms(options))
+    Delivery(raw, warehouse, options.work, *settings).run(options.stage)
 
 
 def _cube(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,6 +122,7 @@ def _cube(spark: SparkSession, options: argparse.Namespace) -> None:
         measures=options.measures,
         slices={level: values for level, *values in options.slice},
         ranges={level: (low, high) for level, low, high in options.between},
+        fold_places=options.fold_places,
     )
     _deliver(cube_request(spark, _star(spark, options), request), options)
 
@@ -103,16 +137,23 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream_clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean arriving raw rows into OUTPUT/staged and OUTPUT/quarantine."""
-    raw, schedule = _arrivals(spark, options, "raw_sales")
-    wait_for(*ingest.clean_stream(raw, Staging.inside(options.output), schedule))
+    """Clean arriving raw rows or CSV extracts into OUTPUT/staged and OUTPUT/quarantine."""
+    schedule = Schedule(options.checkpoint, options.every)
+    settings = (Staging.inside(options.output), schedule, options.excluded_year, _forms(options))
+    if options.csv:
+        landed = arriving_files(spark, options.landing, options.max_files)
+        wait_for(ingest.clean_extract_stream(landed, *settings))
+    else:
+        raw = read_arrivals(spark, options.landing, "raw_sales", options.max_files)
+        wait_for(*ingest.clean_stream(raw, *settings))
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load arriving staged rows into a warehouse."""
-    staged, schedule = _arrivals(spark, options, "staged_sales")
+    """Load arriving staged files, CSV or Parquet, into a warehouse."""
+    landed = arriving_files(spark, options.landing, options.max_files)
     warehouse = Warehouse(spark, options.database, options.location)
-    wait_for(ingest.load_stream(staged, warehouse, schedule))
+    schedule = Schedule(options.checkpoint, options.every)
+    wait_for(ingest.load_file_stream(landed, warehouse, schedule))
 
 
 def _stream_resent(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,6 +188,21 @@ def _star(spark: SparkSession, options: argparse.Namespace) -> Star:
     return Warehouse.existing(spark, options.database, options.location)
 
 
+def _staged(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.parquet:
+        return spark.read.parquet(options.staged)
+    return read_staged_csv(spark, options.staged)
+
+
+def _forms(options: argparse.Namespace) -> Forms:
+    formats = tuple(options.date_format)
+    return Forms(formats, options.any_number, options.extra_columns, prices_in_cents=True)
+
+
+def _announce(done: Load, warehouse: Warehouse) -> None:
+    print(f"load {done.load_no} of {warehouse.database} is committed")
+
+
 def _arrivals(
     spark: SparkSession, options: argparse.Namespace, table: str
 ) -> tuple[DataFrame, Schedule]:
@@ -179,15 +235,19 @@ def _parser() -> argparse.ArgumentParser:
         for add_arguments in groups:
             add_arguments(child)
 
-    add("clean", _clean, _raw_arguments, _clean_arguments)
-    add("load", _load, _load_arguments, _warehouse_arguments)
+    add("clean", _clean, _raw_arguments, _clean_arguments, _form_arguments)
+    add("load", _load, _staged_arguments, _load_arguments, _warehouse_arguments)
+    add("upsert", _upsert, _staged_arguments, _warehouse_arguments)
+    add("add-members", _add_members, _staged_arguments, _member_arguments, _warehouse_arguments)
+    add("replay", _replay, _warehouse_arguments)
     add("import", _import, _positional("tables"), _warehouse_arguments)
+    add("repair", _repair, _star_arguments, _repair_arguments)
     add("report", _report, _positional("report"), _star_arguments)
-    add("run", _run, _raw_arguments, _run_arguments, _warehouse_arguments)
+    add("run", _run, _raw_arguments, _run_arguments, _form_arguments, _warehouse_arguments)
     add("cube", _cube, _cube_arguments, _star_arguments, _result_arguments)
     add("query", _query, _query_arguments, _star_arguments, _result_arguments)
     into_folder = (_stream_arguments, _positional("output"))
-    add("stream-clean", _stream_clean, *into_folder)
+    add("stream-clean", _stream_clean, *into_folder, _extract_arguments, _form_arguments)
     add("stream-load", _stream_load, _stream_arguments, _warehouse_arguments)
     add("stream-resent", _stream_resent, *into_folder)
     add("stream-monthly", _stream_monthly, *into_folder)
@@ -203,8 +263,18 @@ def _positional(name: str) -> Callable[[argparse.ArgumentParser], object]:
 def _raw_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("raw", help="the folder of the delivery")
     parser.add_argument("--parquet", action="store_true", help="it holds typed raw rows, not CSV")
+    parser.add_argument("--codes", help="where to keep the type codes, if not beside the output")
+
+
+def _extract_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--csv", action="store_true", help="CSV extracts arrive, not typed rows")
+
+
+def _form_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--excluded-year", type=int, default=EXCLUDED_YEAR)
-    parser.add_argument("--codes", help="a folder that keeps the type codes between runs")
+    parser.add_argument("--date-format", action="append", default=[], help="such as M/d/yyyy")
+    parser.add_argument("--any-number", action="store_true", help="accept forms such as 1e6")
+    parser.add_argument("--extra-columns", action="store_true", help="keep city_name and the like")
 
 
 def _clean_arguments(parser: argparse.ArgumentParser) -> None:
@@ -218,9 +288,17 @@ def _run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
 
 
-def _load_arguments(parser: argparse.ArgumentParser) -> None:
+def _staged_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("staged", help="the folder of staged files")
     parser.add_argument("--parquet", action="store_true", help="it holds batches, not CSV")
+
+
+def _member_arguments(parser: argparse.ArgumentParser) -> None:
+    names = [dimension.name for dimension in REQUIRED_DIMENSIONS]
+    parser.add_argument("--to", nargs="+", choices=names, required=True, help="the dimensions")
+
+
+def _load_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--name", help="commit a load of this name at most once")
     parser.add_argument("--mode", choices=MODES, default="append")
     parser.add_argument("--year", type=int, help="load, and overwrite, only this year")
@@ -242,12 +320,18 @@ def _star_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--location", help="the warehouse's folder, unless a metastore knows it")
 
 
+def _repair_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--into", required=True, help="the name of the new warehouse")
+    parser.add_argument("--into-location", help="its folder")
+
+
 def _cube_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--by", nargs="+", choices=LEVELS, default=[])
     parser.add_argument("--measures", nargs="+", choices=CUBE_MEASURES, default=["total_volume"])
     repeated = {"action": "append", "default": []}
     parser.add_argument("--slice", nargs="+", metavar=("LEVEL", "VALUE"), **repeated)
     parser.add_argument("--between", nargs=3, metavar=("LEVEL", "LOW", "HIGH"), **repeated)
+    parser.add_argument("--fold-places", action="store_true", help="ignore case and accents")
 
 
 def _query_arguments(parser: argparse.ArgumentParser) -> None:
@@ -264,7 +348,7 @@ def _result_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _stream_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("landing", help="the folder in which Parquet files arrive")
+    parser.add_argument("landing", help="the folder in which files arrive")
     parser.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     parser.add_argument("--max-files", type=int, help="the most files to take in one micro-batch")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.columns import all_present
 from starcube.functions.numbers import exact_sum, mean_of
+from starcube.functions.text import fold_name, folded_literal
 from starcube.model import BAGS, CITY, DATE, PRODUCT, REGION, SUM_TYPE, TYPE, Dimension
 from starcube.operators.joins import lookup_each
 from starcube.sources.scratch import materialize
@@ -101,6 +102,12 @@ class Cube:
         years = [_year_of(level, value) for value in values]
         return self._filter(level, F.col(level).isin(*values), F.col("sale_year").isin(*years))
 
+    def slice_folded(self, level: str, *names: str) -> Self:
+        """Keep the facts whose `level` has one of the names, regardless of case and accents."""
+        self._require_text(level)
+        condition = fold_name(F.col(level)).isin(*map(folded_literal, names))
+        return self._filter(level, condition, F.lit(True))
+
     def dice(self, **values: Any) -> Self:
         """Slice several levels at once, each to one value."""
         cube = self
@@ -160,6 +167,11 @@ class Cube:
         if self.summary is not None:
             raise ValueError("a summarised cube no longer has single facts")
 
+    @staticmethod
+    def _require_text(level: str) -> None:
+        if _find(LEVELS, level, "level").dimension.key_type != "string":
+            raise ValueError(f"{level!r} holds no names")
+
     def _filter(self, level: str, condition: Column, on_years: Column) -> Self:
         _find(LEVELS, level, "level")
         implied = (on_years,) if level in ("sale_year", "sale_date") else ()

@@ -15,13 +15,14 @@ from starcube.cleaning import steps as cleaning_steps
 from starcube.loading import queries as loading
 from starcube.loading import steps as loading_steps
 from starcube.models import demand, price_forecast, price_index, type_classifier
-from starcube.quality import facts, integrity, skew
+from starcube.quality import facts, integrity, repair, skew
 from starcube.reporting import (
     explore,
     export,
     mix,
     prices,
     report,
+    revenue,
     standard,
     summaries,
     trends,
@@ -33,8 +34,8 @@ Query = Callable[..., DataFrame]
 
 _MODULES = (
     *(cleaning, cleaning_steps, loading, loading_steps, delivery, answers),
-    *(standard, report, explore, trends, prices, mix, summaries, export, views),
-    *(integrity, facts, skew, demand, price_index, price_forecast, type_classifier),
+    *(standard, report, explore, trends, prices, revenue, mix, summaries, export, views),
+    *(integrity, facts, skew, repair, demand, price_index, price_forecast, type_classifier),
 )
 
 

@@ -8,7 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.functions.text import fold_name, folded_literal
 from starcube.model import SUM_TYPE
+from starcube.operators.frames import union_all
 from starcube.operators.windows import top_per_group
 from starcube.plans.cube import ADDITIVE_MEASURES, CUBE_MEASURES, Source, open_cube
 from starcube.sources.scratch import materialize
@@ -16,12 +18,16 @@ from starcube.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Request:
-    """Levels to group by, measures to work out, and the values and inclusive ranges to keep."""
+    """Levels to group by, measures to work out, and the values and inclusive ranges to keep.
+
+    With `fold_places`, names of regions and cities match regardless of case and accents.
+    """
 
     levels: Sequence[str] = ()
     measures: Sequence[str] = ("total_volume",)
     slices: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     ranges: Mapping[str, tuple[Any, Any]] = field(default_factory=dict)
+    fold_places: bool = False
 
 
 DEFAULT_REQUEST = Request(
@@ -31,6 +37,8 @@ DEFAULT_REQUEST = Request(
     ranges={"sale_date": (date(2016, 11, 15), date(2018, 2, 15))},
 )
 
+PLACE_LEVELS = {"region": "region_name", "city": "city_name"}
+
 DRILL_STEPS = {
     "year": "sale_year",
     "quarter": "sale_quarter",
@@ -47,12 +55,40 @@ def cube_request(
     """Answer a request for cells. An unknown level or measure is refused before any work starts."""
     cube = open_cube(spark, source).by(*request.levels)
     for level, values in request.slices.items():
-        cube = cube.slice(level, *values)
+        is_folded = request.fold_places and level in PLACE_LEVELS.values()
+        cube = cube.slice_folded(level, *values) if is_folded else cube.slice(level, *values)
     for level, (low, high) in request.ranges.items():
         cube = cube.between(level, low, high)
     return cube.cells(*request.measures)
 
 
+def place_lookup_folded(
+    spark: SparkSession,
+    source: Source,
+    regions: Sequence[str] = ("boston", "california", "VELMORITH"),
+    cities: Sequence[str] = ("NEW YORK", "los angeles", "chicago"),
+) -> DataFrame:
+    """The monthly volume of regions and cities, found by name regardless of case and accents.
+
+    All members that match a name count together, under the name as it was asked.
+    """
+    month, measures = ("sale_year", "sale_month"), ("facts", "total_volume")
+
+    def months_of(kind: str, names: Sequence[str]) -> DataFrame:
+        level = PLACE_LEVELS[kind]
+        cube = open_cube(spark, source).slice_folded(level, *names).by(level, *month)
+        cells = cube.cells(*measures).withColumn("folded", fold_name(F.col(level)))
+        matches = (F.when(F.col("folded") == folded_literal(n), n) for n in dict.fromkeys(names))
+        asked = F.explode(F.array_compact(F.array(*matches).cast("array<string>")))
+        return (
+            cells.withColumn("asked_name", asked)
+            .groupBy(F.lit(kind).alias("level_name"), "asked_name", *month)
+            .agg(*(CUBE_MEASURES[name].from_cells().alias(name) for name in measures))
+        )
+
+    return union_all([months_of("region", regions), months_of("city", cities)])
+
+
 def volume_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Every roll-up of region, type and the calendar; a level that is rolled up is null.
 

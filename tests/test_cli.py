@@ -1,14 +1,17 @@
 """The command line, run within the test session."""
 
 import shlex
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from starcube.cli import main
+from starcube.plans.cube import Cube
+from starcube.sources.warehouse import Warehouse
 from starcube.statements import statement
 from starcube.streaming.totals import LiveMonthlyVolume
-from tests.support import HEADER, arrow_table, assert_matches_sql, staged_row
+from tests.support import HEADER, arrow_table, assert_matches_sql, raw_row, staged_row, tuples
 
 
 @pytest.fixture
@@ -38,6 +41,68 @@ def test_clean_load_report_and_query(run, tmp_path):
     assert "2015.00" in run(f"cube {star} --slice sale_year 2015 --slice sale_date 2015-01-01")
 
 
+@pytest.mark.parametrize(
+    ("database", "commands"),
+    [
+        ("in_batch", ["clean {0}/in {0}/out/staged --parquet", "load {0}/out/staged {1}"]),
+        (
+            "as_streams",
+            [
+                "stream-clean {0}/in {0}/out --checkpoint {0}/progress",
+                "stream-load {0}/out/staged {1} --checkpoint {0}/progress",
+            ],
+        ),
+    ],
+)
+def test_what_is_cleaned_can_be_loaded(spark, run, tmp_path, database, commands):
+    (tmp_path / "in").mkdir()
+    organic_only = arrow_table("raw_sales", [raw_row(average_price=1.1 + 0.1)])
+    pq.write_table(organic_only, tmp_path / "in" / "rows.parquet")
+    for command in commands:
+        run(command.format(tmp_path, f"--database {database} --location {tmp_path}/star"))
+    cells = Cube(Warehouse(spark, database)).by("type_name").cells("facts", "price_sum")
+    assert tuples(cells) == {("1", 1, Decimal("1.20")): 1}
+
+
+def test_a_spreadsheet_with_cities_answers_the_city_questions(run, tmp_path):
+    record = "{},x,0,{},1.1000000000000001,{},1,2,3,15,4,5,6,organic,2018,Salem"
+    records = [
+        record.format("Chicago", "1/7/2018", "1.2345e4"),
+        record.format("Chicago", "2018-01-14 00:00:00", "+5."),
+        record.format("NA", "1/7/2018", "7"),
+        record.format("Chicago", "1/7/2018", "1e30"),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sheet.csv").write_text("\n".join([f"city_name,a.note,{HEADER}", *records]))
+    (tmp_path / "in" / "plain.csv").write_text(f"{HEADER}\n{records[0].removeprefix('Chicago,x,')}")
+    star = f"--database from_spreadsheets --location {tmp_path}/star"
+    forms = "--date-format M/d/yyyy --date-format 'yyyy-MM-dd HH:mm:ss' --any-number"
+    run(f"run {tmp_path}/in {tmp_path}/work {star} {forms} --extra-columns")
+
+    staged = "".join(part.read_text() for part in tmp_path.glob("work/staged/part-*"))
+    assert ",region,a.note,city_name,type_encoded\n" in staged and ",Salem,,,1\n" in staged
+    assert "12350.00" in run(f"query city_months_of_year {star}")
+    assert "12350.00" in run(f"cube {star} --slice city_name CHÍCAGO --fold-places")
+    assert "12350.00" not in run(f"cube {star} --slice city_name CHÍCAGO")
+
+
+def test_members_are_admitted_then_rows_replayed_and_corrected(run, tmp_path):
+    deliveries = {
+        "first": staged_row(),
+        "second": staged_row(region_name="Salem"),
+        "third": staged_row(total_volume="7"),
+    }
+    for name, row in deliveries.items():
+        pq.write_table(arrow_table("staged_sales", [row]), tmp_path / name)
+    star = f"--database revised --location {tmp_path}/star"
+    run(f"load {tmp_path}/first --parquet {star}")
+    run(f"load {tmp_path}/second --parquet --known-members {star}")
+    run(f"add-members {tmp_path}/second --parquet --to region {star}")
+    run(f"replay {star}")
+    run(f"upsert {tmp_path}/third --parquet {star}")
+    assert "107.00" in run(f"query volume_by_year {star}")
+
+
 def test_a_cube_request_is_written_whole(spark, run, small_sample, tmp_path):
     run(
         f"cube --tables {small_sample} --output {tmp_path} --by type_name sale_year sale_quarter"

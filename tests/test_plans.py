@@ -7,10 +7,11 @@ import pytest
 from starcube.queries import QUERIES
 from tests.support import physical_plan
 
+CUBE_MODULES = ("standard", "explore", "trends", "mix", "prices", "revenue")
 CUBE_QUERIES = [
     name
     for name, query in QUERIES.items()
-    if query.__module__.rpartition(".")[2] in ("standard", "explore", "trends", "mix", "prices")
+    if query.__module__.rpartition(".")[2] in CUBE_MODULES and name != "place_lookup_folded"
 ]
 
 
@@ -25,6 +26,12 @@ def test_no_cross_join_python_or_window_over_everything(spark, small_sample, nam
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+def test_names_are_folded_in_members_and_cells_but_never_in_facts(spark, small_sample):
+    plan = physical_plan(QUERIES["place_lookup_folded"](spark, small_sample))
+    inputs = re.findall(r"EvalPython.*\n(?:.*(?:Filter|Project) .*\n)*(.*)", plan)
+    assert inputs and all(re.search("HashAggregate|dim_(region|city)", line) for line in inputs)
+
+
 def test_a_dice_reads_three_fact_columns_and_shuffles_only_partial_sums(spark, sample):
     plan = physical_plan(QUERIES["dice_region_year"](spark, sample))
     (columns,) = fact_scans(plan)
@@ -41,7 +48,7 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "name", ["drill_path", "volume_cube", "cumulative_volume", "volume_forecast"]
+    "name", ["drill_path", "volume_cube", "cumulative_volume", "volume_forecast", "revenue_bridge"]
 )
 def test_the_facts_are_read_once(spark, sample, name):
     assert len(fact_scans(physical_plan(QUERIES[name](spark, sample)))) == 1

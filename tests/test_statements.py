@@ -74,5 +74,7 @@ def test_only_queries_with_open_results_lack_a_statement():
         "price_forecast",
         "price_index",
         "region_season_clusters",
+        "replay_quarantine",
         "type_classifier",
+        "upsert_facts",
     }
