@@ -1,6 +1,6 @@
 """What the operators share in handling a table of documents: its columns, keys and scratch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +28,15 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
 
 
-def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """`doc_id` as a long, `text` and the given columns, out of the way of any other."""
-    require_columns(docs, ["doc_id", "text"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+def only(rows: DataFrame, *names: str) -> DataFrame:
+    """The first column of each of these names, whatever the others are called."""
+    return _with_neutral_names(rows, names).select(*names)
+
+
+def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+    """`only` the `doc_id` as a long, the `text` and the `others`."""
+    typed = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
+    return only(docs, *typed, *others).withColumns(typed)
 
 
 def keeping_columns(
@@ -41,9 +46,8 @@ def keeping_columns(
 
     Meanwhile the columns that it does not need go by neutral names, so none of them can clash.
     """
-    require_columns(docs, needed)
-    names = [name if name in needed else f"other_{i}" for i, name in enumerate(docs.columns)]
-    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+    rows = _with_neutral_names(docs, needed)
+    return step(rows).select(*rows.columns).toDF(*docs.columns)
 
 
 def pin(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -76,3 +80,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark would otherwise copy it into the lambdas of `body`, and repeat it for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _with_neutral_names(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
+    require_columns(rows, needed)
+    kept = {rows.columns.index(name): name for name in needed}
+    return rows.toDF(*(kept.get(place, f"other_{place}") for place in range(len(rows.columns))))

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import first_match
-from starcube.llm.corpus import id_and_text, keeping_columns, let, workspace
-from starcube.operators.frames import require_columns, union_all
+from starcube.llm.corpus import id_and_text, keeping_columns, let, only, workspace
+from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup
 from starcube.sources.scratch import materialize
 
@@ -135,8 +135,7 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _benchmark_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    require_columns(benchmark, ["item_id", "text"])
-    rows = _seeds(benchmark.select("item_id", "text"), seeds)
+    rows = _seeds(only(benchmark, "item_id", "text"), seeds)
     span = F.get(F.lit([len(mask) for mask in seeds.masks]), F.col("mask"))
     needed = F.least("n_tokens", F.lit(seeds.window)).alias("needed")
     return (

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from starcube.llm.arrays import portions, runs
 from starcube.llm.char_grams import CharGrams
-from starcube.llm.corpus import id_and_text
+from starcube.llm.corpus import id_and_text, only
 from starcube.llm.tallies import tally
-from starcube.operators.frames import require_columns
 
 UNDETERMINED = "und"
 # The most languages times buckets that a model may have: 128 MB to broadcast.
@@ -43,8 +42,7 @@ def train_language_model(
     A null or empty text adds to its language's prior only. Without such rows, the model knows no
     language.
     """
-    require_columns(labelled, ["text", "lang"])
-    rows = labelled.select("text", F.col("lang").cast("string")).where(F.isnotnull("lang"))
+    rows = only(labelled, "text", "lang").where(F.isnotnull("lang"))
     most = MAX_MODEL_CELLS // grams.n_buckets
     sizes = dict(sorted(rows.groupBy("lang").count().take(most + 1)))
     if len(sizes) > most:
@@ -89,8 +87,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             results = {"lang_pred": pa.array(names).take(best), "score": scores}
             yield pa.record_batch({"doc_id": batch["doc_id"]} | results)
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    texts = id_and_text(docs, has_letter)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    texts = id_and_text(docs).withColumn("has_letter", has_letter)
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 

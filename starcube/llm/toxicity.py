@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 
 from starcube.llm.arrays import counted, list_array, portions
 from starcube.llm.char_grams import CharGrams
-from starcube.llm.corpus import id_and_text, workspace
+from starcube.llm.corpus import id_and_text, only, workspace
 from starcube.llm.tallies import tally
-from starcube.operators.frames import require_columns
 from starcube.operators.joins import lookup
 from starcube.sources.scratch import materialize
 
@@ -55,7 +54,6 @@ def train_toxicity_model(
     rows count. A null or empty text has no n-grams. Unless both classes occur, the model gives
     every text the smoothed share of toxic rows, and without any labelled row it finds none toxic.
     """
-    require_columns(labels, ["doc_id", "toxic"])
     with workspace(docs.sparkSession, "toxicity") as folder:
         labelled = materialize(_labelled_texts(docs, labels, folder), folder)
         n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -89,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     label = F.max((F.col("toxic").cast("int") != 0).cast("long")).alias("label")
-    known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna()
+    known = only(labels, "doc_id", "toxic").dropna()
     known = materialize(known.groupBy("doc_id").agg(label), folder)
     if known.count() <= BROADCAST_LABELS:
         return id_and_text(docs).join(F.broadcast(known), "doc_id").select("text", "label")

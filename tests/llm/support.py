@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 Document = tuple[int | None, str | None]
 
-# Names that the operators use for columns of their own, and some that need quoting.
+# Names that the operators use for their own columns, also in another case, and awkward ones.
 CLASHING_NAMES = (
     "doc copies spans start end key kept host n_words n_removed n_shingles seed tokens at mask "
-    "substitutions item_ids score label licence folder other_0 other_3 _salt _origin a.b `c`"
+    "substitutions item_ids score label licence folder other_0 other_3 _salt _origin a.b `c` "
+    "TEXT Doc_Id Source LANG"
 ).split()
 
 
