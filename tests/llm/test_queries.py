@@ -6,6 +6,7 @@ import zlib
 import pytest
 
 from starcube.llm import queries
+from starcube.llm.cli import main
 from starcube.statements import statement
 from tests.llm.support import sample_rows
 from tests.llm.test_suffix_dedup import brute_force
@@ -60,3 +61,10 @@ def test_toxicity_of_held_out_documents(spark, large_sample):
 def test_every_document_is_encoded_without_loss(spark, sample):
     ((n_docs,),) = sample_rows(sample, "SELECT count(*) FROM documents")
     assert queries.sampled_pieces(spark, sample).where("lossless").count() == n_docs
+
+
+def test_the_command_line_encodes_and_decodes_a_corpus(spark, small_sample, tmp_path):
+    main(["sampled_pieces", small_sample, f"{tmp_path}/ids"])
+    main(["decoded_pieces", f"{tmp_path}/ids", f"{tmp_path}/texts"])
+    expected = sample_rows(small_sample, "SELECT doc_id, text FROM documents ORDER BY doc_id")
+    assert sorted(spark.read.parquet(f"{tmp_path}/texts").collect()) == expected
