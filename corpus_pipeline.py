@@ -8,6 +8,7 @@ of any length are worked on whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.llm.corpus import keeping_columns
 from starcube.llm.decontamination import drop_contaminated
 from starcube.llm.jaccard import drop_near_duplicates
 from starcube.llm.pieces import encode_documents, load_vocabulary
@@ -39,8 +40,12 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document that loses every word goes. Rows that share an id take nothing from each other, a
     null id comes last, and null and empty texts stay as they are.
     """
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut_repeated_passages(docs).withColumn("n_chars", n_chars)
+
+    def cut_and_count(rows: DataFrame) -> DataFrame:
+        n_chars = F.length("text").cast(rows.schema["n_chars"].dataType)
+        return cut_repeated_passages(rows).withColumn("n_chars", n_chars)
+
+    return keeping_columns(docs, ["doc_id", "text", "n_chars"], cut_and_count)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
