@@ -17,10 +17,12 @@ salted by its counts. Nothing larger than one document is ever gathered.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.llm.arrays import (
@@ -32,17 +34,9 @@ from starcube.llm.arrays import (
     span_hashes,
     with_nulls_of,
 )
-from starcube.llm.corpus import (
-    KEY_TYPE,
-    each_copy,
-    id_and_text,
-    keeping_columns,
-    let,
-    pin,
-    workspace,
-)
+from starcube.llm.corpus import KEY_TYPE, each_copy, id_and_text, keeping_columns, pin, workspace
 from starcube.llm.spans import SPANS_TYPE, Spans, merge_span_lists
-from starcube.llm.words import Words, split_words, words_of
+from starcube.llm.words import Words, split_words
 from starcube.operators.joins import lookup_counted
 from starcube.sources.scratch import materialize
 
@@ -51,6 +45,8 @@ WINDOW_WORDS = 13
 # The nodes that start at the words from `start` to before `end`, under a `key` that equal nodes
 # share. `context` stands for their words and for the word on either side.
 _PLACES = f"doc {KEY_TYPE}, start int, end int, key bigint, context bigint"
+# A nonbranching path where it lies in a text, with the SHA-256 of its words.
+_PATHS = f"doc {KEY_TYPE}, start bigint, end bigint, path binary"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -85,9 +81,9 @@ def _deduplicated(docs: DataFrame, window: int) -> DataFrame:
     with workspace(docs.sparkSession, "substrings") as folder:
         corpus = pin(docs)
         texts = corpus.select("doc", "text")
-        junctions = _junctions(texts, window - 1, folder)
-        paths = materialize(_compacted_paths(texts, junctions, window - 1), folder)
-        spans = materialize(_later_occurrences(paths, folder))
+        parted = texts.join(_junctions(texts, window - 1, folder), "doc", "left")
+        paths = parted.mapInArrow(partial(_paths, node_words=window - 1), _PATHS)
+        spans = materialize(_later_occurrences(materialize(paths, folder), folder))
     marked = corpus.join(spans, "doc", "left").select(*docs.columns, "copies", "spans")
     counts = f"n_words bigint, n_removed bigint, spans {SPANS_TYPE}"
     return each_copy(marked.mapInArrow(_cut, f"{marked.drop('spans').schema.toDDL()}, {counts}"))
@@ -113,28 +109,6 @@ def _where_contexts_differ(places: DataFrame, folder: str) -> DataFrame:
     return lookup_counted(places, differing, ["key"], "n_places", ["doc", "start"], "left_semi")
 
 
-def _compacted_paths(texts: DataFrame, junctions: DataFrame, node_words: int) -> DataFrame:
-    """Each text's nonbranching paths: the words from `start` to before `end`, and their digest."""
-
-    def paths_in(words: Column) -> Column:
-        def path(first_node: Column, last_node: Column) -> Column:
-            end = last_node + node_words
-            passage = F.concat_ws(" ", F.slice(words, first_node + 1, end - first_node))
-            digest = F.unhex(F.sha2(passage, 256))
-            return F.struct(first_node.alias("start"), end.alias("end"), digest.alias("path"))
-
-        def between(cuts: Column) -> Column:
-            n_paths = F.size(cuts) - 1
-            return F.zip_with(F.slice(cuts, 1, n_paths), F.slice(cuts, 2, n_paths), path)
-
-        text_ends = F.array(F.lit(0), F.size(words) - node_words)
-        cuts = F.sort_array(F.array_union(text_ends, F.coalesce("junctions", F.array())))
-        return F.when(F.size(words) > node_words, let(cuts, between))
-
-    marked = texts.join(junctions, "doc", "left")
-    return marked.select("doc", F.inline(let(words_of("text"), paths_in)))
-
-
 def _later_occurrences(paths: DataFrame, folder: str) -> DataFrame:
     """For each document that has any, the `spans` of the paths that a smaller id has too."""
     seen = paths.groupBy("path").agg(
@@ -175,6 +149,21 @@ def _nodes(batches: Iterable[pa.RecordBatch], node_words: int) -> Iterator[pa.Re
         yield _places(batch, words, hashes, nodes, nodes + 1, keys, node_words)
 
 
+def _paths(batches: Iterable[pa.RecordBatch], node_words: int) -> Iterator[pa.RecordBatch]:
+    """Read each text's paths off it: they run between its `junctions` and its two ends."""
+    for batch in portions(batches):
+        texts, paths = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), []
+        for row, junctions in enumerate(batch["junctions"].to_pylist()):
+            words = texts[row].split()
+            cuts = {0, *(junctions or ()), max(len(words) - node_words, 0)}
+            for start, last_node in pairwise(sorted(cuts)):
+                end = last_node + node_words
+                paths.append((row, start, end, sha256(b" ".join(words[start:end])).digest()))
+        if paths:
+            rows, *columns = map(pa.array, zip(*paths, strict=True))
+            yield pa.record_batch([batch["doc"].take(rows), *columns], "doc start end path".split())
+
+
 def _places(
     batch: pa.RecordBatch,
     words: Words,
