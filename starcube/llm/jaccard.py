@@ -9,13 +9,15 @@ Only the blocks of that product that can hold a link are worked out:
    columns.
 3. Two linked rows share one of their rarest shingles (the prefix filter). Each such shingle names a
    block, after one of the rows that have it, so a group of near copies meets in very few blocks.
-4. A large block is cut into tiles of bounded size. A task multiplies a tile, discards the pairs
+4. Rows of one size that differ only in shingles of their own, such as the pages of one template,
+   are twins: they overlap every row alike, and one of them stands for all.
+5. A large block is cut into tiles of bounded size. A task multiplies a tile, discards the pairs
    whose overlap is below the bound that their sizes set, and emits only a count and one edge per
    row.
 
-No pair of documents is ever a row in Spark. The work within a block is quadratic in its different
-sets, as counting their links must be, but it is spread evenly over tiles. Shingles are compared by
-64-bit hashes and whole sets by 128-bit ones.
+No pair of documents is ever a row in Spark. The work within a block is quadratic in the rows that
+are left, as counting their links must be, but it is spread evenly over tiles. Shingles are compared
+by 64-bit hashes and whole sets by 128-bit ones.
 """
 
 import math
@@ -55,6 +57,8 @@ from starcube.llm.words import split_words
 from starcube.operators.joins import lookup_counted
 from starcube.sources.scratch import materialize
 
+Counts = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -126,13 +130,8 @@ def _members(corpus: DataFrame, similarity: Similarity, folder: str) -> DataFram
     )
     rows = classes.where("n_shingles > 0").drop("digest").withColumnRenamed("node", "doc")
     sets = _linkable_sets(corpus.select("doc", "text"), rows, similarity, folder)
-    blocks = _blocks(sets, similarity, folder)
-    links = materialize(_multiply(sets, blocks, similarity, folder), folder)
-
-    parents = connected_components(links.where("parent < node").select("node", "parent"), folder)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
-    linked = classes.join(parents, "node", "left").join(degrees, "node", "left")
-    linked = materialize(linked.drop("n_shingles"), folder)
+    linked = classes.drop("n_shingles").join(_linked_sets(sets, similarity, folder), "node", "left")
+    linked = materialize(linked, folder)
     members = lookup_counted(digests, linked, ["digest"], "weight", ["doc"])
     has_words = F.col("n_shingles") > 0
     root = F.when(has_words, F.coalesce("parent", "node")).otherwise(F.col("doc"))
@@ -158,9 +157,39 @@ def _linkable_sets(
     return materialize(_with_shingles(survivors, similarity, 1.0), folder)
 
 
+def _linked_sets(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+    """Each `node` that links with another set: how many rows (`n_near`), and its least `parent`."""
+    rows = _blocks(sets, similarity, folder)
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "n_shared", "blocks"))
+    twins = rows.groupBy("profile").agg(
+        F.min("doc").alias("doc"), F.sum("weight").alias("weight"), F.count("*").alias("n"), *alike
+    )
+    twins = materialize(twins, folder)
+    links = materialize(_multiply(sets, twins, similarity, folder), folder)
+    parents = connected_components(links.where("parent < node").select("node", "parent"), folder)
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
+
+    # Twins have the same links to all other rows, and overlap each other in all that they share.
+    size = F.col("n_shingles")
+    is_clique = _reaches(F.col("n_shared"), size + size, *similarity.ratio).alias("is_clique")
+    outcomes = (
+        twins.select("profile", "n", is_clique, "doc", "weight")
+        .withColumnsRenamed({"doc": "node", "weight": "total"})
+        .join(parents, "node", "left")
+        .join(degrees, "node", "left")
+        .withColumn("parent", F.coalesce("parent", "node"))
+    )
+    found = lookup_counted(rows, materialize(outcomes, folder), ["profile"], "n", ["doc"])
+    n_near = F.expr("IF(is_clique, total - weight, 0) + zeroifnull(n_others) AS n_near")
+    return found.select(F.col("doc").alias("node"), "parent", n_near).where("n_near > 0")
+
+
 def _blocks(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """For each row that can still link, the `blocks` that its rarest shared shingles name."""
-    entries = sets.select("doc", "n_shingles", F.explode("shingles").alias("shingle"))
+    """For each row that can still link, the `blocks` that its rarest shared shingles name.
+
+    Rows have the same `profile` if they have the same size and the same shared shingles.
+    """
+    entries = sets.select("doc", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(
         F.count("*").alias("n_rows"), F.min("doc.hash").alias("block")
     )
@@ -168,14 +197,17 @@ def _blocks(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "block", "shingle")))
     rows = (
         lookup_counted(entries, shared, ["shingle"], "n_rows", ["doc"])
-        .groupBy("doc", "n_shingles")
-        .agg(rarest_first.alias("shared"))
+        .groupBy("doc")
+        .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
+        .join(sets.drop("shingles"), "doc")
     )
     # A row's unshared shingles are the rarest of all, and take up the start of its prefix.
-    n_unshared = F.col("n_shingles") - F.size("shared")
+    n_unshared = F.col("n_shingles") - F.col("n_shared")
     prefix = (_may_lack(F.col("n_shingles"), similarity) + 1 - n_unshared).cast("int")
     blocks = F.array_distinct(F.slice(F.col("shared.block"), 1, prefix)).alias("blocks")
-    return materialize(rows.where(prefix > 0).select("doc", "n_shingles", blocks), folder)
+    halves = (F.xxhash64(F.lit(half), "n_shingles", "shared.shingle") for half in range(2))
+    columns = ("doc", "weight", "n_shingles", "n_shared", blocks, F.array(*halves).alias("profile"))
+    return materialize(rows.where(prefix > 0).select(*columns), folder)
 
 
 def _multiply(sets: DataFrame, blocks: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -187,17 +219,19 @@ def _multiply(sets: DataFrame, blocks: DataFrame, similarity: Similarity, folder
     sizes = materialize(sizes.where("n_rows > 1"), folder)
     n_strips = F.greatest(
         F.ceil(F.col("n_rows") / similarity.tile_rows),
-        F.ceil(F.col("n_entries") / similarity.tile_shingles),
+        F.least(F.ceil(F.col("n_entries") / similarity.tile_shingles), "n_rows"),
     )
     # The rows of a block are dealt into strips, and a tile is the product of two strips.
     placed = lookup_counted(entries, sizes, ["block"], "n_rows", ["doc"]).select(
         "doc",
+        "weight",
+        "n_shingles",
         "block",
         F.filter("blocks", lambda other: other < F.col("block")).alias("earlier_blocks"),
         F.pmod(F.xxhash64("doc"), n_strips).alias("strip"),
         n_strips.alias("n_strips"),
     )
-    tiles = placed.join(sets, "doc").withColumn(
+    tiles = placed.join(sets.select("doc", "shingles"), "doc").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
     )
     sides = {"low": F.least("strip", "other"), "high": F.greatest("strip", "other")}
@@ -219,9 +253,8 @@ def _tile_links(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
     strips, sizes, weights = (rows[name].to_numpy() for name in ("strip", "n_shingles", "weight"))
     left, right = (np.flatnonzero(strips == rows[side][0].as_py()) for side in ("low", "high"))
 
-    # overlap / (size + size - overlap) reaches the threshold exactly if this bound holds.
     overlaps = overlap_counts(rows["shingles"], left, right)
-    linked = overlaps * (numerator + denominator) >= numerator * (sizes[left, None] + sizes[right])
+    linked = _reaches(overlaps, sizes[left, None] + sizes[right], numerator, denominator)
     # A pair counts once: in the first block that it shares, and on one side of the diagonal.
     linked &= overlap_counts(rows["earlier_blocks"], left, right) == 0
     linked &= (strips[left, None] != strips[right]) | (left[:, None] < right)
@@ -235,6 +268,11 @@ def _tile_links(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
     return pa.table(result).filter(n_links > 0)
 
 
+def _reaches(overlap: Counts, both_sizes: Counts, numerator: int, denominator: int) -> Counts:
+    """Whether overlap / (both_sizes - overlap) reaches the threshold, in whole numbers."""
+    return overlap * (numerator + denominator) >= both_sizes * numerator
+
+
 def _may_lack(size: Column, similarity: Similarity) -> Column:
     """How many shingles of a set of this size a linked set can lack."""
     numerator, denominator = similarity.ratio

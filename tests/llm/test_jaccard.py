@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starcube.llm.components import connected_components
 from starcube.llm.incidence import overlap_counts
@@ -76,6 +77,22 @@ def test_hot_groups_of_copies_and_near_copies_lose_no_link(spark):
     assert found == brute_force(rows, similarity)
 
 
+def test_twins_that_do_not_link_each_other_join_only_through_a_third_row(spark):
+    # Each has 90 words in common with its twins and 8 of its own: 90 / 106 is too little.
+    rows = [(i, f"{prose(i % 2, 90)} {prose(100 + i, 8)}") for i in range(8)]
+    rows += [(20, prose(0, 90)), rows[1], rows[2]]
+    found = tuples(link_near_duplicates(documents(spark, rows), Similarity(1, 0.9)))
+    assert found == brute_force(rows, Similarity(1, 0.9))
+    assert {component for _, _, component, _ in found} == {0, 1, 3, 5, 7}
+
+
+def test_the_pages_of_one_template_are_not_compared_in_pairs(spark):
+    text = F.concat(F.lit(f"{prose(1, 30)} page"), "id", F.lit(f" {prose(2, 30)}"))
+    pages = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = link_near_duplicates(pages, Similarity(tile_rows=2)).drop("doc_id")
+    assert tuples(found) == {(57, 0, 29_999): 30_000}
+
+
 def test_a_pair_exactly_on_the_threshold_links_and_long_texts_count_whole(spark):
     long = prose(9, 200_000)
     rows = [(1, prose(1, 9)), (2, prose(1, 10)), (3, prose(2, 8)), (4, prose(2, 9))]
