@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +93,8 @@ def _header(line: bytes, version: int) -> Record | None:
     if not match:
         return None
     try:
-        moment = datetime.strptime(match["date"].ljust(14, "0"), "%Y%m%d%H%M%S").replace(tzinfo=UTC)
+        moment = datetime.fromisoformat(f"{match['date'][:8]}T{match['date'][8:]:0<6}")
     except ValueError:
         return None
     fields = {name: None if text in ("", "-") else text for name, text in match.groupdict().items()}
-    return fields | {"date": moment.isoformat().replace("+00:00", "Z")}
+    return fields | {"date": f"{moment.isoformat()}Z"}

@@ -28,6 +28,37 @@ _MEMBER_BYTES = (1 << 24) - 1
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 
 
+class _Unpacked(io.RawIOBase):
+    """The bytes in a run of gzip members. `gzip.open` would copy a large buffer for each member."""
+
+    STEP = 4096
+
+    def __init__(self, packed: bytes):
+        self._packed = memoryview(packed)
+        self._member = None
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        unpacked = b""
+        while not unpacked and (self._packed or self._member):
+            member, step = self._member or zlib.decompressobj(wbits=31), self._packed[: self.STEP]
+            unpacked = member.decompress(step, len(buffer))
+            if not (step or unpacked or member.eof):
+                raise EOFError("the last gzip member is cut short")
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._packed = self._packed[len(step) - len(unread) :]
+            self._member = None if member.eof else member
+        buffer[: len(unpacked)] = unpacked
+        self._position += len(unpacked)
+        return len(unpacked)
+
+
 def read_archives(
     spark: SparkSession, path: str, parse: Callable[[str, BinaryIO], Iterable[Record]], columns: str
 ) -> DataFrame:
@@ -40,10 +71,11 @@ def read_archives(
     arrow_schema = to_arrow_schema(schema)
 
     def records_in(name: str, content: bytes) -> Iterator[Record]:
-        stored = io.BytesIO(content)
+        is_packed = content.startswith(b"\x1f\x8b")
+        stream = io.BufferedReader(_Unpacked(content)) if is_packed else io.BytesIO(content)
         try:
-            yield from parse(name, gzip.open(stored) if content[:2] == b"\x1f\x8b" else stored)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield from parse(name, stream)
+        except (EOFError, zlib.error):
             yield {"problem": "bad_gzip"}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
