@@ -66,12 +66,17 @@ def pin(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def each_copy(rows: DataFrame) -> DataFrame:
-    """Repeat every row `copies` times, which undoes the merging in `pin`."""
-    block = 4096
-    firsts = F.sequence(F.lit(1).cast("long"), F.col("copies"), F.lit(block))
-    within = F.sequence("_first", F.least(F.col("_first") + (block - 1), "copies"))
-    blocks = rows.withColumn("_first", F.explode(firsts))
-    return blocks.withColumn("_copy", F.explode(within)).drop("copies", "_first", "_copy")
+    """Repeat every row `copies` times, which undoes the merging in `pin`.
+
+    Two short arrays stand in for one long one. Their lambdas keep Spark from generating code for
+    this step, which would hold all copies of a row in memory at once.
+    """
+    block = F.lit(4096)
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, block)
+    sizes = F.transform(firsts, lambda first: F.least(F.col("copies") - first, block))
+    numbers = F.transform(F.sequence(F.lit(1).cast("long"), "_size"), lambda number: number)
+    blocks = rows.withColumn("_size", F.explode(sizes))
+    return blocks.withColumn("_copy", F.explode(numbers)).drop("copies", "_size", "_copy")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,12 +1,17 @@
 """The queries on the sample tables: against their SQL statements, or on held-out rows."""
 
 import hashlib
+import subprocess
+import sys
 import zlib
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from starcube.llm import queries
 from starcube.llm.cli import main
+from starcube.llm.words import split_words
 from starcube.statements import statement
 from tests.llm.support import sample_rows
 from tests.llm.test_suffix_dedup import brute_force
@@ -68,3 +73,11 @@ def test_the_command_line_encodes_and_decodes_a_corpus(spark, small_sample, tmp_
     main(["decoded_pieces", f"{tmp_path}/ids", f"{tmp_path}/texts"])
     expected = sample_rows(small_sample, "SELECT doc_id, text FROM documents ORDER BY doc_id")
     assert sorted(spark.read.parquet(f"{tmp_path}/texts").collect()) == expected
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; task = pickle.load(sys.stdin.buffer); "
+    script += "print(*task(), 'starcube' in sys.modules)"
+    task = cloudpickle.dumps(lambda: split_words(pa.array(["two words"])).counts)
+    command = [sys.executable, "-E", "-c", script]
+    assert subprocess.check_output(command, input=task, cwd=tmp_path).split() == [b"2", b"False"]

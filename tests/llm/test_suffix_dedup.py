@@ -70,6 +70,11 @@ def test_repeats_are_found_throughout_a_very_long_text(spark):
     assert outcome(documents(spark, rows), 50) == brute_force(rows, 50)
 
 
+def test_a_row_that_is_repeated_many_times_comes_back_as_often(spark):
+    rows = [(1, prose(1, 10))] * 9000
+    assert outcome(documents(spark, rows), 30) == brute_force(rows, 30)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "short")]])
 def test_tables_without_windows(spark, rows):
     assert outcome(documents(spark, rows)) == brute_force(rows, 400)
