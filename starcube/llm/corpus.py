@@ -18,6 +18,8 @@ _SCRATCH_SETTINGS = {
     # Once a step is stored its shuffle is of no more use, and should not wait for a collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # The many places that are joined to a few keys need no sort, once those are known to be few.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -14,7 +14,7 @@ from starcube.llm.quality import judge_documents
 from starcube.llm.substring_dedup import remove_repeated_passages
 from starcube.llm.suffix_dedup import remove_repeated_bytes
 from starcube.llm.toxicity import score_toxicity, train_toxicity_model
-from starcube.llm.words import words_of
+from starcube.llm.words import single_spaced
 from starcube.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when the 13-word passages of earlier documents are removed."""
-    kept = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    kept = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     deduplicated = remove_repeated_passages(read_table(spark, folder, "documents"))
     return deduplicated.select("doc_id", "n_words", "n_removed", kept)
 

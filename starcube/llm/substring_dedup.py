@@ -94,8 +94,9 @@ def _junctions(texts: DataFrame, node_words: int, folder: str) -> DataFrame:
     stretches = texts.mapInArrow(partial(_stretches, node_words=node_words), _PLACES)
     suspects = _where_contexts_differ(stretches, folder).groupBy("doc")
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    marked = texts.join(suspects.agg(spans), "doc")
-    nodes = materialize(marked.mapInArrow(partial(_nodes, node_words=node_words), _PLACES), folder)
+    marked = texts.join(materialize(suspects.agg(spans), folder), "doc")
+    # Like the stretches, the nodes are cheaper to make twice than to store.
+    nodes = marked.mapInArrow(partial(_nodes, node_words=node_words), _PLACES)
     found = _where_contexts_differ(nodes, folder)
     return found.groupBy("doc").agg(F.collect_list("start").alias("junctions"))
 

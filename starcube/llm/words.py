@@ -22,6 +22,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space each; a null text has none."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts.
