@@ -55,10 +55,15 @@ from starcube.llm.corpus import (
 from starcube.llm.incidence import least_reachable, overlap_counts
 from starcube.llm.words import split_words
 from starcube.operators.joins import lookup_counted
+from starcube.session import shuffle_partitions
 from starcube.sources.scratch import materialize
 
 Counts = Column | np.ndarray
 
+# Tiles are dealt out by hash, so each task should get a few. Tiny ones cost more than they save.
+TILES_PER_TASK = 2
+MIN_STRIP_ROWS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -217,10 +222,7 @@ def _multiply(sets: DataFrame, blocks: DataFrame, similarity: Similarity, folder
         F.count("*").alias("n_rows"), F.sum("n_shingles").alias("n_entries")
     )
     sizes = materialize(sizes.where("n_rows > 1"), folder)
-    n_strips = F.greatest(
-        F.ceil(F.col("n_rows") / similarity.tile_rows),
-        F.least(F.ceil(F.col("n_entries") / similarity.tile_shingles), "n_rows"),
-    )
+    n_strips = _strips_per_block(sizes, similarity)
     # The rows of a block are dealt into strips, and a tile is the product of two strips.
     placed = lookup_counted(entries, sizes, ["block"], "n_rows", ["doc"]).select(
         "doc",
@@ -246,6 +248,17 @@ def _multiply(sets: DataFrame, blocks: DataFrame, similarity: Similarity, folder
     )
 
 
+def _strips_per_block(sizes: DataFrame, similarity: Similarity) -> Column:
+    """Enough strips to keep each in bounds, and to spread a block over its share of the tasks."""
+    n_rows, n_entries = F.col("n_rows"), F.col("n_entries")
+    work = n_rows.cast("double") * n_entries
+    share = work / (sizes.agg(F.sum(work)).first()[0] or 1)
+    n_tiles = share * shuffle_partitions(sizes.sparkSession) * TILES_PER_TASK
+    for_balance = F.least(F.sqrt(2 * n_tiles), n_rows / MIN_STRIP_ROWS)
+    for_memory = F.least(n_entries / similarity.tile_shingles, n_rows)
+    return F.ceil(F.greatest(for_balance, for_memory, n_rows / similarity.tile_rows))
+
+
 def _tile_links(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
     keys = tile["doc"].combine_chunks()
     order = np.lexsort([keys.field("hash").to_numpy(), keys.field("id").to_numpy()])
