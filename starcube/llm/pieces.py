@@ -148,15 +148,13 @@ def sample_pieces(
     is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
     is_edge[offsets] = True
     word_offsets = np.flatnonzero(is_edge)
-    words = binary_array(data, word_offsets).dictionary_encode()
-    distinct_data, distinct_offsets = text_bytes(words.dictionary)
-    lattice = Lattice(distinct_data, distinct_offsets, vocabulary.trie, vocabulary.byte_ids)
-
     n_words = np.diff(np.searchsorted(word_offsets, offsets))
     states = advance(np.repeat(advance(keys, -offsets[:-1]), n_words), word_offsets[:-1])
-    numbers = words.indices.to_numpy()
-    bounds = distinct_offsets[numbers], distinct_offsets[numbers + 1]
-    chosen = lattice.sample_backward(lattice.filter_forward(log_weights), *bounds, states)
+
+    words = pa.record_batch({"text": binary_array(data, word_offsets), "state": states})
+    parts = portions([words], size=2 * PORTION_BYTES)
+    drawn = [_sample_words(part, vocabulary, log_weights) for part in parts]
+    chosen = np.concatenate([np.zeros(0, np.int32), *drawn])
     piece_ends = np.flatnonzero(chosen >= 0)
     return list_array(chosen[piece_ends], np.searchsorted(piece_ends, offsets))
 
@@ -170,3 +168,15 @@ def join_pieces(id_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     texts = binary_array(data, offsets[offsets_of(counts)])
     without_prefix = pc.binary_replace_slice(texts, 0, len(vocabulary.prefix), b"")
     return pc.if_else(pc.starts_with(texts, vocabulary.prefix), without_prefix, texts)
+
+
+def _sample_words(
+    words: pa.RecordBatch, vocabulary: Vocabulary, log_weights: np.ndarray
+) -> np.ndarray:
+    """For each byte of the words, the id of the drawn piece that ends with it, or else -1."""
+    distinct = words["text"].dictionary_encode()
+    data, offsets = text_bytes(distinct.dictionary)
+    lattice = Lattice(data, offsets, vocabulary.trie, vocabulary.byte_ids)
+    numbers, states = distinct.indices.to_numpy(), words["state"].to_numpy()
+    chances = lattice.filter_forward(log_weights)
+    return lattice.sample_backward(chances, offsets[numbers], offsets[numbers + 1], states)

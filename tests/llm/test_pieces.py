@@ -66,7 +66,7 @@ def test_any_text_decodes_to_itself_also_with_the_public_decoder(vocabulary, pro
 
 
 def test_odd_and_very_long_rows_survive_the_round_trip(spark, vocabulary):
-    rows = [*odd_rows("  two  spaces "), (1, prose(1, 200_000)), (2, "ab" * 5000), (3, "梦龘" * 9999)]
+    rows = [*odd_rows("  two  spaces "), (1, prose(1, 400_000)), (2, "ab" * 5000), (3, "梦龘" * 9999)]
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), vocabulary)
     assert tuples(decode_documents(encoded, vocabulary)) == Counter(rows)
     assert all(r.lossless and r.n_pieces == len(r.piece_ids or []) for r in encoded.collect())
