@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.columns import first_match
-from starcube.llm.corpus import id_and_text, keeping_columns, let, only, workspace
+from starcube.llm.corpus import id_and_text, keeping_columns, only, workspace
 from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup
 from starcube.sources.scratch import materialize
@@ -154,22 +154,29 @@ def _blocks(index: DataFrame, most_bytes: int) -> list[DataFrame]:
 
 
 def _verified(corpus_seeds: DataFrame, block: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each document and item that overlap, with the fewest substitutions that this takes."""
-    needed = F.col("needed")
+    """Each document and item that overlap, with the fewest substitutions that this takes.
 
-    def fewest_substitutions(agree: Column) -> Column:
-        def substitutions_from(start: Column) -> Column:
-            differing = F.array_remove(F.slice(agree, start + 1, needed), True)
-            return F.when(F.get(agree, start) & F.get(agree, start + needed - 1), F.size(differing))
+    Nothing here takes a lambda. That would split the generated code after the join, and Spark would
+    then hold all hits of a document in memory instead of adding them up as they come.
+    """
 
-        return F.array_min(F.transform(F.lit(list(range(seeds.margin + 1))), substitutions_from))
+    def agreement(place: int) -> Column:
+        own, item = F.get("around", place), F.get("item_around", place)
+        return F.when((own == item) & (item != ""), "1").otherwise("0")
 
-    agree = F.zip_with("around", "item_around", lambda own, item: (own == item) & (own != ""))
+    # Generators keep the later filters from working these strings out again.
+    pattern = F.explode(F.array(F.concat(*map(agreement, range(seeds.margin + seeds.window)))))
+    starts = range(1, seeds.margin + 2)
+    windows = F.array(*(F.substring("pattern", start, F.col("needed")) for start in starts))
+    window, needed = F.col("window"), F.col("needed")
+    is_whole = window.startswith("1") & window.endswith("1") & (F.length(window) == needed)
     allowed = F.when(needed == seeds.window, seeds.substitutions).otherwise(0)
     return (
         corpus_seeds.join(F.broadcast(block), "seed")
-        .withColumn("substitutions", F.explode(F.array(let(agree, fewest_substitutions))))
-        .where(F.col("substitutions") <= allowed)
+        .withColumn("pattern", pattern)
+        .withColumn("window", F.explode(windows))
+        .withColumn("substitutions", F.length(F.replace(window, F.lit("1"))))
+        .where(is_whole & (F.col("substitutions") <= allowed))
         .groupBy("doc", "item_id")
         .agg(F.min("substitutions").alias("substitutions"))
     )

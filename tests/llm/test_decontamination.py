@@ -86,6 +86,11 @@ def test_clean_rows_stay_and_a_passage_at_the_end_of_a_very_long_text_is_caught(
     assert tuples(result) == Counter((*row, *CLASHING_NAMES) for row in clean)
 
 
+def test_a_periodic_text_with_a_million_hits_has_one_overlap(spark):
+    found = outcome(documents(spark, [(1, "0 " * 40_000)]), benchmark(spark, [(7, "0 " * 30)]))
+    assert found == {(1, True, (7,), 0): 1}
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
     assert outcome(documents(spark, []), benchmark(spark, rows)) == {}
