@@ -16,7 +16,8 @@ WITH regions AS (
     FROM fact_sales LEFT JOIN regions USING (region_id)
 ), uses AS (
     SELECT sale_id, 'dim_' || name[:-4] AS table_name, row_id
-    FROM moved UNPIVOT (row_id FOR name IN (date_id, type_id, region_id, product_id, bags_id, city_id))
+    FROM moved
+    UNPIVOT (row_id FOR name IN (date_id, type_id, region_id, product_id, bags_id, city_id))
 ), dangling AS (
     SELECT DISTINCT sale_id FROM uses ANTI JOIN members USING (table_name, row_id)
 ), sound AS (
