@@ -85,6 +85,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def count_beyond_chance(evidence: np.ndarray) -> int:
+    """How many of these log-likelihood ratios, in falling order, are more than chance would give.
+
+    Chance takes about k of n ratios above log(n / k), so that is the bar for the k-th. Unlike one
+    bar for all, it lets a rare abusive word in once the common ones have been found.
+    """
+    bars = np.log(len(evidence) / np.arange(1, len(evidence) + 1))
+    return int(np.logical_and.accumulate(evidence > bars).sum())
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     label = F.max((F.col("toxic").cast("int") != 0).cast("long")).alias("label")
     known = only(labels, "doc_id", "toxic").dropna()
@@ -109,11 +119,11 @@ def _telling_buckets(
     seen = np.flatnonzero(counts.any(axis=0))
     counts = counts[:, seen]
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    # The log-likelihood ratio against equal rates. Chance takes about one of n buckets above log n.
+    # The log-likelihood ratio against equal rates.
     surprise = np.maximum(counts, 1) / (shares * counts.sum(axis=0))
     evidence = (counts * np.log(surprise)).sum(axis=0)
-    n_telling = max(np.count_nonzero(evidence > math.log(len(seen))), MIN_FEATURES)
-    best = np.argsort(-evidence, kind="stable")[: min(n_telling, most)]
+    ranked = np.argsort(-evidence, kind="stable")
+    best = ranked[: min(max(count_beyond_chance(evidence[ranked]), MIN_FEATURES), most)]
     clean, toxic = np.log(counts[:, best] / shares + 1)
     return seen[best], toxic - clean
 

@@ -8,7 +8,7 @@ import pytest
 
 from starcube.llm.char_grams import BLOCK_CHARS, CharGrams
 from starcube.llm.language import identify_languages, train_language_model
-from starcube.llm.toxicity import score_toxicity, train_toxicity_model
+from starcube.llm.toxicity import count_beyond_chance, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -74,6 +74,19 @@ def test_a_model_without_training_rows_determines_nothing(spark):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("best", "expected"), [([], 0), ([6, 6, 6], 0), ([9, 9, 6], 3), ([9, 6, 6], 1)]
+)
+def test_weaker_evidence_counts_only_after_stronger(best, expected):
+    # Among 1000 ratios, the first three bars are 6.9, 6.2 and 5.8.
+    assert count_beyond_chance(np.pad(np.array(best, float), (0, 1000 - len(best)))) == expected
+
+
+def test_chance_alone_gives_next_to_no_evidence():
+    ratios = np.random.default_rng(0).chisquare(1, 100_000) / 2
+    assert count_beyond_chance(np.sort(ratios)[::-1]) <= 2
+
+
 def test_one_abusive_word_marks_a_text_of_any_length(spark):
     # "Grobnik" is an insult made up for this test.
     training = [(i, prose(i, 50, 500) + " grobnik" * (i % 5 == 0)) for i in range(300)]
