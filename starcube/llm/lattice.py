@@ -1,11 +1,15 @@
 """The lattice of all ways to spell words with pieces, and drawing paths from it inside tasks."""
 
 from dataclasses import dataclass
+from math import exp, log1p
 
 import numpy as np
 
 from starcube.llm.arrays import mix, offsets_of, owners, ranges
 
+# Working in step pays only while many sections take part, so a longer one is walked alone.
+LONG_SECTION_BYTES = 4096
+
 # The step of the SplitMix64 generator, whose n-th number needs none of those before it.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,7 +90,8 @@ class Lattice:
         # No edge ends within a character that is a piece.
         reachable = np.flatnonzero(np.diff(self.firsts))
         section_starts = np.searchsorted(reachable, self.cuts, "right")
-        sizes = np.diff(section_starts)
+        is_long = np.diff(self.cuts) > LONG_SECTION_BYTES
+        sizes = np.where(is_long, 0, np.diff(section_starts))
         starts = section_starts[np.argsort(-sizes)]
         n_longer = len(sizes) - np.cumsum(np.bincount(sizes))
         log_totals, chances = np.zeros(len(self.firsts)), np.zeros(len(self.ids))
@@ -103,6 +108,8 @@ class Lattice:
             # The end of a section is the start of the next, where the total must stay 0.
             going_on = n_longer[depth]
             log_totals[ends[:going_on]] = (best + np.log(sums))[:going_on]
+        for start, end in zip(self.cuts[:-1][is_long], self.cuts[1:][is_long], strict=True):
+            self._filter_alone(start, end, log_weights, chances)
         # A position's last edge takes whatever rounding has left of a draw.
         chances[self.firsts[self.firsts > 0] - 1] = np.inf
         return chances
@@ -123,20 +130,61 @@ class Lattice:
         stops, at = self.cuts[sections], self.cuts[sections + 1]
 
         chosen = np.full(offsets[-1], -1, np.int32)
-        while len(at):
-            edges = self.firsts[at]
-            left = (mix(advance(states, at)) >> 11) / 2**53 - chances[edges]
-            moving = np.flatnonzero(left >= 0)
-            while len(moving):
-                edges[moving] += 1
-                left[moving] -= chances[edges[moving]]
-                moving = moving[left[moving] >= 0]
+        is_long = at - stops > LONG_SECTION_BYTES
+        for long in np.flatnonzero(is_long):
+            piece_ends, edges = self._walk_alone(chances, stops[long], at[long], states[long])
+            chosen[piece_ends + shifts[long] - 1] = self.ids[edges]
+        going_on = np.flatnonzero(~is_long)
+        while len(going_on):
+            at, stops, shifts, states = (each[going_on] for each in (at, stops, shifts, states))
+            edges = self._draw(chances, at, states)
             chosen[at + shifts - 1] = self.ids[edges]
             at = at - self.lengths[edges]
             going_on = np.flatnonzero(at > stops)
-            at, stops, shifts, states = (each[going_on] for each in (at, stops, shifts, states))
         return chosen
 
+    def _draw(self, chances: np.ndarray, at: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """One of the edges into each of the positions `at`."""
+        edges = self.firsts[at]
+        left = (mix(advance(states, at)) >> 11) / 2**53 - chances[edges]
+        moving = np.flatnonzero(left >= 0)
+        while len(moving):
+            edges[moving] += 1
+            left[moving] -= chances[edges[moving]]
+            moving = moving[left[moving] >= 0]
+        return edges
+
+    def _filter_alone(
+        self, start: int, end: int, log_weights: np.ndarray, chances: np.ndarray
+    ) -> None:
+        """Fill in the `chances` of one section, adding up its paths edge by edge."""
+        log_totals = np.append(0.0, np.full(end - start, -np.inf))
+        # A memory view gives plain numbers, which are several times quicker than numpy's scalars.
+        totals = log_totals.data
+        for done in range(0, end - start, LONG_SECTION_BYTES):
+            firsts = self.firsts[start + 1 : end + 2][done : done + LONG_SECTION_BYTES + 1]
+            edges, targets = slice(firsts[0], firsts[-1]), owners(firsts) + (done + 1)
+            sources, weights = targets - self.lengths[edges], log_weights[self.ids[edges]]
+            steps = zip(sources.data, targets.data, weights.data, strict=True)
+            for source, target, weight in steps:
+                old, new = totals[target], totals[source] + weight
+                totals[target] = max(old, new) + log1p(exp(-abs(old - new)))
+            chances[edges] = np.exp(log_totals[sources] + weights - log_totals[targets])
+
+    def _walk_alone(
+        self, chances: np.ndarray, start: int, end: int, state: np.uint64
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and edges of one section's path: draw at every position, then follow them."""
+        reachable = np.flatnonzero(np.diff(self.firsts[start + 1 : end + 2])) + 1
+        edges = np.zeros(end - start + 1, np.int64)
+        edges[reachable] = self._draw(chances, start + reachable, state)
+        on_path = np.zeros(len(edges), bool)
+        marks, lengths, at = on_path.data, self.lengths[edges].data, len(edges) - 1
+        while at:
+            marks[at] = True
+            at -= lengths[at]
+        return start + np.flatnonzero(on_path), edges[on_path]
+
 
 def advance(states: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The states of random generators so many steps later."""

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from starcube.llm import lattice
 from starcube.llm.arrays import mix
 from starcube.llm.pieces import (
     DEFAULT_MODEL,
@@ -65,6 +66,21 @@ def test_any_text_decodes_to_itself_also_with_the_public_decoder(vocabulary, pro
     assert [processor.decode(each) for each in ids.to_pylist()] == texts
 
 
+@pytest.mark.parametrize("limit", [1, 7, 4096])
+def test_a_section_walked_alone_gets_the_draws_that_it_gets_in_step(vocabulary, monkeypatch, limit):
+    texts = ["a" * 9000, " " * 5000, "é" * 99 + "о" * 3000, "there it is 梦龘", "", "a" * 9000]
+    texts = [*(text.encode() for text in texts), b"the\xffre\xc3" * 9]
+    monkeypatch.setattr(lattice, "LONG_SECTION_BYTES", 10**9)
+    in_step = draw(texts, vocabulary, 0.2)
+    monkeypatch.setattr(lattice, "LONG_SECTION_BYTES", limit)
+    assert draw(texts, vocabulary, 0.2) == in_step
+
+
+def test_a_million_repeats_of_one_letter_survive_the_round_trip(vocabulary):
+    text = b"a" * 1_000_000
+    assert join_pieces(draw([text], vocabulary, 0.5), vocabulary).to_pylist() == [text]
+
+
 def test_odd_and_very_long_rows_survive_the_round_trip(spark, vocabulary):
     rows = [*odd_rows("  two  spaces "), (1, prose(1, 400_000)), (2, "ab" * 5000), (3, "梦龘" * 9999)]
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), vocabulary)
