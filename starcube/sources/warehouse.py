@@ -34,6 +34,8 @@ from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.tables import STAR_SCHEMAS, Star
 
 QUARANTINE = "quarantine"
+# A commit rewrites the log of at most this many recent loads. Earlier ones are set aside for good.
+RECENT_LOADS = 256
 
 _FACT_LOADS = "fact_loads"
 _QUARANTINE_LOADS = "quarantine_loads"
@@ -140,6 +142,7 @@ class Warehouse(Star):
         self.location = self._create_database(location)
         self.codes_folder = f"{self.location}/type_codes"
         self._log = SnapshotTable(spark, f"{self.location}/load_log", _LOG_SCHEMA)
+        self._earlier_loads = f"{self._log.folder}/earlier"
         self._create_tables()
         self.catch_up()
 
@@ -184,7 +187,7 @@ class Warehouse(Star):
 
     def load_log(self) -> DataFrame:
         """One row per committed load."""
-        return self._log.read()
+        return self._all_entries().dropDuplicates(["load_no"])
 
     def last_load(self) -> Load:
         """The latest committed load, or a load number 0 if there is none."""
@@ -244,16 +247,25 @@ class Warehouse(Star):
         """Make a written load visible. The row in the log is the moment at which it counts."""
         if load.follows != self.catch_up().load_no:
             raise RuntimeError(f"load {load.load_no} is not the next load of {self.database}")
-        entry = small_table(self.spark, [asdict(load)], _LOG_SCHEMA)
-        # The log has one short row per load, and stays a single file so that it is quick to read.
-        self._log.write(self.load_log().unionByName(entry).coalesce(1))
+        entry, recent = small_table(self.spark, [asdict(load)], _LOG_SCHEMA), self._log.read()
+        if load.load_no // RECENT_LOADS > load.follows // RECENT_LOADS:
+            files.append_once(recent, self._earlier_loads, f"through-{load.follows}")
+            recent = recent.limit(0)
+        self._log.write(recent.unionByName(entry).coalesce(1))
         self._publish(load)
         return load
 
+    def _all_entries(self) -> DataFrame:
+        """Recent and earlier loads. After a stop within a commit, some may be among both."""
+        if not files.exists(self.spark, self._earlier_loads):
+            return self._log.read()
+        earlier = self.spark.read.schema(_LOG_SCHEMA).parquet(self._earlier_loads)
+        return self._log.read().unionByName(earlier)
+
     def _latest_load(self, name: str | None = None) -> Load | None:
         if not self._log.version():
             return None
-        log = self.load_log() if name is None else self.load_log().where(F.col("name") == name)
+        log = self._log.read() if name is None else self._all_entries().where(F.col("name") == name)
         found = log.orderBy(F.desc("load_no")).first()
         return found and Load(**{k: v for k, v in found.asDict().items() if v is not None})
 

@@ -16,6 +16,7 @@ from starcube.loading.trial import loaded_facts, staged_rows
 from starcube.model import CITY, DIMENSIONS, REGION, REQUIRED_DIMENSIONS, REQUIRED_IDS
 from starcube.quality.integrity import check_constraints, unused_members
 from starcube.session import settings
+from starcube.sources.snapshots import SnapshotTable
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE, Warehouse
 from starcube.statements import statement
@@ -196,6 +197,33 @@ def test_a_load_cannot_be_committed_twice(spark, warehouse):
         warehouse.commit(prepared)
 
 
+def test_a_commit_rewrites_only_recent_loads_and_a_stop_loses_none(warehouse, monkeypatch):
+    monkeypatch.setattr("starcube.sources.warehouse.RECENT_LOADS", 3)
+    write, sizes = SnapshotTable.write, []
+
+    def write_but_stop_once(log, rows):
+        sizes.append(rows.count())
+        if len(sizes) == 3:
+            raise InterruptedError
+        write(log, rows)
+
+    def commit(*names):
+        for name in names:
+            warehouse.commit(warehouse.next_load(name))
+
+    def logged():
+        return "".join(sorted(row.name for row in warehouse.load_log().collect()))
+
+    monkeypatch.setattr(SnapshotTable, "write", write_but_stop_once)
+    with pytest.raises(InterruptedError):
+        commit("a", "b", "stopped")
+    assert logged() == "ab"
+    commit(*"cdefg")
+    assert (logged(), max(sizes), warehouse.last_load().name) == ("abcdefg", 3, "g")
+    assert [warehouse.find_load(name).load_no for name in "adg"] == [1, 4, 7]
+    assert warehouse.find_load("stopped") is None
+
+
 def test_task_files_of_a_killed_append_are_not_published_later(spark, tmp_path):
     warehouse = Warehouse(spark, "killed_append", str(tmp_path / "star"))
     spark.sql("SELECT 1L AS region_id, 'Lost' AS region_name").write.parquet(str(tmp_path / "task"))
