@@ -8,6 +8,7 @@ from starcube.loading.members import facts_matching
 from starcube.model import BAGS, MEASURES, PRODUCT, REQUIRED_DIMENSIONS, REQUIRED_KEYS, Dimension
 from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup_each, narrow
+from starcube.operators.windows import running_merges
 from starcube.sources.scratch import materialize
 from starcube.sources.tables import Star
 
@@ -84,14 +85,10 @@ def estimate_growth(rows: DataFrame) -> DataFrame:
     """
     triples = {"product_members": PRODUCT.key, "bag_members": BAGS.key}
     batches = rows.groupBy("batch_id").agg(
-        F.count("*").alias("facts"),
+        F.count("*").alias("facts_so_far"),
         *(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS).alias(n) for n, key in triples.items()),
     )
-    so_far = Window.orderBy("batch_id")
-    totals = batches.select(
-        "batch_id",
-        F.sum("facts").over(so_far).alias("facts_so_far"),
-        *(F.hll_union_agg(name).over(so_far).alias(name) for name in triples),
-    )
+    merges = {"facts_so_far": F.sum} | dict.fromkeys(triples, F.hll_union_agg)
+    totals = running_merges(materialize(batches), "batch_id", merges)
     # Once merged with itself, a sketch's estimate no longer depends on the order of its rows.
     return totals.withColumns({n: F.hll_sketch_estimate(F.hll_union(n, n)) for n in triples})

@@ -4,11 +4,12 @@ A plain window sorts each group in a single task. These cut a group into blocks
 work within the blocks, and then connect the blocks through one or two rows of each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starcube.operators.frames import union_all
 from starcube.session import shuffle_partitions
 
 BLOCKS_PER_TASK = 4
@@ -58,6 +59,28 @@ def running_total(
     )
 
 
+def running_merges(
+    rows: DataFrame, order: str, merges: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """The unique column `order`, and each column of `merges` aggregated through that row.
+
+    An aggregate must accept its own results, as a sum or a union of sketches does. `rows` is read
+    several times, so it should be a stored table.
+    """
+
+    def merged(window: WindowSpec) -> list[Column]:
+        return [merge(name).over(window).alias(name) for name, merge in merges.items()]
+
+    blocked = _with_range_blocks(rows.select(order, *merges), [order], has_short_rows=False)
+    totals = blocked.groupBy("_block").agg(*(merge(n).alias(n) for n, merge in merges.items()))
+    # Each block opens with one more row, which stands for all the blocks before it.
+    across = Window.orderBy("_block")
+    carried = totals.select(F.lead("_block").over(across).alias("_block"), *merged(across))
+    within = Window.partitionBy("_block").orderBy(F.asc_nulls_first("_is_own"), order)
+    both = union_all([blocked.withColumn("_is_own", F.lit(True)), carried])
+    return both.select(order, *merged(within), "_is_own").where("_is_own").drop("_is_own")
+
+
 def with_neighbours(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -83,15 +106,19 @@ def with_neighbours(
     return linked.where(~at_edge).unionByName(edges).drop("_block")
 
 
-def _with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_range_blocks(
+    rows: DataFrame, order: Sequence[str], has_short_rows: bool = True
+) -> DataFrame:
     """Add `_block`, which never falls along `order` and gives blocks of about equal size.
 
     The split points are sampled once and become a literal, so a row's block is a pure function of
-    its values. Their number depends on the session's parallelism, not on the data.
+    its values. Their number depends on the session's parallelism, not on the data. Only short rows
+    are thinned out first, since only their number can be guessed from their bytes.
     """
     key = F.struct(*order)
     samples = shuffle_partitions(rows.sparkSession) * BLOCKS_PER_TASK * SAMPLES_PER_BLOCK
-    fraction = min(1.0, samples * STORED_ROW_BYTES / max(_largest_input_bytes(rows), 1))
+    least_rows = _largest_input_bytes(rows) / STORED_ROW_BYTES if has_short_rows else 0
+    fraction = samples / max(least_rows, samples)
     sample = rows.select(*order).sample(fraction, seed=0).orderBy(F.xxhash64(key)).limit(samples)
     spaced = F.filter(
         F.sort_array(F.collect_list(key)),

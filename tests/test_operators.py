@@ -120,6 +120,17 @@ def test_blocked_running_totals_equal_a_window(skewed):
     assert tuples(totals.select("id", "running_total", "group_total")) == tuples(expected)
 
 
+def test_blocked_merges_equal_a_window_and_are_shared_by_many_tasks(spark):
+    rows = materialize(spark.range(2000).selectExpr("nullif(id * id, 9) at", "id n", "id % 97 m"))
+    so_far = Window.orderBy("at")
+    expected = rows.select("at", F.sum("n").over(so_far), F.max("m").over(so_far))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merged = windows.running_merges(rows, "at", {"n": F.sum, "m": F.max})
+        assert tuples(merged) == tuples(expected)
+        tasks = Counter(row[0] for row in merged.select(F.spark_partition_id(), "n").collect())
+    assert max(tasks.values()) < 700
+
+
 def test_blocked_neighbours_equal_lag_and_lead(skewed):
     rows = skewed.selectExpr("*", "id % 2 AS day", "nullif(id % 5, 0) AS price")
     in_order = Window.partitionBy("key").orderBy("day", "id")
