@@ -28,9 +28,8 @@ from starcube.llm.arrays import (
     text_bytes,
     with_nulls_of,
 )
-from starcube.llm.corpus import id_and_text
+from starcube.llm.corpus import id_and_text, only
 from starcube.llm.lattice import Lattice, Trie, advance
-from starcube.operators.frames import require_columns
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Larger portions have a smaller share of distinct words.
@@ -121,9 +120,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's `doc_id` and the `text` that its `piece_ids` spell.
 
     Null ids give a null text. Control ids, null elements and ids outside the vocabulary spell
-    nothing, and bytes that are not UTF-8 become U+FFFD. Other columns are ignored.
+    nothing, and bytes that are not UTF-8 become U+FFFD. Every row is returned, also with a null or
+    repeated id. Other columns are ignored, and no rows give no rows.
     """
-    require_columns(encoded, ["doc_id", "piece_ids"])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +130,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     ids = F.col("piece_ids").cast("array<int>").alias("ids")
-    rows = encoded.select(F.col("doc_id").cast("long"), ids)
+    rows = only(encoded, "doc_id", "piece_ids").select(F.col("doc_id").cast("long"), ids)
     decoded = rows.mapInArrow(decode, "doc_id bigint, text binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 

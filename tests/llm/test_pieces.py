@@ -106,6 +106,12 @@ def test_ids_that_spell_nothing_are_skipped(spark, vocabulary, processor):
     assert tuples(decode_documents(encoded, vocabulary)) == {(1, "a cat�"): 1}
 
 
+def test_decoding_ignores_columns_with_clashing_names(spark, vocabulary, processor):
+    columns = "doc_id bigint, piece_ids array<int>, Piece_Ids string"
+    encoded = spark.createDataFrame([(1, processor.encode("a cat"), "other")], columns)
+    assert tuples(decode_documents(with_clashing_columns(encoded), vocabulary)) == {(1, "a cat"): 1}
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     encoded = encode_documents(documents(spark, []), vocabulary)
     assert decode_documents(encoded, vocabulary).collect() == []
