@@ -14,6 +14,11 @@ from starcube.sources.scratch import materialize_by_key, temporary_folder
 KEY_TYPE = "struct<id: bigint, hash: bigint>"
 NULL_ID = 2**63 - 1
 
+# By default JSON cuts times to milliseconds, which would merge rows that differ beyond those.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _SCRATCH_SETTINGS = {
     # Once a step is stored its shuffle is of no more use, and should not wait for a collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -57,7 +62,7 @@ def pin(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     Rows that agree in every column are stored once, with their number in `copies`.
     """
-    others = F.to_json(F.struct(*(name for name in docs.columns if name != "text")))
+    others = F.to_json(F.struct(*(name for name in docs.columns if name != "text")), _WHOLE_TIMES)
     key = F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id"),
         F.xxhash64("text", others).alias("hash"),

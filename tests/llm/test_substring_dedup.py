@@ -71,3 +71,9 @@ def test_cutting_keeps_the_other_text_and_columns_as_they_were(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert outcome(documents(spark, rows), 13) == brute_force(rows, 13)
+
+
+def test_rows_that_differ_by_a_microsecond_keep_their_own_values(spark):
+    times = ("timestamp_micros(id % 2) seen", "timestamp_micros(id DIV 2)::timestamp_ntz made")
+    docs = spark.range(4, numPartitions=1).selectExpr("1L AS doc_id", "'a text' AS text", *times)
+    assert tuples(cut_repeated_passages(docs)) == tuples(docs)
