@@ -45,20 +45,21 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage ends no job. A record that the file cuts short has the `problem` "truncated". Lines that
     should be a header and are not give one row with "bad_header", and reading goes on at the next
-    header. An empty file has no rows.
+    header. Damaged compression gives "bad_gzip", and costs only the gzip members that it touches.
+    Without a version block, the first header shows the version. An empty file has no rows.
     """
     return read_archives(spark, path, _parse, _COLUMNS)
 
 
-def _parse(name: str, stream: BinaryIO) -> Iterator[Record]:
-    version, is_lost = 1, False
+def _parse(name: str, stream: BinaryIO, last: Record) -> Iterator[Record]:
+    version, is_lost = last.get("arc_version"), False
     while line := stream.readline(MAX_LINE_BYTES):
         if line.isspace():
             continue
         offset = stream.tell() - len(line)
         is_version_block = line.startswith(b"filedesc:")
-        # The version block's own header comes before the version is known.
-        forms = (2, 1) if is_version_block else (version,)
+        # The version block's own header comes before the version is known, and it may be lost.
+        forms = (2, 1) if is_version_block or not version else (version,)
         header = next(filter(None, (_header(line, form) for form in forms)), None)
         if not header and not is_lost:
             yield {"offset": offset, "problem": "bad_header"}
@@ -66,7 +67,7 @@ def _parse(name: str, stream: BinaryIO) -> Iterator[Record]:
         if is_lost:
             continue
 
-        length = int(header.pop("length"))
+        length, version = int(header.pop("length")), header["arc_version"]
         block = read_up_to(stream, length)
         if is_version_block:
             version = 2 if block.startswith(b"2 ") else 1
@@ -97,4 +98,4 @@ def _header(line: bytes, version: int) -> Record | None:
     except ValueError:
         return None
     fields = {name: None if text in ("", "-") else text for name, text in match.groupdict().items()}
-    return fields | {"date": f"{moment.isoformat()}Z"}
+    return fields | {"date": f"{moment.isoformat()}Z", "arc_version": version}

@@ -20,23 +20,32 @@ from starcube.llm.arrays import portions
 from starcube.sources import files
 
 Record = dict[str, Any]
+# A parser takes a file's name, its bytes, and the last record that was read from earlier bytes.
+Parser = Callable[[str, BinaryIO, Record], Iterable[Record]]
 
 BATCH_BYTES = 8 << 20
 MAX_LINE_BYTES = 1 << 20
 # A gzip member ends with its size, lowest byte first, so one this small ends with a zero byte.
 _MEMBER_BYTES = (1 << 24) - 1
+_MEMBER_START = b"\x1f\x8b\x08"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 
 
 class _Unpacked(io.RawIOBase):
-    """The bytes in a run of gzip members. `gzip.open` would copy a large buffer for each member."""
+    """The bytes in a run of gzip members. `gzip.open` would copy a large buffer for each member.
+
+    The run begins at `start` in `packed`, and its bytes are counted from `position`. The member
+    that is being read begins at `member_start` in `packed`, and at `member_position` once unpacked.
+    """
 
     STEP = 4096
 
-    def __init__(self, packed: bytes):
-        self._packed = memoryview(packed)
+    def __init__(self, packed: bytes, start: int, position: int):
+        self.member_start, self.member_position = start, position
+        self._size = len(packed)
+        self._packed = memoryview(packed)[start:]
         self._member = None
-        self._position = 0
+        self._position = position
 
     def readable(self) -> bool:
         return True
@@ -54,35 +63,29 @@ class _Unpacked(io.RawIOBase):
             unread = member.unused_data if member.eof else member.unconsumed_tail
             self._packed = self._packed[len(step) - len(unread) :]
             self._member = None if member.eof else member
+            if member.eof:
+                self.member_start = self._size - len(self._packed)
+                self.member_position = self._position + len(unpacked)
         buffer[: len(unpacked)] = unpacked
         self._position += len(unpacked)
         return len(unpacked)
 
 
-def read_archives(
-    spark: SparkSession, path: str, parse: Callable[[str, BinaryIO], Iterable[Record]], columns: str
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, parse: Parser, columns: str) -> DataFrame:
     """The `columns` that `parse` finds in each plain or gzipped `file` under `path`, and `problem`.
 
     A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it record by
-    record. Where the compression is damaged, the file ends with a row whose problem is "bad_gzip".
+    record. Where the compression is damaged there is one row whose problem is "bad_gzip", and
+    reading goes on at the next gzip member.
     """
     schema = StructType.fromDDL(f"file string, {columns}, problem string")
     arrow_schema = to_arrow_schema(schema)
 
-    def records_in(name: str, content: bytes) -> Iterator[Record]:
-        is_packed = content.startswith(b"\x1f\x8b")
-        stream = io.BufferedReader(_Unpacked(content)) if is_packed else io.BytesIO(content)
-        try:
-            yield from parse(name, stream)
-        except (EOFError, zlib.error):
-            yield {"problem": "bad_gzip"}
-
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for record in records_in(name, content.as_py()):
+                for record in _records_in(name, content.as_py(), parse):
                     rows.append(record | {"file": name})
                     size += 1000 + len(record.get("payload", b""))
                     if size >= BATCH_BYTES:
@@ -140,3 +143,28 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 def labelled_digest(content: bytes) -> str:
     """The SHA-1 of `content` as WARC headers give it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+
+def _records_in(name: str, content: bytes, parse: Parser) -> Iterator[Record]:
+    if not content.startswith(_MEMBER_START[:2]):
+        yield from parse(name, io.BytesIO(content), {})
+        return
+    start, position, last, is_lost = 0, 0, {}, False
+    while start >= 0:
+        members, held = _Unpacked(content, start, position), []
+        try:
+            # A member's checksum comes after its record, so each record waits for the next one.
+            for record in parse(name, io.BufferedReader(members), last):
+                if "payload" in record:
+                    yield from held
+                    last, held, is_lost = record, [], False
+                held.append(record)
+            start = -1
+        except (EOFError, zlib.error):
+            held = [record for record in held if record["offset"] != members.member_position]
+            if not is_lost:
+                held.append({"offset": members.member_position, "problem": "bad_gzip"})
+            # A member that is cut short fails only within later ones, which must be read again.
+            start = content.find(_MEMBER_START, members.member_start + 1)
+            position, is_lost = members.tell(), True
+        yield from held

@@ -85,8 +85,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under `path`; `headers` has all names in lower case.
 
     An HTTP message is parted into `http_headers` and `payload`. Damage ends no job, but shows as a
-    `problem`: "truncated", "bad_digest" if a block does not have its SHA-1, or one "bad_header" for
-    whatever lies between two records.
+    `problem`: "truncated", "bad_digest" if a block does not have its SHA-1, one "bad_header" for
+    whatever lies between two records, or one "bad_gzip" for gzip members that cannot be unpacked.
     """
     return read_archives(spark, path, _parse, _COLUMNS)
 
@@ -160,7 +160,7 @@ def _warcinfo(folder: str, file_number: int, date: str) -> bytes:
     ).encode()
 
 
-def _parse(_name: str, stream: BinaryIO) -> Iterator[Record]:
+def _parse(_name: str, stream: BinaryIO, _last: Record) -> Iterator[Record]:
     is_lost = False
     while line := stream.readline(MAX_LINE_BYTES):
         if line.isspace():

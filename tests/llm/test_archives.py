@@ -1,6 +1,7 @@
 """Converting ARC files to WARC. The captures, and the damage to them, are made up."""
 
 import gzip
+import random
 import zlib
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from starcube.llm.arc import read_arc
 from starcube.llm.warc import convert_arc_to_warc, http_header, read_warc, resolve_revisits
 from starcube.session import settings
+from tests.llm.support import prose
 from tests.support import NO_BROADCASTS, tuples
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -106,6 +108,43 @@ def test_damage_is_reported_and_the_rest_is_converted(spark, tmp_path):
     assert tuples(pages) == Counter([*whole, (b"page", "unspecified")])
 
 
+def test_records_after_a_damaged_gzip_member_are_read_in_their_version(spark, tmp_path):
+    pages = [record(f"http://{n}.example", HTTP + b"page %d" % n, version=2) for n in range(7)]
+    members = [gzip.compress(page, mtime=0) for page in pages]
+    # One member is cut short, and two in a row have a wrong checksum.
+    members[1] = members[1][:-6]
+    members[3:5] = [member[:-8] + bytes(8) for member in members[3:5]]
+    (tmp_path / "a.arc.gz").write_bytes(gzip.compress(version_block(2)) + b"".join(members))
+    rows = read_arc(spark, str(tmp_path)).collect()
+
+    found = [(r.payload, r.status, r.media_type) for r in rows if r.record_type == "response"]
+    assert found == [(b"page %d" % n, "200", "text/html") for n in (0, 2, 5, 6)]
+    assert [row.problem for row in rows if row.problem] == ["bad_gzip", "bad_gzip"]
+    assert len({row.record_id for row in rows if row.record_id}) == 5
+
+
+def test_damage_anywhere_in_a_member_costs_that_record_and_no_other(spark, tmp_path):
+    payloads = [prose(n, n_words).encode() for n, n_words in enumerate([1, 1200, 3000, 50])]
+    members = [gzip.compress(record("http://a.example", HTTP + p), mtime=0) for p in payloads]
+    chooser, expected = random.Random(0), Counter()
+    for number in range(400):
+        hit = chooser.randrange(len(members))
+        member, at = members[hit], chooser.randrange(12, len(members[hit]) - 10)
+        rest = bytes([member[at] ^ 0x55]) + member[at + 1 :] if number % 2 else b""
+        content = [*members[:hit], member[:at] + rest, *members[hit + 1 :]]
+        (tmp_path / f"{number}.arc.gz").write_bytes(b"".join(content))
+        expected.update([(None, "bad_gzip"), *((p, None) for p in payloads if p != payloads[hit])])
+    rows = read_arc(spark, str(tmp_path)).where("NOT problem <=> 'bad_header'")
+    assert tuples(rows.select("payload", "problem")) == expected
+
+
+def test_the_first_header_stands_in_for_a_lost_version_block(spark, tmp_path):
+    page = gzip.compress(record("http://a.example", HTTP + b"abc", version=2))
+    (tmp_path / "a.arc.gz").write_bytes(gzip.compress(version_block(2))[:-8] + bytes(8) + page)
+    rows = read_arc(spark, str(tmp_path)).select("arc_version", "media_type", "payload", "problem")
+    assert tuples(rows) == {(None, None, None, "bad_gzip"): 1, (2, "text/html", b"abc", None): 1}
+
+
 def test_damaged_warc_records_are_marked(spark, tmp_path):
     head = f"WARC/1.0\r\nWARC-Block-Digest: {ABC_DIGEST}\r\nContent-Length: 3\r\n\r\n"
     (tmp_path / "a.warc").write_text(f"{head}abc\r\n\r\njunk\nmore\n{head}abd\r\n\r\n{head}a")
