@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.operators.frames import require_columns
-from starcube.session import settings
+from starcube.session import settings, shuffle_partitions
 from starcube.sources.scratch import materialize_by_key, temporary_folder
 
 # The key of a document orders by id, with null ids last. Its hash parts rows that share an id.
 KEY_TYPE = "struct<id: bigint, hash: bigint>"
 NULL_ID = 2**63 - 1
+# The copies of a row are dealt out to tasks in blocks of this many.
+COPIES_PER_BLOCK = 1024
 
 # By default JSON cuts times to milliseconds, which would merge rows that differ beyond those.
 _WHOLE_TIMES = {
@@ -72,18 +74,23 @@ def pin(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return materialize_by_key(distinct, "doc", folder)
 
 
-def each_copy(rows: DataFrame) -> DataFrame:
-    """Repeat every row `copies` times, which undoes the merging in `pin`.
+def each_copy(
+    stored: DataFrame, step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Apply `step` to stored rows and repeat each `copies` times, undoing the merging in `pin`.
 
-    Two short arrays stand in for one long one. Their lambdas keep Spark from generating code for
-    this step, which would hold all copies of a row in memory at once.
+    `step` must treat each row by itself. The copies of a frequent row are made by many tasks, and
+    only such rows are shuffled for that, once per block.
     """
-    block = F.lit(4096)
+    block = F.lit(COPIES_PER_BLOCK)
+    is_frequent = F.col("copies") > block
+    if not stored.where(is_frequent).count():
+        return _repeated(step(stored))
     firsts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, block)
     sizes = F.transform(firsts, lambda first: F.least(F.col("copies") - first, block))
-    numbers = F.transform(F.sequence(F.lit(1).cast("long"), "_size"), lambda number: number)
-    blocks = rows.withColumn("_size", F.explode(sizes))
-    return blocks.withColumn("_copy", F.explode(numbers)).drop("copies", "_size", "_copy")
+    blocks = step(stored.where(is_frequent)).withColumn("copies", F.explode(sizes))
+    spread = blocks.repartition(shuffle_partitions(stored.sparkSession))
+    return _repeated(step(stored.where(~is_frequent)).unionByName(spread))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -94,6 +101,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    # The lambda keeps Spark from generating code, which would hold all copies of a row at once.
+    numbers = F.transform(F.sequence(F.lit(1).cast("long"), "copies"), lambda number: number)
+    return rows.withColumn("_copy", F.explode(numbers)).drop("copies", "_copy")
+
+
 def _with_neutral_names(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
     require_columns(rows, needed)
     kept = {rows.columns.index(name): name for name in needed}

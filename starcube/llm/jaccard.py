@@ -115,9 +115,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         with workspace(rows.sparkSession, "jaccard") as folder:
             corpus = pin(rows)
             roots = _members(corpus, similarity, folder).where("doc = root")
-            kept = corpus.join(materialize(roots.select("doc", "n_shingles")), "doc")
+            roots = materialize(roots.select("doc", "n_shingles"))
         copies = F.when(F.col("n_shingles") == 0, F.col("copies")).otherwise(1)
-        return each_copy(kept.withColumn("copies", copies))
+        return each_copy(corpus, lambda part: part.join(roots, "doc").withColumn("copies", copies))
 
     return keeping_columns(docs, ["doc_id", "text"], step)
 

@@ -84,9 +84,13 @@ def _deduplicated(docs: DataFrame, window: int) -> DataFrame:
         parted = texts.join(_junctions(texts, window - 1, folder), "doc", "left")
         paths = parted.mapInArrow(partial(_paths, node_words=window - 1), _PATHS)
         spans = materialize(_later_occurrences(materialize(paths, folder), folder))
-    marked = corpus.join(spans, "doc", "left").select(*docs.columns, "copies", "spans")
-    counts = f"n_words bigint, n_removed bigint, spans {SPANS_TYPE}"
-    return each_copy(marked.mapInArrow(_cut, f"{marked.drop('spans').schema.toDDL()}, {counts}"))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        marked = rows.join(spans, "doc", "left").select(*docs.columns, "copies", "spans")
+        counts = f"n_words bigint, n_removed bigint, spans {SPANS_TYPE}"
+        return marked.mapInArrow(_cut, f"{marked.drop('spans').schema.toDDL()}, {counts}")
+
+    return each_copy(corpus, cut)
 
 
 def _junctions(texts: DataFrame, node_words: int, folder: str) -> DataFrame:

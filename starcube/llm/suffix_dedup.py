@@ -72,9 +72,13 @@ def remove_repeated_bytes(
         fragments = _fragments_with_company(texts, threshold, width, folder)
         fragments = _uncrowded(fragments, threshold, width, sort_fragments, folder)
         spans = materialize(_repeated_spans(fragments, threshold, sort_fragments, folder))
-    marked = corpus.join(spans, "doc", "left").select("doc_id", "copies", "text", "spans")
-    counts = "doc_id bigint, copies bigint, n_bytes bigint, n_removed bigint"
-    return each_copy(marked.mapInArrow(_cut, f"{counts}, spans {SPANS_TYPE}, kept binary"))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        marked = rows.join(spans, "doc", "left").select("doc_id", "copies", "text", "spans")
+        counts = "doc_id bigint, copies bigint, n_bytes bigint, n_removed bigint"
+        return marked.mapInArrow(_cut, f"{counts}, spans {SPANS_TYPE}, kept binary")
+
+    return each_copy(corpus, cut)
 
 
 def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
