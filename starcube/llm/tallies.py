@@ -32,3 +32,23 @@ def tally(
     totals = np.zeros(n_cells, np.int64)
     totals[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return totals
+
+
+def weighted_tally(
+    texts: DataFrame,
+    pairs_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    n_cells: int,
+) -> np.ndarray:
+    """A `tally` in which each pair of a row and a cell adds that row's `weight` to the cell."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(n_cells)
+        for batch in portions(batches):
+            rows, cells = pairs_of(batch)
+            np.add.at(weights, cells, batch["weight"].to_numpy()[rows])
+        seen = np.flatnonzero(weights)
+        yield pa.record_batch({"cell": seen, "weight": weights[seen]})
+
+    partial_sums = texts.mapInArrow(add, "cell bigint, weight double")
+    sums = partial_sums.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
+    return np.bincount(sums["cell"].to_numpy(), sums["weight"].to_numpy(), n_cells)

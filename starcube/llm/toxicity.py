@@ -4,6 +4,7 @@ A feature is the presence of a hashed n-gram in a text, times the log of how muc
 texts have it than others (Wang and Manning, "Baselines and Bigrams", 2012). Only n-grams whose
 ratio is more than chance are used, because a long text has thousands that are not, and they would
 drown its few abusive words. Counting and fitting both run on Spark over all labelled rows.
+Copies are no new evidence, so in both a group of copies or near copies weighs about one text.
 """
 
 import math
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from starcube.llm.arrays import counted, list_array, portions
 from starcube.llm.char_grams import CharGrams
+from starcube.llm.copy_weights import with_copy_weights
 from starcube.llm.corpus import id_and_text, only, workspace
-from starcube.llm.tallies import tally
+from starcube.llm.tallies import weighted_tally
 from starcube.operators.joins import lookup
 from starcube.sources.scratch import materialize
 
@@ -45,25 +47,29 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     grams: CharGrams = CharGrams(3, 6, bits=21),
-    max_features: int = 4096,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, as `toxic` (1) or not (0).
 
     Labels with a null id or value are left out. If an id's labels disagree it is toxic, and all its
-    rows count. A null or empty text has no n-grams. Unless both classes occur, the model gives
-    every text the smoothed share of toxic rows, and without any labelled row it finds none toxic.
+    rows count. Copies and near copies with the same label share the weight of one text. A null or
+    empty text has no n-grams. Unless both classes occur, the model gives every text the smoothed
+    toxic share of the weight, and without any labelled row it finds none toxic.
     """
     with workspace(docs.sparkSession, "toxicity") as folder:
         labelled = materialize(_labelled_texts(docs, labels, folder), folder)
-        n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        buckets, ratios = _telling_buckets(labelled, grams, max_features)
+        labelled = with_copy_weights(labelled, folder)
+        weight = F.col("weight")
+        n_texts, n_toxic = labelled.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
+        buckets, ratios = _telling_buckets(labelled, grams)
         if not len(buckets):
-            odds = math.log((n_toxic + 1) / (n_rows - n_toxic + 1)) if n_rows else -math.inf
+            odds = math.log((n_toxic + 1) / (n_texts - n_toxic + 1)) if n_texts else -math.inf
             return ToxicityModel(grams, buckets, ratios, odds)
         features = materialize(_features(labelled, grams, buckets, ratios), folder)
         # Standardising the features would undo their scaling.
-        regression = LogisticRegression(regParam=penalty / n_rows, standardization=False, tol=1e-4)
+        regression = LogisticRegression(
+            regParam=penalty / n_texts, standardization=False, tol=1e-4, weightCol="weight"
+        )
         fit = regression.fit(features)
     return ToxicityModel(grams, buckets, fit.coefficients.toArray() * ratios, fit.intercept)
 
@@ -94,26 +100,24 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, folder: str) -> DataFram
     return lookup(id_and_text(docs), known, ["doc_id"]).select("text", "label")
 
 
-def _telling_buckets(
-    labelled: DataFrame, grams: CharGrams, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that best tell the classes apart, and their log-count ratios."""
+def _telling_buckets(labelled: DataFrame, grams: CharGrams) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that tell the classes apart, and their log-count ratios."""
 
-    def cells_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    def pairs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, buckets = _distinct_pairs(grams.of(batch["text"]))
-        return [batch["label"].to_numpy()[rows] << grams.bits | buckets]
+        return rows, batch["label"].to_numpy()[rows] << grams.bits | buckets
 
-    counts = tally(labelled, cells_of, 2 * grams.n_buckets).reshape(2, -1)
+    counts = weighted_tally(labelled, pairs_of, 2 * grams.n_buckets).reshape(2, -1)
     if not counts.any(axis=1).all():
         return np.zeros(0, np.int64), np.zeros(0)
     seen = np.flatnonzero(counts.any(axis=0))
     counts = counts[:, seen]
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
     # The log-likelihood ratio against equal rates. Chance takes about one of n buckets above log n.
-    surprise = np.maximum(counts, 1) / (shares * counts.sum(axis=0))
+    surprise = np.where(counts > 0, counts, 1) / (shares * counts.sum(axis=0))
     evidence = (counts * np.log(surprise)).sum(axis=0)
     n_telling = max(np.count_nonzero(evidence > math.log(len(seen))), MIN_FEATURES)
-    best = np.argsort(-evidence, kind="stable")[: min(n_telling, most)]
+    best = np.argsort(-evidence, kind="stable")[:n_telling]
     clean, toxic = np.log(counts[:, best] / shares + 1)
     return seen[best], toxic - clean
 
@@ -131,9 +135,9 @@ def _features(
                 "values": list_array(ratios[features], offsets),
             }
             column = pa.record_batch(sparse_vector).to_struct_array()
-            yield pa.record_batch({"label": batch["label"], "features": column})
+            yield batch.select(["label", "weight"]).append_column("features", column)
 
-    schema = StructType().add("label", "long").add("features", VectorUDT())
+    schema = StructType().add("label", "long").add("weight", "double").add("features", VectorUDT())
     return labelled.mapInArrow(vectors, schema)
 
 

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 
 from starcube.llm.char_grams import BLOCK_CHARS, CharGrams
+from starcube.llm.copy_weights import with_copy_weights
 from starcube.llm.language import identify_languages, train_language_model
 from starcube.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import tuples
+from starcube.session import settings
+from tests.llm.support import documents, odd_rows, prose, replaced, with_clashing_columns
+from tests.support import NO_BROADCASTS, tuples
 
 
 def buckets_of(text, grams):
@@ -90,6 +92,33 @@ def test_one_abusive_word_marks_a_text_of_any_length(spark):
     assert scores.where("score BETWEEN 0 AND 1").count() == len(expected)
 
 
+def test_every_telling_gram_gets_a_weight(spark):
+    # Twenty made-up insults of 40 words, each in 20 texts that are otherwise unlike.
+    insults = [prose(1000 + i, 40).replace("w", "z") for i in range(20)]
+    rows = [(i, f"{prose(i, 100, 50)} {insults[i % 20] * (i < 400)}") for i in range(2000)]
+    marks = [(i, int(i < 400)) for i in range(2000)]
+    model = train_toxicity_model(documents(spark, rows), labels(spark, marks))
+    ordinary = {each for _, text in rows[400:500] for each in buckets_of(text, model.grams)}
+    telling = {each for text in insults for each in buckets_of(text, model.grams)} - ordinary
+    assert len(telling) > 10_000 and telling <= set(model.buckets[model.weights != 0])
+    unseen = [(i, f"{prose(5000 + i, 100, 50)} {insults[i % 20] * (i < 20)}") for i in range(40)]
+    scores = score_toxicity(documents(spark, unseen), model).select("doc_id", "predicted")
+    assert tuples(scores) == Counter((i, int(i < 20)) for i in range(40))
+
+
+def test_copies_share_a_weight_and_texts_with_a_common_line_do_not(spark, tmp_path):
+    near = [replaced(prose(0, 300), i) for i in range(50)]
+    apart = [f"{prose(1, 20)} {prose(i, 200)}" for i in range(2, 30)]
+    rows = [(1, text) for text in near + apart] + [(0, near[0])] + [(0, "short"), (0, None)] * 4
+    with settings(spark, NO_BROADCASTS):
+        found = with_copy_weights(documents(spark, rows).toDF("label", "text"), str(tmp_path))
+        weights = Counter((row.label, row.text, row.weight) for row in found.collect())
+    of_near = Counter({row: n for row, n in weights.items() if row[0] and row[1] in near})
+    assert len(of_near) == 50 and sum(row[2] for row in of_near) == pytest.approx(1, abs=0.1)
+    expected = {(0, near[0], 1): 1, (0, "short", 0.25): 4, (0, None, 0.25): 4}
+    assert weights - of_near == expected | {(1, text, 1): 1 for text in apart}
+
+
 @pytest.mark.parametrize(
     ("marks", "score"), [([], 0), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)]
 )

@@ -1,6 +1,7 @@
 """The queries on the sample tables: against their SQL statements, or on held-out rows."""
 
 import hashlib
+import random
 import subprocess
 import sys
 import zlib
@@ -13,7 +14,7 @@ from starcube.llm import queries
 from starcube.llm.cli import main
 from starcube.llm.words import split_words
 from starcube.statements import statement
-from tests.llm.support import sample_rows
+from tests.llm.support import documents, replaced, sample_rows
 from tests.llm.test_suffix_dedup import brute_force
 
 
@@ -63,6 +64,25 @@ def test_toxicity_of_held_out_documents(spark, large_sample):
     assert caught >= 0.85 * (caught + missed) and caught >= 0.95 * (caught + wronged)
 
 
+@pytest.mark.parametrize("n_changes", [0, 9])
+def test_toxicity_when_copies_of_one_text_are_a_third_of_the_labels(
+    spark, large_sample, tmp_path, n_changes
+):
+    sql = "SELECT doc_id, text, toxic::text FROM documents JOIN labels USING (doc_id) ORDER BY 1"
+    rows, chooser = sample_rows(large_sample, sql), random.Random(0)
+    truth = {doc_id: int(toxic) for doc_id, _, toxic in rows}
+    long = next(text for doc_id, text, _ in rows if truth[doc_id] and len(text.split()) > 400)
+    for i in range(len(rows) // 2):
+        copy = replaced(long, *chooser.sample(range(400), n_changes), mark=f"x{i}y")
+        rows.append((10**9 + i, copy, "1"))
+    for name in ("documents", "labels"):
+        documents(spark, rows, "toxic").write.parquet(f"{tmp_path}/{name}.parquet")
+    scores = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    pairs = [(truth[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in truth]
+    caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
+    assert caught >= 0.85 * (caught + missed) and caught >= 0.95 * (caught + wronged)
+
+
 def test_every_document_is_encoded_without_loss(spark, sample):
     ((n_docs,),) = sample_rows(sample, "SELECT count(*) FROM documents")
     assert queries.sampled_pieces(spark, sample).where("lossless").count() == n_docs
