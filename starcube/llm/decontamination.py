@@ -70,14 +70,26 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. `item_ids` lists the items that the document overlaps, and
     `substitutions` is the least that any of those overlaps needs (null if there is none). A passage
-    that several items share word for word is put down to the smallest of their ids.
+    that several items share word for word lists all of them.
 
     Null and empty texts overlap nothing, and texts of any length are searched whole. An item with a
     null id contaminates but is not listed. Every row is judged by its own text and returned, also
     with a null or repeated id. Other columns are ignored. No documents give no rows, and an empty
     benchmark leaves all of them clean.
     """
-    return _with_overlaps(id_and_text(docs), benchmark, seeds).select(
+    keyed = _keyed(id_and_text(docs))
+    with workspace(docs.sparkSession, "decontamination") as folder:
+        index = materialize(_benchmark_index(benchmark, seeds), folder)
+        members = materialize(index.select("item_set", "item_ids").distinct(), folder)
+        hits = lookup(_hits(keyed, index, seeds, folder), members, ["item_set"], row_id="doc")
+        item_ids = F.array_distinct(F.flatten(F.collect_set("item_ids")))
+        overlaps = materialize(
+            hits.groupBy("doc").agg(
+                F.sort_array(item_ids).alias("item_ids"),
+                F.min("substitutions").alias("substitutions"),
+            )
+        )
+    return lookup(keyed, overlaps, ["doc"], "left").select(
         "doc_id",
         F.isnotnull("substitutions").alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -91,26 +103,24 @@ def drop_contaminated(
     """The rows that `find_contamination` finds clean, unchanged and with all their columns."""
 
     def step(rows: DataFrame) -> DataFrame:
-        return _with_overlaps(rows, benchmark, seeds).where(F.isnull("substitutions"))
+        keyed = _keyed(rows)
+        with workspace(docs.sparkSession, "decontamination") as folder:
+            index = materialize(_benchmark_index(benchmark, seeds).drop("item_ids"), folder)
+            contaminated = materialize(_hits(keyed, index, seeds, folder).select("doc").distinct())
+        return lookup(keyed, contaminated, ["doc"], "left_anti")
 
     return keeping_columns(docs, ["doc_id", "text"], step)
 
 
-def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    keyed = docs.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+
+
+def _hits(keyed: DataFrame, index: DataFrame, seeds: SpacedSeeds, folder: str) -> DataFrame:
     corpus_seeds = _seeds(keyed.select("doc", "text"), seeds)
-    with workspace(docs.sparkSession, "decontamination") as folder:
-        index = materialize(_benchmark_index(benchmark, seeds), folder)
-        blocks = _blocks(index, seeds.broadcast_bytes)
-        # Storing each block's hits lets go of its broadcast before the next one is made.
-        hits = union_all(materialize(_verified(corpus_seeds, b, seeds), folder) for b in blocks)
-        overlaps = materialize(
-            hits.groupBy("doc").agg(
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-                F.min("substitutions").alias("substitutions"),
-            )
-        )
-    return lookup(keyed, overlaps, ["doc"], "left")
+    blocks = _blocks(index.drop("item_ids"), seeds.broadcast_bytes)
+    # Storing each block's hits lets go of its broadcast before the next one is made.
+    return union_all(materialize(_verified(corpus_seeds, b, seeds), folder) for b in blocks)
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -135,13 +145,18 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _benchmark_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each distinct seed and context, with the `item_ids` that have it and their key `item_set`.
+
+    Only the key is broadcast, so a passage is verified once however many items share it.
+    """
     rows = _seeds(only(benchmark, "item_id", "text"), seeds)
     span = F.get(F.lit([len(mask) for mask in seeds.masks]), F.col("mask"))
     needed = F.least("n_tokens", F.lit(seeds.window)).alias("needed")
     return (
         rows.where(F.col("at") + span <= F.col("n_tokens"))
         .groupBy("seed", F.col("around").alias("item_around"), needed)
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_set", F.xxhash64("item_ids"))
     )
 
 
@@ -154,7 +169,7 @@ def _blocks(index: DataFrame, most_bytes: int) -> list[DataFrame]:
 
 
 def _verified(corpus_seeds: DataFrame, block: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each document and item that overlap, with the fewest substitutions that this takes.
+    """Each document and set of items that overlap, with the fewest substitutions that this takes.
 
     Nothing here takes a lambda. That would split the generated code after the join, and Spark would
     then hold all hits of a document in memory instead of adding them up as they come.
@@ -177,6 +192,6 @@ def _verified(corpus_seeds: DataFrame, block: DataFrame, seeds: SpacedSeeds) ->
         .withColumn("window", F.explode(windows))
         .withColumn("substitutions", F.length(F.replace(window, F.lit("1"))))
         .where(is_whole & (F.col("substitutions") <= allowed))
-        .groupBy("doc", "item_id")
+        .groupBy("doc", "item_set")
         .agg(F.min("substitutions").alias("substitutions"))
     )

@@ -77,6 +77,18 @@ def test_overlaps_match_brute_force_in_any_number_of_blocks(spark, broadcast_byt
     assert found == brute_force(rows, items)
 
 
+def test_every_item_that_shares_a_passage_is_listed(spark):
+    passage = prose(1, 40)
+    items = [(i, f"{passage} {prose(100 + i, 15)}") for i in range(4)] + [(None, passage)]
+    items += [(8, prose(2, 10)), (9, prose(2, 10))]
+    inside = " ".join(passage.split()[10:25])
+    rows = [(1, inside), (2, replaced(inside, 7)), (3, prose(2, 10)), (4, prose(102, 15))]
+    rows += [(5, f"{items[3][1]} {prose(2, 10)}")]
+    with settings(spark, NO_BROADCASTS):
+        found = outcome(documents(spark, rows), benchmark(spark, items))
+    assert (1, True, (0, 1, 2, 3), 0) in found and found == brute_force(rows, items)
+
+
 def test_clean_rows_stay_and_a_passage_at_the_end_of_a_very_long_text_is_caught(spark):
     clean = [(1, prose(2, 50)), (2, None), (None, prose(3, 50)), (4, "")]
     dirty = [(1, prose(1, 20)), (None, prose(1, 20)), (5, f"{prose(5, 200_000)} {prose(1, 20)}")]
