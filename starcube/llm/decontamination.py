@@ -11,6 +11,7 @@ its share. The benchmark's seeds are broadcast in blocks of a measured size, wit
 """
 
 import math
+import warnings
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,8 +24,18 @@ from starcube.operators.frames import union_all
 from starcube.operators.joins import lookup
 from starcube.sources.scratch import materialize
 
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet "
+    "Javanese Balinese"
+).split()
+# The kana signs of length and voicing belong to no script.
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS) + r"\u30FC\uFF70\uFF9E\uFF9F"
 # Tokens are runs of letters and digits in lower case: case, spacing and punctuation hide nothing.
-TOKEN_PATTERN = r"[\p{L}\p{N}\p{M}]+"
+# In a script without spaces each character, with its marks, is a token. No such script lies below
+# U+0E00, which spares most text the search for its script.
+TOKEN_PATTERN = (
+    r"[[\p{L}\p{N}\p{M}]&&[\x00-\u0DFF[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}\p{M}]\p{M}*"
+)
 
 
 def _ones(mask: str) -> list[int]:
@@ -36,7 +47,7 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     An item shorter than `window` must occur whole and unchanged. One with fewer than
-    `min_item_tokens` tokens is too common a phrase to count.
+    `min_item_tokens` tokens is too common a phrase to count. `short_items` lists both kinds.
     """
 
     window: int = 13
@@ -70,13 +81,15 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. `item_ids` lists the items that the document overlaps, and
     `substitutions` is the least that any of those overlaps needs (null if there is none). A passage
-    that several items share word for word lists all of them.
+    that several items share word for word lists all of them. Items that are too short to search
+    for cause a warning.
 
     Null and empty texts overlap nothing, and texts of any length are searched whole. An item with a
     null id contaminates but is not listed. Every row is judged by its own text and returned, also
     with a null or repeated id. Other columns are ignored. No documents give no rows, and an empty
     benchmark leaves all of them clean.
     """
+    _warn_of_unsearched(benchmark, seeds)
     keyed = _keyed(id_and_text(docs))
     with workspace(docs.sparkSession, "decontamination") as folder:
         index = materialize(_benchmark_index(benchmark, seeds), folder)
@@ -101,6 +114,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, unchanged and with all their columns."""
+    _warn_of_unsearched(benchmark, seeds)
 
     def step(rows: DataFrame) -> DataFrame:
         keyed = _keyed(rows)
@@ -112,6 +126,31 @@ def drop_contaminated(
     return keeping_columns(docs, ["doc_id", "text"], step)
 
 
+def short_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The `item_id`, `n_tokens` and `searched` of every row that is shorter than the window.
+
+    An item that is `searched` is found only whole and unchanged. The others are never found, so
+    nothing is known about their leaks. A null text has no tokens.
+    """
+    n_tokens = F.size(_tokens(F.coalesce("text", F.lit("")))).alias("n_tokens")
+    items = only(benchmark, "item_id", "text").select("item_id", n_tokens)
+    searched = F.col("n_tokens") >= seeds.min_item_tokens
+    return items.where(F.col("n_tokens") < seeds.window).withColumn("searched", searched)
+
+
+def _warn_of_unsearched(benchmark: DataFrame, seeds: SpacedSeeds) -> None:
+    if n_items := short_items(benchmark, seeds).where(~F.col("searched")).count():
+        warnings.warn(
+            f"{n_items} benchmark item(s) have fewer than {seeds.min_item_tokens} tokens and are "
+            "not searched for; decontamination.short_items lists them",
+            stacklevel=3,
+        )
+
+
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("hash")))
 
@@ -125,9 +164,8 @@ def _hits(keyed: DataFrame, index: DataFrame, seeds: SpacedSeeds, folder: str) -
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """In place of `text`: a `seed` for each mask and token, and the tokens `around` it."""
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0)
     # No token is empty, so the padding marks where a text begins.
-    padded = F.concat(F.array_repeat(F.lit(""), seeds.margin), tokens)
+    padded = F.concat(F.array_repeat(F.lit(""), seeds.margin), _tokens("text"))
     rows = texts.withColumn("tokens", F.explode(F.array(padded))).drop("text")
     rows = rows.withColumn("n_tokens", F.size("tokens") - seeds.margin)
     rows = rows.where(F.col("n_tokens") >= seeds.min_item_tokens)

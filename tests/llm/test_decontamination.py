@@ -7,7 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from starcube.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination
+from starcube.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_contamination,
+    short_items,
+)
 from starcube.session import settings
 from tests.llm.support import (
     CLASHING_NAMES,
@@ -89,6 +94,29 @@ def test_every_item_that_shares_a_passage_is_listed(spark):
     assert (1, True, (0, 1, 2, 3), 0) in found and found == brute_force(rows, items)
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    # These questions are made up for the test.
+    chinese = "小明每天早上骑自行车去学校，他一周一共骑了多少公里？"
+    japanese = "つぎのうちコーヒーをいちばん多く作っている国はどれですか"
+    thai = "แม่น้ำสายใดยาวที่สุดในประเทศ"
+    items = benchmark(spark, [(1, chinese), (2, japanese), (3, thai)])
+    rows = [(1, f"question请问{chinese}答案"), (2, f"では{japanese}ね"), (3, f"ถาม{thai}ตอบ")]
+    rows += [(4, "小红每天晚上骑自行车去学校"), (5, "小明每天晚上都在家里认真地写作业")]
+    expected = [(i, True, (i,), 0) for i in (1, 2, 3)] + [(4, True, (1,), 2), (5, False, (), None)]
+    assert outcome(documents(spark, rows), items) == Counter(expected)
+    assert tuples(drop_contaminated(documents(spark, rows), items)) == {rows[-1]: 1}
+
+
+def test_short_items_are_reported(spark):
+    texts = [None, "?!", "abc汉字12 Việt слово 한국어", prose(3, 8), prose(4, 12), prose(5, 13)]
+    items = benchmark(spark, list(enumerate(texts)))
+    expected = [(0, 0, False), (1, 0, False), (2, 7, False), (3, 8, True), (4, 12, True)]
+    assert tuples(short_items(items)) == Counter(expected)
+    for search in (find_contamination, drop_contaminated):
+        with pytest.warns(UserWarning, match="3 benchmark item.* fewer than 8 tokens"):
+            search(documents(spark, []), items)
+
+
 def test_clean_rows_stay_and_a_passage_at_the_end_of_a_very_long_text_is_caught(spark):
     clean = [(1, prose(2, 50)), (2, None), (None, prose(3, 50)), (4, "")]
     dirty = [(1, prose(1, 20)), (None, prose(1, 20)), (5, f"{prose(5, 200_000)} {prose(1, 20)}")]
