@@ -13,6 +13,8 @@ from starcube.functions.text import parse_bigint, parse_double, parse_int
 from starcube.model import EXTRACT_HEADERS, RAW_COLUMNS, RAW_NUMBERS
 from starcube.operators.frames import select_once
 from starcube.operators.joins import lookup, materialize_if_large
+from starcube.session import settings
+from starcube.sources.files import listing_settings
 from starcube.sources.scratch import materialize
 
 _PARSERS = {
@@ -32,7 +34,9 @@ def read_lines(
     """
     line = F.col("value")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    scanned = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
+    with settings(spark, listing_settings(spark, source)):
+        texts = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    scanned = texts.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),

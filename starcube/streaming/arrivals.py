@@ -1,11 +1,13 @@
 """Reading a landing folder as a stream, and the settings that all streaming jobs share."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcube.model import BATCH_SCHEMA, FACT_SCHEMA, FACT_TABLE, RAW_SCHEMA
+from starcube.session import session_with
 from starcube.sources import files
 
 SCHEMAS = {"raw_sales": RAW_SCHEMA, "staged_sales": BATCH_SCHEMA, FACT_TABLE: FACT_SCHEMA}
@@ -42,8 +44,16 @@ def read_arrivals(
 def arriving_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The names of the files that land in or under `folder`, oldest first. None is opened."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    reader = spark.readStream.options(recursiveFileLookup=True, **limit)
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA).select("_metadata.file_path")
+    # A source lists files with the settings of the session that opened it, for as long as it runs.
+    lister = session_with(spark, files.listing_settings(spark, folder))
+    reader = lister.readStream.options(recursiveFileLookup=True, **limit)
+    names = reader.load(folder, "binaryFile", _FILE_SCHEMA).select("_metadata.file_path")
+    view = f"starcube_arrivals_{uuid.uuid4().hex}"
+    names.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def arrived_paths(names: DataFrame) -> list[str]:
