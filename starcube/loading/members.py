@@ -71,7 +71,7 @@ class MemberLoader:
     New ids are dense. They follow the stored ones and `highest_ids`, which defaults to the ids that
     the load log has seen in facts. With `repeatable_ids` they rise with the natural key, which
     costs a sort. Intermediate tables go to the scratch `folder`. `last_ids` gains the highest id of
-    each dimension that is added to.
+    each dimension that is added to, and `consulted` the stored members that `add` matched against.
     """
 
     warehouse: Warehouse
@@ -79,6 +79,7 @@ class MemberLoader:
     highest_ids: Mapping[str, int] | None = None
     repeatable_ids: bool = False
     last_ids: dict[str, int] = field(default_factory=dict, init=False)
+    consulted: dict[Dimension, DataFrame] = field(default_factory=dict, init=False)
 
     def add(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """Add the natural keys of `rows`, and return the id of each distinct one.
@@ -88,6 +89,7 @@ class MemberLoader:
         key = dimension.key
         wanted = rows.select(*key).where(all_present(key))
         stored = narrow(self.warehouse.members(dimension), wanted, key, self.folder)
+        self.consulted[dimension] = stored
         # One aggregation both removes repeats and matches members. A hot key shrinks in each task.
         matched = (
             union_all([wanted.withColumn("wanted", F.lit(True)), stored])

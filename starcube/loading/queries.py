@@ -32,9 +32,10 @@ from starcube.model import (
     TYPE,
 )
 from starcube.operators.frames import union_all
+from starcube.operators.id_sets import id_set, mark
 from starcube.operators.numbering import number_rows
 from starcube.plans.cube import Cube
-from starcube.sources.scratch import materialize, temporary_folder
+from starcube.sources.scratch import materialize, new_folder, temporary_folder
 from starcube.sources.tables import TableFolder, read_table
 from starcube.sources.warehouse import QUARANTINE, Warehouse
 
@@ -222,14 +223,13 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the staged rows to a copy of the star as corrections; say what became of every fact."""
-    warehouse = trial_copy(spark, folder)
-    revise.upsert(staged_rows(spark, folder), warehouse)
-    measures = F.struct(*MEASURES)
-    stored = read_table(spark, folder, FACT_TABLE).select("sale_id", measures.alias("stored"))
-    is_old = F.isnotnull("stored")
-    outcome = F.when(~is_old, "inserted").when(F.col("stored") != measures, "updated")
-    facts = warehouse.flatten(REQUIRED_DIMENSIONS).join(stored, "sale_id", "left")
-    return facts.select(
+    warehouse, revised_folder = trial_copy(spark, folder), new_folder(spark, "revised") + "/facts"
+    is_old = F.col("sale_id") <= warehouse.last_load().highest_ids["sale_id"]
+    revise.upsert(staged_rows(spark, folder), warehouse, revised_folder)
+    revised = id_set(spark.read.parquet(revised_folder), "sale_id")
+    facts = mark(warehouse.facts(), "sale_id", revised, "is_revised", "sale_id")
+    outcome = F.when(~is_old, "inserted").when(F.col("is_revised"), "updated")
+    return warehouse.flatten(REQUIRED_DIMENSIONS, facts=facts).select(
         "sale_id",
         F.when(is_old, F.col("sale_id")).alias("stored_sale_id"),
         outcome.otherwise("unchanged").alias("outcome"),

@@ -4,17 +4,22 @@ Each is a single commit to the load log, so readers see all of it or nothing, an
 can simply be repeated.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.loading import job
-from starcube.loading.members import MemberLoader, facts_matching
-from starcube.model import MEASURES, REQUIRED_KEYS
+from starcube.loading.members import MemberLoader
+from starcube.model import CITY, MEASURES, REQUIRED_DIMENSIONS, REQUIRED_IDS, Dimension
 from starcube.operators.frames import union_all
-from starcube.operators.joins import lookup
+from starcube.operators.id_sets import id_set, lookup_sparse, outside, sieve
+from starcube.operators.joins import fits_broadcast, lookup
 from starcube.operators.numbering import number_rows
+from starcube.plans.concurrency import run_together
+from starcube.sources import files
 from starcube.sources.scratch import materialize, temporary_folder
 from starcube.sources.warehouse import QUARANTINE, Load, Warehouse
 
@@ -32,44 +37,91 @@ def replay(warehouse: Warehouse) -> Load:
     return warehouse.commit(replace(pending, last_replay=pending.load_no))
 
 
-def upsert(staged: DataFrame, warehouse: Warehouse) -> Load:
+def upsert(staged: DataFrame, warehouse: Warehouse, revised_folder: str | None = None) -> Load:
     """Give the facts that `staged` reports on again its measures, and insert the other reports.
 
     A report is a date, type, region and both triples. Of several rows for one, the highest batch
     wins, then the largest volume and then the largest price. Revised facts keep their ids, and only
     the years that have any are rewritten. Applying the same rows again changes no fact.
+
+    `revised_folder` receives the `sale_id` and the former measures of every fact that changes.
     """
     pending = warehouse.next_load()
     with temporary_folder(warehouse.spark, "upsert") as folder:
-        rows = materialize(job.screen(staged), folder)
-        latest = F.max(F.struct("batch_id", "total_volume", "average_price", "city_name"))
-        reports = rows.where(F.isnull("reason")).groupBy(*REQUIRED_KEYS).agg(latest.alias("latest"))
-        reports = materialize(reports, folder)
-        matches = facts_matching(warehouse.facts(), reports, warehouse, folder)
-        matches = materialize(lookup(matches, reports, REQUIRED_KEYS, row_id="sale_id"), folder)
-
-        known = matches.select(*REQUIRED_KEYS).distinct()
-        fresh = reports.join(known, list(REQUIRED_KEYS), "left_anti")
-        fresh, last_sale_id = number_rows(
-            fresh.select(*REQUIRED_KEYS, "latest.*"),
+        rows = job.screen(staged).withColumn("sale_id", F.monotonically_increasing_id())
+        rows = materialize(rows, folder)
+        members = MemberLoader(warehouse, folder, pending.highest_ids)
+        resolved = members.with_ids(rows.where(F.isnull("reason")), REQUIRED_DIMENSIONS)
+        reports = _latest_reports(resolved, folder)
+        stored = _with_lowest_ids(warehouse.facts(), members.consulted, folder)
+        matches = _matches(stored, reports, folder)
+
+        fresh = outside(reports, "report_no", id_set(matches, "report_no", folder))
+        inserted, last_sale_id = number_rows(
+            fresh.select(*REQUIRED_IDS, "sale_date", "latest.*"),
             "sale_id",
             after=pending.highest_ids.get("sale_id", 0),
             folder=folder,
         )
-        members = MemberLoader(warehouse, folder, pending.highest_ids)
-        inserted = members.with_ids(fresh, job.dimensions_of(staged))
+        if CITY in job.dimensions_of(staged):
+            inserted = members.with_ids(inserted, [CITY])
 
-        years, rewritten = _revised_years(warehouse.facts(), matches)
+        sent = F.struct(*(f"latest.{name}" for name in MEASURES))
+        revisions = matches.where(F.struct(*MEASURES) != sent)
+        years, rewritten = _revised_years(warehouse.facts(), revisions, folder)
         job.write_load(warehouse, pending, union_all([rewritten, job.as_facts(inserted)]), rows)
+        if revised_folder:
+            files.write_output(revisions.select("sale_id", *MEASURES), revised_folder)
     pending = pending.with_ids(members.last_ids | {"sale_id": last_sale_id})
     return warehouse.commit(pending.rewriting(years))
 
 
-def _revised_years(facts: DataFrame, matches: DataFrame) -> tuple[list[int], DataFrame]:
+def _latest_reports(resolved: DataFrame, folder: str) -> DataFrame:
+    """One row per report, with its ids, its `latest` values and a unique `report_no`."""
+    latest = F.max(F.struct("batch_id", "total_volume", "average_price", "city_name"))
+    reports = resolved.groupBy(*REQUIRED_IDS, "sale_date").agg(latest.alias("latest"))
+    return materialize(reports.withColumn("report_no", F.monotonically_increasing_id()), folder)
+
+
+def _with_lowest_ids(
+    facts: DataFrame, stored: Mapping[Dimension, DataFrame], folder: str
+) -> DataFrame:
+    """The facts under the ids that reports get: the lowest, where `stored` members share a key."""
+
+    def twins_of(dimension: Dimension) -> DataFrame:
+        members, key = stored[dimension], dimension.key
+        lowest = F.min(dimension.id).alias("lowest")
+        shared = members.groupBy(*key).agg(lowest, F.count("*").alias("n")).where("n > 1")
+        twins = members.join(shared, list(key)).where(f"{dimension.id} > lowest")
+        return materialize(twins.select(dimension.id, "lowest").distinct(), folder)
+
+    found = run_together(facts.sparkSession, *(partial(twins_of, each) for each in stored))
+    for each, twins in zip(stored, found, strict=True):
+        if not twins.isEmpty():
+            facts = lookup(facts, twins, [each.id], "left", "sale_id")
+            facts = facts.withColumn(each.id, F.coalesce("lowest", each.id)).drop("lowest")
+    return facts
+
+
+def _matches(facts: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
+    """Each fact that has the five ids of a report, with its measures beside that report's."""
+    # New members have higher ids than any fact uses, so their reports need not be looked for.
+    highest = facts.agg(*map(F.max, REQUIRED_IDS)).first()
+    for name, limit in zip(REQUIRED_IDS, highest, strict=True):
+        reports = reports.where(F.col(name) <= F.lit(limit))
+    if not fits_broadcast(reports):
+        facts, _ = sieve(facts, reports, REQUIRED_IDS, folder)
+    matches = lookup(facts, reports, REQUIRED_IDS, row_id="sale_id")
+    columns = ("sale_id", "sale_year", *MEASURES, "report_no", "latest")
+    return materialize(matches.select(*columns), folder)
+
+
+def _revised_years(
+    facts: DataFrame, revisions: DataFrame, folder: str
+) -> tuple[list[int], DataFrame]:
     """The years in which a measure changes, and all their facts as they are to be."""
-    sent = F.struct(*(f"latest.{name}" for name in MEASURES))
-    revisions = matches.where(F.struct(*MEASURES) != sent)
     years = [year for (year,) in revisions.select("sale_year").distinct().collect()]
     affected = facts.where(F.col("sale_year").isin(years))
-    revised = affected.join(revisions.select("sale_id", "latest"), "sale_id", "left")
+    sent = revisions.select("sale_id", "latest")
+    revised = lookup_sparse(affected, sent, ["sale_id"], "sale_id", folder)
     return years, revised.withColumns({n: F.coalesce(f"latest.{n}", n) for n in MEASURES})

@@ -1,6 +1,8 @@
 """Replaying the quarantine, applying corrected reports, and repairing a star."""
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +14,7 @@ from starcube.quality.repair import repair, repair_star
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import QUARANTINE, Warehouse
 from starcube.statements import statement
-from tests.support import assert_matches_sql, frame, run_sql, staged_row, tuples
+from tests.support import assert_matches_sql, frame, run_sql, staged_row, tuples, write_tables
 
 
 def batch(spark, *rows):
@@ -91,3 +93,29 @@ def test_a_repair_accounts_for_every_fact_and_leaves_nothing_to_repair(spark, wa
     removed = spark.read.parquet(f"{warehouse.location}/repair_quarantine").drop("reason")
     assert tuples(warehouse.facts().select(*FACT_COLUMNS)) + tuples(removed) == expected
     assert not removed.isEmpty() and repair_star(spark, warehouse).isEmpty()
+
+
+def test_corrections_reach_members_that_share_a_key_and_are_listed(spark, warehouse, tmp_path):
+    price, volume = Decimal("1.5"), Decimal(100)
+    folder = write_tables(
+        tmp_path / "star",
+        dim_date=[(1, date(2017, 1, 1))],
+        dim_type=[(1, "1")],
+        dim_region=[(1, "Boston"), (2, "Boston")],
+        dim_product=[(1, 1, 2, 3), (7, 1, 2, 3)],
+        dim_bags=[(1, 4, 5, 6)],
+        fact_sales=[
+            (1, 1, 7, 1, 2, 1, None, price, volume),
+            (2, 1, 7, 1, 1, 1, None, None, None),
+            (3, 1, 9, 1, 1, 1, None, price, volume),
+        ],
+    )
+    job.import_star(TableFolder(spark, folder), warehouse)
+    resent = staged_row(total_volume="5", city_name="Lynn")
+    sent = batch(spark, resent, staged_row(plu_code_4046="8", city_name="Salem"))
+    revise.upsert(sent, warehouse, f"{tmp_path}/revised")
+    facts = warehouse.facts().select("sale_id", "product_id", "region_id", "total_volume")
+    assert sorted(facts.collect()) == [(1, 7, 2, 5), (2, 7, 1, 5), (3, 9, 1, 100), (4, 10, 1, 100)]
+    assert tuples(warehouse.table("dim_city")) == {(1, "Salem"): 1}
+    former = spark.read.parquet(f"{tmp_path}/revised")
+    assert tuples(former) == {(1, price, volume): 1, (2, None, None): 1}

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.cleaning.job import Staging, clean_raw
-from starcube.loading import job
+from starcube.loading import job, revise
 from starcube.loading.convert import loadable_rows
 from starcube.loading.preflight import reconcile
 from starcube.model import BAGS, PRODUCT
 from starcube.queries import QUERIES
+from starcube.session import settings
 from starcube.sources.scratch import materialize
 from starcube.sources.tables import TableFolder
 from starcube.sources.warehouse import Warehouse
@@ -177,3 +178,18 @@ def test_the_shuffle_of_the_resend_filter_does_not_grow_with_its_memory(session,
         return work.rows_shuffled
 
     assert shuffled(200_000) <= 1.1 * shuffled(20_000)
+
+
+def test_the_shuffle_of_corrections_does_not_grow_with_the_warehouse(session):
+    def shuffled(history):
+        warehouse = Warehouse.for_trial(session)
+        job.load(staged(session, f"sequence(1, {history})"), warehouse)
+        batch = staged(session, "sequence(1, 40000)")
+        batch = batch.withColumn("total_volume", F.concat("small_bags", F.lit(".5")))
+        with settings(session, {"spark.sql.autoBroadcastJoinThreshold": "300k"}):
+            work = measure(session, lambda: revise.upsert(batch, warehouse))
+        assert warehouse.facts().count() == history
+        assert warehouse.facts().where("total_volume <> 100").count() == 40_000
+        return work.rows_shuffled
+
+    assert shuffled(300_000) <= 1.1 * shuffled(60_000)
