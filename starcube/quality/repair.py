@@ -4,6 +4,7 @@ The damaged star is only read, and the facts of the new one appear in a single c
 ever sees a mixture. Whatever is not listed among the changes keeps its id and its values.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from starcube.functions.columns import any_of, first_match
 from starcube.functions.text import fold_name
 from starcube.loading.job import import_star
-from starcube.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, REGION
+from starcube.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, REGION, Dimension
 from starcube.operators.frames import union_all
-from starcube.operators.joins import lookup, lookup_each
+from starcube.operators.id_sets import among, id_set, lookup_sparse, mark, outside
+from starcube.operators.joins import fits_broadcast, lookup
 from starcube.plans.concurrency import run_together
 from starcube.sources import files
 from starcube.sources.scratch import materialize, temporary_folder
-from starcube.sources.tables import Star, TableFolder, open_star
+from starcube.sources.tables import Star, open_star
 from starcube.sources.warehouse import Warehouse
 
 
@@ -37,26 +39,25 @@ def repair(damaged: Star, repaired: Warehouse) -> DataFrame:
         regions = _with_kept_regions(damaged.members(REGION), folder)
         facts = _judged_facts(damaged, regions, folder)
         is_removed = F.col("action").isin("dangling", "copy").eqNullSafe(True)
-        remaining = facts.where(~is_removed).select("sale_id", "mended.*")
+        remaining = facts.where(~is_removed).withColumn(REGION.id, F.coalesce("kept_id", REGION.id))
 
-        tables = {FACT_TABLE: remaining}
+        tables = {FACT_TABLE: remaining.select(*FACT_COLUMNS)}
         changes = [
             _listed(facts.where(F.isnotnull("action")), FACT_TABLE, "sale_id", F.col("action")),
             _listed(regions.where("region_id > kept_id"), REGION.table, REGION.id, F.lit("merged")),
         ]
-        for each in DIMENSIONS:
-            members = damaged.members(each)
-            if each == REGION:
-                members = regions.where("region_id = kept_id").drop("kept_id")
-            used = materialize(remaining.select(each.id).distinct(), folder)
-            tables[each.table] = members.join(used, each.id, "left_semi")
-            unused = members.join(used, each.id, "left_anti").withColumn("kept_id", F.lit(None))
+        members = {each: damaged.members(each) for each in DIMENSIONS}
+        members[REGION] = regions.where("region_id = kept_id").drop("kept_id")
+        searches = (partial(id_set, members[d], d.id, folder, but=remaining) for d in DIMENSIONS)
+        for each, ids in zip(DIMENSIONS, run_together(spark, *searches), strict=True):
+            tables[each.table] = outside(members[each].dropna(subset=each.id), each.id, ids)
+            without_id = members[each].where(F.isnull(each.id))
+            unused = among(members[each], each.id, ids).unionByName(without_id)
+            unused = unused.withColumn("kept_id", F.lit(None))
             changes.append(_listed(unused, each.table, each.id, F.lit("unused")))
-        writes = (partial(tables[n].write.parquet, f"{folder}/{n}.parquet") for n in tables)
-        run_together(spark, *writes)
 
-        mended = TableFolder(spark, folder)
-        if not _marked_dangling(mended).where("is_dangling").isEmpty():
+        mended = _MendedStar(spark, tables)
+        if not all(ids.isEmpty() for ids in _dangling_ids(mended, folder).values()):
             raise RuntimeError("the repaired star has a broken foreign key")
         removed = facts.where(is_removed).select(*FACT_COLUMNS, F.col("action").alias("reason"))
         files.write_output(removed, f"{repaired.location}/repair_quarantine")
@@ -70,6 +71,17 @@ def repair_star(spark: SparkSession, source: str | Star) -> DataFrame:
     return repair(open_star(spark, source), Warehouse.for_trial(spark))
 
 
+class _MendedStar(Star):
+    """The repaired tables before they are stored."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+        super().__init__(spark)
+        self._tables = tables
+
+    def table(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+
 def _with_kept_regions(regions: DataFrame, folder: str) -> DataFrame:
     spelled = materialize(regions.withColumn("folded", fold_name(F.col("region_name"))), folder)
     lowest = spelled.groupBy("folded").agg(F.min(REGION.id).alias("kept_id"))
@@ -78,24 +90,36 @@ def _with_kept_regions(regions: DataFrame, folder: str) -> DataFrame:
     return materialize(mapped.select(*regions.columns, kept_id), folder)
 
 
-def _marked_dangling(star: Star) -> DataFrame:
-    known = [
-        (star.members(each).select(each.id, F.lit(True).alias(each.table)), [each.id])
-        for each in DIMENSIONS
-    ]
-    lacks = any_of(F.isnotnull(each.id) & F.isnull(each.table) for each in DIMENSIONS)
-    marked = lookup_each(star.facts(), known, "left", row_id="sale_id")
-    return marked.select(*FACT_COLUMNS, lacks.alias("is_dangling"))
+def _dangling_ids(star: Star, folder: str) -> dict[Dimension, DataFrame]:
+    """Per dimension, the set of the ids that facts use but it lacks."""
+    facts = star.facts()
+    searches = (partial(id_set, facts, d.id, folder, but=star.members(d)) for d in DIMENSIONS)
+    return dict(zip(DIMENSIONS, run_together(star.spark, *searches), strict=True))
 
 
-def _judged_facts(star: Star, regions: DataFrame, folder: str) -> DataFrame:
-    """Every fact with its `mended` values, the `action` taken on it and the `kept_id` of that."""
+def _marked_facts(star: Star, regions: DataFrame, folder: str) -> DataFrame:
+    """Every fact with `is_dangling` and its `kept_region`, ready to be read several times."""
     targets = regions.select(REGION.id, F.col("kept_id").alias("kept_region"))
-    facts = lookup(_marked_dangling(star), targets, [REGION.id], "left", "sale_id")
+    facts = lookup(star.facts(), targets, [REGION.id], "left", "sale_id")
+    if not fits_broadcast(targets):
+        facts = materialize(facts, folder)
+    lacks = [F.lit(False)]
+    for each, ids in _dangling_ids(star, folder).items():
+        if not ids.isEmpty():
+            facts = mark(facts, each.id, ids, each.table, "sale_id")
+            facts = facts if fits_broadcast(ids) else materialize(facts, folder)
+            lacks.append(F.col(each.table))
+    return facts.select(*FACT_COLUMNS, "kept_region", any_of(lacks).alias("is_dangling"))
+
+
+def _judged_facts(star: Star, regions: DataFrame, folder: str) -> DataFrame:
+    """Every fact as it was, with the `action` taken on it and the `kept_id` of that."""
     values = (F.col("kept_region" if n == REGION.id else n).alias(n) for n in FACT_COLUMNS[1:])
-    facts = materialize(facts.withColumn("mended", F.struct(*values)), folder)
-    groups = facts.groupBy("mended").agg(F.min("sale_id").alias("first"), F.count("*").alias("n"))
-    facts = lookup(facts, materialize(groups.where("n > 1"), folder), ["mended"], "left", "sale_id")
+    facts = _marked_facts(star, regions, folder).withColumn("mended", F.struct(*values))
+    sound = facts.where("NOT is_dangling")
+    groups = sound.groupBy("mended").agg(F.min("sale_id").alias("first"), F.count("*").alias("n"))
+    repeated = materialize(groups.where("n > 1"), folder)
+    facts = lookup_sparse(facts, repeated, ["mended"], "sale_id", folder)
     steps = [
         (F.col("is_dangling"), "dangling", None),
         (F.col("sale_id") > F.col("first"), "copy", F.col("first")),
@@ -103,7 +127,7 @@ def _judged_facts(star: Star, regions: DataFrame, folder: str) -> DataFrame:
     ]
     action = first_match((applies, name) for applies, name, _ in steps).alias("action")
     kept_id = first_match((applies, kept) for applies, _, kept in steps).alias("kept_id")
-    return materialize(facts.select(*FACT_COLUMNS, "mended", action, kept_id), folder)
+    return materialize(facts.select(*FACT_COLUMNS, action, kept_id), folder)
 
 
 def _listed(rows: DataFrame, table: str, own_id: str, action: Column) -> DataFrame:

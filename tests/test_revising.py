@@ -119,3 +119,8 @@ def test_corrections_reach_members_that_share_a_key_and_are_listed(spark, wareho
     assert tuples(warehouse.table("dim_city")) == {(1, "Salem"): 1}
     former = spark.read.parquet(f"{tmp_path}/revised")
     assert tuples(former) == {(1, price, volume): 1, (2, None, None): 1}
+
+
+def test_a_fact_without_a_region_is_no_copy_of_a_dangling_one(spark, tmp_path):
+    folder = write_tables(tmp_path, fact_sales=[{"sale_id": 1, "region_id": 9}, {"sale_id": 2}])
+    assert tuples(repair_star(spark, folder)) == {("fact_sales", 1, "dangling", None): 1}

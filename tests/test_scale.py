@@ -14,6 +14,7 @@ from starcube.loading import job, revise
 from starcube.loading.convert import loadable_rows
 from starcube.loading.preflight import reconcile
 from starcube.model import BAGS, PRODUCT
+from starcube.quality.repair import repair
 from starcube.queries import QUERIES
 from starcube.session import settings
 from starcube.sources.scratch import materialize
@@ -193,3 +194,10 @@ def test_the_shuffle_of_corrections_does_not_grow_with_the_warehouse(session):
         return work.rows_shuffled
 
     assert shuffled(300_000) <= 1.1 * shuffled(60_000)
+
+
+def test_a_repair_shuffles_the_facts_and_each_large_dimension_once(session):
+    damaged, repaired = Warehouse.for_trial(session), Warehouse.for_trial(session)
+    job.load(staged(session, f"concat(sequence(1, {ROWS}), array(1, 2))"), damaged)
+    work = measure(session, lambda: repair(damaged, repaired))
+    assert repaired.facts().count() == ROWS and work.rows_shuffled <= 3.5 * ROWS
