@@ -27,6 +27,7 @@ from starcube.model import (
     Dimension,
 )
 from starcube.operators.frames import require_columns
+from starcube.operators.id_sets import id_set, outside
 from starcube.operators.joins import lookup, materialize_if_large
 from starcube.operators.numbering import number_rows
 from starcube.plans.concurrency import run_together
@@ -119,9 +120,7 @@ def prepare_load(staged: DataFrame, warehouse: Warehouse, options: LoadOptions =
             facts = members.with_ids(accepted, dimensions, options.fold_regions)
             pending = pending.with_ids(members.last_ids)
         else:
-            rows = _refuse_unresolved(resolve_ids(rows, warehouse, dimensions, folder, "sale_id"))
-            rows = scratch.materialize(rows, folder)
-            facts = rows.where(F.isnull("reason"))
+            facts, rows = _part_unresolved(rows, warehouse, dimensions, folder)
         write_load(warehouse, pending, as_facts(facts), rows)
     pending = pending.with_ids({"sale_id": last_sale_id})
     return pending.replacing(options.year) if options.mode == "overwrite" else pending
@@ -214,7 +213,15 @@ def _refuse_damaged_batches(rows: DataFrame, folder: str) -> DataFrame:
     return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
 
 
-def _refuse_unresolved(rows: DataFrame) -> DataFrame:
-    reason = F.coalesce("reason", F.when(~all_present(REQUIRED_IDS), "unresolved"))
-    staged = F.when(reason.isNotNull(), F.col("staged"))
-    return rows.withColumns({"reason": reason, "staged": staged})
+def _part_unresolved(
+    rows: DataFrame, star: Star, dimensions: tuple[Dimension, ...], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The facts of the rows whose members all exist, and the other rows with their reason.
+
+    The staged text takes no part in the lookups. Rejects are the rows that did not become a fact.
+    """
+    resolved = resolve_ids(rows.where(F.isnull("reason")), star, dimensions, folder, "sale_id")
+    columns = ("sale_id", *(each.id for each in dimensions), *MEASURES, "batch_id", "sale_date")
+    facts = scratch.materialize(resolved.where(all_present(REQUIRED_IDS)).select(*columns), folder)
+    rejected = outside(rows, "sale_id", id_set(facts, "sale_id", folder))
+    return facts, rejected.withColumn("reason", F.coalesce("reason", F.lit("unresolved")))

@@ -215,7 +215,7 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
             for dimension in admitted:
                 members.MemberLoader(warehouse, work).add(rows, dimension)
             revise.replay(warehouse)
-    facts = warehouse.flatten(REQUIRED_DIMENSIONS).where(F.col("load_no") >= first.load_no)
+    facts = warehouse.flatten_where(F.col("load_no") >= first.load_no, REQUIRED_DIMENSIONS)
     loaded = facts.withColumn("run_no", F.col("load_no") - first.follows)
     waiting = loadable_rows(warehouse.table(QUARANTINE))
     return union_all([loaded, waiting]).select("sale_id", "run_no", *REQUIRED_KEYS, *MEASURES)

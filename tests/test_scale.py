@@ -39,6 +39,7 @@ class Work:
 
     rows_read: int
     shuffles: list[list[int]]
+    bytes_shuffled: int = 0
 
     @property
     def rows_shuffled(self) -> int:
@@ -62,6 +63,7 @@ def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
         metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
         work.rows_read += sum(task.inputMetrics().recordsRead() for task in metrics)
         work.shuffles.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+        work.bytes_shuffled += sum(task.shuffleWriteMetrics().bytesWritten() for task in metrics)
     return work
 
 
@@ -201,3 +203,24 @@ def test_a_repair_shuffles_the_facts_and_each_large_dimension_once(session):
     job.load(staged(session, f"concat(sequence(1, {ROWS}), array(1, 2))"), damaged)
     work = measure(session, lambda: repair(damaged, repaired))
     assert repaired.facts().count() == ROWS and work.rows_shuffled <= 3.5 * ROWS
+
+
+def test_a_replay_does_not_shuffle_the_quarantined_text(session):
+    def shuffled(text):
+        warehouse = Warehouse.for_trial(session)
+        rows = staged(session, "sequence(1, 20000)").withColumn("total_bags", text)
+        job.load(rows, warehouse, job.LoadOptions(add_members=False))
+        job.load(staged(session, "sequence(1, 15000)"), warehouse)
+        work = measure(session, lambda: revise.replay(warehouse))
+        waiting = warehouse.table("quarantine").select(*rows.columns)
+        assert waiting.count() == 5000 and waiting.exceptAll(rows).isEmpty()
+        return work.bytes_shuffled
+
+    assert shuffled(F.sha2("small_bags", 512)) <= 1.1 * shuffled(F.lit("15"))
+
+
+def test_reading_a_few_facts_back_shuffles_no_whole_dimension(session, skewed):
+    star, few = TableFolder(session, skewed), F.col("sale_id") < 100
+    flat = star.flatten_where(few, [PRODUCT, BAGS])
+    assert measure(session, lambda: flat).rows_shuffled <= ROWS / 10
+    assert sorted(flat.collect()) == sorted(star.flatten([PRODUCT, BAGS]).where(few).collect())
