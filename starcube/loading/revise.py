@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from starcube.loading import job
 from starcube.loading.members import MemberLoader
-from starcube.model import CITY, MEASURES, REQUIRED_DIMENSIONS, REQUIRED_IDS, Dimension
+from starcube.model import (
+    CITY,
+    MEASURES,
+    REQUIRED_DIMENSIONS,
+    REQUIRED_IDS,
+    REQUIRED_KEYS,
+    Dimension,
+)
 from starcube.operators.frames import union_all
 from starcube.operators.id_sets import id_set, lookup_sparse, outside, sieve
 from starcube.operators.joins import fits_broadcast, lookup
@@ -79,7 +86,7 @@ def upsert(staged: DataFrame, warehouse: Warehouse, revised_folder: str | None =
 def _latest_reports(resolved: DataFrame, folder: str) -> DataFrame:
     """One row per report, with its ids, its `latest` values and a unique `report_no`."""
     latest = F.max(F.struct("batch_id", "total_volume", "average_price", "city_name"))
-    reports = resolved.groupBy(*REQUIRED_IDS, "sale_date").agg(latest.alias("latest"))
+    reports = resolved.groupBy(*REQUIRED_KEYS, *REQUIRED_IDS).agg(latest.alias("latest"))
     return materialize(reports.withColumn("report_no", F.monotonically_increasing_id()), folder)
 
 
