@@ -216,7 +216,9 @@ def test_a_replay_does_not_shuffle_the_quarantined_text(session):
         assert waiting.count() == 5000 and waiting.exceptAll(rows).isEmpty()
         return work.bytes_shuffled
 
-    assert shuffled(F.sha2("small_bags", 512)) <= 1.1 * shuffled(F.lit("15"))
+    # Plans follow file sizes, so neither of these made-up texts may compress to nothing.
+    short = F.sha2("small_bags", 256)
+    assert shuffled(F.concat(short, F.sha2("small_bags", 512))) <= 1.1 * shuffled(short)
 
 
 def test_reading_a_few_facts_back_shuffles_no_whole_dimension(session, skewed):
